@@ -1 +1 @@
-"""Scalar expressions shared by the jobs, written as Spark SQL fragments."""
+"""Scalar and aggregate expressions shared by the jobs, written as Spark SQL fragments."""

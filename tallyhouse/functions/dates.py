@@ -1,9 +1,12 @@
-"""Date keys, week partitions and time literals. A date key is the day's Julian day number."""
+"""Date keys, storage periods and time literals. A date key is the day's Julian day number."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, datetime
 
+PERIOD_DAYS = 28
+
 _JULIAN_DAY_BEFORE_YEAR_ONE = 1721425
 
 
@@ -12,21 +15,40 @@ def date_key(day: date) -> int:
     return day.toordinal() + _JULIAN_DAY_BEFORE_YEAR_ONE
 
 
-# Keys outside these years are dirt. They share the two outermost partitions, which bounds
-# the number of partitions whatever the data holds.
-_LOWEST_KEY = date_key(date(1900, 1, 1))
-_HIGHEST_KEY = date_key(date(2200, 1, 1))
+# Keys outside these years are dirt. They are filed with the two outermost days, which bounds
+# the number of days and periods that a job must keep track of, whatever the data holds.
+LOWEST_KEY = date_key(date(1900, 1, 1))
+HIGHEST_KEY = date_key(date(2200, 1, 1))
+
+
+def filing_day(key_column: str) -> str:
+    """A date key held within `LOWEST_KEY` and `HIGHEST_KEY`. Null counts as lowest."""
+    return f"least(greatest({key_column}, {LOWEST_KEY}), {HIGHEST_KEY})"
+
+
+def filed_on(key_column: str, days: Collection[int]) -> str:
+    """The condition that a key's `filing_day` is one of `days`, in a form that reaches the file scan."""
+    tests = [f"{key_column} IN ({', '.join(map(str, days))})"] if days else ["false"]
+    if LOWEST_KEY in days:
+        tests.append(f"{key_column} < {LOWEST_KEY}")
+    if HIGHEST_KEY in days:
+        tests.append(f"{key_column} > {HIGHEST_KEY}")
+    return f"({' OR '.join(tests)})"
+
+
+def period(key_column: str) -> str:
+    """The four-week period of a date key, named by the key of the Sunday on which it starts."""
+    return f"({filing_day(key_column)} + 1) div {PERIOD_DAYS} * {PERIOD_DAYS} - 1"
 
 
-def week_partition(key_column: str) -> str:
-    """The storage partition of a date key: the key of the Sunday on or before it. Null counts as lowest."""
-    bounded = f"least(greatest({key_column}, {_LOWEST_KEY}), {_HIGHEST_KEY})"
-    return f"({bounded} + 1) div 7 * 7 - 1"
+def period_of(key: int) -> int:
+    """`period` of a known key."""
+    return (min(max(key, LOWEST_KEY), HIGHEST_KEY) + 1) // PERIOD_DAYS * PERIOD_DAYS - 1
 
 
-def week_partition_of(key: int) -> int:
-    """`week_partition` of a known key."""
-    return (min(max(key, _LOWEST_KEY), _HIGHEST_KEY) + 1) // 7 * 7 - 1
+def key_of(date_column: str) -> str:
+    """The date key of a date."""
+    return f"(unix_date({date_column}) + {date_key(date(1970, 1, 1))})"
 
 
 def sunday_of(date_column: str) -> str:

@@ -18,7 +18,8 @@ def rounded_ratio(numerator: str, denominator: str) -> str:
 
     Dividing at full precision makes Spark round once, straight to six places.
     """
-    return f"CAST(CAST({numerator} AS DECIMAL(38,0)) / CAST({denominator} AS DECIMAL(38,0)) AS DECIMAL(38,6))"
+    quotient = f"try_divide(CAST({numerator} AS DECIMAL(38,0)), CAST({denominator} AS DECIMAL(38,0)))"
+    return f"CAST({quotient} AS DECIMAL(38,6))"
 
 
 def share(part: str, whole: str) -> str:

@@ -3,42 +3,42 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
 from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """`(node, component)` for every node of the links `(a, b)`; a component is named by one of its nodes.
+    """`(node, component)` for every node that the links `(a, b)` join to another; one of its nodes names a component.
 
     In each pass every node joins the neighbour, or stays with itself, that has the lowest hash, and the
     links are redrawn between the chosen nodes. The graph shrinks by a constant factor each time, so
-    even a long chain takes only a logarithmic number of passes.
+    even a long chain takes only a logarithmic number of passes. No node's neighbours are ever collected.
     """
     choices = []
-    edges = _both_ways(links)
+    edges = _distinct_edges(links)
     while not edges.isEmpty():
-        seed = len(choices)
-        own, neighbours = (f"named_struct('hash', xxhash64({end}, {seed}), 'node', {end})" for end in "ab")
-        chosen = materialize(
-            edges.groupBy("a").agg(F.expr(f"min(least({own}, {neighbours})).node AS component")).toDF("node", "component")
-        )
+        chosen = _lowest_neighbours(edges, seed=len(choices))
         choices.append(chosen)
-        redrawn = lookup(edges.where("a < b"), chosen.toDF("a", "new_a"), "a", "inner")
+        redrawn = lookup(edges, chosen.toDF("a", "new_a"), "a", "inner")
         redrawn = lookup(redrawn, chosen.toDF("b", "new_b"), "b", "inner")
-        edges = _both_ways(redrawn.selectExpr("new_a AS a", "new_b AS b"))
+        edges = _distinct_edges(redrawn.selectExpr("new_a AS a", "new_b AS b"))
 
     if not choices:
         return edges.toDF("node", "component")
     components = choices.pop()
     while choices:
-        components = lookup(choices.pop(), components.toDF("component", "merged"), "component").selectExpr(
-            "node", "coalesce(merged, component) AS component"
-        )
-    return materialize(components)
+        merged = lookup(choices.pop(), components.toDF("component", "merged"), "component")
+        components = materialize(merged.selectExpr("node", "coalesce(merged, component) AS component"))
+    return components
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    distinct = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    return materialize(distinct.selectExpr("stack(2, a, b, b, a) AS (a, b)"))
+def _distinct_edges(links: DataFrame) -> DataFrame:
+    return materialize(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+
+
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    lower_end = f"IF(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b)"
+    candidates = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS candidate")
+    return materialize(candidates.groupBy("node").agg(*named(component=f"min_by(candidate, xxhash64(candidate, {seed}))")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ MAX_SALTS = 2048
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", where: str = "true") -> DataFrame:
-    """Join `rows` to a table with few rows per key, on the whole-number column `key` that both have.
+    """Join `rows` to a table with few rows per key, on the column `key` that both have.
 
     `where` is a further join condition. A table within the session's broadcast limit is left for
     Spark to broadcast. With a larger one, the rows of hot and null keys are spread over many tasks
@@ -23,21 +25,22 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", where
     if fits_broadcast(table):
         return rows.join(table, F.expr(condition), how).drop("_key")
 
-    hot = ", ".join(map(str, hot_keys(rows, key))) or "NULL"
+    hot = hot_keys(rows, key)
     salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
     # The input partition spreads exact copies of a row and, unlike a random number, is the same on a retry.
-    salt = f"CASE WHEN {key} IS NULL OR {key} IN ({hot}) THEN pmod(hash(*, spark_partition_id()), {salts}) ELSE 0 END"
-    copies = f"explode(sequence(0, CASE WHEN _key IN ({hot}) THEN {salts - 1} ELSE 0 END))"
+    spread = F.expr(f"pmod(hash(*, spark_partition_id()), {salts})")
+    salt = F.when(F.col(key).isNull() | F.col(key).isin(hot), spread).otherwise(0)
+    copies = F.explode(F.sequence(F.lit(0), F.when(F.col("_key").isin(hot), salts - 1).otherwise(0)))
     return (
-        rows.selectExpr("*", f"{salt} AS _salt")
-        .join(table.selectExpr("*", f"{copies} AS _copy"), F.expr(f"_salt = _copy AND {condition}"), how)
+        rows.withColumn("_salt", salt)
+        .join(table.withColumn("_copy", copies), F.expr(f"_salt = _copy AND {condition}"), how)
         .drop("_key", "_salt", "_copy")
     )
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[int]:
+def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     """The keys that hold at least `HOT_KEY_SHARE` of the rows, from a fixed-size sketch."""
-    total, frequent = rows.selectExpr("count(*)", f"approx_top_k({key}, {MAX_HOT_KEYS}, 4096)").first()
+    total, frequent = rows.selectExpr("count(*)", f"approx_top_k({key}, {MAX_HOT_KEYS}, 1500)").first()
     return [value for value, count in frequent if value is not None and count >= HOT_KEY_SHARE * total]
 
 

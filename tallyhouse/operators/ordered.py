@@ -1,96 +1,97 @@
-"""Running totals, ranks and exact quantiles over groups too large for one task."""
+"""Running totals, ranks and exact medians over groups too large for one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
+from tallyhouse.operators.frames import stacked
 from tallyhouse.storage.scratch import materialize
 
 
-def with_running_totals(rows: DataFrame, group: Sequence[str], order: Sequence[str], **measures: str) -> DataFrame:
-    """Add `running_<name>` and `total_<name>` for each measure, a SQL expression to be summed.
+def with_running_totals(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], combine: Literal["sum", "max"] = "sum", **measures: str
+) -> DataFrame:
+    """Add `running_<name>` and `total_<name>` for each measure, a SQL expression to be summed or maximised.
 
-    The running total covers the group's rows up to this one in ascending `order`, rows that tie with
+    The running value covers the group's rows up to this one in ascending `order`, rows that tie with
     it included. A window would sort each group in a single task. Instead the rows are cut into ordered
-    slices, and each slice starts from a carry row that holds the sum of the slices before it.
+    slices, and each slice starts from a carry row that stands for all slices before it.
     """
     values = [f"{expression} AS _{name}" for name, expression in measures.items()]
     # Range borders come from a sample, so the slices are fixed on disk before they are read twice.
     sliced = materialize(
-        rows.selectExpr("*", *values).repartitionByRange(*group, *order).selectExpr("*", "spark_partition_id() AS _slice")
+        rows.repartitionByRange(*group, *order).selectExpr(
+            "*", *values, "spark_partition_id() AS _slice", "false AS _carry"
+        )
     )
-    per_group = f"PARTITION BY {', '.join(group)}"
+    per_group = f"PARTITION BY {', '.join([*group, '_carry'])}"
     earlier_slices = f"{per_group} ORDER BY _slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     carries = (
-        sliced.groupBy(*group, "_slice")
-        .agg(*(F.expr(f"sum(_{name}) AS _sum_{name}") for name in measures))
+        sliced.groupBy(*group, "_slice", "_carry")
+        .agg(*named(**{f"_slice_{name}": f"{combine}(_{name})" for name in measures}))
         .selectExpr(
             *group,
             "_slice",
-            "true AS _carry",
-            *(f"sum(_sum_{name}) OVER ({earlier_slices}) AS _{name}" for name in measures),
-            *(f"sum(_sum_{name}) OVER ({per_group}) AS _total_{name}" for name in measures),
+            *(f"{combine}(_slice_{name}) OVER ({earlier_slices}) AS _{name}" for name in measures),
+            *(f"{combine}(_slice_{name}) OVER ({per_group}) AS _total_{name}" for name in measures),
         )
+        .selectExpr("*", "true AS _carry")
     )
-    in_slice = f"{per_group}, _slice ORDER BY _carry DESC NULLS LAST, {', '.join(order)}"
+    in_slice = f"PARTITION BY {', '.join([*group, '_slice'])} ORDER BY _carry DESC, {', '.join(order)}"
     return (
-        sliced.unionByName(carries, allowMissingColumns=True)
+        stacked(sliced, carries)
         .selectExpr(
             *rows.columns,
             "_carry",
-            *(f"sum(_{name}) OVER ({in_slice}) AS running_{name}" for name in measures),
+            *(f"{combine}(_{name}) OVER ({in_slice}) AS running_{name}" for name in measures),
             *(f"max(_total_{name}) OVER ({in_slice}) AS total_{name}" for name in measures),
         )
-        .where("_carry IS NULL")
+        .where("NOT _carry")
         .drop("_carry")
     )
 
 
 def with_rank(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
     """Add `name`: 1 plus the number of the group's rows with a greater `value`."""
-    counted = with_running_totals(rows, group, [value], rows="1")
-    return counted.selectExpr(*rows.columns, f"total_rows - running_rows + 1 AS {name}")
+    counted = with_running_totals(rows, group, [value], count="1")
+    return counted.selectExpr(*rows.columns, f"total_count - running_count + 1 AS {name}")
 
 
-def value_positions(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """One row per group and distinct value, with the places that the value takes in sorted order.
+def histogram(rows: DataFrame, group: Sequence[str], value: str, **aggregates: str) -> DataFrame:
+    """One row per group and distinct value, with any further `aggregates` of its rows.
 
-    These are `first_position` to `last_position`, counted from 1, out of `n_rows`.
+    `copies` counts the rows with the value, `below` those with a smaller one and `total` all of the group's.
     """
-    histogram = rows.groupBy(*group, value).agg(F.expr("count(*) AS copies"))
-    return with_running_totals(histogram, group, [value], rows="copies").selectExpr(
-        *group,
-        value,
-        "running_rows - copies + 1 AS first_position",
-        "running_rows AS last_position",
-        "total_rows AS n_rows",
+    counted = rows.groupBy(*group, value).agg(*named(copies="count(*)", **aggregates))
+    return with_running_totals(counted, group, [value], count="copies").selectExpr(
+        *counted.columns, "running_count - copies AS below", "total_count AS total"
     )
 
 
-def exact_median(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:
-    """One row per group with the median of its non-null values: the mean of the middle one or two."""
-    return (
-        value_positions(rows.where(f"{value} IS NOT NULL"), group, value)
-        .where("first_position <= n_rows div 2 + 1 AND last_position >= (n_rows + 1) div 2")
-        .groupBy(*group)
-        .agg(F.expr(f"CAST(min({value}) + max({value}) AS DOUBLE) / 2 AS {name}"))
-    )
+def histogram_median(value: str) -> str:
+    """An aggregate over one group of a `histogram`: the exact median, as the mean of the middle one or two."""
+    middle = f"IF(below <= total div 2 AND below + copies >= (total + 1) div 2, {value}, NULL)"
+    return f"CAST(min({middle}) + max({middle}) AS DOUBLE) / 2"
 
 
-def leaders(rows: DataFrame, group: Sequence[str], value: str, places: int, name: str, lowest: bool = False) -> DataFrame:
+def leaders(
+    rows: DataFrame, group: Sequence[str], value: str, places: int, name: str, lowest: bool = False
+) -> DataFrame:
     """The rows whose rank by `value` within their group, added as `name`, is at most `places`.
 
     Tied rows share a rank and all stay. Only the distinct values are ranked, so a tie of any size never
-    meets in one task. `places` values per group are broadcast: `group` must have a known small number
-    of values, as weeks do, and no nulls.
+    meets in one task. `rows` is read twice. `places` values per group are broadcast: `group` must have a
+    known small number of values, as weeks do, and no nulls.
     """
     best_first = f"PARTITION BY {', '.join(group)} ORDER BY {value} {'ASC' if lowest else 'DESC'}"
     ranked_values = (
         rows.groupBy(*group, value)
-        .agg(F.expr("count(*) AS copies"))
+        .agg(*named(copies="count(*)"))
         .selectExpr("*", f"row_number() OVER ({best_first}) AS place")
         .where(f"place <= {places}")
         .selectExpr(*group, value, f"sum(copies) OVER ({best_first}) - copies + 1 AS {name}")

@@ -3,61 +3,68 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
+from tallyhouse.operators.frames import scalar
 from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.scratch import materialize
 
+BASKET = ("channel", "basket")
 BLOCK_SIZE = 128
 
 
 def frequent_pairs(members: DataFrame, min_shared: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """`(item_a, item_b, shared)` for the pairs that share at least `min_shared` baskets.
-
-    `members` holds distinct `(channel, basket, item)` rows and is read several times; a basket is a
-    channel and a whole number. Baskets of up to `block_size` items are paired within one row. Larger ones
-    go through a prefix filter: a frequent pair must share a basket that is not among the
-    `min_shared - 1` largest of either item, so these memberships are held back from pairing and only
-    looked up afterwards for the pairs found elsewhere. No frequent pair is lost, and a basket that
-    dwarfs all others makes no pairs at all.
-    """
-    large = materialize(
-        members.groupBy("channel", "basket")
-        .agg(F.expr("count(*) AS size"))
-        .where(f"size > {block_size}")
-        .withColumnRenamed("channel", "large_channel")
-    )
-    if large.isEmpty():
-        return _counted(_pairs_within_rows(members)).where(f"shared >= {min_shared}")
+    """The pairs `item_a < item_b` that share at least `min_shared` baskets.
 
-    sized = lookup(members, large, "basket", where="channel = large_channel").drop("large_channel")
-    in_large = materialize(sized.where("size IS NOT NULL"))
+    `members` holds `(channel, basket, item)` rows, repeats allowed. The result counts the `shared`
+    baskets and all baskets of either item, and gives the `lift`: shared baskets over those expected by chance.
+
+    Baskets of up to `block_size` items are paired within one row. Larger ones go through a prefix filter:
+    a frequent pair must share a basket that is not among the `min_shared - 1` largest of either item,
+    so these memberships are held back from pairing and only looked up afterwards for the pairs found
+    elsewhere. No frequent pair is lost, and a basket that dwarfs all others makes no pairs at all.
+    """
+    members = materialize(members.distinct())
+    sizes = members.groupBy(*BASKET).agg(*named(size="count(*)"))
+    n_baskets, largest = scalar(sizes, "struct(count(*), coalesce(max(size), 0))")
+    if largest <= block_size:
+        counted = _counted(_pairs_within_rows(members))
+    else:
+        counted = _counted_with_large(members, sizes.where(f"size > {block_size}"), min_shared, block_size)
+
+    pairs = materialize(counted.where(f"shared >= {min_shared}"))
+    popularity = members.groupBy("item").agg(*named(baskets="count(*)"))
+    for side in "ab":
+        pairs = lookup(pairs, popularity.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}", "inner")
+    return pairs.selectExpr("*", f"double(shared) * {n_baskets} / (double(baskets_a) * baskets_b) AS lift")
+
+
+def _counted_with_large(members: DataFrame, large: DataFrame, min_shared: int, block_size: int) -> DataFrame:
+    large = materialize(large.withColumnRenamed("channel", "large_channel"))
+    sized = materialize(lookup(members, large, "basket", where="channel = large_channel").drop("large_channel"))
+    in_large = sized.where("size IS NOT NULL")
     largest_first = "PARTITION BY item ORDER BY size DESC, channel, basket"
     held_back = materialize(
         in_large.selectExpr("*", f"row_number() OVER ({largest_first}) AS place")
         .where(f"place < {min_shared}")
-        .select("channel", "basket", "item")
+        .select(*BASKET, "item")
     )
-    paired = in_large.join(held_back, ["channel", "basket", "item"], "left_anti")
+    paired = in_large.join(held_back, [*BASKET, "item"], "left_anti")
     found = materialize(
         _counted(_pairs_within_rows(sized.where("size IS NULL")).unionByName(_pairs_by_blocks(paired, block_size)))
     )
-    return (
-        found.unionByName(_held_back_shares(found, held_back, in_large))
-        .groupBy("item_a", "item_b")
-        .agg(F.expr("sum(shared) AS shared"))
-        .where(f"shared >= {min_shared}")
-    )
+    all_shares = found.unionByName(_held_back_shares(found, held_back, in_large))
+    return all_shares.groupBy("item_a", "item_b").agg(*named(shared="sum(shared)"))
 
 
 def _counted(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("item_a", "item_b").agg(F.expr("count(*) AS shared"))
+    return pairs.groupBy("item_a", "item_b").agg(*named(shared="count(*)"))
 
 
 def _pairs_within_rows(members: DataFrame) -> DataFrame:
     return (
-        members.groupBy("channel", "basket")
-        .agg(F.expr("sort_array(collect_list(item)) AS items"))
+        members.groupBy(*BASKET)
+        .agg(*named(items="sort_array(collect_list(item))"))
         .where("size(items) > 1")
         .selectExpr("items", "posexplode(items) AS (position, item_a)")
         .selectExpr("item_a", "explode(slice(items, position + 2, size(items))) AS item_b")
@@ -67,18 +74,16 @@ def _pairs_within_rows(members: DataFrame) -> DataFrame:
 def _pairs_by_blocks(members: DataFrame, block_size: int) -> DataFrame:
     """Pair the members of large baskets, one task for each two blocks of about `block_size` items."""
     blocks = (
-        members.selectExpr("channel", "basket", "item", f"CAST(ceil(size / {block_size}) AS INT) AS n_blocks")
-        .groupBy("channel", "basket", "n_blocks", F.expr("pmod(hash(item), n_blocks) AS block"))
-        .agg(F.expr("collect_list(item) AS items"))
-    )
-    lower = blocks.selectExpr(
-        "channel", "basket", "block AS low", "explode(sequence(block, n_blocks - 1)) AS high", "items AS low_items"
+        members.selectExpr(*BASKET, "item", f"CAST(ceil(size / {block_size}) AS INT) AS n_blocks")
+        .groupBy(*BASKET, "n_blocks", *named(block="pmod(hash(item), n_blocks)"))
+        .agg(*named(items="collect_list(item)"))
     )
-    upper = blocks.selectExpr("channel", "basket", "explode(sequence(0, block)) AS low", "block AS high", "items AS high_items")
+    lower = blocks.selectExpr(*BASKET, "block AS low", "explode(sequence(block, n_blocks - 1)) AS high", "items")
+    upper = blocks.selectExpr(*BASKET, "explode(sequence(0, block)) AS low", "block AS high", "items AS others")
     return (
-        lower.join(upper.hint("merge"), ["channel", "basket", "low", "high"])
-        .selectExpr("low", "high", "high_items", "explode(low_items) AS one")
-        .selectExpr("low", "high", "one", "explode(high_items) AS other")
+        lower.join(upper.hint("merge"), [*BASKET, "low", "high"])
+        .selectExpr("low", "high", "others", "explode(items) AS one")
+        .selectExpr("low", "high", "one", "explode(others) AS other")
         .where("low < high OR one < other")
         .selectExpr("least(one, other) AS item_a", "greatest(one, other) AS item_b")
     )
@@ -89,8 +94,8 @@ def _held_back_shares(found: DataFrame, held_back: DataFrame, in_large: DataFram
     sides = found.selectExpr("item_a", "item_b", "stack(2, item_a, item_b, item_b, item_a) AS (item, partner)")
     return _counted(
         lookup(sides, held_back, "item", "inner")
-        .select("item_a", "item_b", "channel", "basket", F.col("partner").alias("item"))
-        .join(in_large, ["channel", "basket", "item"], "left_semi")
+        .selectExpr("item_a", "item_b", *BASKET, "partner AS item")
+        .join(in_large, [*BASKET, "item"], "left_semi")
         .drop("item")
         .distinct()
     )

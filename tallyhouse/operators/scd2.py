@@ -1,7 +1,7 @@
 """Type-2 history: one row per version of an entity, valid from `start_date` up to but not including `end_date`.
 
-Every step works on one row per entity and extract, so its windows and joins see at most as many rows
-per key as there are extracts, however often the source repeats a key.
+Every step works on one row per entity and extract, so its windows see at most as many rows per key
+as there are extracts, however often the source repeats a key.
 """
 
 from __future__ import annotations
@@ -10,95 +10,117 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
 from tallyhouse.functions.dates import date_literal
+from tallyhouse.operators.frames import stacked
+from tallyhouse.operators.joins import lookup
 
 
 @dataclass(frozen=True)
 class Tracking:
-    """The key of an entity, the attributes whose changes make a version, and those where null equals 0."""
+    """What a history tracks.
+
+    `dated_by` is the column that holds an extract's date. A change in any of the `attributes` makes a
+    new version, except that null and 0 are the same value in those that are also in `null_is_zero`.
+    """
 
     key: str
+    dated_by: str
     attributes: tuple[str, ...]
     null_is_zero: frozenset[str] = frozenset()
 
     @property
     def columns(self) -> list[str]:
+        """The columns that a version takes from its extract."""
         return [self.key, *self.attributes]
 
+    @property
+    def stored_state(self) -> str:
+        """All attributes as one struct."""
+        return f"struct({', '.join(self.attributes)})"
+
+    @property
+    def compared_state(self) -> str:
+        """All attributes as one struct, in the form in which they are compared."""
+        return f"struct({', '.join(f'{self.comparable(name)} AS {name}' for name in self.attributes)})"
+
     def comparable(self, attribute: str, owner: str = "") -> str:
-        """An attribute in the form in which it is compared; `owner` is an optional table or struct name."""
+        """An attribute in the form in which it is compared; `owner` is an optional struct that holds it."""
         column = f"{owner}.{attribute}" if owner else attribute
         return f"coalesce({column}, 0)" if attribute in self.null_is_zero else column
 
 
-def screen(extracts: DataFrame, tracking: Tracking, dated_by: str) -> DataFrame:
+def screen(extracts: DataFrame, tracking: Tracking) -> DataFrame:
     """One row per extract and key. Exact repeats count once; `conflicting` marks keys whose rows differ."""
-    state = f"struct({', '.join(tracking.attributes)})"
     return (
-        extracts.groupBy(tracking.key, dated_by)
-        .agg(F.expr(f"min({state}) AS lowest"), F.expr(f"max({state}) AS highest"))
-        .selectExpr(tracking.key, dated_by, "lowest.*", "lowest != highest AS conflicting")
+        extracts.selectExpr(tracking.key, tracking.dated_by, f"{tracking.stored_state} AS state")
+        .groupBy(tracking.key, tracking.dated_by)
+        .agg(*named(lowest="min(state)", highest="max(state)"))
+        .selectExpr(tracking.key, tracking.dated_by, "lowest.*", "lowest != highest AS conflicting")
     )
 
 
-def history_of(screened: DataFrame, tracking: Tracking, dated_by: str) -> DataFrame:
+def conflicting_rows(extracts: DataFrame, screened: DataFrame, tracking: Tracking) -> DataFrame:
+    """The rows, as delivered, of the keys that `screen` found conflicting."""
+    conflicts = screened.where("conflicting").selectExpr(tracking.key, f"{tracking.dated_by} AS conflict_date")
+    return lookup(extracts, conflicts, tracking.key, "left_semi", f"{tracking.dated_by} = conflict_date")
+
+
+def history_of(screened: DataFrame, tracking: Tracking) -> DataFrame:
     """The history that merging all screened extracts one by one would give, in a single pass."""
-    return _versions(_sightings(screened, tracking, dated_by), tracking)
+    return _versions(_sightings(screened, tracking), tracking)
 
 
 def merge(
-    open_versions: DataFrame, screened: DataFrame, tracking: Tracking, run_date: date, close_missing: bool = False
+    open_versions: DataFrame, screened: DataFrame, tracking: Tracking, close_missing_on: date | None = None
 ) -> DataFrame:
-    """Apply one screened extract to the open versions. Returns these, closed where changed, and the new ones.
+    """Apply screened extracts to the open versions. Returns these, closed where changed, and the new ones.
 
-    Conflicting keys stay as they are. Keys that the extract lacks stay open unless `close_missing` is set.
+    Conflicting keys stay as they are. Keys that are not in `screened` at all stay open, unless
+    `close_missing_on` gives the day on which they end.
     """
-    day = date_literal(run_date)
-    sightings = open_versions.selectExpr(*tracking.columns, "start_date", "false AS gone").unionByName(
-        _sightings(screened, tracking, day)
-    )
-    if close_missing:
-        missing = open_versions.select(tracking.key).join(screened.select(tracking.key), tracking.key, "left_anti")
-        farewells = missing.selectExpr("*", f"CAST({day} AS TIMESTAMP_NTZ) AS start_date", "true AS gone")
-        sightings = sightings.unionByName(farewells, allowMissingColumns=True)
-    return _versions(sightings, tracking)
+    stored = open_versions.selectExpr(*tracking.columns, "start_date", "false AS conflicting", "false AS delivered")
+    sightings = stacked(stored, _sightings(screened, tracking))
+    if close_missing_on is None:
+        return _versions(sightings, tracking)
+    last_word = f"coalesce(lead(delivered) OVER ({_in_time(tracking)}), delivered)"
+    vanished_at = f"IF({last_word}, NULL, {_midnight(date_literal(close_missing_on))})"
+    return _versions(sightings.selectExpr("*", f"{vanished_at} AS vanished_at"), tracking, "vanished_at")
 
 
-def merge_legacy(history: DataFrame, screened: DataFrame, tracking: Tracking, run_date: date) -> DataFrame:
+def merge_legacy(history: DataFrame, screened: DataFrame, tracking: Tracking) -> DataFrame:
     """Apply one screened extract to a whole history by the legacy rules, faults included.
 
     A row is added unless any version, even a closed one, equals it, and every version that differs from
-    it ends on `run_date`, even one that had ended before. A null is neither equal nor different, except
-    where it counts as 0.
+    it ends on the extract's date, even one that had ended before. A null is neither equal nor different,
+    except where it counts as 0.
     """
-    today = f"CAST({date_literal(run_date)} AS TIMESTAMP_NTZ)"
-    stored, incoming = history.alias("stored"), screened.where("NOT conflicting").alias("incoming")
-    same_key = f"stored.{tracking.key} = incoming.{tracking.key}"
+    per_key = f"PARTITION BY {tracking.key}"
+    delivery = f"IF(delivered, struct(start_date, {', '.join(tracking.attributes)}), NULL)"
     # True if all attributes are equal, false if any differs, and otherwise null.
     equal = " AND ".join(
-        f"{tracking.comparable(name, 'stored')} = {tracking.comparable(name, 'incoming')}" for name in tracking.attributes
+        f"{tracking.comparable(name)} = {tracking.comparable(name, 'incoming')}" for name in tracking.attributes
     )
-    ended = stored.join(incoming, F.expr(f"{same_key} AND ({equal}) IS FALSE"), "left").selectExpr(
-        *(f"stored.{name}" for name in tracking.columns),
-        "start_date",
-        f"CASE WHEN incoming.{tracking.key} IS NULL THEN end_date ELSE {today} END AS end_date",
+    return (
+        stacked(history.selectExpr("*", "false AS delivered"), _sightings(screened, tracking).where("NOT conflicting"))
+        .selectExpr("*", f"first({delivery}, true) OVER ({per_key}) AS incoming")
+        .selectExpr("*", f"IF(incoming IS NULL OR delivered, NULL, {equal}) AS equal")
+        .selectExpr("*", f"bool_or(equal) OVER ({per_key}) AS known")
+        .where("NOT delivered OR known IS NOT TRUE")
+        .selectExpr(*tracking.columns, "start_date", "IF(equal IS FALSE, incoming.start_date, end_date) AS end_date")
     )
-    added = incoming.join(stored, F.expr(f"{same_key} AND ({equal}) IS TRUE"), "left_anti")
-    return ended.unionByName(added.selectExpr(*tracking.columns, f"{today} AS start_date"), allowMissingColumns=True)
 
 
 def attribute_changes(history: DataFrame, tracking: Tracking) -> DataFrame:
     """One row per version and attribute that differs from the version before, with both values as text."""
-    state = f"struct({', '.join(tracking.attributes)})"
     changes = ", ".join(
         f"CASE WHEN NOT {tracking.comparable(name, 'earlier')} <=> {tracking.comparable(name)} THEN named_struct("
         f"'column_name', '{name}', 'old_value', string(earlier.{name}), 'new_value', string({name})) END"
         for name in tracking.attributes
     )
     return (
-        history.selectExpr("*", f"lag({state}) OVER (PARTITION BY {tracking.key} ORDER BY start_date) AS earlier")
+        history.selectExpr("*", f"lag({tracking.stored_state}) OVER ({_in_time(tracking)}) AS earlier")
         .where("earlier IS NOT NULL")
         .selectExpr(tracking.key, "CAST(start_date AS DATE) AS change_date", f"inline(array({changes}))")
         .where("column_name IS NOT NULL")
@@ -115,7 +137,7 @@ def audit(history: DataFrame, key: str) -> DataFrame:
         key,
         "end_date IS NULL AS is_open",
         f"inline(array(named_struct('moment', start_date, 'starts', true, 'step', IF({lasts}, 1, 0)),"
-        f" named_struct('moment', end_date, 'starts', false, 'step', IF(end_date > start_date, -1, 0))))",
+        " named_struct('moment', end_date, 'starts', false, 'step', IF(end_date > start_date, -1, 0))))",
     )
     so_far = f"PARTITION BY {key} ORDER BY moment, step ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
     return (
@@ -123,27 +145,43 @@ def audit(history: DataFrame, key: str) -> DataFrame:
         .where("starts")
         .groupBy(key)
         .agg(
-            F.expr("count(*) AS n_versions"),
-            F.expr("count_if(is_open) AS open_versions"),
-            F.expr("sum(IF(step = 1, in_force - 1, 0)) AS overlapping_pairs"),
+            *named(
+                n_versions="count(*)",
+                open_versions="count_if(is_open)",
+                overlapping_pairs="sum(IF(step = 1, in_force - 1, 0))",
+            )
         )
     )
 
 
-def _sightings(screened: DataFrame, tracking: Tracking, day: str) -> DataFrame:
-    return screened.where("NOT conflicting").selectExpr(
-        *tracking.columns, f"CAST({day} AS TIMESTAMP_NTZ) AS start_date", "false AS gone"
+def valid_on(date_column: str) -> str:
+    """The condition that a version is in force at the start of a day."""
+    return f"start_date <= {_midnight(date_column)} AND (end_date IS NULL OR {_midnight(date_column)} < end_date)"
+
+
+def _midnight(day: str) -> str:
+    return f"CAST({day} AS TIMESTAMP_NTZ)"
+
+
+def _in_time(tracking: Tracking) -> str:
+    return f"PARTITION BY {tracking.key} ORDER BY start_date"
+
+
+def _sightings(screened: DataFrame, tracking: Tracking) -> DataFrame:
+    return screened.selectExpr(
+        *tracking.columns, f"{_midnight(tracking.dated_by)} AS start_date", "conflicting", "true AS delivered"
     )
 
 
-def _versions(sightings: DataFrame, tracking: Tracking) -> DataFrame:
-    """Keep the sightings that differ from the one before; each lasts until the next one kept."""
-    state = f"struct(gone, {', '.join(f'{tracking.comparable(name)} AS {name}' for name in tracking.attributes)})"
-    in_time = f"PARTITION BY {tracking.key} ORDER BY start_date"
+def _versions(sightings: DataFrame, tracking: Tracking, final_end: str = "NULL") -> DataFrame:
+    """Keep the sightings that differ from the one before; each lasts until the next one kept, or `final_end`."""
+    in_time = _in_time(tracking)
     return (
-        sightings.selectExpr("*", f"{state} <=> lag({state}) OVER ({in_time}) AS unchanged")
+        sightings.where("NOT conflicting")
+        .selectExpr("*", f"{tracking.compared_state} AS state")
+        .selectExpr("*", f"state <=> lag(state) OVER ({in_time}) AS unchanged")
         .where("NOT unchanged")
-        .selectExpr("gone", *tracking.columns, "start_date", f"lead(start_date) OVER ({in_time}) AS end_date")
-        .where("NOT gone")
-        .drop("gone")
+        .selectExpr(
+            *tracking.columns, "start_date", f"coalesce(lead(start_date) OVER ({in_time}), {final_end}) AS end_date"
+        )
     )

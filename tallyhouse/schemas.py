@@ -163,6 +163,22 @@ SOURCE_SCHEMAS = {
     "date_dim": DATE_DIM,
 }
 
+# The columns that identify a source row or date its arrival. They are never null.
+REQUIRED_COLUMNS = {
+    "catalog_sales": ("cs_order_number", "cs_item_sk", "cs_loaded_at"),
+    "web_sales": ("ws_order_number", "ws_item_sk", "ws_loaded_at"),
+    "inventory": ("inv_date_sk", "inv_item_sk", "inv_warehouse_sk"),
+    "inventory_files": ("line_id", "file_date", "line_text"),
+    "customer_extracts": ("c_customer_sk", "extract_date"),
+    "customer_address": ("ca_address_sk",),
+    "customer_demographics": ("cd_demo_sk",),
+    "household_demographics": ("hd_demo_sk",),
+    "income_band": ("ib_income_band_sk",),
+    "item_dim": ("i_item_sk",),
+    "warehouse_dim": ("w_warehouse_sk",),
+    "date_dim": tuple(DATE_DIM.names),
+}
+
 # The target tables' columns below are in the order that existing dashboards expect.
 
 DAILY_SALES = columns(

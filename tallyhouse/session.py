@@ -38,3 +38,8 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """`concurrently` for jobs that are different functions."""
+    return concurrently(spark, lambda job: job(), jobs)

@@ -14,43 +14,46 @@ from tallyhouse.storage import files
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """The path of a new folder under `spark.checkpoint.dir`.
-
-    Only a local session may leave that setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{label}-{uuid4().hex}"
+    """Make a new, uniquely named folder under `spark.checkpoint.dir` that lasts as long as the application."""
+    folder = f"{_shared_root(spark)}/{label}-{uuid4().hex}"
+    file_system, location = files.locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into Parquet files that last as long as the application.
+    """Compute `rows` once into Parquet files in a scratch folder.
 
     This cuts the lineage and tells the optimizer the result's real size.
     """
-    folder = scratch_folder(rows.sparkSession, "stage")
-    stored = _write_and_reopen(rows, folder)
-    file_system, location = files.locate(rows.sparkSession, folder)
-    file_system.deleteOnExit(location)
-    return stored
+    return _write_and_reopen(rows, scratch_folder(rows.sparkSession, "stage"))
 
 
 @contextmanager
 def materialized(rows: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Like `materialize`, but the files last only for the `with` block, as long-running jobs need."""
-    folder = scratch_folder(rows.sparkSession, "stage")
+    own_folder = scratch_folder(rows.sparkSession, "stage")
     try:
-        yield _write_and_reopen(rows, folder, *partition_by)
+        yield _write_and_reopen(rows, own_folder, *partition_by)
     finally:
-        file_system, location = files.locate(rows.sparkSession, folder)
+        file_system, location = files.locate(rows.sparkSession, own_folder)
+        file_system.cancelDeleteOnExit(location)
         file_system.delete(location, True)
 
 
+def _shared_root(spark: SparkSession) -> str:
+    """Only a local session may leave the setting out; it then gets a temporary folder."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
+        root = context.getCheckpointDir()
+    return root.rstrip("/")
+
+
 def _write_and_reopen(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
-    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    rows.write.parquet(f"{folder}/rows", partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

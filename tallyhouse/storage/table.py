@@ -1,8 +1,8 @@
 """Parquet tables whose changes appear all at once.
 
 Spark's own overwrite deletes before it writes, so a stopped job leaves a table damaged, and a
-half-written tail would move the mark from which the next incremental run starts. Here every write
-goes to a new folder, and one small version file then names the folders that make up the table:
+half-written tail would move the mark from which the next incremental run starts. Here Spark writes
+to a new folder each time, and one small version file then names the folders that make up the table:
 
     <table>/data/<write id>/[part=<partition>/]*.parquet
     <table>/versions/<number>.json
@@ -22,6 +22,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.frames import conform, no_rows
 from tallyhouse.storage import files
 
 _PARTITION = "part"
@@ -33,9 +34,9 @@ Folders = dict[int, list[str]]
 class TableSpec:
     """A table's place in the warehouse, its declared schema and its layout.
 
-    `partition_by` is a SQL expression that gives each row a whole number, never null. `rebalance`
-    gathers each partition's rows into few files, splitting oversized partitions; it costs a shuffle
-    that tables whose writes touch only a few partitions can do without.
+    `partition_by` is a SQL expression that gives each row a whole number, never null, out of a bounded
+    range. `rebalance` gathers each partition's rows into few files, splitting oversized partitions; it
+    costs a shuffle that tables whose writes touch only a few partitions can do without.
     """
 
     layer: str
@@ -44,9 +45,9 @@ class TableSpec:
     partition_by: str | None = None
     rebalance: bool = True
 
-    def named(self, name: str, layer: str | None = None) -> TableSpec:
+    def named(self, name: str) -> TableSpec:
         """The same kind of table under another name."""
-        return replace(self, name=name, layer=layer or self.layer)
+        return replace(self, name=name)
 
 
 class Table:
@@ -73,22 +74,14 @@ class Table:
         """The stored partitions in ascending order."""
         return sorted(self._folders)
 
-    def partitions_from(self, lowest: int) -> list[int]:
-        """The stored partitions from `lowest` up."""
-        return [partition for partition in self.partitions if partition >= lowest]
-
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions in which `rows` would be stored."""
         return sorted(row[0] for row in rows.selectExpr(self.spec.partition_by).distinct().collect())
 
-    def folders(self) -> list[str]:
-        """The full paths of the folders that hold the table's rows."""
-        return self._paths(self._folders)
-
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The rows of the whole table or of some partitions. Later writes don't affect the result."""
         wanted = self._folders if partitions is None else {p: self._folders.get(p, []) for p in partitions}
-        return self.read_staged(wanted, self.schema)
+        return self._scan(wanted, self.schema)
 
     def overwrite(self, rows: DataFrame, **notes: Any) -> None:
         """Replace the table whole, its notes included."""
@@ -102,41 +95,29 @@ class Table:
         """Drop `partitions`, even those for which there are no new rows, and add `rows`."""
         self.publish(self.stage(rows), replacing=partitions, **notes)
 
-    def replace_where(self, condition: str, partitions: Iterable[int], rows: DataFrame, **notes: Any) -> None:
-        """Swap the rows that meet `condition`, which all lie in `partitions`, for `rows`."""
-        partitions = [partition for partition in partitions if partition in self._folders]
-        if partitions:
-            kept = self.read(partitions).where(f"({condition}) IS NOT TRUE")
-            rows = kept.unionByName(conform(rows, self.schema))
-        self.replace(partitions, rows, **notes)
-
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
         """Rewrite the partitions in which `changes` fall as `combine` of their stored rows."""
         touched = self.partitions_of(changes) if self._folders else []
         self.replace(touched, combine(self.read(touched)), **notes)
 
-    def stage(self, rows: DataFrame, partition: int = 0, schema: StructType | None = None) -> Folders:
-        """Write rows that no reader sees until they are published.
-
-        A table without `partition_by` files all of them under `partition`.
-        """
+    def stage(self, rows: DataFrame, partition_by: str | None = None) -> Folders:
+        """Write rows that no reader sees until they are published, by default in the declared layout."""
         folder = f"data/{uuid4().hex}"
-        rows = conform(rows, schema or self.spec.schema)
-        if self.spec.partition_by is None:
+        rows = conform(rows, self.spec.schema)
+        partition_by = partition_by or self.spec.partition_by
+        if partition_by is None:
             rows.write.parquet(f"{self.path}/{folder}")
-            return {partition: [folder]}
-        rows = rows.selectExpr("*", f"{self.spec.partition_by} AS {_PARTITION}")
+            return {0: [folder]}
+        rows = rows.selectExpr("*", f"{partition_by} AS {_PARTITION}")
         if self.spec.rebalance:
             rows = rows.hint("rebalance", _PARTITION)
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=_PARTITION)
         names = files.list_names(self.spark, f"{self.path}/{folder}")
         return {int(name.removeprefix(f"{_PARTITION}=")): [f"{folder}/{name}"] for name in names}
 
-    def read_staged(self, staged: Folders, schema: StructType | None = None) -> DataFrame:
+    def read_staged(self, staged: Folders) -> DataFrame:
         """Staged rows, so that they can be checked before they are published."""
-        reader = self.spark.read.schema(schema or self.spec.schema)
-        paths = self._paths(staged)
-        return reader.parquet(*paths) if paths else reader.parquet().limit(0)
+        return self._scan(staged, self.spec.schema)
 
     def publish(self, staged: Folders, replacing: Iterable[int], **notes: Any) -> None:
         """In one step drop the partitions in `replacing`, add the staged rows and update the notes."""
@@ -146,13 +127,17 @@ class Table:
             folders[partition] = folders.get(partition, []) + names
         self._commit(folders, self.schema, {**self.notes, **notes})
 
-    def publish_whole(self, staged: Folders, schema: StructType | None = None, **notes: Any) -> None:
+    def publish_whole(self, staged: Folders, **notes: Any) -> None:
         """In one step make the staged rows the whole table."""
-        self._commit(staged, schema or self.spec.schema, notes)
+        self._commit(staged, self.spec.schema, notes)
+
+    def live_folders(self) -> list[str]:
+        """The folders that hold the table's rows, relative to its path."""
+        return _flattened(self._folders)
 
     def superseded_folders(self) -> list[str]:
-        """Folders of earlier versions and of stopped writes, for housekeeping while no job is running."""
-        live = {name for names in self._folders.values() for name in names}
+        """Paths of earlier versions and of stopped writes, for housekeeping while no job is running."""
+        live = set(self.live_folders())
         partly_live = {name.rpartition("/")[0] for name in live}
         found = []
         for write in (f"data/{name}" for name in files.list_names(self.spark, f"{self.path}/data")):
@@ -162,8 +147,9 @@ class Table:
                 found.append(write)
         return [f"{self.path}/{name}" for name in found if name not in live]
 
-    def _paths(self, folders: Folders) -> list[str]:
-        return [f"{self.path}/{name}" for partition in sorted(folders) for name in folders[partition]]
+    def _scan(self, folders: Folders, schema: StructType) -> DataFrame:
+        paths = [f"{self.path}/{name}" for name in _flattened(folders)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def _commit(self, folders: Folders, schema: StructType, notes: dict[str, Any]) -> None:
         version = self.version + 1
@@ -172,11 +158,5 @@ class Table:
         self.version, self.schema, self.notes, self._folders = version, schema, notes, folders
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """`rows` with exactly the declared columns and types. A missing column is an error."""
-    return rows.selectExpr(*(f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema))
-
-
-def quoted(name: str) -> str:
-    """A column name as a SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
+def _flattened(folders: Folders) -> list[str]:
+    return [name for partition in sorted(folders) for name in folders[partition]]

@@ -3,30 +3,33 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
-from tallyhouse.functions.dates import week_partition
+from tallyhouse.functions.dates import key_of, period
+from tallyhouse.storage import files
+from tallyhouse.storage.facts import FactTable
 from tallyhouse.storage.scratch import scratch_folder
 from tallyhouse.storage.table import Table, TableSpec
 
+LAYERS = ("raw", "intermediate", "analytics", "quarantine", "control")
+
 OPEN_VERSIONS = 10**9
 
 RAW = {name: TableSpec("raw", name, schema) for name, schema in schemas.SOURCE_SCHEMAS.items()}
 
-DAILY = TableSpec("intermediate", "daily_aggregated_sales", schemas.DAILY_SALES, week_partition("sold_date_sk"))
+DAILY = TableSpec("intermediate", "daily_aggregated_sales", schemas.DAILY_SALES, period("sold_date_sk"))
 
 # Closed versions are filed under the day they ended and never touched again; a merge rewrites only the open ones.
 SNAPSHOT = TableSpec(
     "intermediate",
     "customer_snapshot",
     schemas.CUSTOMER_SNAPSHOT,
-    f"coalesce(unix_date(CAST(end_date AS DATE)), {OPEN_VERSIONS})",
+    f"coalesce({key_of('CAST(end_date AS DATE)')}, {OPEN_VERSIONS})",
     rebalance=False,
 )
 
-WEEKLY = TableSpec(
-    "analytics", "weekly_sales_inventory", schemas.WEEKLY_SALES_INVENTORY, week_partition("sold_wk_sk")
-)
+WEEKLY = TableSpec("analytics", "weekly_sales_inventory", schemas.WEEKLY_SALES_INVENTORY, period("sold_wk_sk"))
 
 CUSTOMER_DIM = TableSpec("analytics", "customer_dim", schemas.CUSTOMER_DIM)
 
@@ -44,6 +47,23 @@ class Warehouse:
         """Open a table; one that was never written is empty."""
         return Table(self.spark, f"{self.root}/{spec.layer}/{spec.name}", spec)
 
+    def tables(self) -> list[Table]:
+        """Every stored table, for reading."""
+        found = (
+            self.table(TableSpec(layer, name, StructType()))
+            for layer in LAYERS
+            for name in files.list_names(self.spark, f"{self.root}/{layer}")
+        )
+        return [table for table in found if table.version]
+
+    def daily(self) -> FactTable:
+        """Open the daily fact."""
+        return FactTable(self.table(DAILY), "sold_date_sk")
+
+    def weekly(self) -> FactTable:
+        """Open the weekly fact."""
+        return FactTable(self.table(WEEKLY), "sold_wk_sk")
+
     def read(self, spec: TableSpec) -> DataFrame:
         """A table's present rows."""
         return self.table(spec).read()
@@ -55,7 +75,7 @@ class Warehouse:
         return table.read()
 
     def create(self, *specs: TableSpec, reset: bool = False) -> None:
-        """Create missing tables empty, with their declared schemas. `reset` also empties existing ones."""
+        """Create missing tables empty, with their layers and declared schemas. `reset` also empties existing ones."""
         for table in map(self.table, specs):
             if reset or table.version == 0:
                 table.publish_whole({})
