@@ -56,6 +56,13 @@ def sunday_of(date_column: str) -> str:
     return f"date_sub({date_column}, dayofweek({date_column}) - 1)"
 
 
+def weeks_since(sunday: date) -> str:
+    """The number of weeks from a Sunday to the column `week_start`; negative for earlier weeks."""
+    if sunday.isoweekday() != 7:
+        raise ValueError(f"{sunday} is not a Sunday")
+    return f"(datediff(week_start, {date_literal(sunday)}) div 7)"
+
+
 def date_literal(day: date) -> str:
     """A day as a SQL literal."""
     return f"DATE '{day.isoformat()}'"

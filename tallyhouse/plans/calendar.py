@@ -10,6 +10,9 @@ from tallyhouse.functions.dates import sunday_of
 
 WEEK = ("yr_num", "wk_num")
 
+# The storage partition of rows that are dated only by year and week: four week numbers of one year.
+WEEK_PERIOD = "yr_num * 100 + wk_num div 4"
+
 
 def with_calendar(rows: DataFrame, calendar: DataFrame, date_key: str, how: str = "inner") -> DataFrame:
     """Add the calendar's columns and `week_start`, the Sunday on or before the day. Unknown days drop out."""

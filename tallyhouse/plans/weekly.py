@@ -42,9 +42,7 @@ def week_end_fact(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -
 
 
 def _beside_stock(sales: DataFrame, inventory: DataFrame, calendar: DataFrame, **stock: str) -> DataFrame:
-    movements = stacked(
-        sales.select(*SHELF, *WEEK, *TOTALS), dated_inventory(inventory, calendar).select(*SHELF, *WEEK, "on_hand")
-    )
+    movements = stacked(sales.select(*SHELF, *WEEK, *TOTALS), dated_inventory(inventory, calendar))
     return with_week_key(movements.groupBy(*SHELF, *WEEK).agg(*named(**TOTALS, **stock)).where("quantity > 0"), calendar)
 
 

@@ -23,6 +23,8 @@ TIMESTAMP = TimestampNTZType()
 FLAG = BooleanType()
 PRICE = DecimalType(12, 2)
 PROFIT = DecimalType(18, 4)
+EXACT_AMOUNT = DecimalType(38, 2)
+EXACT_PROFIT = DecimalType(38, 4)
 RATIO = DecimalType(38, 6)
 
 
@@ -192,6 +194,12 @@ DAILY_SALES = columns(
     daily_net_profit=DOUBLE,
 )
 
+# The daily fact in the form in which streams keep adding to it.
+EXACT_DAILY_SALES = joined(
+    without(DAILY_SALES, "daily_sales_amt", "daily_net_profit"),
+    columns(daily_sales_amt=EXACT_AMOUNT, daily_net_profit=EXACT_PROFIT),
+)
+
 WEEKLY_SALES_INVENTORY = columns(
     warehouse_sk=LONG,
     item_sk=LONG,

@@ -19,6 +19,9 @@ from tallyhouse.storage.warehouse import RAW, Warehouse
 
 LOADED_AT = {"catalog_sales": "cs_loaded_at", "web_sales": "ws_loaded_at"}
 
+# The source tables that gain files; the others are replaced whole.
+GROWING_TABLES = ("catalog_sales", "web_sales", "inventory", "customer_extracts")
+
 
 class RawTables:
     """A set of raw tables, and the cleaned views of them from which most jobs start."""
@@ -100,9 +103,11 @@ class Source(RawTables):
         return dict(stacked(*listings).groupBy("name").agg(*named(files="bit_xor(file)")).collect())
 
     def streams(self, files_per_batch: int | None = None) -> RawTables:
-        """The tables as file streams that pick up each file once, however old its timestamp."""
+        """The tables as file streams that pick up each file once, however old. Lookup tables stay static."""
 
         def stream(name: str) -> DataFrame:
+            if name not in GROWING_TABLES:
+                return self.table(name)
             reader = self.spark.readStream.schema(schemas.SOURCE_SCHEMAS[name]).option("maxFileAge", "36500d")
             if files_per_batch:
                 reader = reader.option("maxFilesPerTrigger", files_per_batch)

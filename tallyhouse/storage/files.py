@@ -14,15 +14,18 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder is missing."""
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
-    # Joining in the JVM takes one call instead of one per entry.
-    listing = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\n")
-    names = (line.rpartition("/")[2] for line in listing.split("\n") if line)
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 

@@ -14,7 +14,8 @@ data can never disagree. A table has one writer at a time. No file is ever chang
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable
+from bisect import bisect_left
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from typing import Any
 from uuid import uuid4
@@ -57,14 +58,12 @@ class Table:
         self.spark = spark
         self.path = path
         self.spec = spec
-        self.version = 0
+        self.version = self._newest_version()
         self.schema = spec.schema
         self.notes: dict[str, Any] = {}
         self._folders: Folders = {}
-        versions = files.list_names(spark, f"{path}/versions")
-        if versions:
-            stored = json.loads(files.read_text(spark, f"{path}/versions/{versions[-1]}"))
-            self.version = stored["version"]
+        if self.version:
+            stored = json.loads(files.read_text(spark, self._version_file(self.version)))
             self.schema = StructType.fromJson(stored["schema"])
             self.notes = stored["notes"]
             self._folders = {int(partition): names for partition, names in stored["folders"].items()}
@@ -95,11 +94,6 @@ class Table:
         """Drop `partitions`, even those for which there are no new rows, and add `rows`."""
         self.publish(self.stage(rows), replacing=partitions, **notes)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any) -> None:
-        """Rewrite the partitions in which `changes` fall as `combine` of their stored rows."""
-        touched = self.partitions_of(changes) if self._folders else []
-        self.replace(touched, combine(self.read(touched)), **notes)
-
     def stage(self, rows: DataFrame, partition_by: str | None = None) -> Folders:
         """Write rows that no reader sees until they are published, by default in the declared layout."""
         folder = f"data/{uuid4().hex}"
@@ -147,14 +141,28 @@ class Table:
                 found.append(write)
         return [f"{self.path}/{name}" for name in found if name not in live]
 
+    def _version_file(self, version: int) -> str:
+        return f"{self.path}/versions/{version:010d}.json"
+
+    def _newest_version(self) -> int:
+        """Versions are numbered without gaps, so bisection finds the last without listing years of them."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._version_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
     def _scan(self, folders: Folders, schema: StructType) -> DataFrame:
         paths = [f"{self.path}/{name}" for name in _flattened(folders)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def _commit(self, folders: Folders, schema: StructType, notes: dict[str, Any]) -> None:
         version = self.version + 1
-        content = {"version": version, "schema": schema.jsonValue(), "notes": notes, "folders": folders}
-        files.create_text(self.spark, f"{self.path}/versions/{version:010d}.json", json.dumps(content))
+        content = {"schema": schema.jsonValue(), "notes": notes, "folders": folders}
+        files.create_text(self.spark, self._version_file(version), json.dumps(content))
         self.version, self.schema, self.notes, self._folders = version, schema, notes, folders
 
 

@@ -64,6 +64,10 @@ class Warehouse:
         """Open the weekly fact."""
         return FactTable(self.table(WEEKLY), "sold_wk_sk")
 
+    def checkpoint(self, stream: str) -> str:
+        """The folder in which a stream records its progress. It lies beside the tables that depend on it."""
+        return f"{self.root}/checkpoints/{stream}"
+
     def read(self, spec: TableSpec) -> DataFrame:
         """A table's present rows."""
         return self.table(spec).read()
