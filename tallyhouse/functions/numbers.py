@@ -16,7 +16,7 @@ def exact_profit(column: str) -> str:
 def rounded_ratio(numerator: str, denominator: str) -> str:
     """The ratio of two whole numbers to six places, halves away from zero.
 
-    Dividing at full precision makes Spark round once, straight to six places.
+    At full precision Spark divides straight to six places, so the result is not rounded twice.
     """
     quotient = f"try_divide(CAST({numerator} AS DECIMAL(38,0)), CAST({denominator} AS DECIMAL(38,0)))"
     return f"CAST({quotient} AS DECIMAL(38,6))"

@@ -8,57 +8,46 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
-from tallyhouse.functions.columns import named
-from tallyhouse.functions.dates import time_literal
+from tallyhouse.functions.dates import key_of, period
+from tallyhouse.plans.sales import LINE_KEY, latest_states
 from tallyhouse.sources.tables import Source
 from tallyhouse.storage.table import TableSpec
 from tallyhouse.storage.warehouse import Warehouse
 
-LINE_KEY = ("channel", "order_number", "item_sk")
-
-ORDERS_PER_PARTITION = 50_000_000
-MAX_PARTITIONS = 4096
-
-# A line's date may be corrected but its order number cannot, and a night's orders have neighbouring
-# numbers. Filing by blocks of order numbers therefore confines a merge to the newest partitions.
-SALES_LINES = TableSpec(
-    "raw",
-    "sales_lines",
-    schemas.CHANNEL_SALES_LINE,
-    f"pmod(order_number div {ORDERS_PER_PARTITION}, {MAX_PARTITIONS})",
-)
+# Lines are filed by the time of their last delivery. They are sent again soon or never, so old periods come to rest.
+SALES_LINES = TableSpec("raw", "sales_lines", schemas.CHANNEL_SALES_LINE, period(key_of("CAST(loaded_at AS DATE)")))
 
 BATCH_ENDS = (datetime(2022, 7, 1), datetime(2023, 1, 1), None)
 
 
-def latest_states(sales: DataFrame) -> DataFrame:
-    """One row per order line: the one loaded last. Ties go to the greatest values, so row order cannot matter."""
-    values = [name for name in schemas.SALES_LINE.names if name not in (*LINE_KEY, "loaded_at")]
-    return (
-        sales.groupBy(*LINE_KEY)
-        .agg(*named(latest=f"max(struct(loaded_at, {', '.join(values)}))"))
-        .select(*LINE_KEY, "latest.*")
-    )
+def upsert_lines(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Merge sales rows into the stored order lines. Batches may come in any order, and more than once.
+
+    Only the partitions that hold an earlier state of one of the batch's lines are rewritten. They are
+    found from the key columns alone, in the files whose order numbers overlap the batch's.
+    """
+    table = warehouse.table(SALES_LINES)
+    lowest, highest, newest = batch.selectExpr("min(order_number)", "max(order_number)", "max(loaded_at)").first()
+    if newest is None:
+        return
+    # Parquet statistics narrow a scan down by order number; Spark cannot use those of a zoneless `loaded_at`.
+    overlapping = f"order_number BETWEEN {lowest}L AND {highest}L"
+    batch, touched = batch.where(overlapping), []
+    if table.partitions:
+        resent = table.read().where(overlapping).join(batch.select(*LINE_KEY).distinct(), list(LINE_KEY), "left_semi")
+        touched = table.partitions_of(resent)
+    read_through = max(newest.isoformat(), table.notes.get("read_through", ""))
+    table.replace(touched, latest_states(table.read(touched).unionByName(batch)), read_through=read_through)
 
 
 def upsert_new_lines(warehouse: Warehouse, sales: DataFrame) -> None:
-    """Merge the rows of `sales` that were loaded since the last merge into the stored order lines.
+    """Merge the rows of `sales` that were loaded since the last merge.
 
-    How far the source has been read is saved in the same step as the rows. Rows loaded at exactly that
-    time are read again, in case their copy was still under way; merging a row twice changes nothing.
+    Rows loaded at exactly that time are read again, in case their copy was still under way.
     """
-    table = warehouse.table(SALES_LINES)
-    if read_through := table.notes.get("read_through"):
-        sales = sales.where(f"loaded_at >= {time_literal(datetime.fromisoformat(read_through))}")
-    newest = dict(
-        sales.selectExpr(f"{SALES_LINES.partition_by} AS part", "loaded_at")
-        .groupBy("part")
-        .agg(*named(newest="max(loaded_at)"))
-        .collect()
-    )
-    if newest:
-        merged = latest_states(table.read(newest).unionByName(sales))
-        table.replace(newest, merged, read_through=max(newest.values()).isoformat())
+    if read_through := warehouse.table(SALES_LINES).notes.get("read_through"):
+        sales = sales.where(f"loaded_at >= TIMESTAMP_NTZ '{read_through}'")
+    upsert_lines(warehouse, sales)
 
 
 def sales_lines_upsert(

@@ -7,4 +7,6 @@ FROM (
     UNION ALL BY NAME
     SELECT * FROM file_counts
 )
-QUALIFY row_number() OVER (PARTITION BY inv_date_sk, inv_item_sk, inv_warehouse_sk ORDER BY file_date DESC NULLS LAST) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY inv_date_sk, inv_item_sk, inv_warehouse_sk ORDER BY file_date DESC NULLS LAST
+) = 1

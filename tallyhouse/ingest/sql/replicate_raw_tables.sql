@@ -29,7 +29,8 @@ WITH counts(table_name, row_count, filled) AS (
     SELECT 'date_dim', (SELECT count(*) FROM date_dim), to_json(filled)
     FROM (SELECT count(COLUMNS(*)) FROM date_dim) filled
 ), named AS (
-    SELECT *, unnest(json_keys(filled)) AS column_name, generate_subscripts(json_keys(filled), 1) AS position FROM counts
+    SELECT *, unnest(json_keys(filled)) AS column_name, generate_subscripts(json_keys(filled), 1) AS position
+    FROM counts
 )
 SELECT table_name, column_name, position, row_count, row_count - (filled ->> column_name)::BIGINT AS null_count
 FROM named

@@ -48,7 +48,7 @@ WITH RECURSIVE runs AS (
 SELECT * EXCLUDE (run, inv_qty_wk),
     (sign(sum_qty_wk) * ((2000000 * abs(sum_qty_wk)::HUGEINT + 7) // (2 * 7)) * 0.000001)::DECIMAL(38,6) AS avg_qty_dy,
     inv_qty_wk,
-    (sign(inv_qty_wk) * ((2000000 * abs(inv_qty_wk)::HUGEINT + sum_qty_wk) // (2 * sum_qty_wk)) * 0.000001)::DECIMAL(38,6)
-        AS wks_sply,
+    (sign(inv_qty_wk) * ((2000000 * abs(inv_qty_wk)::HUGEINT + sum_qty_wk) // (2 * sum_qty_wk)) * 0.000001)
+        ::DECIMAL(38,6) AS wks_sply,
     sum_qty_wk > 7 * inv_qty_wk::HUGEINT AS low_stock_flg_wk
 FROM computed SEMI JOIN final_weeks USING (schedule, run, sold_wk_sk)

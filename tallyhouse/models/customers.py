@@ -28,10 +28,9 @@ LAPSE_FEATURES = (
     "log1p(all_orders)",
     "log1p(greatest(recent_amount, 0))",
     "web_orders / all_orders",
-    "int(is_known)",
-    "int(c_preferred_cust_flag <=> 'Y')",
-    "log1p(greatest(cd_purchase_estimate, 0))",
-    "log1p(greatest(ib_lower_bound, 0))",
+    "int(c_preferred_cust_flag = 'Y')",
+    "log1p(cd_purchase_estimate)",
+    "log1p(ib_lower_bound)",
 )
 
 
@@ -66,13 +65,8 @@ def active_customers(lines: DataFrame, dimension: DataFrame, days: list[date], s
         .where("recent_orders > 0")
     )
     version = F.expr(f"customer_sk = c_customer_sk AND {scd2.valid_on('date_sub(as_of, 1)')}")
-    return habits.join(dimension, version, "left").selectExpr(
-        *habits.columns,
-        "c_customer_sk IS NOT NULL AS is_known",
-        "c_preferred_cust_flag",
-        "cd_purchase_estimate",
-        "ib_lower_bound",
-    )
+    attributes = ("c_preferred_cust_flag", "cd_purchase_estimate", "ib_lower_bound")
+    return habits.join(dimension, version, "left").select(*habits.columns, *attributes)
 
 
 def lapse_risks(lines: DataFrame, dimension: DataFrame, cutoff: date, span: int = LAPSE_DAYS) -> DataFrame:

@@ -39,7 +39,8 @@ def croston_rates(lines: DataFrame, smoothing: float = 0.1) -> DataFrame:
         week.qty AS qty,
         coalesce({kept} * {last}.smoothed_size + {taken} * week.qty, week.qty) AS smoothed_size,
         coalesce({kept} * {last}.smoothed_interval + {taken} * {gap}, 1) AS smoothed_interval)"""
-    nothing = "CAST(array() AS ARRAY<STRUCT<week_start DATE, qty BIGINT, smoothed_size DOUBLE, smoothed_interval DOUBLE>>)"
+    result_type = "STRUCT<week_start DATE, qty BIGINT, smoothed_size DOUBLE, smoothed_interval DOUBLE>"
+    nothing = f"CAST(array() AS ARRAY<{result_type}>)"
     return (
         lines.where("warehouse_sk IS NOT NULL")
         .groupBy(*SHELF, "week_start")
@@ -114,13 +115,14 @@ def demand_forecast(lines: DataFrame, cutoff: date, weeks: int = 4) -> DataFrame
     season = f"get(array({', '.join(f'{factor}D' for factor in index)}), int(week - ({oldest})))"
 
     def mean_level(first: str, end: str) -> str:
-        sold = f"sum(IF(week >= {first} AND week < {end}, CAST(level AS DECIMAL(38,6)), 0))"
-        return f"double({sold}) / greatest({end} - greatest({first}, min(week)), 1)"
+        sold = f"sum(IF(week >= {first} AND week < {end}, level, 0))"
+        return f"{sold} / greatest({end} - greatest({first}, min(week)), 1)"
 
     means = {f"mean_{span}": mean_level(f"origin - {span}", "origin") for span in SPANS}
     actuals = ", ".join(f"sum(IF(week = {week}, quantity, 0))" for week in range(weeks))
+    # Multiples of 1/1024 add up exactly, so a forecast does not depend on the order of the rows.
     origins = materialize(
-        series.selectExpr("*", f"quantity / {season} AS level")
+        series.selectExpr("*", f"rint(quantity / {season} * 1024) / 1024 AS level")
         .selectExpr("*", f"explode(sequence({-weeks * REHEARSALS}, 0, {weeks})) AS origin")
         .groupBy("item_sk", "origin")
         .agg(

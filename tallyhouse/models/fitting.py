@@ -1,8 +1,8 @@
 """Models that are fitted with Spark ML and applied as plain SQL expressions.
 
 A fitted model is a handful of numbers. Written into an expression, it scores rows inside generated code
-and needs no vector column. Features are SQL expressions too, and must never be null. Each function reads
-its examples several times, so they should be stored.
+and needs no vector column. Features are SQL expressions too. Each function reads its examples several
+times, so they should be stored.
 """
 
 from __future__ import annotations
@@ -22,12 +22,16 @@ from tallyhouse.functions.columns import named
 def fit_probability(examples: DataFrame, features: Sequence[str], label: str, shrinkage: float) -> str:
     """The probability that the boolean `label` holds, by ridge logistic regression.
 
-    Unless both outcomes occur there is nothing to tell apart, and the result is the smoothed base rate.
+    A null feature counts as that feature's mean, and constant ones are ignored. Unless some feature varies
+    and both outcomes occur there is nothing to learn, and the result is the smoothed base rate.
     """
-    total, positive = examples.selectExpr("count(*)", f"count_if({label})").first()
-    if positive in (0, total):
+    averages = (f"IF(min({feature}) < max({feature}), avg({feature}), NULL)" for feature in features)
+    total, positive, *means = examples.selectExpr("count(*)", f"count_if({label})", *averages).first()
+    varying = {feature: mean for feature, mean in zip(features, means, strict=True) if mean is not None}
+    if not varying or positive in (0, total):
         return _number((positive + 1) / (total + 2))
-    learner = LogisticRegression(regParam=shrinkage, tol=1e-4)
+    features = [f"coalesce({feature}, {_number(mean)})" for feature, mean in varying.items()]
+    learner = LogisticRegression(regParam=shrinkage, tol=1e-3)
     model = learner.fit(_vectors(examples, features, label=f"double({label})"))
     return f"1 / (1 + exp(-({_number(model.intercept)} + {_weighted_sum(model.coefficients, features)})))"
 
@@ -51,7 +55,7 @@ def fit_clusters(points: DataFrame, features: Sequence[str], clusters: int, seed
     scaled = [f"{name} / {_number(spread)}" for name, spread in zip(features, spreads, strict=True) if spread]
     if not scaled:
         return "0L"
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01).fit(_vectors(points, scaled))
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.03).fit(_vectors(points, scaled))
     distances = ", ".join(
         " + ".join(f"pow({axis} - {_number(value)}, 2)" for axis, value in zip(scaled, centre, strict=True))
         for centre in sorted(map(tuple, model.clusterCenters()))

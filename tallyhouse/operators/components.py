@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.columns import named
 from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.scratch import materialize
 
+# A task holds at most about this many links in memory at a time.
+CHUNK_LINKS = 1_000_000
+
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """`(node, component)` for every node that the links `(a, b)` join to another; one of its nodes names a component.
+def connected_components(links: DataFrame, chunk_links: int = CHUNK_LINKS) -> DataFrame:
+    """`(node, component)` for each node that the links `(a, b)` join to another. One of its nodes names a component.
 
-    In each pass every node joins the neighbour, or stays with itself, that has the lowest hash, and the
-    links are redrawn between the chosen nodes. The graph shrinks by a constant factor each time, so
-    even a long chain takes only a logarithmic number of passes. No node's neighbours are ever collected.
+    In each pass every node joins the node of lowest hash that it reaches within any one chunk of links, and
+    the links are redrawn between the chosen nodes. The graph shrinks by at least a constant factor each time,
+    so even a long chain takes only a logarithmic number of passes. No node's neighbours are ever collected.
     """
     choices = []
     edges = _distinct_edges(links)
     while not edges.isEmpty():
-        chosen = _lowest_neighbours(edges, seed=len(choices))
+        chosen = _lowest_reached(edges, chunk_links, seed=len(choices))
         choices.append(chosen)
         redrawn = lookup(edges, chosen.toDF("a", "new_a"), "a", "inner")
         redrawn = lookup(redrawn, chosen.toDF("b", "new_b"), "b", "inner")
@@ -38,7 +45,31 @@ def _distinct_edges(links: DataFrame) -> DataFrame:
     return materialize(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"IF(xxhash64(a, {seed}) < xxhash64(b, {seed}), a, b)"
-    candidates = edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS candidate")
-    return materialize(candidates.groupBy("node").agg(*named(component=f"min_by(candidate, xxhash64(candidate, {seed}))")))
+def _lowest_reached(edges: DataFrame, chunk_links: int, seed: int) -> DataFrame:
+    # Local functions travel to the executors whole, so these need not have the package installed.
+    def lowest_in_chunk(chunk: pa.Table) -> pa.RecordBatch:
+        hashes = np.concatenate([chunk["hash_a"], chunk["hash_b"]])
+        _, first_seen, ends = np.unique(hashes, return_index=True, return_inverse=True)
+        nodes, ends = np.concatenate([chunk["a"], chunk["b"]])[first_seen], ends.reshape(2, -1)
+        lowest = np.arange(len(nodes))
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(lowest, ends.max(axis=0), ends.min(axis=0))
+            while (lowest != lowest[lowest]).any():
+                lowest = lowest[lowest]
+            ends = lowest[ends]
+        return pa.record_batch({"node": nodes, "reached": nodes[lowest]})
+
+    def by_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= chunk_links:
+                yield lowest_in_chunk(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield lowest_in_chunk(pa.Table.from_batches(held))
+
+    # The hash of a 64-bit number never collides with another's.
+    hashed = edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
+    reached = hashed.mapInArrow(by_chunks, "node long, reached long")
+    return materialize(reached.groupBy("node").agg(*named(component=f"min_by(reached, xxhash64({seed}, reached))")))

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tallyhouse.functions.columns import quoted
+from tallyhouse.functions.dates import filing_day
+
+# A whole-table sketch is merged in one task from those of at most this many, however many files the table has.
+SKETCH_TASKS = 8192
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
@@ -50,3 +54,8 @@ def scalar(rows: DataFrame, aggregate: str) -> Any:
 def distinct_dates(rows: DataFrame, column: str) -> list[date]:
     """The days on which files or extracts were delivered, in ascending order."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())
+
+
+def filing_days(rows: DataFrame, key_column: str) -> list[int]:
+    """The days on which `rows` are filed, in ascending order; there are at most as many as three centuries have."""
+    return sorted(row[0] for row in rows.selectExpr(filing_day(key_column)).distinct().collect())

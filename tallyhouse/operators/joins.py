@@ -7,8 +7,11 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import SKETCH_TASKS
+
 HOT_KEY_SHARE = 0.005
 MAX_HOT_KEYS = int(1 / HOT_KEY_SHARE)
+TRACKED_KEYS = 1500
 MAX_SALTS = 2048
 
 
@@ -40,7 +43,8 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", where
 
 def hot_keys(rows: DataFrame, key: str) -> list[Any]:
     """The keys that hold at least `HOT_KEY_SHARE` of the rows, from a fixed-size sketch."""
-    total, frequent = rows.selectExpr("count(*)", f"approx_top_k({key}, {MAX_HOT_KEYS}, 1500)").first()
+    sketch = f"approx_top_k({key}, {MAX_HOT_KEYS}, {TRACKED_KEYS})"
+    total, frequent = rows.coalesce(SKETCH_TASKS).selectExpr("count(*)", sketch).first()
     return [value for value, count in frequent if value is not None and count >= HOT_KEY_SHARE * total]
 
 

@@ -16,6 +16,8 @@ from tallyhouse.functions.dates import date_literal
 from tallyhouse.operators.frames import stacked
 from tallyhouse.operators.joins import lookup
 
+IS_OPEN = "end_date IS NULL"
+
 
 @dataclass(frozen=True)
 class Tracking:
@@ -50,6 +52,10 @@ class Tracking:
         column = f"{owner}.{attribute}" if owner else attribute
         return f"coalesce({column}, 0)" if attribute in self.null_is_zero else column
 
+    def plainly_equal(self, other: str) -> str:
+        """SQL equality of a row and the struct `other`: false if any attribute differs, else null if any is null."""
+        return " AND ".join(f"{self.comparable(name)} = {self.comparable(name, other)}" for name in self.attributes)
+
 
 def screen(extracts: DataFrame, tracking: Tracking) -> DataFrame:
     """One row per extract and key. Exact repeats count once; `conflicting` marks keys whose rows differ."""
@@ -98,10 +104,7 @@ def merge_legacy(history: DataFrame, screened: DataFrame, tracking: Tracking) ->
     """
     per_key = f"PARTITION BY {tracking.key}"
     delivery = f"IF(delivered, struct(start_date, {', '.join(tracking.attributes)}), NULL)"
-    # True if all attributes are equal, false if any differs, and otherwise null.
-    equal = " AND ".join(
-        f"{tracking.comparable(name)} = {tracking.comparable(name, 'incoming')}" for name in tracking.attributes
-    )
+    equal = tracking.plainly_equal("incoming")
     return (
         stacked(history.selectExpr("*", "false AS delivered"), _sightings(screened, tracking).where("NOT conflicting"))
         .selectExpr("*", f"first({delivery}, true) OVER ({per_key}) AS incoming")
@@ -112,6 +115,28 @@ def merge_legacy(history: DataFrame, screened: DataFrame, tracking: Tracking) ->
     )
 
 
+def legacy_history_of(screened: DataFrame, tracking: Tracking) -> DataFrame:
+    """The history that `merge_legacy` would make of all screened extracts, in a single pass.
+
+    A state is added when it is first seen, or every time if a null keeps it from equalling itself.
+    It ends when a state that differs from it is seen for the last time.
+    """
+    per_state = f"OVER (PARTITION BY {tracking.key}, state)"
+    last_sighting = "IF(start_date = last_seen, struct(last_seen, state), NULL)"
+    ends_it = f"other.last_seen > start_date AND ({tracking.plainly_equal('other.state')}) IS FALSE"
+    end_date = f"array_max(filter(states, other -> {ends_it}).last_seen)"
+    return (
+        _sightings(screened, tracking)
+        .where("NOT conflicting")
+        .repartition(tracking.key)
+        .selectExpr("*", f"{tracking.compared_state} AS state")
+        .selectExpr("*", f"min(start_date) {per_state} AS first_seen", f"max(start_date) {per_state} AS last_seen")
+        .selectExpr("*", f"collect_list({last_sighting}) OVER (PARTITION BY {tracking.key}) AS states")
+        .where(f"start_date = first_seen OR ({tracking.plainly_equal('state')}) IS NULL")
+        .selectExpr(*tracking.columns, "start_date", f"{end_date} AS end_date")
+    )
+
+
 def attribute_changes(history: DataFrame, tracking: Tracking) -> DataFrame:
     """One row per version and attribute that differs from the version before, with both values as text."""
     changes = ", ".join(

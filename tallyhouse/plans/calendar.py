@@ -22,7 +22,7 @@ def with_calendar(rows: DataFrame, calendar: DataFrame, date_key: str, how: str
 
 def week_spans(calendar: DataFrame) -> DataFrame:
     """One row per week with its days and Sundays. `sold_wk_sk`, its first Sunday, is null if it has none."""
-    return calendar.groupBy(*WEEK).agg(
+    return calendar.coalesce(1).groupBy(*WEEK).agg(
         *named(
             n_days="count(*)",
             n_sundays="count_if(day_of_wk_num = 0)",

@@ -9,6 +9,7 @@ from tallyhouse.functions.columns import named
 from tallyhouse.functions.numbers import exact_amount, exact_profit
 from tallyhouse.plans.calendar import with_calendar
 
+LINE_KEY = ("order_number", "item_sk", "channel")
 DAILY_KEY = ("warehouse_sk", "item_sk", "sold_date_sk")
 
 # A sales row is unusable for the first of these reasons that applies.
@@ -39,6 +40,16 @@ def unusable_rows(sales: DataFrame) -> DataFrame:
     return sales.where(" OR ".join(FAULTS.values())).selectExpr("*", f"CASE {reason} END AS reason")
 
 
+def latest_states(sales: DataFrame) -> DataFrame:
+    """One row per order line: the one loaded last. Ties go to the greatest values, so row order cannot matter."""
+    values = [name for name in schemas.SALES_LINE.names if name not in (*LINE_KEY, "loaded_at")]
+    return (
+        sales.groupBy(*LINE_KEY)
+        .agg(*named(latest=f"max(struct(loaded_at, {', '.join(values)}))"))
+        .select(*LINE_KEY, "latest.*")
+    )
+
+
 def daily_totals(lines: DataFrame) -> DataFrame:
     """Lines summed exactly per warehouse, item and day. The result can be summed again like lines."""
     return lines.groupBy(*DAILY_KEY).agg(*named(**TOTALS))
@@ -74,4 +85,5 @@ def daily_as_lines(daily: DataFrame) -> DataFrame:
 
 
 def _unprefixed(rows: DataFrame, channel: str, prefix: str) -> DataFrame:
-    return rows.selectExpr(f"'{channel}' AS channel", *(f"{prefix}{name} AS {name}" for name in schemas.SALES_LINE.names))
+    columns = (f"{prefix}{name} AS {name}" for name in schemas.SALES_LINE.names)
+    return rows.selectExpr(f"'{channel}' AS channel", *columns)

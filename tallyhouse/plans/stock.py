@@ -10,8 +10,9 @@ from tallyhouse.plans.calendar import with_calendar
 
 SHELF = ("item_sk", "warehouse_sk")
 
-# An aggregate: the quantity of the latest count, the largest if that day has several.
-LATEST_COUNT = "max(IF(on_hand IS NULL, NULL, struct(d_date_sk, on_hand))).on_hand"
+# An aggregate: the quantity of the latest count, the largest if that day has several. Day and quantity are
+# packed into one exact number, because comparing structs would make Spark sort the rows instead of hashing them.
+LATEST_COUNT = f"max_by(on_hand, on_hand + CAST(d_date_sk AS DECIMAL(10,0)) * {2**64}BD)"
 
 
 def dated_inventory(inventory: DataFrame, calendar: DataFrame) -> DataFrame:

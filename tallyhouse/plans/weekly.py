@@ -43,7 +43,8 @@ def week_end_fact(sales: DataFrame, inventory: DataFrame, calendar: DataFrame) -
 
 def _beside_stock(sales: DataFrame, inventory: DataFrame, calendar: DataFrame, **stock: str) -> DataFrame:
     movements = stacked(sales.select(*SHELF, *WEEK, *TOTALS), dated_inventory(inventory, calendar))
-    return with_week_key(movements.groupBy(*SHELF, *WEEK).agg(*named(**TOTALS, **stock)).where("quantity > 0"), calendar)
+    weeks = movements.groupBy(*SHELF, *WEEK).agg(*named(**TOTALS, **stock))
+    return with_week_key(weeks.where("quantity > 0"), calendar)
 
 
 def _as_weekly(weeks: DataFrame, *further_columns: str, times: str | None = None) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs.customers import customer_snapshot_scd2_parity
 from tallyhouse.operators import scd2
 from tallyhouse.plans.customers import CUSTOMERS
 from tallyhouse.sources.tables import Source
@@ -15,9 +14,10 @@ def broken_histories(history: DataFrame) -> DataFrame:
     return scd2.audit(history, CUSTOMERS.key).where("open_versions != 1 OR overlapping_pairs > 0")
 
 
-def customer_history_audit(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def customer_history_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customers whose history the legacy merges break, and who need repair in a migration."""
-    return broken_histories(customer_snapshot_scd2_parity(spark, source_dir, warehouse_dir))
+    screened = scd2.screen(Source(spark, source_dir).table("customer_extracts"), CUSTOMERS)
+    return broken_histories(scd2.legacy_history_of(screened, CUSTOMERS))
 
 
 def customer_extract_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.columns import quoted, text_literal
-from tallyhouse.operators.frames import stacked
+from tallyhouse.operators.frames import SKETCH_TASKS, stacked
 from tallyhouse.sources.tables import Source
 
 PROFILED_TABLES = ("catalog_sales", "web_sales", "inventory")
@@ -31,7 +31,7 @@ def column_counts(table_name: str, rows: DataFrame, columns: Sequence[str] | Non
         return f"struct({text_literal(name)} AS column_name, {position}L AS position, {', '.join(values)})"
 
     per_column = (counts(position, name) for position, name in enumerate(columns or rows.columns, 1))
-    totals = rows.selectExpr(f"array({', '.join(per_column)}) AS columns")
+    totals = rows.coalesce(SKETCH_TASKS).selectExpr(f"array({', '.join(per_column)}) AS columns")
     return totals.selectExpr(f"{text_literal(table_name)} AS table_name", "inline(columns)")
 
 

@@ -1,6 +1,7 @@
 -- uses: usable_lines
 WITH marks AS (
-    SELECT loaded_at, max(max(sold_date_sk)) OVER (ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+    SELECT loaded_at,
+        max(max(sold_date_sk)) OVER (ORDER BY loaded_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
     FROM usable_lines
     GROUP BY loaded_at
 )

@@ -1,4 +1,6 @@
-WITH checks(table_name, column_name, n_rows, filled_rows, orphans) AS (
+WITH customers AS (
+    SELECT DISTINCT c_customer_sk FROM customer_extracts
+), checks(table_name, column_name, n_rows, filled_rows, orphans) AS (
     SELECT 'catalog_sales', 'cs_item_sk', count(*), count(cs_item_sk),
         list(cs_item_sk) FILTER (cs_item_sk IS NOT NULL AND i_item_sk IS NULL)
     FROM catalog_sales LEFT JOIN item_dim ON cs_item_sk = i_item_sk
@@ -13,7 +15,7 @@ WITH checks(table_name, column_name, n_rows, filled_rows, orphans) AS (
     UNION ALL
     SELECT 'catalog_sales', 'cs_bill_customer_sk', count(*), count(cs_bill_customer_sk),
         list(cs_bill_customer_sk) FILTER (cs_bill_customer_sk IS NOT NULL AND c_customer_sk IS NULL)
-    FROM catalog_sales LEFT JOIN (SELECT DISTINCT c_customer_sk FROM customer_extracts) ON cs_bill_customer_sk = c_customer_sk
+    FROM catalog_sales LEFT JOIN customers ON cs_bill_customer_sk = c_customer_sk
     UNION ALL
     SELECT 'web_sales', 'ws_item_sk', count(*), count(ws_item_sk),
         list(ws_item_sk) FILTER (ws_item_sk IS NOT NULL AND i_item_sk IS NULL)
@@ -29,7 +31,7 @@ WITH checks(table_name, column_name, n_rows, filled_rows, orphans) AS (
     UNION ALL
     SELECT 'web_sales', 'ws_bill_customer_sk', count(*), count(ws_bill_customer_sk),
         list(ws_bill_customer_sk) FILTER (ws_bill_customer_sk IS NOT NULL AND c_customer_sk IS NULL)
-    FROM web_sales LEFT JOIN (SELECT DISTINCT c_customer_sk FROM customer_extracts) ON ws_bill_customer_sk = c_customer_sk
+    FROM web_sales LEFT JOIN customers ON ws_bill_customer_sk = c_customer_sk
     UNION ALL
     SELECT 'inventory', 'inv_item_sk', count(*), count(inv_item_sk),
         list(inv_item_sk) FILTER (inv_item_sk IS NOT NULL AND i_item_sk IS NULL)

@@ -6,7 +6,8 @@ WITH shelves AS (
         SELECT * FROM date_dim WHERE yr_num = shelves.sold_yr_num AND wk_num = shelves.sold_wk_num AND day_of_wk_num = 0
     ) AS has_week
     FROM shelves
-    LEFT JOIN weekly_fact weekly ON weekly.sold_yr_num = shelves.sold_yr_num AND weekly.sold_wk_num = shelves.sold_wk_num
+    LEFT JOIN weekly_fact weekly
+        ON weekly.sold_yr_num = shelves.sold_yr_num AND weekly.sold_wk_num = shelves.sold_wk_num
         AND weekly.item_sk = shelves.item_sk AND weekly.warehouse_sk IS NOT DISTINCT FROM shelves.warehouse_sk
 )
 SELECT sold_yr_num, sold_wk_num, sum(net)::BIGINT AS daily_qty, sum(IF(has_week, 0, net))::BIGINT AS no_week_qty,

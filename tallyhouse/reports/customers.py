@@ -68,9 +68,8 @@ def rfm_scores(lines: DataFrame, grades: int = 5) -> DataFrame:
     )
 
     def graded(score: str) -> str:
-        reached = (
-            f"IF({RFM_MEASURES[score]} >= {row.value:f}BD, {row.grade}L, 1L)" for row in beginnings if row.score == score
-        )
+        own = (row for row in beginnings if row.score == score)
+        reached = (f"IF({RFM_MEASURES[score]} >= {row.value:f}BD, {row.grade}L, 1L)" for row in own)
         return f"array_max(array({', '.join(['1L', *reached])})) AS {score}"
 
     scored = buyers.selectExpr("*", *map(graded, RFM_MEASURES))

@@ -11,6 +11,7 @@ WITH cells AS (
         FROM customer_snapshot_scd2
     ) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (c_customer_sk, start_date, end_date))))
 )
-SELECT c_customer_sk, newer.start_date::DATE AS change_date, column_name, older.cell AS old_value, newer.cell AS new_value
+SELECT c_customer_sk, newer.start_date::DATE AS change_date, column_name,
+    older.cell AS old_value, newer.cell AS new_value
 FROM cells older JOIN cells newer USING (c_customer_sk, column_name)
 WHERE older.end_date = newer.start_date AND older.compared IS DISTINCT FROM newer.compared

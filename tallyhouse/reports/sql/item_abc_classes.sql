@@ -8,5 +8,6 @@ WITH amounts AS (
     WINDOW best_first AS (PARTITION BY yr_num ORDER BY amount DESC, item_sk)
 )
 SELECT yr_num, item_sk, amount::DOUBLE AS sum_amt, position, running::DOUBLE / total::DOUBLE AS cum_share,
-    CASE WHEN running - amount < 0.80 * total THEN 'A' WHEN running - amount < 0.95 * total THEN 'B' ELSE 'C' END AS abc_class
+    CASE WHEN running - amount < 0.80 * total THEN 'A' WHEN running - amount < 0.95 * total THEN 'B' ELSE 'C' END
+        AS abc_class
 FROM ordered

@@ -1,6 +1,7 @@
 -- uses: dated_lines
 WITH ranked AS (
-    SELECT week_start, item_sk, sum(sales_amt) AS amount, rank() OVER (PARTITION BY week_start ORDER BY amount DESC) AS place
+    SELECT week_start, item_sk, sum(sales_amt) AS amount,
+        rank() OVER (PARTITION BY week_start ORDER BY amount DESC) AS place
     FROM dated_lines
     GROUP BY week_start, item_sk
 ), moves AS (

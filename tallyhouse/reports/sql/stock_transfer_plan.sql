@@ -1,12 +1,15 @@
 -- uses: dated_lines, stock_counts
 WITH counted AS (
-    SELECT week_start, item_sk, warehouse_sk, greatest(arg_max(on_hand, d_date), 0) AS stock FROM stock_counts GROUP BY ALL
+    SELECT week_start, item_sk, warehouse_sk, greatest(arg_max(on_hand, d_date), 0) AS stock
+    FROM stock_counts
+    GROUP BY ALL
 ), balances AS (
     SELECT week_start, item_sk, warehouse_sk, stock, greatest(coalesce(sum(quantity), 0), 0) AS demand
     FROM counted LEFT JOIN dated_lines USING (week_start, item_sk, warehouse_sk)
     GROUP BY ALL
 ), needs AS (
-    SELECT *, demand - stock AS need, sum(need) OVER (PARTITION BY week_start, item_sk ORDER BY need DESC, warehouse_sk) AS needed
+    SELECT *, demand - stock AS need,
+        sum(need) OVER (PARTITION BY week_start, item_sk ORDER BY need DESC, warehouse_sk) AS needed
     FROM balances
     WHERE need > 0
 ), spares AS (

@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A nightly run generates more classes than the default of 100, and would compile the same ones over and over.
+    "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Mapping
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
 from tallyhouse.functions.columns import named
-from tallyhouse.functions.dates import time_literal
-from tallyhouse.operators.frames import stacked
+from tallyhouse.functions.dates import filed_on, time_literal
+from tallyhouse.operators.frames import filing_days
 from tallyhouse.plans.calendar import with_calendar
 from tallyhouse.plans.sales import both_channels, usable_lines
 from tallyhouse.plans.stock import dated_inventory, stock_counts
@@ -22,6 +23,20 @@ LOADED_AT = {"catalog_sales": "cs_loaded_at", "web_sales": "ws_loaded_at"}
 # The source tables that gain files; the others are replaced whole.
 GROWING_TABLES = ("catalog_sales", "web_sales", "inventory", "customer_extracts")
 
+# Spark would give a file listing as many tasks as it takes to read the files' content.
+LISTING_TASKS = 64
+
+
+class FileState(NamedTuple):
+    """A table's files: when the `newest` was written, in milliseconds, and a number that changes if any of them does.
+
+    `known_fingerprint` is that number for only the files that are no newer than those of an earlier look.
+    """
+
+    newest: int | None = None
+    fingerprint: int | None = None
+    known_fingerprint: int | None = None
+
 
 class RawTables:
     """A set of raw tables, and the cleaned views of them from which most jobs start."""
@@ -93,14 +108,29 @@ class Source(RawTables):
         """A table with the columns and types that its files really have."""
         return self.spark.read.parquet(self.path(name), mergeSchema=True)
 
-    def fingerprints(self, names: Iterable[str]) -> dict[str, int]:
-        """Per table, a number that changes when any of its files does. Only the file listing is read."""
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        listings = (
-            reader.load(self.path(name)).selectExpr(f"'{name}' AS name", "xxhash64(path, length, modificationTime) AS file")
-            for name in names
+    def file_states(self, known_through: Mapping[str, int | None]) -> dict[str, FileState]:
+        """The state of each named table's files, given the `newest` of an earlier look. Only the listing is read."""
+        listing = self.spark.read.load(
+            f"{self.folder}/{{{','.join(known_through)}}}.parquet", format="binaryFile", recursiveFileLookup=True
         )
-        return dict(stacked(*listings).groupBy("name").agg(*named(files="bit_xor(file)")).collect())
+        limits = ", ".join(f"'{name}', {'NULL' if time is None else time}" for name, time in known_through.items())
+        states = (
+            listing.coalesce(LISTING_TASKS)
+            .selectExpr(
+                f"regexp_extract(path, '.*/({'|'.join(known_through)})[.]parquet(/|$)') AS name",
+                "unix_millis(modificationTime) AS changed_at",
+                "xxhash64(path, length, modificationTime) AS file",
+            )
+            .groupBy("name")
+            .agg(
+                *named(
+                    newest="max(changed_at)",
+                    fingerprint="bit_xor(file)",
+                    known_fingerprint=f"bit_xor(file) FILTER (WHERE changed_at <= map({limits})[name])",
+                )
+            )
+        )
+        return {name: FileState(*state) for name, *state in states.collect()}
 
     def streams(self, files_per_batch: int | None = None) -> RawTables:
         """The tables as file streams that pick up each file once, however old. Lookup tables stay static."""
@@ -120,3 +150,13 @@ class Source(RawTables):
 def raw_layer(warehouse: Warehouse) -> RawTables:
     """The copies in a warehouse's raw layer, with their declared columns whatever the sources have gained since."""
     return RawTables(lambda name: warehouse.read(RAW[name]).selectExpr(*RAW[name].schema.names))
+
+
+def with_loaded_inventory(source: RawTables, warehouse: Warehouse) -> RawTables:
+    """The source's tables, with the warehouse's raw inventory standing in on the days that it has counts for.
+
+    Rebuilding past weeks takes both: raw inventory holds only the newest file, which the source may not have.
+    """
+    loaded = warehouse.read(RAW["inventory"])
+    older = source.table("inventory").where(f"NOT {filed_on('inv_date_sk', filing_days(loaded, 'inv_date_sk'))}")
+    return RawTables(lambda name: older.unionByName(loaded) if name == "inventory" else source.table(name))

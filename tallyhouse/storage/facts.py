@@ -8,12 +8,13 @@ Either way a partition is named by the lowest date key that it can hold.
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import filterfalse
 from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.dates import filed_on, filing_day, period_of
+from tallyhouse.functions.dates import HIGHEST_KEY, LOWEST_KEY, filed_on, filing_day, period_of
 from tallyhouse.operators.frames import conform, scalar
 from tallyhouse.storage.table import Table
 
@@ -26,13 +27,11 @@ class FactTable:
     dated_by: str
 
     def mark(self) -> int:
-        """The largest stored date key, or 0 in an empty table. Reads only the newest partition."""
+        """The largest stored date key, or 0 in an empty table. Reads the newest partition at most."""
         newest = self.table.partitions[-1:]
-        return scalar(self.table.read(newest), f"max({self.dated_by})") if newest else 0
-
-    def days_of(self, rows: DataFrame) -> list[int]:
-        """The days on which `rows` are filed; there are at most as many as three centuries have."""
-        return sorted(row[0] for row in rows.selectExpr(filing_day(self.dated_by)).distinct().collect())
+        if all(map(_is_single_date, newest)):
+            return max(newest, default=0)
+        return scalar(self.table.read(newest), f"max({self.dated_by})")
 
     def read_from(self, first_day: int) -> DataFrame:
         """The rows dated `first_day` or later."""
@@ -49,9 +48,10 @@ class FactTable:
         if not newest:
             self.table.append(rows, **notes)
             return
-        # Only the first step after a bulk build finds earlier dates here; it splits them off for good.
-        earlier = self.table.read(newest).where(f"{self.dated_by} < {mark}")
-        layout = f"IF({self.dated_by} < {mark}, {newest[0]}, {filing_day(self.dated_by)})"
+        # The first step after a bulk build finds a whole period here, and splits its earlier dates off for good.
+        earlier = self.table.read(filterfalse(_is_single_date, newest)).where(f"{self.dated_by} < {mark}")
+        by_date = f"IF({self.dated_by} < {mark}, {newest[0]}, {filing_day(self.dated_by)})"
+        layout = replace(self.table.spec, partition_by=by_date, rebalance=False)
         self.table.publish(self.table.stage(self._beside(earlier, rows), layout), newest, **notes)
 
     def replace_days(self, days: Collection[int], rows: DataFrame) -> None:
@@ -66,3 +66,8 @@ class FactTable:
 
     def _beside(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         return stored.unionByName(conform(rows, self.table.schema))
+
+
+def _is_single_date(partition: int) -> bool:
+    """Whether a partition's name alone shows that it holds only that date."""
+    return LOWEST_KEY < partition < HIGHEST_KEY and partition != period_of(partition)

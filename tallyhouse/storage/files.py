@@ -41,12 +41,18 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all. An existing file is an error."""
-    file_system, location = locate(spark, path)
-    _, draft = locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}")
-    stream = file_system.create(draft, False)
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid4().hex}"
+    file_system, location = locate(spark, draft)
+    stream = file_system.create(location, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
+    rename(spark, draft, path)
+
+
+def rename(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished draft its final name, which must still be free."""
+    file_system, location = locate(spark, path)
+    if file_system.exists(location) or not file_system.rename(locate(spark, draft)[1], location):
         raise FileExistsError(path)

@@ -55,5 +55,7 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def _write_and_reopen(rows: DataFrame, folder: str, *partition_by: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows", partitionBy=list(partition_by) or None)
+    # Building dictionaries takes a third of the writing time, which files that are read once or twice don't repay.
+    writer = rows.write.option("parquet.enable.dictionary", False)
+    writer.parquet(f"{folder}/rows", partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -94,16 +94,15 @@ class Table:
         """Drop `partitions`, even those for which there are no new rows, and add `rows`."""
         self.publish(self.stage(rows), replacing=partitions, **notes)
 
-    def stage(self, rows: DataFrame, partition_by: str | None = None) -> Folders:
+    def stage(self, rows: DataFrame, layout: TableSpec | None = None) -> Folders:
         """Write rows that no reader sees until they are published, by default in the declared layout."""
-        folder = f"data/{uuid4().hex}"
-        rows = conform(rows, self.spec.schema)
-        partition_by = partition_by or self.spec.partition_by
-        if partition_by is None:
+        folder, layout = f"data/{uuid4().hex}", layout or self.spec
+        rows = conform(rows, layout.schema)
+        if layout.partition_by is None:
             rows.write.parquet(f"{self.path}/{folder}")
             return {0: [folder]}
-        rows = rows.selectExpr("*", f"{partition_by} AS {_PARTITION}")
-        if self.spec.rebalance:
+        rows = rows.selectExpr("*", f"{layout.partition_by} AS {_PARTITION}")
+        if layout.rebalance:
             rows = rows.hint("rebalance", _PARTITION)
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=_PARTITION)
         names = files.list_names(self.spark, f"{self.path}/{folder}")

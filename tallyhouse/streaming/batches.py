@@ -55,7 +55,7 @@ class Batch:
 
 
 def run_stream(
-    warehouse: Warehouse, name: str, stream: DataFrame, apply: Callable[[Batch], None], pace: Pace = CATCH_UP
+    warehouse: Warehouse, name: str, stream: DataFrame, apply: Callable[[Batch], object], pace: Pace = CATCH_UP
 ) -> None:
     """Call `apply` with each batch of `stream`, going on from where the last run under this name ended."""
 

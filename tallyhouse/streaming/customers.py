@@ -2,22 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.jobs.customers import merge_screened, new_extracts
+from tallyhouse.jobs.customers import catch_up_snapshot
 from tallyhouse.sources.tables import Source
 from tallyhouse.storage.warehouse import SNAPSHOT, Warehouse
-from tallyhouse.streaming.batches import Batch, Pace, run_stream
-
-
-def merge_batch(warehouse: Warehouse, batch: Batch) -> None:
-    """Merge all of a batch's new extracts in one step. Extracts that come again are known by their dates."""
-    snapshot = warehouse.table(SNAPSHOT)
-    with new_extracts(warehouse, snapshot, batch.rows) as (days, screened):
-        if days:
-            merge_screened(snapshot, screened, days[-1])
+from tallyhouse.streaming.batches import Pace, run_stream
 
 
 def stream_customer_scd2(
@@ -25,9 +15,10 @@ def stream_customer_scd2(
 ) -> DataFrame:
     """Maintain the Type-2 customer history from a stream of extracts; returns one row per version.
 
-    Extracts must land whole and oldest first. Batches are not limited in size, so that none splits an extract.
+    Extracts must land whole and oldest first; one that comes again is known by its date. Batches are
+    not limited in size, so that none splits an extract.
     """
     warehouse = Warehouse(spark, warehouse_dir)
     extracts = Source(spark, source_dir).streams().table("customer_extracts")
-    run_stream(warehouse, SNAPSHOT.name, extracts, partial(merge_batch, warehouse), Pace(every))
+    run_stream(warehouse, SNAPSHOT.name, extracts, lambda batch: catch_up_snapshot(warehouse, batch.rows), Pace(every))
     return warehouse.read(SNAPSHOT)

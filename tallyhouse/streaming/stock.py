@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import schemas
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.numbers import runs_low
+from tallyhouse.ingest.inventory import archived_files
 from tallyhouse.operators.frames import stacked
 from tallyhouse.plans.calendar import WEEK, WEEK_PERIOD
 from tallyhouse.plans.inventory_lines import bad_lines, good_lines, read_by_header
@@ -40,7 +41,10 @@ _SHELF_WEEK = schemas.columns(**dict.fromkeys([*WEEK, *SHELF, "sum_qty_wk", "on_
 
 # `d_date_sk` is the day of the count in `on_hand`.
 SHELF_WEEKS = TableSpec(
-    "intermediate", "live_shelf_weeks", schemas.joined(_SHELF_WEEK, schemas.columns(d_date_sk=schemas.LONG)), WEEK_PERIOD
+    "intermediate",
+    "live_shelf_weeks",
+    schemas.joined(_SHELF_WEEK, schemas.columns(d_date_sk=schemas.LONG)),
+    WEEK_PERIOD,
 )
 ALERTS = TableSpec("analytics", "low_stock_alerts", _SHELF_WEEK, WEEK_PERIOD)
 
@@ -86,7 +90,7 @@ def update_alerts(warehouse: Warehouse, batch: Batch) -> None:
 def stream_inventory_files(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Stream the archived inventory files from a drop folder; returns the latest stock per item and warehouse."""
     warehouse = Warehouse(spark, warehouse_dir)
-    watch_drop_folder(warehouse, DropFolder.from_archive(Source(spark, source_dir).table("inventory_files")))
+    watch_drop_folder(warehouse, archived_files(warehouse, Source(spark, source_dir)))
     return warehouse.read(LATEST_STOCK)
 
 

@@ -14,11 +14,12 @@ FIRST_DAY, LAST_DAY = date(2021, 10, 6), date(2023, 1, 18)
 
 ITEMS = (-5, 0, 1, 1, 1, 1, *range(2, 14), 2**62)
 WAREHOUSES = (0, 1, 1, 1, 2, 3, 99)
+PRICES = tuple(map(Decimal, ["0", "-1", "0.10", "0.10", "0.10", "0.20", "99999.99"]))
 
 DAMAGED_LINES = (
     "", ",,,", "1,2,3", "1,2,3,4,5", "1,2,3,4,", "1;2;3;4", '"1",2,3,4', " 1,2,3,4", "1,2,3,4 ", "1,2,x,4", "1,2,-,4",
-    "1,2,+3,4", "1,2,3.0,4", "1,2,1e3,4", "1,2,٣,4", "1,2,1234567890123456789,4", ",2,3,4", "1,,x,4", "1,2,3,", "1,2,,4",
-    "1,2,3,4\n", "1,2,3,4\r5,6,7,8", "\N{BYTE ORDER MARK}1,2,3,4", ",".join(schemas.INVENTORY.names),
+    "1,2,+3,4", "1,2,3.0,4", "1,2,1e3,4", "1,2,٣,4", "1,2,1234567890123456789,4", ",2,3,4", "1,,x,4", "1,2,3,",
+    "1,2,,4", "1,2,3,4\n", "1,2,3,4\r5,6,7,8", "\N{BYTE ORDER MARK}1,2,3,4", ",".join(schemas.INVENTORY.names),
 )
 
 
@@ -78,7 +79,7 @@ def _sales(random: Random, size: int) -> list[Record]:
             "warehouse_sk": random.choice([None, *WAREHOUSES]),
             "quantity": random.choice([None, -9, -1, 0, 1, 1, 1, 1, 2, 7, 14, 128]),
             "list_price": random.choice([None, Decimal(5)]),
-            "sales_price": random.choice([None, *map(Decimal, ["0", "-1", "0.10", "0.10", "0.10", "0.20", "99999.99"])]),
+            "sales_price": random.choice([None, *PRICES]),
             "net_profit": random.choice([None, None, Decimal("0.0001"), Decimal("-3.3333")]),
             "loaded_at": datetime.combine(loaded, random.choice([time(0), time(8), time(21), time(21)])),
         }
@@ -115,7 +116,8 @@ def _extracts(random: Random) -> list[Record]:
     def value(name: str) -> object:
         if name in ("c_login", "c_email_address"):
             word = f"user{random.randrange(150)}"
-            return random.choice([None, "", " ", word, word, word, f" {word.upper()} ", f"É{word}", f"é{word}", f"\t{word}"])
+            spellings = [word, word, word, f" {word.upper()} ", f"É{word}", f"é{word}", f"\t{word}"]
+            return random.choice([None, "", " ", *spellings])
         is_text = schemas.CUSTOMER[name].dataType == schemas.TEXT
         return random.choice([None, "", "a", "A", "a ", "é", "é"] if is_text else [None, 0, 0, 1, 2, 3])
 

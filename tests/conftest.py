@@ -11,15 +11,22 @@ from pyspark.sql import SparkSession
 from tallyhouse.session import build_session
 from tallyhouse.sources.tables import Source
 from tallyhouse.storage.warehouse import Warehouse
-from tests.support import SourceFolder, settings
+from tests.awkward import awkward_tables
+from tests.support import AS_IF_LARGE, SourceFolder, sample_folder, settings
+
+# The tests run thousands of tiny jobs, which repay neither large memory pages nor the optimising compiler.
+SMALL_SESSION = {
+    "spark.sql.shuffle.partitions": "3",
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.buffer.pageSize": "1m",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    session = build_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"},
-    )
+    session = build_session("local[*]", SMALL_SESSION)
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     session.sparkContext.setLogLevel("ERROR")
@@ -41,9 +48,22 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture(scope="session")
+def inputs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
+    """An ordinary, an awkward and an empty source folder."""
+    return {
+        "sample": sample_folder(),
+        "awkward": SourceFolder(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1)).path,
+        "empty": SourceFolder(tmp_path_factory.mktemp("empty")).path,
+    }
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def any_input(request: pytest.FixtureRequest, inputs: dict[str, str]) -> str:
+    return inputs[request.param]
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: nothing fits a broadcast, and no partitions are merged."""
-    changes = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, changes):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 from itertools import count
@@ -29,6 +29,9 @@ Record = dict[str, Any]
 
 SUNDAY = date(2023, 1, 1)
 
+# Settings under which small inputs take the paths of large ones: no table is small, and no partitions are merged.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 _SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -118,6 +121,13 @@ def plain_result(name: str, folder: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(statements()[name])
 
 
+def plain_rows(name: str, folder: str) -> list[Record]:
+    """The rows of `plain_result`, by column name."""
+    result = plain_result(name, folder)
+    columns = result.columns
+    return [dict(zip(columns, row, strict=True)) for row in result.fetchall()]
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a frame, or some of its columns, as sorted tuples with nulls first."""
     return in_order(tuple(row) for row in (frame.selectExpr(*columns) if columns else frame).collect())
@@ -135,12 +145,13 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 def assert_same_rows(found: Sequence[tuple], expected: Sequence[tuple]) -> None:
     """Both hold the same rows equally often; doubles may differ in their last digits."""
+
+    def same(a: Any, b: Any) -> bool:
+        both_doubles = isinstance(a, float) and isinstance(b, float)
+        return math.isclose(a, b, rel_tol=1e-10, abs_tol=1e-12) if both_doubles else a == b
+
     for one, other in zip(in_order(found), in_order(expected), strict=False):
-        close = (
-            math.isclose(a, b, rel_tol=1e-10, abs_tol=1e-12) if isinstance(a, float) and isinstance(b, float) else a == b
-            for a, b in zip(one, other, strict=True)
-        )
-        assert all(close), f"{one} != {other}"
+        assert all(same(a, b) for a, b in zip(one, other, strict=True)), f"{one} != {other}"
     assert len(found) == len(expected)
 
 
@@ -165,15 +176,26 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def stopped_before_saving(*tables: str, after: int = 0) -> AbstractContextManager[None]:
+    """Make a job die with its files written but not yet part of one of `tables`, once it has saved `after` times."""
+    return _stopped(tables, after, save=False)
+
+
+def stopped_after_saving(*tables: str) -> AbstractContextManager[None]:
+    """Make a job die as soon as it has changed one of `tables`."""
+    return _stopped(tables, after=0, save=True)
+
+
 @contextmanager
-def stopped_before_saving(table: str, after: int = 0) -> Iterator[None]:
-    """Make a job die with its files written, just before it saves a version of `table`; `after` saves succeed first."""
+def _stopped(tables: Sequence[str], after: int, save: bool) -> Iterator[None]:
     create_text, saves = files.create_text, count()
 
     def failing(spark: SparkSession, path: str, text: str) -> None:
-        if f"/{table}/versions/" in path and next(saves) >= after:
-            raise InterruptedError("stopped by the test")
-        create_text(spark, path, text)
+        dies = any(f"/{table}/versions/" in path for table in tables) and next(saves) >= after
+        if save or not dies:
+            create_text(spark, path, text)
+        if dies:
+            raise RuntimeError("stopped by the test")
 
     with mock.patch.object(files, "create_text", failing), pytest.raises(Exception, match="stopped by the test"):
         yield
