@@ -21,7 +21,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", where
     `where` is a further join condition. A table within the session's broadcast limit is left for
     Spark to broadcast. With a larger one, the rows of hot and null keys are spread over many tasks
     and the table's rows for these keys are copied to each. Finding the hot keys takes a pass over the
-    key column, so `rows` should be cheap to compute.
+    key column and the salt reads all columns, so `rows` should be cheap to compute and no wider than needed.
     """
     table = table.withColumnRenamed(key, "_key")
     condition = f"{key} = _key AND ({where})"
@@ -36,7 +36,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", where
     copies = F.explode(F.sequence(F.lit(0), F.when(F.col("_key").isin(hot), salts - 1).otherwise(0)))
     return (
         rows.withColumn("_salt", salt)
-        .join(table.withColumn("_copy", copies), F.expr(f"_salt = _copy AND {condition}"), how)
+        .join(table.withColumn("_copy", copies), F.expr(f"{condition} AND _salt = _copy"), how)
         .drop("_key", "_salt", "_copy")
     )
 

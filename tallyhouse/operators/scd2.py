@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.dates import date_literal
 from tallyhouse.operators.frames import stacked
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import fits_broadcast, lookup
+from tallyhouse.storage.scratch import materialize
 
 IS_OPEN = "end_date IS NULL"
 
@@ -70,6 +71,9 @@ def screen(extracts: DataFrame, tracking: Tracking) -> DataFrame:
 def conflicting_rows(extracts: DataFrame, screened: DataFrame, tracking: Tracking) -> DataFrame:
     """The rows, as delivered, of the keys that `screen` found conflicting."""
     conflicts = screened.where("conflicting").selectExpr(tracking.key, f"{tracking.dated_by} AS conflict_date")
+    if not fits_broadcast(conflicts):
+        # Spark cannot foresee how few they are. Knowing it usually saves shuffling the extracts.
+        conflicts = materialize(conflicts)
     return lookup(extracts, conflicts, tracking.key, "left_semi", f"{tracking.dated_by} = conflict_date")
 
 

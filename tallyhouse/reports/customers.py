@@ -135,13 +135,10 @@ def identity_groups(extracts: DataFrame) -> DataFrame:
 def sales_with_customer_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every sales line with the customer version that was valid on the day of the sale."""
     source = Source(spark, source_dir)
-    return with_customer_version(source.dated_lines(), customer_history(source.table("customer_extracts"))).selectExpr(
-        "channel",
-        "order_number",
-        "item_sk",
-        "sold_date_sk",
-        "bill_customer_sk",
-        "quantity",
+    own = ("channel", "order_number", "item_sk", "sold_date_sk", "bill_customer_sk", "quantity")
+    lines = source.dated_lines().select(*own, "sales_amt", "d_date")
+    return with_customer_version(lines, customer_history(source.table("customer_extracts"))).selectExpr(
+        *own,
         f"{exact_amount('sales_amt')} AS sales_amt",
         "start_date AS version_start",
         "c_current_addr_sk",
@@ -157,7 +154,8 @@ def weekly_sales_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     versions = materialize(
         history.select("c_customer_sk", "start_date", "end_date", "c_current_addr_sk", "c_current_hdemo_sk")
     )
-    versions = describe(versions, "c_current_addr_sk", source.table("customer_address"), "ca_address_sk")
+    states = source.table("customer_address").select("ca_address_sk", "ca_state")
+    versions = describe(versions, "c_current_addr_sk", states, "ca_address_sk")
     versions = describe(versions, "c_current_hdemo_sk", source.table("household_demographics"), "hd_demo_sk")
     return segment_sales(source.dated_lines(), versions)
 

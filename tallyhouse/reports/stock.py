@@ -50,7 +50,8 @@ def pooled_supply(lines: DataFrame, inventory: DataFrame) -> DataFrame:
 def low_days(lines: DataFrame, inventory: DataFrame) -> DataFrame:
     """The weeks in which some single day sold more of an item than its warehouse held at the end of the week."""
     week = [*WEEK, "warehouse_sk", "item_sk"]
-    week_end_stock = f"max_by(on_hand, IF(on_hand IS NULL, NULL, d_date_sk)) OVER (PARTITION BY {', '.join(week)})"
+    in_week = f"PARTITION BY {', '.join([*SHELF, *WEEK])}"
+    week_end_stock = f"max_by(on_hand, IF(on_hand IS NULL, NULL, d_date)) OVER ({in_week})"
     return (
         daily_ledger(lines, inventory, "d_date_sk", *WEEK)
         .selectExpr("*", f"coalesce({week_end_stock}, 0) AS inv_qty_wk")
@@ -183,7 +184,7 @@ def transfers(lines: DataFrame, counts: DataFrame, keep_weeks: int = 2) -> DataF
     is one transfer. No warehouse is ever paired with all the others.
     """
     stock, demand = "greatest(on_hand, 0)", "greatest(sold, 0)"
-    per_item = "PARTITION BY week_start, item_sk"
+    per_item = "PARTITION BY item_sk, week_start"
     from_the_end = f"{per_item} ORDER BY reach DESC"
     ends = (
         period_ledger(lines, counts, "week_start")
@@ -195,7 +196,7 @@ def transfers(lines: DataFrame, counts: DataFrame, keep_weeks: int = 2) -> DataF
             f"greatest({demand} - {stock}, {stock} - {keep_weeks} * {demand}) AS units",
         )
         .where("units > 0")
-        .repartition("week_start", "item_sk")
+        .repartition("item_sk", "week_start")
         .selectExpr("*", f"sum(units) OVER ({per_item}, in_need ORDER BY units DESC, warehouse_sk) AS reach")
     )
     return ends.selectExpr(

@@ -16,6 +16,7 @@ from tallyhouse.plans.calendar import with_calendar
 from tallyhouse.plans.sales import both_channels, usable_lines
 from tallyhouse.plans.stock import dated_inventory, stock_counts
 from tallyhouse.plans.weekly import weekly_fact
+from tallyhouse.storage import files
 from tallyhouse.storage.warehouse import RAW, Warehouse
 
 LOADED_AT = {"catalog_sales": "cs_loaded_at", "web_sales": "ws_loaded_at"}
@@ -110,9 +111,8 @@ class Source(RawTables):
 
     def file_states(self, known_through: Mapping[str, int | None]) -> dict[str, FileState]:
         """The state of each named table's files, given the `newest` of an earlier look. Only the listing is read."""
-        listing = self.spark.read.load(
-            f"{self.folder}/{{{','.join(known_through)}}}.parquet", format="binaryFile", recursiveFileLookup=True
-        )
+        present = [path for path in map(self.path, known_through) if files.exists(self.spark, path)]
+        listing = self.spark.read.load(present, format="binaryFile", recursiveFileLookup=True)
         limits = ", ".join(f"'{name}', {'NULL' if time is None else time}" for name, time in known_through.items())
         states = (
             listing.coalesce(LISTING_TASKS)

@@ -112,18 +112,18 @@ class SourceFolder:
             os.utime(file, (serial, serial))
 
 
-def plain_result(name: str, folder: str) -> duckdb.DuckDBPyRelation:
-    """The result of the library's plain SQL statement `name` over a source folder."""
+def sql_result(sql: str, folder: str) -> duckdb.DuckDBPyRelation:
+    """The result of a plain SQL statement over a source folder."""
     connection = duckdb.connect()
     for table in schemas.SOURCE_SCHEMAS:
         path = Path(folder, f"{table}.parquet")
         connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-    return connection.sql(statements()[name])
+    return connection.sql(sql)
 
 
 def plain_rows(name: str, folder: str) -> list[Record]:
-    """The rows of `plain_result`, by column name."""
-    result = plain_result(name, folder)
+    """The rows of the library's plain SQL statement `name`, by column name."""
+    result = sql_result(statements()[name], folder)
     columns = result.columns
     return [dict(zip(columns, row, strict=True)) for row in result.fetchall()]
 
@@ -157,7 +157,7 @@ def assert_same_rows(found: Sequence[tuple], expected: Sequence[tuple]) -> None:
 
 def assert_matches_plain_sql(frame: DataFrame, name: str, folder: str) -> None:
     """A frame has the columns, types and rows of the plain SQL statement `name`."""
-    expected = plain_result(name, folder)
+    expected = sql_result(statements()[name], folder)
     types = (_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types)
     assert frame.dtypes == list(zip(expected.columns, types, strict=True))
     assert_same_rows(rows_of(frame), expected.fetchall())

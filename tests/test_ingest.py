@@ -14,6 +14,7 @@ from tallyhouse.ingest import inventory
 from tallyhouse.ingest.replicate import COPIED, EXTENDED, UNCHANGED, CountMismatch, SchemaMismatch, replicate
 from tallyhouse.ingest.sales import SALES_LINES, upsert_lines, upsert_new_lines
 from tallyhouse.sources.drop_folder import DropFolder
+from tallyhouse.sources.tables import Source
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import RAW
 from tests.support import assert_matches_plain_sql, day, night, rows_of, sale, stopped_before_saving
@@ -92,6 +93,13 @@ def test_table_with_a_wrong_schema_keeps_its_copy_while_the_others_go_on(folder,
     assert warehouse.read(RAW["web_sales"]).count() == 1
 
 
+def test_missing_source_keeps_its_copy(spark, source, warehouse, tmp_path):
+    replicate(warehouse, source, ["date_dim"])
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        replicate(warehouse, Source(spark, str(tmp_path)), ["date_dim"])
+    assert rows_of(warehouse.read(RAW["date_dim"])) == rows_of(source.calendar())
+
+
 def test_copy_that_lost_rows_is_not_published(source, warehouse):
     stage = Table.stage
     losing_rows = mock.patch.object(Table, "stage", lambda table, rows: stage(table, rows.limit(3)))

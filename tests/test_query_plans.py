@@ -63,8 +63,12 @@ def test_latest_count_is_found_without_sorting(spark):
     assert "Sort" not in plan_of(entry_points()["inventory_by_week"](spark, sample_folder()))
 
 
-def test_ranking_drops_the_losers_before_its_shuffle(sample):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(ranked_items(sample.weekly_fact(), sample.items())))
+def test_ranking_reads_the_sales_once_and_drops_the_losers_before_its_shuffle(sample):
+    report = ranked_items(sample.weekly_fact(), sample.items())
+    report.collect()
+    plan = plan_of(report).partition("Initial Plan")[0]
+    assert plan.count("FileScan parquet [cs_") == 1
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 @pytest.mark.parametrize("name", ORDERED_OR_JOINED)
