@@ -14,8 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from tallyhouse.catalog import entry_points
-from tallyhouse.ingest.replicate import REPLICATED_TABLES, replicate, replicate_database_table
-from tallyhouse.ingest.schema_changes import replicate_evolving
+from tallyhouse.ingest.replicate import REPLICATED_TABLES, replicate, replicate_database_table, replicate_evolving
 from tallyhouse.jobs.build import build, target_summary
 from tallyhouse.jobs.nightly import run_night
 from tallyhouse.jobs.weekly import backfill, repair_facts
@@ -25,6 +24,7 @@ from tallyhouse.session import build_session
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.drop_folder import DropFolder
 from tallyhouse.sources.tables import Source, with_loaded_inventory
+from tallyhouse.storage.views import create_session_views, publish_views
 from tallyhouse.storage.warehouse import RAW, Warehouse
 from tallyhouse.streaming.batches import Pace
 from tallyhouse.streaming.stock import watch_drop_folder
@@ -72,9 +72,10 @@ def _build(given: Namespace) -> None:
 
 def _night(given: Namespace) -> None:
     """Make the nightly run for a date."""
-    warehouse = _warehouse(given)
+    warehouse, source = _warehouse(given), _source(given)
     drop_folder = DropFolder(warehouse.spark, given.drop_folder) if given.drop_folder else None
-    for outcome in run_night(warehouse, _source(given), given.date, drop_folder):
+    outcomes = run_night(warehouse, source, given.date, drop_folder, allow_schema_changes=given.allow_schema_changes)
+    for outcome in outcomes:
         print(f"{outcome.step}: {outcome.status} ({outcome.detail})")
 
 
@@ -97,6 +98,11 @@ def _dashboard(given: Namespace) -> None:
     print(*refresh_dashboard(_warehouse(given), _source(given)), sep="\n")
 
 
+def _publish(given: Namespace) -> None:
+    """Point the catalog's views, such as analytics.weekly_sales_inventory, at the tables as they now stand."""
+    print(*publish_views(_warehouse(given)), sep="\n")
+
+
 def _copy(given: Namespace) -> None:
     """Copy source tables into the raw layer."""
     warehouse, source = _warehouse(given), _source(given)
@@ -126,7 +132,7 @@ def _watch_inventory(given: Namespace) -> None:
 def _sql(given: Namespace) -> None:
     """Query the stored tables."""
     warehouse = _warehouse(given)
-    warehouse.create_views()
+    create_session_views(warehouse)
     _deliver(warehouse.spark.sql(given.statement), given.output)
 
 
@@ -174,10 +180,11 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 
 _COMMANDS: dict[str, tuple[Callable[[Namespace], None], str]] = {
     "build": (_build, "--source --warehouse --reset"),
-    "night": (_night, "--source --warehouse --date --drop-folder"),
+    "night": (_night, "--source --warehouse --date --drop-folder --allow-schema-changes"),
     "repair": (_repair, "--source --warehouse --loaded-since"),
     "backfill": (_backfill, "--source --warehouse --first --last"),
     "dashboard": (_dashboard, "--source --warehouse"),
+    "publish": (_publish, "--warehouse"),
     "copy": (_copy, "--source --warehouse --tables --allow-schema-changes"),
     "copy-database": (_copy_database, "--url --warehouse --tables"),
     "watch-inventory": (_watch_inventory, "drop_folder --warehouse --every"),

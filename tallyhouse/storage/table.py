@@ -88,7 +88,7 @@ class Table:
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add rows."""
-        self.publish(self.stage(rows), replacing=[], **notes)
+        self.publish(self.stage(rows), **notes)
 
     def replace(self, partitions: Iterable[int], rows: DataFrame, **notes: Any) -> None:
         """Drop `partitions`, even those for which there are no new rows, and add `rows`."""
@@ -112,17 +112,17 @@ class Table:
         """Staged rows, so that they can be checked before they are published."""
         return self._scan(staged, self.spec.schema)
 
-    def publish(self, staged: Folders, replacing: Iterable[int], **notes: Any) -> None:
+    def publish(self, staged: Folders, replacing: Iterable[int] = (), **notes: Any) -> None:
         """In one step drop the partitions in `replacing`, add the staged rows and update the notes."""
         dropped = set(replacing)
         folders = {partition: names for partition, names in self._folders.items() if partition not in dropped}
         for partition, names in staged.items():
             folders[partition] = folders.get(partition, []) + names
-        self._commit(folders, self.schema, {**self.notes, **notes})
+        self._commit(folders, {**self.notes, **notes})
 
     def publish_whole(self, staged: Folders, **notes: Any) -> None:
         """In one step make the staged rows the whole table."""
-        self._commit(staged, self.spec.schema, notes)
+        self._commit(staged, notes)
 
     def live_folders(self) -> list[str]:
         """The folders that hold the table's rows, relative to its path."""
@@ -158,8 +158,8 @@ class Table:
         paths = [f"{self.path}/{name}" for name in _flattened(folders)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
-    def _commit(self, folders: Folders, schema: StructType, notes: dict[str, Any]) -> None:
-        version = self.version + 1
+    def _commit(self, folders: Folders, notes: dict[str, Any]) -> None:
+        version, schema = self.version + 1, self.spec.schema
         content = {"schema": schema.jsonValue(), "notes": notes, "folders": folders}
         files.create_text(self.spark, self._version_file(version), json.dumps(content))
         self.version, self.schema, self.notes, self._folders = version, schema, notes, folders

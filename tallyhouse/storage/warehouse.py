@@ -56,11 +56,6 @@ class Warehouse:
         )
         return [table for table in found if table.version]
 
-    def create_views(self) -> None:
-        """Make every stored table, as it now stands, a view `<layer>_<name>` for SQL in this session."""
-        for table in self.tables():
-            table.read().createOrReplaceTempView(f"{table.spec.layer}_{table.spec.name}")
-
     def daily(self) -> FactTable:
         """Open the daily fact."""
         return FactTable(self.table(DAILY), "sold_date_sk")

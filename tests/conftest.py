@@ -26,7 +26,8 @@ SMALL_SESSION = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    session = build_session("local[*]", SMALL_SESSION)
+    catalog_folder = str(tmp_path_factory.mktemp("catalog"))
+    session = build_session("local[*]", {**SMALL_SESSION, "spark.sql.warehouse.dir": catalog_folder})
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     session.sparkContext.setLogLevel("ERROR")

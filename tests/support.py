@@ -108,8 +108,10 @@ class SourceFolder:
             serial = next(self._serial)
             file = Path(self.path, f"{name}.parquet", f"part-{serial:04d}.parquet")
             file.parent.mkdir(parents=True, exist_ok=True)
-            pq.write_table(table, file)
-            os.utime(file, (serial, serial))
+            draft = file.with_name("_draft")
+            pq.write_table(table, draft)
+            os.utime(draft, (serial, serial))
+            draft.rename(file)
 
 
 def sql_result(sql: str, folder: str) -> duckdb.DuckDBPyRelation:

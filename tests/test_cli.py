@@ -24,6 +24,8 @@ def test_life_of_a_warehouse(spark, folder, warehouse, tmp_path, capsys):
     assert run("backfill", *source, "--first", day(0), "--last", day(0)) == "weeks rebuilt: 1\n"
     assert run("repair", *source, "--loaded-since", night(9)) == "weeks rebuilt: 2\n"
     assert "low_stock_items" in run("dashboard", *source)
+    assert "analytics.customer_dim" in run("publish")
+    assert spark.table("analytics.weekly_sales_inventory").count() == 2
     assert run("copy", *source, "--tables", "web_sales", "item_dim") == "web_sales: unchanged\nitem_dim: copied\n"
     assert "stored_type" in run("copy", *source, "--tables", "item_dim", "--allow-schema-changes")
     assert "daily_aggregated_sales" in run("superseded")

@@ -11,8 +11,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.ingest import inventory
-from tallyhouse.ingest.replicate import COPIED, EXTENDED, UNCHANGED, CountMismatch, SchemaMismatch, replicate
+from tallyhouse.ingest.replicate import COPIED, EXTENDED, UNCHANGED, CountMismatch, replicate
 from tallyhouse.ingest.sales import SALES_LINES, upsert_lines, upsert_new_lines
+from tallyhouse.ingest.schema_changes import SchemaMismatch
 from tallyhouse.sources.drop_folder import DropFolder
 from tallyhouse.sources.tables import Source
 from tallyhouse.storage.table import Table

@@ -8,12 +8,13 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.ingest.replicate import SchemaMismatch, replicate
-from tallyhouse.ingest.schema_changes import replicate_evolving
+from tallyhouse.ingest.replicate import replicate, replicate_evolving
+from tallyhouse.ingest.schema_changes import SchemaMismatch
 from tallyhouse.jobs.daily import rebuild_daily
+from tallyhouse.jobs.nightly import run_night
 from tallyhouse.sources.tables import raw_layer
-from tallyhouse.storage.warehouse import RAW
-from tests.support import assert_matches_plain_sql, rows_of, sale
+from tallyhouse.storage.warehouse import DAILY, RAW
+from tests.support import assert_matches_plain_sql, day, rows_of, sale
 
 WEB_SALES = RAW["web_sales"]
 
@@ -36,6 +37,16 @@ def test_readers_keep_working_when_columns_come_go_and_change_type(folder, sourc
     assert_matches_plain_sql(rebuild_daily(warehouse, raw_layer(warehouse)), "daily_sales", folder.path)
 
 
+def test_nightly_run_takes_a_new_column_only_when_allowed_to(source, warehouse, sales):
+    replicate(warehouse, source, ["web_sales"])
+    sales.withColumn("gift", F.lit(True)).write.parquet(source.path("web_sales"), mode="append")
+    with pytest.raises(SchemaMismatch, match="gift"):
+        run_night(warehouse, source, day(1))
+    run_night(warehouse, source, day(1), allow_schema_changes=True)
+    assert rows_of(warehouse.read(WEB_SALES), "gift") == [(None,), (True,)]
+    assert rows_of(warehouse.read(DAILY), "daily_qty") == [(14,)]
+
+
 def test_added_column_keeps_its_place_after_the_source_drops_it(warehouse, sales):
     replicate_evolving(warehouse, "web_sales", sales.selectExpr("*", "1 AS `odd.name`"))
     replicate_evolving(warehouse, "web_sales", sales.selectExpr("*", "2 AS later"))

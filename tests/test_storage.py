@@ -13,6 +13,7 @@ from tallyhouse.functions.dates import HIGHEST_KEY, LOWEST_KEY, period, period_o
 from tallyhouse.session import concurrently
 from tallyhouse.storage.scratch import materialized, scratch_folder
 from tallyhouse.storage.table import TableSpec
+from tallyhouse.storage.views import publish_views
 from tests.support import key, rows_of, stopped_before_saving
 
 NUMBERS = TableSpec("raw", "numbers", schemas.columns(id=schemas.LONG), "id div 10")
@@ -83,6 +84,21 @@ def test_superseded_folders_hold_exactly_the_unused_files(spark, warehouse):
     assert unused == set(Path(table.path).rglob("*.parquet")) - used != set()
 
 
+def test_published_view_follows_a_table_through_its_changes(spark, warehouse):
+    def published() -> list[tuple]:
+        assert publish_views(warehouse, ["raw"]) == ["raw.numbers"]
+        assert spark.table("raw.numbers").dtypes == [("id", "bigint")]
+        return rows_of(spark.table("raw.numbers"))
+
+    warehouse.create(NUMBERS)
+    assert published() == []
+    warehouse.table(NUMBERS).append(spark.range(1))
+    assert published() == [(0,)]
+    warehouse.table(NUMBERS).append(spark.range(9, 21, 11))
+    warehouse.table(NUMBERS).replace([2], spark.range(10, 11))
+    assert published() == [(0,), (9,), (10,)]
+
+
 def test_materialized_rows_lie_in_the_checkpoint_folder_until_the_block_ends(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     with materialized(spark.range(3)) as rows:

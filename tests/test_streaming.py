@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from unittest import mock
 
@@ -54,6 +56,23 @@ def test_unordered_batches_and_stops_lose_and_double_nothing(spark, warehouse, t
     assert_matches_plain_sql(run(), stream.__name__, folder.path)
 
 
+def test_stream_with_an_interval_takes_files_until_it_is_stopped(spark, folder, warehouse):
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(sales.stream_daily_sales, spark, folder.path, warehouse.root, Pace("100 milliseconds"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                folder.add(web_sales=[sale(0, 3)])
+                # The first wait may end with a look at the folder that began before the file was there.
+                query.processAllAvailable()
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert rows_of(running.result(), "daily_qty") == [(3,)]
+
+
 def test_stream_that_lost_its_checkpoint_refuses_to_count_again(spark, folder, warehouse, tmp_path):
     folder.add(web_sales=[sale(0)])
     sales.stream_daily_sales(spark, folder.path, warehouse.root)
