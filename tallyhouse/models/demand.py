@@ -1,32 +1,17 @@
-"""Demand: its smoothed rate, its outliers, its response to price and its forecast.
+"""Demand: its smoothed rate, its outliers and its response to price.
 
 Lines are first summed per week, so an item's series has at most one row per calendar week, however much it sells.
 """
 
 from __future__ import annotations
 
-from datetime import date
-from statistics import fmean
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.columns import named
-from tallyhouse.functions.dates import weeks_since
-from tallyhouse.models.fitting import fit_blend
 from tallyhouse.plans.calendar import WEEK
 from tallyhouse.plans.sales import item_totals
 from tallyhouse.plans.stock import SHELF
 from tallyhouse.sources.tables import Source
-from tallyhouse.storage.scratch import materialize
-
-YEAR = 52
-QUARTER = 13
-
-# The forecast blends an item's mean demand over these numbers of weeks.
-SPANS = (1, 4, QUARTER, YEAR)
-
-# The blend is learnt from this many earlier forecasts whose outcome is known by the cut-off.
-REHEARSALS = 6
 
 
 def croston_rates(lines: DataFrame, smoothing: float = 0.1) -> DataFrame:
@@ -98,76 +83,6 @@ def elasticities(lines: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def demand_forecast(lines: DataFrame, cutoff: date, weeks: int = 4) -> DataFrame:
-    """Each item's forecast and actual quantity in the `weeks` weeks from the Sunday `cutoff` on.
-
-    The season is taken from all items together, since one item's sales are too noisy to show it. With the
-    season divided out, an item's level is a blend of its recent means, learnt from all items at once.
-    """
-    series = materialize(
-        item_totals(lines, "week_start")
-        .selectExpr("item_sk", f"{weeks_since(cutoff)} AS week", "quantity")
-        .where(f"week < {weeks}")
-    )
-    oldest = -max(YEAR + weeks * REHEARSALS, YEAR + QUARTER)
-    volumes = series.where(f"week BETWEEN {oldest} AND -1 AND quantity > 0").groupBy("week").sum("quantity")
-    index = seasonal_index(dict(volumes.collect()), range(oldest, weeks))
-    season = f"get(array({', '.join(f'{factor}D' for factor in index)}), int(week - ({oldest})))"
-
-    def mean_level(first: str, end: str) -> str:
-        sold = f"sum(IF(week >= {first} AND week < {end}, level, 0))"
-        return f"{sold} / greatest({end} - greatest({first}, min(week)), 1)"
-
-    means = {f"mean_{span}": mean_level(f"origin - {span}", "origin") for span in SPANS}
-    actuals = ", ".join(f"sum(IF(week = {week}, quantity, 0))" for week in range(weeks))
-    # Multiples of 1/1024 add up exactly, so a forecast does not depend on the order of the rows.
-    origins = materialize(
-        series.selectExpr("*", f"rint(quantity / {season} * 1024) / 1024 AS level")
-        .selectExpr("*", f"explode(sequence({-weeks * REHEARSALS}, 0, {weeks})) AS origin")
-        .groupBy("item_sk", "origin")
-        .agg(
-            *named(
-                **means,
-                outcome=mean_level("origin", f"origin + {weeks}"),
-                actuals=f"array({actuals})",
-                first_week="min(week)",
-            )
-        )
-        .where("first_week < origin")
-    )
-    # The variance of sales grows with their level; without the weight, best-sellers alone would set the blend.
-    level = fit_blend(origins.where("origin < 0"), list(means), "outcome", f"1 / (1 + abs(mean_{QUARTER}))")
-    return (
-        origins.where("origin = 0")
-        .selectExpr("item_sk", f"greatest({level}, 0) AS level", "posexplode(actuals) AS (week, actual_qty)")
-        .selectExpr(
-            "item_sk",
-            f"date_add(DATE '{cutoff}', 7 * week) AS week_start",
-            "actual_qty",
-            f"level * {season} AS forecast_qty",
-        )
-    )
-
-
-def seasonal_index(volumes: dict[int, int], weeks: range) -> list[float]:
-    """The total sales of each of `weeks` relative to the quarter before week 0; `volumes` holds the past ones.
-
-    A coming week is expected to stand to that quarter as the three weeks around it did a year ago.
-    Where the history is too short or too sparse to tell, the index is 1.
-    """
-
-    def relative(span: range, quarter_end: int) -> float:
-        quarter = range(quarter_end - QUARTER, quarter_end)
-        if not all(week in volumes for week in (*span, *quarter)):
-            return 1.0
-        return fmean(volumes[week] for week in span) / fmean(volumes[week] for week in quarter)
-
-    return [
-        relative(range(week, week + 1), 0) if week < 0 else relative(range(week - YEAR - 1, week - YEAR + 2), -YEAR)
-        for week in weeks
-    ]
-
-
 def intermittent_demand_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """The sporadic weekly demand of each item and warehouse smoothed into a rate, week by week."""
     return croston_rates(Source(spark, source_dir).dated_lines())
@@ -182,8 +97,3 @@ def price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
     """How strongly weekly quantity responds to price in each category, allowing each item its own level."""
     source = Source(spark, source_dir)
     return elasticities(source.dated_lines(), source.items())
-
-
-def weekly_demand_forecast(spark: SparkSession, source_dir: str, cutoff: date = date(2022, 10, 2)) -> DataFrame:
-    """Each item's quantity in the four weeks from `cutoff` on, forecast from earlier sales, beside what was sold."""
-    return demand_forecast(Source(spark, source_dir).dated_lines(), cutoff)

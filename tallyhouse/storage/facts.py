@@ -1,7 +1,7 @@
 """Fact tables, whose newest day or week is replaced night after night.
 
-A bulk build files rows by four-week period, which keeps the files large. Incremental steps file each
-new date by itself, so replacing the last date drops one folder and leaves all earlier ones alone.
+Bulk builds and long catch-ups file rows by four-week period, which keeps the files large. Other steps file
+each new date by itself, so replacing the last date drops one folder and leaves all earlier ones alone.
 Either way a partition is named by the lowest date key that it can hold.
 """
 
@@ -14,7 +14,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.dates import HIGHEST_KEY, LOWEST_KEY, filed_on, filing_day, period_of
+from tallyhouse.functions.dates import HIGHEST_KEY, LOWEST_KEY, PERIOD_DAYS, filed_on, filing_day, period_of
 from tallyhouse.operators.frames import conform, scalar
 from tallyhouse.storage.table import Table
 
@@ -50,7 +50,11 @@ class FactTable:
             return
         # The first step after a bulk build finds a whole period here, and splits its earlier dates off for good.
         earlier = self.table.read(filterfalse(_is_single_date, newest)).where(f"{self.dated_by} < {mark}")
-        by_date = f"IF({self.dated_by} < {mark}, {newest[0]}, {filing_day(self.dated_by)})"
+        day = filing_day(self.dated_by)
+        by_date = f"""CASE
+            WHEN {self.dated_by} < {mark} THEN {newest[0]}
+            WHEN {day} < {period_of(mark) + 2 * PERIOD_DAYS} THEN {day}
+            ELSE {self.table.spec.partition_by} END"""
         layout = replace(self.table.spec, partition_by=by_date, rebalance=False)
         self.table.publish(self.table.stage(self._beside(earlier, rows), layout), newest, **notes)
 

@@ -12,7 +12,8 @@ import pytest
 
 from tallyhouse.functions.dates import date_key
 from tallyhouse.models.customers import customer_lapse_risk, customer_segments
-from tallyhouse.models.demand import intermittent_demand_rate, price_elasticity, weekly_demand_forecast
+from tallyhouse.models.demand import intermittent_demand_rate, price_elasticity
+from tallyhouse.models.forecast import weekly_demand_forecast
 from tallyhouse.models.stock import low_stock_risk
 from tests.awkward import awkward_tables
 from tests.support import SourceFolder, assert_same_rows, day, plain_rows, rows_of, sale, sample_folder, stock
