@@ -16,16 +16,18 @@ from pyspark.sql import DataFrame
 from tallyhouse.catalog import entry_points
 from tallyhouse.ingest.replicate import REPLICATED_TABLES, replicate, replicate_database_table, replicate_evolving
 from tallyhouse.jobs.build import build, target_summary
+from tallyhouse.jobs.customers import adopt_legacy_history
+from tallyhouse.jobs.housekeeping import compact, superseded_folders
 from tallyhouse.jobs.nightly import run_night
 from tallyhouse.jobs.weekly import backfill, repair_facts
-from tallyhouse.operators.frames import stacked
+from tallyhouse.operators.frames import conform, stacked
 from tallyhouse.reports.dashboard import refresh_dashboard
 from tallyhouse.session import build_session
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.drop_folder import DropFolder
 from tallyhouse.sources.tables import Source, with_loaded_inventory
 from tallyhouse.storage.views import create_session_views, publish_views
-from tallyhouse.storage.warehouse import RAW, Warehouse
+from tallyhouse.storage.warehouse import RAW, SNAPSHOT, Warehouse
 from tallyhouse.streaming.batches import Pace
 from tallyhouse.streaming.stock import watch_drop_folder
 
@@ -46,7 +48,9 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--url": {"required": True, "help": f"JDBC URL; the login is read from {' and '.join(LOGIN_VARIABLES.values())}"},
     "--every": {"help": "go on looking for new files at this interval, such as '5 minutes'"},
     "--output": {"help": "new folder for the whole result as Parquet; without it, the first rows are shown"},
-    "drop_folder": {},
+    "history": {"help": "Parquet export of the legacy customer snapshot"},
+    "drop_folder": {"help": "folder into which the daily inventory files are dropped"},
+    "table": {"help": "<layer>.<name>, such as raw.distinct_sales"},
     "statement": {"help": "SQL in which each table is a view named <layer>_<name>"},
     "name": {"help": "a name from the `list` command"},
     "parameters": {"nargs": "*", "metavar": "PARAMETER=VALUE", "help": "such as warehouse_dir=/data/wh or places=3"},
@@ -70,6 +74,13 @@ def _build(given: Namespace) -> None:
     target_summary(warehouse).show(truncate=False)
 
 
+def _adopt_history(given: Namespace) -> None:
+    """Before the first build, take over and mend the customer history of the system that is being replaced."""
+    warehouse = _warehouse(given)
+    legacy = conform(warehouse.spark.read.parquet(given.history), SNAPSHOT.schema)
+    print(f"versions: {adopt_legacy_history(warehouse, legacy, _source(given).table('customer_extracts')).count()}")
+
+
 def _night(given: Namespace) -> None:
     """Make the nightly run for a date."""
     warehouse, source = _warehouse(given), _source(given)
@@ -136,10 +147,18 @@ def _sql(given: Namespace) -> None:
     _deliver(warehouse.spark.sql(given.statement), given.output)
 
 
+def _compact(given: Namespace) -> None:
+    """Gather the many small files of a table that a stream appends to."""
+    tables = {f"{table.spec.layer}.{table.spec.name}": table for table in _warehouse(given).tables()}
+    if given.table not in tables:
+        raise SystemExit(f"there is no {given.table}, only {sorted(tables)}")
+    print(f"partitions rewritten: {len(compact(tables[given.table]))}")
+
+
 def _superseded(given: Namespace) -> None:
     """List the folders that no table uses any more. They may be removed while no job is running."""
     for table in _warehouse(given).tables():
-        for folder in table.superseded_folders():
+        for folder in superseded_folders(table):
             print(folder)
 
 
@@ -180,6 +199,7 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 
 _COMMANDS: dict[str, tuple[Callable[[Namespace], None], str]] = {
     "build": (_build, "--source --warehouse --reset"),
+    "adopt-history": (_adopt_history, "history --source --warehouse"),
     "night": (_night, "--source --warehouse --date --drop-folder --allow-schema-changes"),
     "repair": (_repair, "--source --warehouse --loaded-since"),
     "backfill": (_backfill, "--source --warehouse --first --last"),
@@ -189,6 +209,7 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], None], str]] = {
     "copy-database": (_copy_database, "--url --warehouse --tables"),
     "watch-inventory": (_watch_inventory, "drop_folder --warehouse --every"),
     "sql": (_sql, "statement --warehouse --output"),
+    "compact": (_compact, "table --warehouse"),
     "superseded": (_superseded, "--warehouse"),
     "list": (_list, ""),
     "run": (_run, "name parameters --source --output"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,8 @@ GROWING_TABLES = ("catalog_sales", "web_sales", "inventory", "customer_extracts"
 # Spark would give a file listing as many tasks as it takes to read the files' content.
 LISTING_TASKS = 64
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 class FileState(NamedTuple):
     """A table's files: when the `newest` was written, in milliseconds, and a number that changes if any of them does.
@@ -105,9 +107,14 @@ class Source(RawTables):
         """Where a table lies."""
         return f"{self.folder}/{name}.parquet"
 
-    def as_delivered(self, name: str) -> DataFrame:
-        """A table with the columns and types that its files really have."""
-        return self.spark.read.parquet(self.path(name), mergeSchema=True)
+    def as_delivered(self, name: str, after: int | None = None, through: int | None = None) -> DataFrame:
+        """A table with the columns and types that its files really have.
+
+        `after` and `through` narrow it to the files written in that span, given in milliseconds.
+        """
+        span = {"modifiedAfter": after, "modifiedBefore": None if through is None else through + 1}
+        limits = {option: str(_EPOCH + timedelta(milliseconds=at)) for option, at in span.items() if at is not None}
+        return self.spark.read.options(mergeSchema=True, timeZone="UTC", **limits).parquet(self.path(name))
 
     def file_states(self, known_through: Mapping[str, int | None]) -> dict[str, FileState]:
         """The state of each named table's files, given the `newest` of an earlier look. Only the listing is read."""

@@ -124,21 +124,9 @@ class Table:
         """In one step make the staged rows the whole table."""
         self._commit(staged, notes)
 
-    def live_folders(self) -> list[str]:
-        """The folders that hold the table's rows, relative to its path."""
-        return _flattened(self._folders)
-
-    def superseded_folders(self) -> list[str]:
-        """Paths of earlier versions and of stopped writes, for housekeeping while no job is running."""
-        live = set(self.live_folders())
-        partly_live = {name.rpartition("/")[0] for name in live}
-        found = []
-        for write in (f"data/{name}" for name in files.list_names(self.spark, f"{self.path}/data")):
-            if write in partly_live:
-                found += [f"{write}/{name}" for name in files.list_names(self.spark, f"{self.path}/{write}")]
-            else:
-                found.append(write)
-        return [f"{self.path}/{name}" for name in found if name not in live]
+    def live_folders(self, partition: int | None = None) -> list[str]:
+        """The folders that hold the rows of the table or of one partition, relative to the table's path."""
+        return _flattened(self._folders) if partition is None else self._folders[partition]
 
     def _version_file(self, version: int) -> str:
         return f"{self.path}/versions/{version:010d}.json"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -48,13 +50,13 @@ class Warehouse:
         return Table(self.spark, f"{self.root}/{spec.layer}/{spec.name}", spec)
 
     def tables(self) -> list[Table]:
-        """Every stored table, for reading."""
+        """Every stored table, with the schema in which it is stored."""
         found = (
             self.table(TableSpec(layer, name, StructType()))
             for layer in LAYERS
             for name in files.list_names(self.spark, f"{self.root}/{layer}")
         )
-        return [table for table in found if table.version]
+        return [self.table(replace(table.spec, schema=table.schema)) for table in found if table.version]
 
     def daily(self) -> FactTable:
         """Open the daily fact."""

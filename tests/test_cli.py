@@ -6,7 +6,7 @@ import pytest
 
 from tallyhouse.catalog import entry_points
 from tallyhouse.cli import main
-from tests.support import day, key, night, rows_of, sale, stock
+from tests.support import customer, day, key, night, rows_of, sale, stock
 
 
 def test_life_of_a_warehouse(spark, folder, warehouse, tmp_path, capsys):
@@ -28,6 +28,7 @@ def test_life_of_a_warehouse(spark, folder, warehouse, tmp_path, capsys):
     assert spark.table("analytics.weekly_sales_inventory").count() == 2
     assert run("copy", *source, "--tables", "web_sales", "item_dim") == "web_sales: unchanged\nitem_dim: copied\n"
     assert "stored_type" in run("copy", *source, "--tables", "item_dim", "--allow-schema-changes")
+    assert run("compact", "control.run_log") == "partitions rewritten: 0\n"
     assert "daily_aggregated_sales" in run("superseded")
 
     run("watch-inventory", tmp_path)
@@ -37,6 +38,15 @@ def test_life_of_a_warehouse(spark, folder, warehouse, tmp_path, capsys):
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(1, 108, 1), (2, 21, 2)]
 
 
+def test_exported_legacy_history_is_adopted(spark, folder, warehouse, tmp_path, capsys):
+    folder.add(customer_extracts=[customer(1, extracted, c_login=None) for extracted in range(2)])
+    export = str(tmp_path / "export")
+    main(["run", "customer_snapshot_scd2_parity", "--source", folder.path, "--output", export])
+    assert spark.read.parquet(export).count() == 2
+    main(["adopt-history", export, "--source", folder.path, "--warehouse", warehouse.root])
+    assert capsys.readouterr().out == "versions: 1\n"
+
+
 def test_run_passes_parameters_and_never_overwrites_its_output(spark, folder, tmp_path):
     folder.add(web_sales=[sale(0, 1), sale(0, 2, item_sk=2)])
     command = ["run", "top_items_week", "places=1", "--source", folder.path, "--output", str(tmp_path / "out")]

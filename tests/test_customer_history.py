@@ -106,6 +106,6 @@ def test_single_pass_histories_equal_the_merged_ones(folder, source):
 def test_adopted_legacy_history_is_mended_and_can_be_continued(warehouse, extracts):
     merge_extracts(warehouse, extracts, Rules.LEGACY)
     last_copy = extracts.where(f"extract_date = DATE '{day(2)}'")
-    adopt_legacy_history(warehouse, warehouse.read(Rules.LEGACY.spec), last_copy, day(2))
+    adopt_legacy_history(warehouse, warehouse.read(Rules.LEGACY.spec), last_copy)
     assert merge_extract(warehouse, last_copy, day(3))
     assert validity(warehouse) == STANDARD

@@ -18,7 +18,7 @@ from tallyhouse.sources.drop_folder import DropFolder
 from tallyhouse.sources.tables import Source
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import RAW
-from tests.support import assert_matches_plain_sql, day, night, rows_of, sale, stopped_before_saving
+from tests.support import assert_matches_plain_sql, day, night, rows_of, sale, settings, stopped_before_saving
 
 SWAPPED_HEADER = "INV_DATE_SK,INV_ITEM_SK,INV_WAREHOUSE_SK,INV_QUANTITY_ON_HAND"
 
@@ -64,9 +64,10 @@ def test_stock_history_resumes_with_the_first_unmerged_file(spark, folder, sourc
     assert rows_of(warehouse.read(inventory.BAD_LINES), "line_text") == [("oops",)]
 
 
-def test_replication_reads_only_what_has_changed(folder, source, warehouse):
+def test_replication_reads_only_what_has_changed(spark, folder, source, warehouse):
     def replicated() -> tuple[str, list[int]]:
-        status = replicate(warehouse, source, ["web_sales"])["web_sales"]
+        with settings(spark, {"spark.sql.session.timeZone": "America/Denver"}):
+            status = replicate(warehouse, source, ["web_sales"])["web_sales"]
         return status, [quantity for (quantity,) in rows_of(warehouse.read(RAW["web_sales"]), "ws_quantity")]
 
     folder.add(web_sales=[sale(0, 1), sale(0, 1)])

@@ -37,9 +37,10 @@ def test_readers_keep_working_when_columns_come_go_and_change_type(folder, sourc
     assert_matches_plain_sql(rebuild_daily(warehouse, raw_layer(warehouse)), "daily_sales", folder.path)
 
 
-def test_nightly_run_takes_a_new_column_only_when_allowed_to(source, warehouse, sales):
+def test_nightly_run_takes_files_of_another_shape_only_when_allowed_to(source, warehouse, sales):
     replicate(warehouse, source, ["web_sales"])
-    sales.withColumn("gift", F.lit(True)).write.parquet(source.path("web_sales"), mode="append")
+    changed = sales.withColumns({"gift": F.lit(True), "ws_quantity": F.lit("7")})
+    changed.write.parquet(source.path("web_sales"), mode="append")
     with pytest.raises(SchemaMismatch, match="gift"):
         run_night(warehouse, source, day(1))
     run_night(warehouse, source, day(1), allow_schema_changes=True)

@@ -10,6 +10,7 @@ import pytest
 
 from tallyhouse import schemas
 from tallyhouse.functions.dates import HIGHEST_KEY, LOWEST_KEY, period, period_of
+from tallyhouse.jobs.housekeeping import compact, superseded_folders
 from tallyhouse.session import concurrently
 from tallyhouse.storage.scratch import materialized, scratch_folder
 from tallyhouse.storage.table import TableSpec
@@ -74,12 +75,21 @@ def test_create_keeps_existing_tables_unless_reset(spark, warehouse):
     assert stored_numbers(warehouse) == []
 
 
+def test_compaction_keeps_rows_partitions_and_progress(spark, warehouse):
+    for number in (0, 10, 11, 11):
+        warehouse.table(NUMBERS).append(spark.range(number, number + 1), batch=number)
+    [table] = warehouse.tables()
+    assert compact(table, max_folders=2) == [1]
+    assert stored_numbers(warehouse) == [0, 10, 11, 11]
+    assert (table.partitions, len(table.live_folders()), table.notes) == ([0, 1], 2, {"batch": 11})
+
+
 def test_superseded_folders_hold_exactly_the_unused_files(spark, warehouse):
     warehouse.store(NUMBERS, spark.range(5))
     warehouse.store(NUMBERS, spark.range(20))
     table = warehouse.table(NUMBERS)
     table.replace([1], spark.range(15, 16))
-    unused = {file for folder in table.superseded_folders() for file in Path(folder).rglob("*.parquet")}
+    unused = {file for folder in superseded_folders(table) for file in Path(folder).rglob("*.parquet")}
     used = {Path(urlparse(file).path) for file in table.read().inputFiles()}
     assert unused == set(Path(table.path).rglob("*.parquet")) - used != set()
 
