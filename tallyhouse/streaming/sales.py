@@ -1,4 +1,4 @@
-"""Streams over the files of both sales channels: the daily fact, the best-seller board and repeat removal."""
+"""Streams over the files of both sales channels: landing their rows, the daily fact and the best-seller board."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse import schemas
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.dates import period
+from tallyhouse.ingest.sales import SALES_LINES, upsert_lines
 from tallyhouse.operators.frames import conform
 from tallyhouse.operators.ordered import leaders
 from tallyhouse.plans.calendar import WEEK, WEEK_PERIOD
@@ -97,6 +98,16 @@ def stream_sales_dedup(
     return warehouse.read(DISTINCT_SALES)
 
 
+def stream_sales_upsert(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep each order line's latest state by reading only the sales files that are new; returns the order lines."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    sales = Source(spark, source_dir).streams(pace.files_per_batch).sales()
+    run_stream(warehouse, SALES_LINES.name, sales, lambda batch: upsert_lines(warehouse, batch.rows), pace)
+    return warehouse.read(SALES_LINES)
+
+
 def stream_top_items_week(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP, places: int = 10
 ) -> DataFrame:

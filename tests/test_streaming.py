@@ -38,6 +38,7 @@ from tests.support import (
     [
         (sales.stream_daily_sales, sales.LIVE_DAILY),
         (sales.stream_sales_dedup, sales.DISTINCT_SALES),
+        (sales.stream_sales_upsert, sales.SALES_LINES),
         (sales.stream_top_items_week, sales.BOARD),
         (stock_streams.stream_low_stock_alerts, stock_streams.ALERTS),
     ],
