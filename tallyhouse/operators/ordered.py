@@ -20,7 +20,8 @@ def with_running_totals(
 
     The running value covers the group's rows up to this one in ascending `order`, rows that tie with
     it included. A window would sort each group in a single task. Instead the rows are cut into ordered
-    slices, and each slice starts from a carry row that stands for all slices before it.
+    slices, and each slice starts from a carry row that stands for all slices before it. Rows that tie stay
+    in one slice, so where ties can be huge, count them first, as `histogram` does.
     """
     values = [f"{expression} AS _{name}" for name, expression in measures.items()]
     # Range borders come from a sample, so the slices are fixed on disk before they are read twice.

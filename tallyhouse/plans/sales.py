@@ -9,6 +9,8 @@ from tallyhouse.functions.columns import named
 from tallyhouse.functions.numbers import exact_amount, exact_profit
 from tallyhouse.plans.calendar import with_calendar
 
+CHANNEL_PREFIXES = {"catalog": "cs_", "web": "ws_"}
+
 LINE_KEY = ("order_number", "item_sk", "channel")
 DAILY_KEY = ("warehouse_sk", "item_sk", "sold_date_sk")
 
@@ -25,7 +27,7 @@ TOTALS = {"quantity": "sum(quantity)", "sales_amt": "sum(sales_amt)", "net_profi
 
 def both_channels(catalog_sales: DataFrame, web_sales: DataFrame) -> DataFrame:
     """Every row of both sales tables under the same column names, with its `channel`."""
-    return _unprefixed(catalog_sales, "catalog", "cs_").unionByName(_unprefixed(web_sales, "web", "ws_"))
+    return _unprefixed(catalog_sales, "catalog").unionByName(_unprefixed(web_sales, "web"))
 
 
 def usable_lines(sales: DataFrame) -> DataFrame:
@@ -84,6 +86,6 @@ def daily_as_lines(daily: DataFrame) -> DataFrame:
     )
 
 
-def _unprefixed(rows: DataFrame, channel: str, prefix: str) -> DataFrame:
-    columns = (f"{prefix}{name} AS {name}" for name in schemas.SALES_LINE.names)
+def _unprefixed(rows: DataFrame, channel: str) -> DataFrame:
+    columns = (f"{CHANNEL_PREFIXES[channel]}{name} AS {name}" for name in schemas.SALES_LINE.names)
     return rows.selectExpr(f"'{channel}' AS channel", *columns)

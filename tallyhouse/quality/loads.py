@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.columns import named
+from tallyhouse.functions.columns import named, text_literal
 from tallyhouse.operators.frames import stacked
+from tallyhouse.plans.sales import CHANNEL_PREFIXES
 from tallyhouse.sources.tables import Source
 
 _LOAD_DATE = "CAST(loaded_at AS DATE)"
@@ -17,7 +18,8 @@ def load_volumes(sales: DataFrame, calendar: DataFrame, weeks: int = 4, factor:
     A channel is listed from its first load up to the newest load of any, so one that has fallen silent shows.
     The windows see two rows per calendar day, whatever the number of sales.
     """
-    days = calendar.selectExpr("d_date AS load_date", "explode(array('catalog', 'web')) AS channel", "true AS listed")
+    channels = ", ".join(map(text_literal, CHANNEL_PREFIXES))
+    days = calendar.selectExpr("d_date AS load_date", f"explode(array({channels})) AS channel", "true AS listed")
     same_weekday = "PARTITION BY channel, dayofweek(load_date) ORDER BY load_date"
     earlier_weeks = f"{same_weekday} ROWS BETWEEN {weeks} PRECEDING AND 1 PRECEDING"
     status = f"""CASE

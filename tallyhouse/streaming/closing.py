@@ -33,7 +33,7 @@ _LOAD_DAY = key_of("CAST(loaded_at AS DATE)")
 
 
 def close_days(warehouse: Warehouse, calendar: DataFrame, grace_days: int, batch: Batch) -> None:
-    """Take in a batch of lines, and publish the days whose grace period every channel has moved past.
+    """Take in a batch of lines, and publish the days whose grace period every channel seen so far has passed.
 
     A line is late if it was loaded more than `grace_days` after its day, or if its day is already closed.
     The open days hold the stream's clock and are saved last, so a repeated batch meets the same state.
