@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,9 +26,11 @@ def connected_components(links: DataFrame, chunk_links: int = CHUNK_LINKS) -> Da
     """
     choices = []
     edges = _distinct_edges(links)
-    while not edges.isEmpty():
-        chosen = _lowest_reached(edges, chunk_links, seed=len(choices))
+    while chunks := math.ceil(edges.count() / chunk_links):
+        chosen = _lowest_reached(edges.coalesce(chunks), chunk_links, seed=len(choices))
         choices.append(chosen)
+        if chunks == 1:
+            break
         redrawn = lookup(edges, chosen.toDF("a", "new_a"), "a", "inner")
         redrawn = lookup(redrawn, chosen.toDF("b", "new_b"), "b", "inner")
         edges = _distinct_edges(redrawn.selectExpr("new_a AS a", "new_b AS b"))
