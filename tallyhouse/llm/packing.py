@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import binary_array, flat_bytes, offsets_of, slices, with_columns
 from tallyhouse.llm.corpus import long_id, read_table, shuffle_partitions, whole_text
-from tallyhouse.llm.tokenization import ID_BYTES, Encoder, Vocabulary
+from tallyhouse.llm.tokenization import ID_BYTES, TEXT_BYTES_PER_CALL, Vocabulary, worker_encoder
 
 SEQUENCE_TOKENS = 1024
 OPEN_BINS = 4096
@@ -134,11 +134,11 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> DataFrame:
+    encoder = worker_encoder(documents.sparkSession, vocabulary)
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in slices(batches, "text"):
-            encoder = encoder or Encoder(vocabulary)
-            data, offsets = flat_bytes(encoder.encode(batch["text"]))
+        for batch in slices(batches, "text", TEXT_BYTES_PER_CALL):
+            data, offsets = flat_bytes(encoder().encode(batch["text"]))
             tokens = np.diff(offsets) // ID_BYTES
             counts = -(-tokens // capacity)
             owners = np.repeat(np.arange(len(batch)), counts)

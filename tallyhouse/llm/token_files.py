@@ -1,7 +1,7 @@
 """A tokenized corpus as binary files in Simple-8b coding.
 
-A folder holds `*.s8b` files and a Parquet `manifest`. A file is a row of frames, each with the ids of a few
-megabytes of whole documents. A frame is little-endian and aligned to eight bytes:
+A folder holds `*.s8b` files and a Parquet `manifest`. A file is a row of frames, each with about a megabyte
+of whole documents. A frame is little-endian and aligned to eight bytes:
 
     "S8BFRAME", the escape mark, then length and item size of each of the seven sections (64 bits each)
     document ids, whether each id is known, offsets of the documents in the frame's ids
@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -27,16 +28,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import SLICE_BYTES, binary_array, flat_bytes, slices
+from tallyhouse.llm.batches import binary_array, flat_bytes, slices, with_columns
 from tallyhouse.llm.corpus import long_id, read_table, whole_text
 from tallyhouse.llm.simple8b import INLINE_BITS, Blocks, decode, encode
-from tallyhouse.llm.tokenization import ID_BYTES, ID_TYPE, Encoder, Vocabulary
+from tallyhouse.llm.tokenization import ID_BYTES, ID_TYPE, TEXT_BYTES_PER_CALL, Vocabulary, worker_encoder
 from tallyhouse.operators.ordered import with_running_totals
 from tallyhouse.storage import files
 from tallyhouse.storage.scratch import materialize, scratch_folder
 
 MAGIC = b"S8BFRAME"
-FRAMES_PER_READ_TASK = 8
+FRAME_IDS = 1 << 19
+FRAMES_PER_READ_TASK = 32
 
 # Signed or unsigned integers, for each section of a frame.
 _SECTION_KINDS = "iuiuiui"
@@ -85,7 +87,7 @@ def write_token_files(
     folder: str,
     vocabulary: Vocabulary,
     inline_bits: int = INLINE_BITS,
-    frame_text_bytes: int = SLICE_BYTES,
+    frame_ids: int = FRAME_IDS,
 ) -> None:
     """Write the ids of all documents, each closed by the end id, in ascending order of `doc_id`.
 
@@ -99,22 +101,24 @@ def write_token_files(
     file_system, location = files.locate(spark, folder)
     file_system.mkdirs(location)
     uri = _arrow_uri(spark, folder)
+    encoder = worker_encoder(spark, vocabulary)
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = slices(batches, "text", frame_text_bytes)
-        if (part := next(parts, None)) is None:
+        texts = slices(batches, "text", TEXT_BYTES_PER_CALL)
+        encoded = (with_columns(batch, ids=encoder().encode(batch["text"])) for batch in texts)
+        parts = slices(encoded, "ids", ID_BYTES * frame_ids)
+        if (first_part := next(parts, None)) is None:
             return
-        encoder, task, written = Encoder(vocabulary), TaskContext.get().partitionId(), []
+        task, written = TaskContext.get().partitionId(), []
         name = f"tokens-{task:06d}-{uuid4().hex[:12]}.s8b"
         store, path = FileSystem.from_uri(uri)
         with store.open_output_stream(f"{path}/{name}") as stream:
-            while part is not None:
-                data, offsets = flat_bytes(encoder.encode(part["text"]))
+            for part in chain([first_part], parts):
+                data, offsets = flat_bytes(part["ids"])
                 ids, doc_ids = data.view(ID_TYPE), part["doc_id"]
                 stored = Frame(doc_ids, offsets // ID_BYTES, encode(ids, inline_bits)).to_bytes()
                 written.append((name, task, stream.tell(), len(stored), len(ids), doc_ids[0], doc_ids[-1]))
                 stream.write(stored)
-                part = next(parts, None)
         yield pa.record_batch([list(column) for column in zip(*written, strict=True)], schema=_WRITTEN_FRAME)
 
     # Texts are shuffled rather than ids, since finding the range borders evaluates its input a second time.

@@ -5,17 +5,19 @@ Ids travel in binary columns as little-endian unsigned 32-bit integers, which is
 
 from __future__ import annotations
 
-import json
 import os
 import re
-import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyhouse.llm.batches import binary_array, flat_bytes, offsets_of
 
@@ -25,12 +27,13 @@ ID_BYTES = ID_TYPE.itemsize
 DEFAULT_FILE = "byte_bpe_50k.json"
 DEFAULT_END_ID = 2
 
-# A task forgets the words it has seen once they take about this much memory.
-CACHE_BYTES = 96 << 20
-_BYTES_PER_CACHED_WORD = 160
-_WORDS_PER_CALL = 2000
+# The words that a worker remembers take this much with their ids: about a million words.
+CACHE_BYTES = 32 << 20
+# Each call of an encoder hashes the remembered words anew, which about this much text repays.
+TEXT_BYTES_PER_CALL = 12 << 20
+
+_WORDS_PER_CALL = 500
 
-_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # The last but one byte of each white-space character beyond ASCII, in UTF-8.
 _INSIDE_WIDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xA0, 0xC2])
 
@@ -41,68 +44,105 @@ class Vocabulary:
 
     definition: str
     end_id: int
-    splits_at_words: bool
 
     @classmethod
     def load(cls, path: str | None = None, end_id: int = DEFAULT_END_ID) -> Vocabulary:
         """Read a `tokenizers` file, by default from the folder `TOKENIZER_DIR`. Executors get it with the job."""
-        definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8")
-        parts = json.loads(definition)
-        splitter = parts.get("pre_tokenizer") or {}
-        by_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        alters_text = parts.get("normalizer") or splitter.get("add_prefix_space") or parts["model"].get("dropout")
-        return cls(definition, end_id, by_pattern and not alters_text)
+        return cls(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text(encoding="utf-8"), end_id)
 
 
 class Encoder:
-    """Encodes the texts of one task, with the same ids as `Tokenizer.encode(text, add_special_tokens=False)`.
+    """Encodes texts with the same ids as `Tokenizer.encode(text, add_special_tokens=False)`.
 
-    A byte-level tokenizer never merges across the end of a word. Texts are therefore cut there, and the library
-    sees each distinct word once, which is several times faster. Other tokenizers get the texts uncut.
+    A byte-level tokenizer never merges across the end of a word. Texts are therefore cut there, and the library sees
+    only the words that the encoder has not met before, which is several times faster. Other tokenizers get whole texts.
     """
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, cache_bytes: int = CACHE_BYTES):
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._vocabulary = vocabulary
+        self._end = vocabulary.end_id.to_bytes(ID_BYTES, "little")
+        self._token_bytes = _token_bytes(self._tokenizer)
         added_tokens = self._tokenizer.get_added_tokens_decoder().values()
         self._added_tokens = "|".join(re.escape(token.content) for token in added_tokens)
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._cache_bytes = cache_bytes
+        self._words = self._word_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """For each text, none of them null, its ids followed by the end id."""
+        ids = self._whole(texts) if self._token_bytes is None else self._word_by_word(texts)
+        return pc.binary_join_element_wise(ids, self._end, b"")
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        encodings = (self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+        return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.binary())
+
+    def _word_by_word(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
-        cuts = self._cuts(texts, data, offsets)
-        words = binary_array(data, cuts).dictionary_encode()
-        word_ids = self._ids_of(words.dictionary.cast(pa.string()).to_pylist())
-        ids, id_offsets = flat_bytes(word_ids.take(words.indices))
-        per_text = binary_array(ids, id_offsets[np.searchsorted(cuts, offsets)])
-        return pc.binary_join_element_wise(per_text, self._vocabulary.end_id.to_bytes(ID_BYTES, "little"), b"")
-
-    def _cuts(self, texts: pa.Array, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        is_cut = _word_ends(data) if self._vocabulary.splits_at_words else np.zeros(len(data) + 1, bool)
+        is_cut = _word_ends(data)
         if self._added_tokens:
             for row in pc.indices_nonzero(pc.match_substring_regex(texts, self._added_tokens)).to_pylist():
                 is_cut[offsets[row] : offsets[row + 1]] = False
         is_cut[offsets] = True
-        return np.flatnonzero(is_cut)
-
-    def _ids_of(self, words: list[str]) -> pa.Array:
-        if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        unseen = [word for word in words if word not in self._known]
-        for start in range(0, len(unseen), _WORDS_PER_CALL):
-            self._learn(unseen[start : start + _WORDS_PER_CALL])
-        return pa.array([self._known[word] for word in words], pa.binary())
-
-    def _learn(self, words: list[str]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        cuts = np.flatnonzero(is_cut)
+
+        # The known words come first and so keep their numbers; the dictionary ends with the new ones.
+        known = len(self._words)
+        words = pa.concat_arrays([self._words, binary_array(data, cuts)]).dictionary_encode()
+        new = (words.dictionary.slice(at, _WORDS_PER_CALL) for at in range(known, len(words.dictionary), _WORDS_PER_CALL))
+        word_ids = pa.concat_arrays([self._word_ids, *map(self._ids_of, new)])
+        self._remember(words.dictionary, word_ids)
+        ids, id_offsets = flat_bytes(word_ids.take(words.indices[known:]))
+        return binary_array(ids, id_offsets[np.searchsorted(cuts, offsets)])
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        listed = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        [encoding] = self._tokenizer.encode_batch_fast([listed], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, ID_TYPE)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        self._known.update(zip(words, binary_array(ids, ID_BYTES * offsets_of(counts)).to_pylist(), strict=True))
-        self._known_bytes += _BYTES_PER_CACHED_WORD * len(words) + 2 * ids.nbytes
+        return binary_array(ids, ID_BYTES * np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(words)[1]))
+
+    def _remember(self, words: pa.Array, word_ids: pa.Array) -> None:
+        """Keep what fits of the words in the order of their first use, in which the frequent ones come early."""
+        sizes = flat_bytes(words)[1] + flat_bytes(word_ids)[1]
+        count = np.searchsorted(sizes, self._cache_bytes, side="right") - 1
+        # Making room at times lets the cache follow a change of language.
+        count = count if count == len(words) else count * 3 // 4
+        self._words, self._word_ids = words[:count], word_ids[:count]
+
+
+def worker_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], Encoder]:
+    """A function by which a task gets the encoder of its Python worker, with the words that earlier tasks have met.
+
+    A worker keeps its own copy of a broadcast value for as long as its tasks refer to it.
+    """
+    slot = spark.sparkContext.broadcast([])
+
+    def encoder() -> Encoder:
+        if not slot.value:
+            # Spark gives a task one core, so the library should not start threads of its own.
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"
+            slot.value.append(Encoder(vocabulary))
+        return slot.value[0]
+
+    return encoder
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes of text each id stands for, if the tokenizer is a plain byte-level one with the usual pattern."""
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder()
+    tokens = tokenizer.get_vocab(with_added_tokens=False)
+    by_pattern = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
+    plain_merges = isinstance(model := tokenizer.model, BPE) and not (
+        model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix
+    )
+    loses_text = tokenizer.normalizer is not None or any(token.lstrip or token.rstrip for token in added.values())
+    if not (by_pattern and plain_merges) or loses_text or not tokens.keys() >= set(ByteLevel.alphabet()):
+        return None
+    lengths = np.zeros(1 + max([*tokens.values(), *added]), np.int32)
+    lengths[list(tokens.values())] = list(map(len, tokens))
+    lengths[list(added)] = [len(token.content.encode()) for token in added.values()]
+    return lengths
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
@@ -111,7 +151,7 @@ def _word_ends(data: np.ndarray) -> np.ndarray:
     It cuts between a letter and anything else, and before white space that follows anything else.
     """
     is_end = np.zeros(len(data) + 1, bool)
-    letters = _IS_LETTER[data]
+    letters = (data | 0x20) - np.uint8(ord("a")) < 26
     is_end[1:-1] = letters[:-1] & ~letters[1:] & (data[1:] < 0x80)
     blanks = np.flatnonzero(((data == 0x20) | (data == 0x0A)) & ~is_end[:-1])
     blanks = blanks[blanks >= 2]
