@@ -201,14 +201,19 @@ def _sets(prints: np.ndarray, points: np.ndarray, sides: np.ndarray, max_distanc
     roots = np.arange(len(prints))
     for start in range(0, left_stop, _STRIP_ROWS):
         strip, partners = points[start : min(start + _STRIP_ROWS, left_stop)], max(right_start, start + 1)
-        in_range = np.bitwise_count(strip[:, None] ^ points[partners:]) <= max_distance
+        in_range = _differing_bits(strip[:, None], points[partners:]) <= max_distance
         a, b = np.divmod(np.flatnonzero(in_range), max(1, in_range.shape[1]))
         a, b = a + start, b + partners
-        verified = np.bitwise_count(prints[a] ^ prints[b]) <= max_distance
+        verified = _differing_bits(prints[a], prints[b]) <= max_distance
         roots = joined_sets(roots, a[verified], b[verified])
     return roots
 
 
+def _differing_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    # Of a negative number, NumPy would count the bits of its absolute value.
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def _grouped(documents: DataFrame, settings: SimHash) -> DataFrame:
     node = fingerprint(F.col("text"), settings.shingle_words).alias("node")
     prints = materialize(documents.select(long_id("doc_id"), node))
