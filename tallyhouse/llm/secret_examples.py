@@ -21,6 +21,7 @@ FINDING_COLUMNS = "path string, kind string, before string, value string, after
 _HEX = "0123456789abcdef"
 _BASE62 = string.ascii_letters + string.digits
 _BASE64 = _BASE62 + "+/"
+_DICTIONARY_WORDS = sorted(DICTIONARY)
 
 # Prefix, alphabet and length of the random part of well-known tokens.
 _VENDOR_TOKENS = (
@@ -52,7 +53,7 @@ _LIVE_PATHS = (".env", "config/production.yml", "deploy/secrets.tf", "settings.p
 _SHOWCASE_PATHS = ("README.md", "docs/guide.md", "tests/test_login.py", "examples/demo.js", "fixtures/users.json", "yarn.lock")
 
 
-def starter_findings(spark: SparkSession, findings: int = 6000, seed: int = 0) -> DataFrame:
+def starter_findings(spark: SparkSession, findings: int = 4000, seed: int = 0) -> DataFrame:
     """Made-up findings in the columns that `train_secret_model` takes, about two fifths of them secrets."""
     return small_table(spark, islice(_Author(seed).findings(), findings), FINDING_COLUMNS)
 
@@ -136,11 +137,14 @@ class _Author(Random):
         return (self.choice(["x", "X", "*", "0", "1234567890", _HEX, string.ascii_lowercase, "abc123"]) * length)[:length]
 
     def _identifier(self) -> str:
-        words = self.sample(sorted(DICTIONARY), self.randint(1, 4))
+        words = self.sample(_DICTIONARY_WORDS, self.randint(1, 4))
         return self.choice(["_".join(words), "_".join(words).upper(), "-".join(words), "".join(map(str.title, words))])
 
     def _prose(self) -> str:
-        return " ".join(self._word() for _ in range(self.choice([0, 0, 1, 4])))
+        """What else stands on a line. Telling words occur by chance too, so only the nearest ones can be trusted."""
+        telling = self.choice(_KEY_NAMES + _PASSWORD_NAMES + _HARMLESS_NAMES)
+        others = [telling, f"{self._word()}@example.com", "https://example.com", self.choice(_DICTIONARY_WORDS)]
+        return " ".join(self.choice([self._word(), self._word(), self.choice(others)]) for _ in range(self.randrange(4)))
 
     def _word(self) -> str:
         return "".join(self.choice("bcdfghlmnprstvw") + self.choice("aeiou") for _ in range(self.randint(2, 4)))
