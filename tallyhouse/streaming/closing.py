@@ -2,11 +2,14 @@
 
 A watermark would drop late lines without a trace. Here every line ends up in exactly one of three tables:
 the closed days, the days still open, or the late lines. Time is read from the lines' `loaded_at`, not
-from the wall clock, so a stream that catches up on a backlog closes the same days as one that kept pace.
+from the wall clock, and days are closed only once no file is waiting. A backlog therefore gives the same
+result however it is cut into batches and in whatever order its files are taken.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse import schemas
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.dates import key_of, period
-from tallyhouse.operators.frames import stacked
-from tallyhouse.plans.sales import daily_as_lines, daily_fact
+from tallyhouse.plans.sales import CHANNEL_PREFIXES, daily_as_lines, daily_fact
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import Source
 from tallyhouse.storage.table import TableSpec
@@ -32,31 +34,42 @@ LATE_LINES = TableSpec("quarantine", "late_sales_lines", schemas.CHANNEL_SALES_L
 _LOAD_DAY = key_of("CAST(loaded_at AS DATE)")
 
 
-def close_days(warehouse: Warehouse, calendar: DataFrame, grace_days: int, batch: Batch) -> None:
-    """Take in a batch of lines, and publish the days whose grace period every channel seen so far has passed.
+def take_lines(warehouse: Warehouse, calendar: DataFrame, grace_days: int, batch: Batch) -> None:
+    """Add a batch's punctual lines to the open days, divert the others, and move each channel's clock on.
 
     A line is late if it was loaded more than `grace_days` after its day, or if its day is already closed.
-    The open days hold the stream's clock and are saved last, so a repeated batch meets the same state.
     """
     open_days = warehouse.table(OPEN_DAYS)
     if not batch.is_new_to(open_days):
         return
-    clocks = dict(open_days.notes.get("clocks", {}))
-    for channel, day in batch.rows.groupBy("channel").agg(*named(day=f"max({_LOAD_DAY})")).collect():
-        clocks[channel] = max(day, clocks.get(channel, day))
-    closed_before = open_days.notes.get("closed_through", -1)
-    closed_through = max(closed_before, min(clocks.values(), default=0) - grace_days - 1)
-
-    is_late = f"sold_date_sk <= {closed_before} OR sold_date_sk < {_LOAD_DAY} - {grace_days}"
-    waiting = stacked(daily_as_lines(open_days.read()), batch.rows.where(f"NOT ({is_late})"))
-    closing = daily_fact(waiting.where(f"sold_date_sk <= {closed_through}"), calendar)
-    still_open, _, _ = side_by_side(
+    is_late = f"sold_date_sk <= {_closed_through(warehouse)} OR sold_date_sk < {_LOAD_DAY} - {grace_days}"
+    newest_loads, punctual, _ = side_by_side(
         warehouse.spark,
-        partial(open_days.stage, daily_fact(waiting.where(f"sold_date_sk > {closed_through}"), calendar)),
-        partial(append_once, warehouse.table(CLOSED_DAYS), closing, batch),
+        batch.rows.groupBy("channel").agg(*named(day=f"max({_LOAD_DAY})")).collect,
+        partial(open_days.stage, daily_fact(batch.rows.where(f"NOT ({is_late})"), calendar)),
         partial(append_once, warehouse.table(LATE_LINES), batch.rows.where(is_late), batch),
     )
-    open_days.publish_whole(still_open, clocks=clocks, closed_through=closed_through, **batch.notes)
+    clocks = dict(open_days.notes.get("clocks", {}))
+    clocks.update({channel: max(day, clocks.get(channel, day)) for channel, day in newest_loads})
+    open_days.publish(punctual, clocks=clocks, **batch.notes)
+
+
+def close_days(warehouse: Warehouse, calendar: DataFrame, grace_days: int, channels: Collection[str]) -> None:
+    """Publish the days whose grace period all `channels` have passed. Call it only when no file is waiting."""
+    open_days, closed_before = warehouse.table(OPEN_DAYS), _closed_through(warehouse)
+    clocks = open_days.notes.get("clocks", {})
+    closed_through = max(closed_before, min(clocks.get(channel, 0) for channel in channels) - grace_days - 1)
+    waiting = daily_as_lines(open_days.read()).where(f"sold_date_sk > {closed_before}")
+    if closed_through > closed_before:
+        closing = daily_fact(waiting.where(f"sold_date_sk <= {closed_through}"), calendar)
+        warehouse.table(CLOSED_DAYS).append(closing, closed_through=closed_through)
+    if closed_through > open_days.notes.get("closed_through", -1):
+        still_open = daily_fact(waiting.where(f"sold_date_sk > {closed_through}"), calendar)
+        open_days.replace(open_days.partitions, still_open, closed_through=closed_through)
+
+
+def _closed_through(warehouse: Warehouse) -> int:
+    return warehouse.table(CLOSED_DAYS).notes.get("closed_through", -1)
 
 
 def stream_closed_sales_days(
@@ -65,9 +78,24 @@ def stream_closed_sales_days(
     warehouse_dir: str | None = None,
     pace: Pace = CATCH_UP,
     grace_days: int = GRACE_DAYS,
+    channels: Collection[str] = tuple(CHANNEL_PREFIXES),
 ) -> DataFrame:
-    """Publish each sales day once after a grace period, diverting later lines; returns the closed days' fact."""
+    """Publish each sales day once after a grace period, diverting later lines; returns the closed days' fact.
+
+    No day closes before each of `channels` has delivered. `pace.files_per_batch` limits the batches of the backlog;
+    after that, every batch takes all waiting files so that days can close behind it.
+    """
     warehouse, source = Warehouse(spark, warehouse_dir), Source(spark, source_dir)
-    lines = source.streams(pace.files_per_batch).lines()
-    run_stream(warehouse, CLOSED_DAYS.name, lines, partial(close_days, warehouse, source.calendar(), grace_days), pace)
+    take = partial(take_lines, warehouse, source.calendar(), grace_days)
+    close = partial(close_days, warehouse, source.calendar(), grace_days, channels)
+
+    def take_and_close(batch: Batch) -> None:
+        take(batch)
+        close()
+
+    backlog = source.streams(pace.files_per_batch).lines()
+    run_stream(warehouse, CLOSED_DAYS.name, backlog, take, replace(pace, every=None))
+    close()
+    if pace.every:
+        run_stream(warehouse, CLOSED_DAYS.name, source.streams().lines(), take_and_close, pace)
     return warehouse.read(CLOSED_DAYS)
