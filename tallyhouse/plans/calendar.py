@@ -10,8 +10,8 @@ from tallyhouse.functions.dates import sunday_of
 
 WEEK = ("yr_num", "wk_num")
 
-# The storage partition of rows that are dated only by year and week: four week numbers of one year.
-WEEK_PERIOD = "yr_num * 100 + wk_num div 4"
+# The storage partition of rows that are dated only by year and week.
+WEEK_PARTITION = "yr_num * 100 + wk_num"
 
 
 def with_calendar(rows: DataFrame, calendar: DataFrame, date_key: str, how: str = "inner") -> DataFrame:

@@ -9,22 +9,23 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.columns import named
-from tallyhouse.functions.dates import period
+from tallyhouse.functions.dates import filing_day
 from tallyhouse.ingest.sales import SALES_LINES, upsert_lines
 from tallyhouse.operators.frames import conform
 from tallyhouse.operators.ordered import leaders
-from tallyhouse.plans.calendar import WEEK, WEEK_PERIOD
-from tallyhouse.plans.sales import DAILY_KEY, TOTALS, daily_as_lines, daily_fact
+from tallyhouse.plans.calendar import WEEK, WEEK_PARTITION
+from tallyhouse.plans.sales import DAILY_KEY, LINE_KEY, TOTALS, daily_as_lines, daily_fact
 from tallyhouse.sources.tables import Source
+from tallyhouse.storage.scratch import materialized
 from tallyhouse.storage.table import TableSpec
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.batches import CATCH_UP, Batch, Pace, accumulate, run_stream
 
-LIVE_DAILY = TableSpec("intermediate", "live_daily_sales", schemas.EXACT_DAILY_SALES, period("sold_date_sk"))
+LIVE_DAILY = TableSpec("intermediate", "live_daily_sales", schemas.EXACT_DAILY_SALES, filing_day("sold_date_sk"))
 
-# Copies of a row have the same sold date, so only the periods of a batch's own rows can hold any.
+# Copies of a row have the same sold date, so only the days of a batch's own rows can hold any.
 DISTINCT_SALES = TableSpec(
-    "raw", "distinct_sales", schemas.without(schemas.CHANNEL_SALES_LINE, "loaded_at"), period("sold_date_sk")
+    "raw", "distinct_sales", schemas.without(schemas.CHANNEL_SALES_LINE, "loaded_at"), filing_day("sold_date_sk")
 )
 
 _ITEM_WEEK = schemas.columns(yr_num=schemas.LONG, wk_num=schemas.LONG, item_sk=schemas.LONG)
@@ -33,14 +34,14 @@ ITEM_WEEKS = TableSpec(
     "intermediate",
     "live_item_weeks",
     schemas.joined(_ITEM_WEEK, schemas.columns(sum_amt=schemas.EXACT_AMOUNT, sum_qty=schemas.LONG)),
-    WEEK_PERIOD,
+    WEEK_PARTITION,
 )
 
 BOARD = TableSpec(
     "analytics",
     "live_top_items",
     schemas.joined(_ITEM_WEEK, schemas.columns(item_rank=schemas.LONG, sum_amt=schemas.DOUBLE, sum_qty=schemas.LONG)),
-    WEEK_PERIOD,
+    WEEK_PARTITION,
 )
 
 
@@ -58,12 +59,14 @@ def add_distinct_rows(warehouse: Warehouse, batch: Batch) -> None:
     table = warehouse.table(DISTINCT_SALES)
     if not batch.is_new_to(table):
         return
-    rows = batch.rows.distinct()
-    if table.partitions:
-        stored = table.read(table.partitions_of(batch.rows))
+    if not table.partitions:
+        table.append(batch.rows.distinct(), **batch.notes)
+        return
+    # Written down, the batch has a known size. If it is small, its keys pick the stored rows without a shuffle.
+    with materialized(batch.rows.distinct()) as rows:
+        stored = table.read(table.partitions_of(rows)).join(rows.select(*LINE_KEY), list(LINE_KEY), "left_semi")
         equal = " AND ".join(f"arrived.{name} <=> stored.{name}" for name in rows.columns)
-        rows = rows.alias("arrived").join(stored.alias("stored"), F.expr(equal), "left_anti")
-    table.append(rows, **batch.notes)
+        table.append(rows.alias("arrived").join(stored.alias("stored"), F.expr(equal), "left_anti"), **batch.notes)
 
 
 def update_board(warehouse: Warehouse, places: int, batch: Batch) -> None:

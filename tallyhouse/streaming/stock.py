@@ -11,7 +11,7 @@ from tallyhouse.functions.columns import named
 from tallyhouse.functions.numbers import runs_low
 from tallyhouse.ingest.inventory import archived_files
 from tallyhouse.operators.frames import stacked
-from tallyhouse.plans.calendar import WEEK, WEEK_PERIOD
+from tallyhouse.plans.calendar import WEEK, WEEK_PARTITION
 from tallyhouse.plans.inventory_lines import bad_lines, good_lines, read_by_header
 from tallyhouse.plans.stock import LATEST_COUNT, SHELF
 from tallyhouse.session import side_by_side
@@ -44,9 +44,9 @@ SHELF_WEEKS = TableSpec(
     "intermediate",
     "live_shelf_weeks",
     schemas.joined(_SHELF_WEEK, schemas.columns(d_date_sk=schemas.LONG)),
-    WEEK_PERIOD,
+    WEEK_PARTITION,
 )
-ALERTS = TableSpec("analytics", "low_stock_alerts", _SHELF_WEEK, WEEK_PERIOD)
+ALERTS = TableSpec("analytics", "low_stock_alerts", _SHELF_WEEK, WEEK_PARTITION)
 
 
 def take_deliveries(warehouse: Warehouse, batch: Batch) -> None:

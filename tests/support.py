@@ -12,6 +12,7 @@ from itertools import count
 from pathlib import Path
 from typing import Any
 from unittest import mock
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -24,6 +25,7 @@ from tallyhouse import schemas
 from tallyhouse.functions.dates import date_key
 from tallyhouse.plain_sql import statements
 from tallyhouse.storage import files
+from tallyhouse.storage.table import Table
 
 Record = dict[str, Any]
 
@@ -37,6 +39,8 @@ _SPARK_TYPES = {"VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 def sample_folder(scale: str = "sf0.001") -> str:
     """One of the sample source folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample sources sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -178,6 +182,25 @@ def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def files_behind(table: str) -> Iterator[set[str]]:
+    """Collects the paths of the files from which the rows are computed that a `with` block writes to a table."""
+    stage, paths = Table.stage, set()
+
+    def recording(written: Table, rows: DataFrame, *layout: Any) -> Any:
+        if written.spec.name == table:
+            paths.update(input_paths(rows))
+        return stage(written, rows, *layout)
+
+    with mock.patch.object(Table, "stage", recording):
+        yield paths
+
+
+def input_paths(rows: DataFrame) -> set[str]:
+    """The paths of the files that a frame reads."""
+    return {unquote(urlparse(uri).path) for uri in rows.inputFiles()}
+
+
 def stopped_before_saving(*tables: str, after: int = 0) -> AbstractContextManager[None]:
     """Make a job die with its files written but not yet part of one of `tables`, once it has saved `after` times."""
     return _stopped(tables, after, save=False)

@@ -123,6 +123,37 @@ def test_day_is_published_once_when_both_channels_have_passed_its_grace(spark, f
     assert rows_of(warehouse.read(closing.OPEN_DAYS), "daily_qty") == [(4,), (256,)]
 
 
+@pytest.mark.parametrize("order", ["oldest first", "newest first", "web starts later"])
+def test_backlog_closes_the_same_days_however_it_is_taken(spark, folder, warehouse, order):
+    run = partial(closing.stream_closed_sales_days, spark, folder.path, warehouse.root, Pace(files_per_batch=1))
+    nights = [[sale(0, 1)], [sale(4, 2), sale(0, 4, loaded=4)], [sale(9, 8)]]
+    for table in ("catalog_sales", "web_sales"):
+        for lines in nights[:: -1 if order == "newest first" else 1]:
+            folder.add(**{table: lines})
+        if order == "web starts later" and table == "catalog_sales":
+            assert run().isEmpty()
+    assert rows_of(run(), "sold_date_sk", "daily_qty") == [(key(0), 2), (key(4), 4)]
+    assert rows_of(warehouse.read(closing.LATE_LINES), "quantity") == [(4,), (4,)]
+
+
+@pytest.mark.parametrize(
+    "stream",
+    [sales.stream_daily_sales, sales.stream_sales_dedup, sales.stream_top_items_week, stock_streams.stream_low_stock_alerts],
+)
+def test_batch_of_one_day_touches_one_day_or_week(spark, folder, warehouse, stream):
+    def folders() -> dict[tuple, list[str]]:
+        return {(table.spec.name, own): table.live_folders(own) for table in warehouse.tables() for own in table.partitions}
+
+    folder.add(web_sales=[sale(sold) for sold in range(21)], inventory=[stock(counted, 0) for counted in (6, 13, 20)])
+    stream(spark, folder.path, warehouse.root)
+    before = folders()
+    folder.add(web_sales=[sale(9, 2)])
+    with files_behind(sales.DISTINCT_SALES.name) as compared:
+        stream(spark, folder.path, warehouse.root)
+    assert {partition for (name, partition), now in folders().items() if now != before[name, partition]} in ({key(9)}, {202302})
+    assert all(f"/part={key(9)}/" in path for path in compared if path.startswith(warehouse.root))
+
+
 def test_drop_folder_files_may_come_in_any_order_and_in_parts(spark, warehouse, tmp_path):
     drop = tmp_path / "drop"
     parts = drop / f"stock-{day(2)}"
@@ -137,6 +168,7 @@ def test_drop_folder_files_may_come_in_any_order_and_in_parts(spark, warehouse,
             watch()
         watch()
     (drop / f"stock-{day(1)}.csv").write_text("10,1,9,7\n12,2,3,7\n9,3,4,7\nword\n")
+    (drop / "x-2023-13-45.csv").write_text("13,1,1,7\n")
     watch()
     assert rows_of(warehouse.read(stock_streams.LATEST_STOCK)) == [
         (1, 7, 10, 5, day(2)),
