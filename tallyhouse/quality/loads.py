@@ -4,41 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.columns import named, text_literal
-from tallyhouse.operators.frames import stacked
-from tallyhouse.plans.sales import CHANNEL_PREFIXES
+from tallyhouse.functions.columns import named
 from tallyhouse.sources.tables import Source
 
 _LOAD_DATE = "CAST(loaded_at AS DATE)"
 
 
-def load_volumes(sales: DataFrame, calendar: DataFrame, weeks: int = 4, factor: int = 2) -> DataFrame:
-    """The rows that each channel delivered on each calendar day, beside its median of that weekday in earlier weeks.
+def load_volumes(sales: DataFrame, weeks: int = 4, factor: int = 2) -> DataFrame:
+    """The rows that each channel delivered on each day, beside the median of its last deliveries on that weekday.
 
-    A channel is listed from its first load up to the newest load of any, so one that has fallen silent shows.
-    The windows see two rows per calendar day, whatever the number of sales.
+    A channel is listed for every day from its first load up to the newest load of any, so one that has fallen silent
+    shows. Missing nights don't count towards the usual volume. The windows see one row per channel and day.
     """
-    channels = ", ".join(map(text_literal, CHANNEL_PREFIXES))
-    days = calendar.selectExpr("d_date AS load_date", f"explode(array({channels})) AS channel", "true AS listed")
-    same_weekday = "PARTITION BY channel, dayofweek(load_date) ORDER BY load_date"
-    earlier_weeks = f"{same_weekday} ROWS BETWEEN {weeks} PRECEDING AND 1 PRECEDING"
+    next_load = "lead(load_date) OVER (PARTITION BY channel ORDER BY load_date)"
+    last_day = f"coalesce({next_load} - 1, max(load_date) OVER (PARTITION BY n_rows > 0))"
+    same_weekday = "PARTITION BY channel, dayofweek(load_date)"
+    recent = f"{same_weekday}, n_rows > 0 ORDER BY load_date ROWS {weeks - 1} PRECEDING"
+    earlier = f"{same_weekday} ORDER BY load_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     status = f"""CASE
         WHEN n_rows = 0 THEN 'missing'
         WHEN n_rows * {factor} < usual_rows THEN 'low'
         WHEN n_rows > usual_rows * {factor} THEN 'high'
         ELSE 'ok' END"""
     return (
-        stacked(sales.selectExpr("channel", f"{_LOAD_DATE} AS load_date", "false AS listed"), days)
-        .groupBy("channel", "load_date")
-        .agg(*named(n_rows="count_if(NOT listed)", listed="any(listed)"))
-        .where("listed")
-        .selectExpr(
-            "*",
-            "max(n_rows) OVER (PARTITION BY channel ORDER BY load_date) > 0 AS has_begun",
-            "max(n_rows) OVER (PARTITION BY listed ORDER BY load_date DESC) > 0 AS is_past",
-        )
-        .where("has_begun AND is_past")
-        .selectExpr("channel", "load_date", "n_rows", f"percentile(n_rows, 0.5) OVER ({earlier_weeks}) AS usual_rows")
+        sales.groupBy("channel", *named(load_date=_LOAD_DATE))
+        .agg(*named(n_rows="count(*)"))
+        .selectExpr("*", f"{last_day} AS last_day")
+        .selectExpr("channel", "n_rows", "posexplode(sequence(load_date, last_day)) AS (days_since, load_date)")
+        .selectExpr("channel", "load_date", "IF(days_since = 0, n_rows, 0) AS n_rows")
+        .selectExpr("*", f"IF(n_rows > 0, percentile(n_rows, 0.5) OVER ({recent}), NULL) AS median_so_far")
+        .selectExpr("channel", "load_date", "n_rows", f"last(median_so_far, true) OVER ({earlier}) AS usual_rows")
         .selectExpr("*", f"{status} AS status")
     )
 
@@ -55,8 +50,7 @@ def arrival_lags(lines: DataFrame) -> DataFrame:
 
 def load_volume_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each night's sales copy rated against the usual one, to spot those that are missing, cut short or doubled."""
-    source = Source(spark, source_dir)
-    return load_volumes(source.sales(), source.calendar())
+    return load_volumes(Source(spark, source_dir).sales())
 
 
 def sales_arrival_lag(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,8 +1,6 @@
 -- uses: sales_rows
 WITH loads AS (
-    SELECT channel, d_date AS load_date, count(*) AS loaded
-    FROM sales_rows JOIN date_dim ON loaded_at::DATE = d_date
-    GROUP BY ALL
+    SELECT channel, loaded_at::DATE AS load_date, count(*) AS loaded FROM sales_rows GROUP BY ALL
 ), nights AS (
     SELECT channel,
         unnest(generate_series(min(load_date), (SELECT max(load_date) FROM loads), INTERVAL 1 DAY))::DATE AS load_date
@@ -12,8 +10,9 @@ WITH loads AS (
     SELECT channel, load_date, coalesce(loaded, 0) AS n_rows FROM nights LEFT JOIN loads USING (channel, load_date)
 ), compared AS (
     SELECT *, (
-        SELECT median(n_rows::DOUBLE) FROM volumes earlier
-        WHERE earlier.channel = volumes.channel AND volumes.load_date - earlier.load_date IN (7, 14, 21, 28)
+        SELECT list_median(list(loaded::DOUBLE ORDER BY earlier.load_date DESC)[:4]) FROM loads earlier
+        WHERE earlier.channel = volumes.channel AND earlier.load_date < volumes.load_date
+            AND dayofweek(earlier.load_date) = dayofweek(volumes.load_date)
     ) AS usual_rows
     FROM volumes
 )

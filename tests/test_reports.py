@@ -2,15 +2,36 @@
 
 from __future__ import annotations
 
+from datetime import date
 from decimal import Decimal
 
+import pytest
+
+from tallyhouse.models.demand import weekly_sales_anomalies
+from tallyhouse.quality.inventory import inventory_file_diff
+from tallyhouse.quality.keys import calendar_check, orphan_keys_check
 from tallyhouse.quality.loads import load_volume_check
-from tallyhouse.quality.sales import late_sales_audit
-from tallyhouse.reports.customers import customer_identity_groups, sales_with_customer_version
+from tallyhouse.quality.sales import late_sales_audit, weekly_reconciliation
+from tallyhouse.reports.customers import (
+    customer_cohort_retention,
+    customer_identity_groups,
+    customer_rfm_scores,
+    sales_with_customer_version,
+)
 from tallyhouse.reports.dashboard import low_stock_streaks, low_supply_items
-from tallyhouse.reports.items import item_abc_classes
-from tallyhouse.reports.stock import daily_stock_position, dead_stock, implied_receipts, stock_transfer_plan
-from tests.support import customer, day, key, rows_of, sale, stock
+from tallyhouse.reports.items import item_abc_classes, item_rank_movers, item_year_over_year, weekly_sales_rollup
+from tallyhouse.reports.stock import (
+    daily_stock_position,
+    dead_stock,
+    implied_receipts,
+    inventory_turnover,
+    item_supply_all_warehouses,
+    low_stock_any_day,
+    reorder_points,
+    stock_transfer_plan,
+    trailing_weeks_of_supply,
+)
+from tests.support import SourceFolder, calendar, customer, day, key, rows_of, sale, stock
 
 
 def test_exactly_one_week_of_supply_is_not_low(spark, folder):
@@ -76,3 +97,144 @@ def test_short_doubled_and_missing_copies_stand_out(spark, folder):
     folder.add(web_sales=[sale(sold) for sold, rows in sundays.items() for _ in range(rows)], catalog_sales=[sale(28)])
     volumes = load_volume_check(spark, folder.path).where("channel = 'web' AND dayofweek(load_date) = 1")
     assert [status for _, status in rows_of(volumes, "load_date", "status")] == ["ok", "ok", "low", "high", "missing"]
+
+
+def test_loads_beyond_the_calendar_count_and_an_outage_does_not_lower_the_usual(spark, folder):
+    folder.add(web_sales=[sale(0, loaded=loaded) for loaded in (63, 63, 105, 105)])
+    volumes = load_volume_check(spark, folder.path)
+    assert rows_of(volumes.where("n_rows > 0")) == [("web", day(63), 2, None, "ok"), ("web", day(105), 2, 2, "ok")]
+    assert volumes.where("status = 'missing'").count() == 41
+
+
+def test_pooled_stock_counts_idle_warehouses_and_is_low_only_above_seven_times(spark, folder):
+    folder.add(
+        web_sales=[sale(0, 20), sale(1, 1, warehouse_sk=None), sale(0, 22, item_sk=2), sale(0, 0, item_sk=3)],
+        inventory=[stock(3, 90), stock(6, 1), stock(6, 2, warehouse=2), stock(6, None, warehouse=3), stock(6, 3, item=2)],
+    )
+    assert rows_of(item_supply_all_warehouses(spark, folder.path)) == [
+        (2023, 1, 1, 21, 3, 3, Decimal("0.142857"), False),
+        (2023, 1, 2, 22, 3, 1, Decimal("0.136364"), True),
+    ]
+
+
+def test_one_day_above_the_week_end_stock_is_low_even_in_a_week_of_net_returns(spark, folder):
+    folder.add(
+        web_sales=[sale(0, 5), sale(1, 6), sale(2, 9), sale(2, -2), sale(3, -30), sale(0, 5, item_sk=2)],
+        inventory=[stock(2, 100), stock(6, 5), stock(6, 5, item=2)],
+    )
+    assert rows_of(low_stock_any_day(spark, folder.path)) == [(2023, 1, 1, 1, 5, 2, key(1), 7)]
+
+
+def test_reorder_point_looks_back_exactly_182_days(spark, tmp_path):
+    folder = SourceFolder(
+        tmp_path,
+        date_dim=calendar(day(-200)),
+        web_sales=[sale(sold, 26, item_sk=item) for sold in (-182, -181, 1) for item in (1, 2)],
+        inventory=[stock(0, 13), stock(-181, 14, item=2), stock(-182, 1, item=3)],
+    )
+    # One period of 26 and 25 of nothing: mean 1, variance 26, and 2 + 1.65 * sqrt(52) = 13.898.
+    figures = (1, pytest.approx(26**0.5), pytest.approx(13.898319))
+    assert rows_of(reorder_points(spark, folder.path)) == [(1, 1, 13, *figures, True), (2, 1, 14, *figures, False)]
+
+
+def test_turns_use_one_figure_per_counted_week_and_the_sales_of_all_weeks(spark, folder):
+    folder.add(web_sales=[sale(30, 10)], inventory=[stock(3, 99), stock(6, 8), stock(13, 0), stock(6, 0, item=2)])
+    assert rows_of(inventory_turnover(spark, folder.path)) == [(2023, 1, 1, 2, 4, 1, 10, 2.5), (2023, 2, 1, 1, 0, 1, 0, None)]
+
+
+def test_trailing_supply_spans_four_calendar_weeks(spark, folder):
+    folder.add(web_sales=[sale(-1, 100), sale(0, 3), sale(27, 5)], inventory=[stock(22, 6), stock(49, 6)])
+    assert rows_of(trailing_weeks_of_supply(spark, folder.path)) == [(1, 1, day(21), 6, 8, 3), (1, 1, day(49), 6, 0, None)]
+
+
+def test_movers_share_tied_ranks_and_need_the_very_week_before(spark, folder):
+    sold = {0: [9, 5, 5, 1], 7: [2, 5, 9, 1], 21: [9, 1, 1, 5]}
+    folder.add(web_sales=[sale(first, n, item_sk=item) for first, own in sold.items() for item, n in enumerate(own)])
+    assert rows_of(item_rank_movers(spark, folder.path)) == [(day(7), 0, "down", 0.2, 3, 1, -2), (day(7), 2, "up", 0.9, 1, 2, 1)]
+
+
+def test_last_years_total_to_date_counts_without_sales_in_the_same_week(spark, tmp_path):
+    sales = [sale(-364, 10), sale(-350, 20), sale(7, 30), sale(14, 30)]
+    folder = SourceFolder(tmp_path, date_dim=calendar(day(-364)), web_sales=sales)
+    assert rows_of(item_year_over_year(spark, folder.path)) == [
+        (1, 2022, 1, 1, None, None, 1, 0),
+        (1, 2022, 3, 2, None, None, 3, 0),
+        (1, 2023, 2, 3, None, None, 3, 1),
+        (1, 2023, 3, 3, 2, 0.5, 6, 3),
+    ]
+
+
+def test_rollup_keeps_unknown_categories_apart_from_its_totals(spark, folder):
+    folder.add(
+        web_sales=[sale(0, 1), sale(0, 2, item_sk=2), sale(7, 4)],
+        item_dim=[{"i_item_sk": 1, "i_category": "Toys", "i_class": "kites"}],
+    )
+    assert rows_of(weekly_sales_rollup(spark, folder.path), "level", "wk_num", "i_category", "sum_qty", "n_items") == [
+        *[("category", 1, None, 2, 1), ("category", 1, "Toys", 1, 1), ("category", 2, "Toys", 4, 1)],
+        *[("class", 1, None, 2, 1), ("class", 1, "Toys", 1, 1), ("class", 2, "Toys", 4, 1)],
+        *[("total", None, None, 7, 2), ("week", 1, None, 3, 2), ("week", 2, None, 4, 1), ("year", None, None, 7, 2)],
+    ]
+
+
+def test_equal_customers_get_equal_scores_and_anonymous_sales_set_the_clock(spark, folder):
+    folder.add(
+        web_sales=[sale(0, 10, bill_customer_sk=1), sale(0, 10, bill_customer_sk=2), sale(5, 10, bill_customer_sk=3), sale(9)],
+        catalog_sales=[sale(5, -5, bill_customer_sk=3)],
+    )
+    assert rows_of(customer_rfm_scores(spark, folder.path)) == [(1, 9, 1, 1, 1, 1, 2), (2, 9, 1, 1, 1, 1, 2), (3, 4, 2, 0.5, 4, 4, 1)]
+
+
+def test_cohorts_go_by_calendar_month_and_returns_are_no_purchases(spark, folder):
+    bought = [(1, -1, 1), (2, -31, 1), (1, 0, 5), (2, 0, -1), (3, -1, -1), (3, 31, 1)]
+    folder.add(web_sales=[sale(sold, quantity, bill_customer_sk=buyer) for buyer, sold, quantity in bought])
+    assert rows_of(customer_cohort_retention(spark, folder.path)) == [
+        (date(2022, 12, 1), 0, 2, 2, 1, 0.2),
+        (date(2022, 12, 1), 1, 2, 1, 0.5, 0.5),
+        (date(2023, 2, 1), 0, 1, 1, 1, 0.1),
+    ]
+
+
+def test_anomaly_needs_twelve_weeks_and_a_score_beyond_five(spark, folder):
+    quantities = [9, 9, 9, 9, 10, 10, 10, 10, 11, 11, 15, 16]
+    weekly = list(enumerate(quantities, start=-3))
+    folder.add(web_sales=[sale(7 * week, n, item_sk=item) for item in (0, 1) for week, n in weekly[item:]])
+    assert rows_of(weekly_sales_anomalies(spark, folder.path)) == [(0, 2023, 9, 16, 10, 1, 6)]
+
+
+def test_reconciliation_names_every_unit_of_difference(spark, folder):
+    folder.add(web_sales=[sale(0, 7), sale(0, -2, item_sk=2), sale(500, 3)], inventory=[stock(3, 1), stock(6, 1)])
+    assert rows_of(weekly_reconciliation(spark, folder.path)) == [(None, None, 3, 3, 0, 0, 0), (2023, 1, 5, 0, -2, 7, 14)]
+
+
+def test_file_diff_tells_null_from_zero_and_compares_with_an_empty_file(spark, folder):
+    # The word in the last file is damage made up for the test.
+    texts = [(0, "1,1,,1"), (0, "1,2,,1"), (0, "1,3,5,1"), (1, "1,1,,1"), (1, "1,2,0,1"), (1, "1,4,2,1"), (2, "oops")]
+    folder.add(inventory_files=[{"line_id": n, "file_date": day(d), "line_text": text} for n, (d, text) in enumerate(texts)])
+    assert rows_of(inventory_file_diff(spark, folder.path).drop("inv_date_sk", "inv_warehouse_sk")) == [
+        *[(day(1), 2, "changed", None, 0), (day(1), 3, "removed", 5, None), (day(1), 4, "added", None, 2)],
+        *[(day(2), 1, "removed", None, None), (day(2), 2, "removed", 0, None), (day(2), 4, "removed", 2, None)],
+    ]
+
+
+def test_each_kind_of_broken_week_gets_its_status(spark, tmp_path):
+    offsets = {1: range(-3, 0), 2: range(7), 3: range(7, 15), 4: range(15, 22), 5: [*range(28, 34), 36]}
+    days = [{**calendar(day(n), day(n))[0], "yr_num": 2023, "wk_num": week} for week, own in offsets.items() for n in own]
+    folder = SourceFolder(tmp_path, date_dim=days, web_sales=[sale(0, None)] * 2, inventory=[stock(14, None)])
+    assert rows_of(calendar_check(spark, folder.path), "wk_num", "n_days", "status", "sales_rows", "inventory_rows") == [
+        (1, 3, "no_sunday", 0, 0),
+        (2, 7, "ok", 2, 0),
+        (3, 8, "many_sundays", 0, 1),
+        (4, 7, "late_sunday", 0, 0),
+        (5, 7, "not_seven_days", 0, 0),
+    ]
+
+
+def test_null_keys_are_no_orphans_but_zero_is(spark, folder):
+    folder.add(
+        web_sales=[sale(0, bill_customer_sk=buyer) for buyer in (None, 0, 0, -1, 1)],
+        customer_extracts=[customer(1, 0), customer(1, 1)],
+    )
+    references = {row[:2]: row[2:] for row in rows_of(orphan_keys_check(spark, folder.path))}
+    assert len(references) == 15
+    assert references["web_sales", "ws_bill_customer_sk"] == (5, 1, 3, 2)
+    assert references["inventory", "inv_item_sk"] == (0, 0, 0, 0)
