@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -9,29 +10,37 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import SKETCH_TASKS
 
-HOT_KEY_SHARE = 0.005
-MAX_HOT_KEYS = int(1 / HOT_KEY_SHARE)
-TRACKED_KEYS = 1500
+# A key is hot if it holds one in so many rows: as many as there are shuffle partitions, within these limits.
+FEWEST_HOT_KEYS, MOST_HOT_KEYS = 200, 5000
+TRACKED_PER_HOT_KEY = 7
 MAX_SALTS = 2048
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", where: str = "true") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "left",
+    where: str = "true",
+    hot: Sequence[Any] | None = None,
+    salt_by: str = "*",
+) -> DataFrame:
     """Join `rows` to a table with few rows per key, on the column `key` that both have.
 
     `where` is a further join condition. A table within the session's broadcast limit is left for
     Spark to broadcast. With a larger one, the rows of hot and null keys are spread over many tasks
-    and the table's rows for these keys are copied to each. Finding the hot keys takes a pass over the
-    key column and the salt reads all columns, so `rows` should be cheap to compute and no wider than needed.
+    and the table's rows for these keys are copied to each. Unless they are given as `hot`, finding
+    them takes a pass over `rows`, which should be cheap to compute. `salt_by` lists columns that tell rows apart.
     """
     table = table.withColumnRenamed(key, "_key")
     condition = f"{key} = _key AND ({where})"
     if fits_broadcast(table):
         return rows.join(table, F.expr(condition), how).drop("_key")
 
-    hot = hot_keys(rows, key)
+    hot = list(hot_keys(rows, [key])[key] if hot is None else hot)
     salts = min(4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
     # The input partition spreads exact copies of a row and, unlike a random number, is the same on a retry.
-    spread = F.expr(f"pmod(hash(*, spark_partition_id()), {salts})")
+    spread = F.expr(f"pmod(hash({salt_by}, spark_partition_id()), {salts})")
     salt = F.when(F.col(key).isNull() | F.col(key).isin(hot), spread).otherwise(0)
     copies = F.explode(F.sequence(F.lit(0), F.when(F.col("_key").isin(hot), salts - 1).otherwise(0)))
     return (
@@ -41,11 +50,25 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", where
     )
 
 
-def hot_keys(rows: DataFrame, key: str) -> list[Any]:
-    """The keys that hold at least `HOT_KEY_SHARE` of the rows, from a fixed-size sketch."""
-    sketch = f"approx_top_k({key}, {MAX_HOT_KEYS}, {TRACKED_KEYS})"
-    total, frequent = rows.coalesce(SKETCH_TASKS).selectExpr("count(*)", sketch).first()
-    return [value for value, count in frequent if value is not None and count >= HOT_KEY_SHARE * total]
+def lookup_all(rows: DataFrame, tables: Mapping[str, DataFrame], salt_by: str) -> DataFrame:
+    """`lookup` in several tables, each under its key. One pass over `rows` finds the hot keys for all of them."""
+    large = [key for key, table in tables.items() if not fits_broadcast(table)]
+    hot = hot_keys(rows, large) if large else {}
+    for key, table in tables.items():
+        rows = lookup(rows, table, key, hot=hot.get(key, []), salt_by=salt_by)
+    return rows
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[str, list[Any]]:
+    """For each of the columns `keys`, the values that would overfill a task, from a fixed-size sketch."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = min(max(partitions, FEWEST_HOT_KEYS), MOST_HOT_KEYS)
+    sketches = (f"approx_top_k({key}, {most}, {TRACKED_PER_HOT_KEY * most})" for key in keys)
+    total, *frequent = rows.coalesce(SKETCH_TASKS).selectExpr("count(*)", *sketches).first()
+    return {
+        key: [value for value, count in counts if value is not None and count * most >= total]
+        for key, counts in zip(keys, frequent, strict=True)
+    }
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tallyhouse import schemas
 from tallyhouse.functions.columns import named
 from tallyhouse.operators import scd2
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup_all
 
 # The source writes 0 and null alike for "not known" in its numeric columns; only address 0 is a real value.
 CUSTOMERS = scd2.Tracking(
@@ -18,6 +18,13 @@ CUSTOMERS = scd2.Tracking(
     - {"c_current_addr_sk"},
 )
 
+# The key of each lookup table, and the customer's column that points to it.
+FOREIGN_KEYS = {
+    "ca_address_sk": "c_current_addr_sk",
+    "cd_demo_sk": "c_current_cdemo_sk",
+    "hd_demo_sk": "c_current_hdemo_sk",
+}
+
 
 def customer_history(extracts: DataFrame) -> DataFrame:
     """The Type-2 history of all extracts in one pass, for readers that have no stored snapshot."""
@@ -31,16 +38,20 @@ def customer_dimension(
 
     An unknown key leaves its attributes null. Any number of customers may share an address or lack one.
     """
-    described = describe(versions, "c_current_addr_sk", addresses, "ca_address_sk")
-    described = describe(described, "c_current_cdemo_sk", demographics, "cd_demo_sk")
-    described = describe(described, "c_current_hdemo_sk", households, "hd_demo_sk")
-    described = describe(described, "hd_income_band_sk", income_bands, "ib_income_band_sk")
-    return described.selectExpr(*schemas.CUSTOMER_DIM.names)
-
-
-def describe(rows: DataFrame, foreign_key: str, table: DataFrame, primary_key: str) -> DataFrame:
-    """Add the columns of the lookup table's row that `foreign_key` points to."""
-    return lookup(rows, table.withColumnRenamed(primary_key, foreign_key), foreign_key)
+    bands = {"hd_income_band_sk": income_bands.withColumnRenamed("ib_income_band_sk", "hd_income_band_sk")}
+    households = lookup_all(households, bands, salt_by="hd_demo_sk")
+    return describe(versions, addresses, demographics, households).selectExpr(*schemas.CUSTOMER_DIM.names)
+
+
+def describe(versions: DataFrame, *tables: DataFrame) -> DataFrame:
+    """Add to customer versions the columns of the rows that they point to in some of their lookup tables."""
+    by_foreign_key = {
+        foreign_key: table.withColumnRenamed(primary_key, foreign_key)
+        for table in tables
+        for primary_key, foreign_key in FOREIGN_KEYS.items()
+        if primary_key in table.columns
+    }
+    return lookup_all(versions, by_foreign_key, salt_by=CUSTOMERS.key)
 
 
 def buyer_totals(lines: DataFrame) -> DataFrame:

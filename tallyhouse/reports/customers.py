@@ -155,9 +155,7 @@ def weekly_sales_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
         history.select("c_customer_sk", "start_date", "end_date", "c_current_addr_sk", "c_current_hdemo_sk")
     )
     states = source.table("customer_address").select("ca_address_sk", "ca_state")
-    versions = describe(versions, "c_current_addr_sk", states, "ca_address_sk")
-    versions = describe(versions, "c_current_hdemo_sk", source.table("household_demographics"), "hd_demo_sk")
-    return segment_sales(source.dated_lines(), versions)
+    return segment_sales(source.dated_lines(), describe(versions, states, source.table("household_demographics")))
 
 
 def customer_change_feed(spark: SparkSession, source_dir: str) -> DataFrame:
