@@ -13,21 +13,25 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from tallyhouse import schemas
 from tallyhouse.catalog import entry_points
-from tallyhouse.ingest.replicate import REPLICATED_TABLES, replicate, replicate_database_table, replicate_evolving
+from tallyhouse.ingest.inventory import with_loaded_counts
+from tallyhouse.ingest.replicate import AnySource, replicate
+from tallyhouse.ingest.schema_changes import Evolution
 from tallyhouse.jobs.build import build, target_summary
 from tallyhouse.jobs.customers import adopt_legacy_history
 from tallyhouse.jobs.housekeeping import compact, superseded_folders
-from tallyhouse.jobs.nightly import run_night
+from tallyhouse.jobs.nightly import publish_dashboard, run_night
 from tallyhouse.jobs.weekly import backfill, repair_facts
-from tallyhouse.operators.frames import conform, stacked
+from tallyhouse.operators.frames import conform, no_rows
 from tallyhouse.reports.dashboard import refresh_dashboard
 from tallyhouse.session import build_session
-from tallyhouse.sources.database import Database
+from tallyhouse.sources.database import Database, DatabaseSource
 from tallyhouse.sources.drop_folder import DropFolder
-from tallyhouse.sources.tables import Source, with_loaded_inventory
+from tallyhouse.sources.sales_files import IndexedSource
+from tallyhouse.sources.tables import RawTables, Source
 from tallyhouse.storage.views import create_session_views, publish_views
-from tallyhouse.storage.warehouse import RAW, SNAPSHOT, Warehouse
+from tallyhouse.storage.warehouse import SNAPSHOT, Warehouse
 from tallyhouse.streaming.batches import Pace
 from tallyhouse.streaming.stock import watch_drop_folder
 
@@ -35,7 +39,11 @@ from tallyhouse.streaming.stock import watch_drop_folder
 LOGIN_VARIABLES = {"user": "TALLYHOUSE_DB_USER", "password": "TALLYHOUSE_DB_PASSWORD"}
 
 _OPTIONS: dict[str, dict[str, Any]] = {
-    "--source": {"required": True, "help": "folder with one <table>.parquet per source table"},
+    "--source": {
+        "required": True,
+        "help": "folder with one <table>.parquet per source table, or the JDBC URL of a database, whose login is read "
+        f"from {' and '.join(LOGIN_VARIABLES.values())}",
+    },
     "--warehouse": {"required": True, "help": "root folder of the warehouse"},
     "--reset": {"action": "store_true", "help": "discard the existing target tables, customer history included"},
     "--date": {"required": True, "type": date.fromisoformat, "help": "the run date"},
@@ -43,9 +51,10 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "--loaded-since": {"required": True, "type": datetime.fromisoformat, "help": "time of the last build or repair"},
     "--first": {"required": True, "type": date.fromisoformat, "help": "Sunday of the first week"},
     "--last": {"required": True, "type": date.fromisoformat, "help": "Sunday of the last week"},
-    "--tables": {"nargs": "+", "choices": REPLICATED_TABLES, "default": REPLICATED_TABLES, "metavar": "TABLE"},
+    "--tables": {"nargs": "+", "metavar": "TABLE", "help": "by default all tables of the source but inventory"},
     "--allow-schema-changes": {"action": "store_true", "help": "carry on when columns were added, lost or retyped"},
-    "--url": {"required": True, "help": f"JDBC URL; the login is read from {' and '.join(LOGIN_VARIABLES.values())}"},
+    "--renamed": {"nargs": "+", "default": [], "metavar": "NEW=STORED", "help": "columns that the source has renamed"},
+    "--as-of": {"type": date.fromisoformat, "help": "the date of a live customer table; by default today"},
     "--every": {"help": "go on looking for new files at this interval, such as '5 minutes'"},
     "--output": {"help": "new folder for the whole result as Parquet; without it, the first rows are shown"},
     "history": {"help": "Parquet export of the legacy customer snapshot"},
@@ -70,7 +79,7 @@ _PARSERS = {
 def _build(given: Namespace) -> None:
     """Set up a warehouse from the whole history of its sources."""
     warehouse = _warehouse(given)
-    build(warehouse, _source(given), given.reset)
+    build(warehouse, _source(given), given.reset, given.as_of)
     target_summary(warehouse).show(truncate=False)
 
 
@@ -82,31 +91,34 @@ def _adopt_history(given: Namespace) -> None:
 
 
 def _night(given: Namespace) -> None:
-    """Make the nightly run for a date."""
+    """Make the nightly run for a date, and publish its result for dashboards."""
     warehouse, source = _warehouse(given), _source(given)
     drop_folder = DropFolder(warehouse.spark, given.drop_folder) if given.drop_folder else None
-    outcomes = run_night(warehouse, source, given.date, drop_folder, allow_schema_changes=given.allow_schema_changes)
-    for outcome in outcomes:
+    for outcome in run_night(warehouse, source, given.date, drop_folder, evolution=_evolution(given)):
         print(f"{outcome.step}: {outcome.status} ({outcome.detail})")
 
 
 def _repair(given: Namespace) -> None:
     """Bring late sales lines into the daily and the weekly fact."""
     warehouse = _warehouse(given)
-    weeks = repair_facts(warehouse, with_loaded_inventory(_source(given), warehouse), given.loaded_since)
+    weeks = repair_facts(warehouse, _history(warehouse, _source(given)), given.loaded_since)
+    publish_dashboard(warehouse)
     print(f"weeks rebuilt: {len(weeks)}")
 
 
 def _backfill(given: Namespace) -> None:
     """Rebuild a range of weeks in the daily and the weekly fact."""
     warehouse = _warehouse(given)
-    weeks = backfill(warehouse, with_loaded_inventory(_source(given), warehouse), given.first, given.last)
+    weeks = backfill(warehouse, _history(warehouse, _source(given)), given.first, given.last)
+    publish_dashboard(warehouse)
     print(f"weeks rebuilt: {len(weeks)}")
 
 
 def _dashboard(given: Namespace) -> None:
-    """Rewrite the dashboard's tables from the stored weekly fact and customer dimension."""
-    print(*refresh_dashboard(_warehouse(given), _source(given)), sep="\n")
+    """Rewrite and publish all of the dashboard's tables, also the scorecard, the streaks and the current customers."""
+    warehouse = _warehouse(given)
+    print(*refresh_dashboard(warehouse, _source(given)), sep="\n")
+    publish_views(warehouse)
 
 
 def _publish(given: Namespace) -> None:
@@ -116,22 +128,8 @@ def _publish(given: Namespace) -> None:
 
 def _copy(given: Namespace) -> None:
     """Copy source tables into the raw layer."""
-    warehouse, source = _warehouse(given), _source(given)
-    if given.allow_schema_changes:
-        reports = (replicate_evolving(warehouse, name, source.as_delivered(name)) for name in given.tables)
-        stacked(*reports).where("change != 'unchanged'").show(truncate=False)
-        return
-    for name, status in replicate(warehouse, source, given.tables).items():
-        print(f"{name}: {status}")
-
-
-def _copy_database(given: Namespace) -> None:
-    """Copy tables from a relational database into the raw layer."""
-    warehouse = _warehouse(given)
-    login = {name: os.environ[variable] for name, variable in LOGIN_VARIABLES.items() if variable in os.environ}
-    for spec in (RAW[name] for name in given.tables):
-        copy = replicate_database_table(warehouse, Database(given.url, login), spec, key=spec.schema.names[0])
-        print(f"{spec.name}: {copy.count()} rows")
+    for name, copy in replicate(_warehouse(given), _source(given), given.tables, _evolution(given)).items():
+        print(f"{name}: {copy}")
 
 
 def _watch_inventory(given: Namespace) -> None:
@@ -186,8 +184,24 @@ def _warehouse(given: Namespace) -> Warehouse:
     return Warehouse(build_session(), given.warehouse)
 
 
-def _source(given: Namespace) -> Source:
-    return Source(build_session(), given.source)
+def _source(given: Namespace) -> AnySource:
+    if not given.source.startswith("jdbc:"):
+        return Source(build_session(), given.source)
+    login = {name: os.environ[variable] for name, variable in LOGIN_VARIABLES.items() if variable in os.environ}
+    return DatabaseSource(build_session(), Database(given.source, login))
+
+
+def _history(warehouse: Warehouse, source: AnySource) -> RawTables:
+    """What past weeks are rebuilt from: the source's sales, and its stock together with that of all loaded files."""
+    raw = IndexedSource(warehouse, source) if isinstance(source, Source) else source
+    if "inventory" not in source.table_names():
+        raw = raw.with_table("inventory", no_rows(warehouse.spark, schemas.INVENTORY))
+    return with_loaded_counts(raw, warehouse)
+
+
+def _evolution(given: Namespace) -> Evolution | None:
+    renamed = dict(pair.partition("=")[::2] for pair in given.renamed)
+    return Evolution(renamed) if given.allow_schema_changes or renamed else None
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -198,15 +212,14 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable[[Namespace], None], str]] = {
-    "build": (_build, "--source --warehouse --reset"),
+    "build": (_build, "--source --warehouse --reset --as-of"),
     "adopt-history": (_adopt_history, "history --source --warehouse"),
-    "night": (_night, "--source --warehouse --date --drop-folder --allow-schema-changes"),
+    "night": (_night, "--source --warehouse --date --drop-folder --allow-schema-changes --renamed"),
     "repair": (_repair, "--source --warehouse --loaded-since"),
     "backfill": (_backfill, "--source --warehouse --first --last"),
     "dashboard": (_dashboard, "--source --warehouse"),
     "publish": (_publish, "--warehouse"),
-    "copy": (_copy, "--source --warehouse --tables --allow-schema-changes"),
-    "copy-database": (_copy_database, "--url --warehouse --tables"),
+    "copy": (_copy, "--source --warehouse --tables --allow-schema-changes --renamed"),
     "watch-inventory": (_watch_inventory, "drop_folder --warehouse --every"),
     "sql": (_sql, "statement --warehouse --output"),
     "compact": (_compact, "table --warehouse"),

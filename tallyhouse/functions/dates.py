@@ -41,6 +41,11 @@ def period(key_column: str) -> str:
     return f"({filing_day(key_column)} + 1) div {PERIOD_DAYS} * {PERIOD_DAYS} - 1"
 
 
+def week(key_column: str) -> str:
+    """The week of a date key, named by the key of its Sunday."""
+    return f"({filing_day(key_column)} + 1) div 7 * 7 - 1"
+
+
 def period_of(key: int) -> int:
     """`period` of a known key."""
     return (min(max(key, LOWEST_KEY), HIGHEST_KEY) + 1) // PERIOD_DAYS * PERIOD_DAYS - 1

@@ -4,50 +4,88 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse import schemas
-from tallyhouse.functions.dates import key_of, period
+from tallyhouse.functions.columns import named
+from tallyhouse.functions.dates import key_of, week
+from tallyhouse.operators.frames import stacked
 from tallyhouse.plans.sales import LINE_KEY, latest_states
+from tallyhouse.sources.sales_files import IndexedSource
 from tallyhouse.sources.tables import Source
-from tallyhouse.storage.table import TableSpec
+from tallyhouse.storage.scratch import materialized
+from tallyhouse.storage.table import Table, TableSpec
 from tallyhouse.storage.warehouse import Warehouse
 
-# Lines are filed by the time of their last delivery. They are sent again soon or never, so old periods come to rest.
-SALES_LINES = TableSpec("raw", "sales_lines", schemas.CHANNEL_SALES_LINE, period(key_of("CAST(loaded_at AS DATE)")))
+# Lines are filed by the week of their last delivery. They are sent again soon or never, so old weeks come to rest.
+SALES_LINES = TableSpec("raw", "sales_lines", schemas.CHANNEL_SALES_LINE, week(key_of("CAST(loaded_at AS DATE)")))
 
 BATCH_ENDS = (datetime(2022, 7, 1), datetime(2023, 1, 1), None)
 
+# The lowest and highest order number for each partition and channel.
+OrderRanges = dict[tuple[int, str], tuple[int, int]]
 
-def upsert_lines(warehouse: Warehouse, batch: DataFrame) -> None:
+
+def upsert_lines(warehouse: Warehouse, batch: DataFrame, **notes: Any) -> None:
     """Merge sales rows into the stored order lines. Batches may come in any order, and more than once.
 
-    Only the partitions that hold an earlier state of one of the batch's lines are rewritten. They are
-    found from the key columns alone, in the files whose order numbers overlap the batch's.
+    The batch is read once. Only the partitions that hold an earlier state of one of its lines are rewritten.
     """
     table = warehouse.table(SALES_LINES)
-    lowest, highest, newest = batch.selectExpr("min(order_number)", "max(order_number)", "max(loaded_at)").first()
-    if newest is None:
-        return
-    # Parquet statistics narrow a scan down by order number; Spark cannot use those of a zoneless `loaded_at`.
-    overlapping = f"order_number BETWEEN {lowest}L AND {highest}L"
-    batch, touched = batch.where(overlapping), []
-    if table.partitions:
-        resent = table.read().where(overlapping).join(batch.select(*LINE_KEY).distinct(), list(LINE_KEY), "left_semi")
+    with materialized(batch) as rows:
+        arriving = order_ranges(rows)
+        resent = lines_in_ranges(table, arriving).join(rows.select(*LINE_KEY).distinct(), list(LINE_KEY), "left_semi")
         touched = table.partitions_of(resent)
-    read_through = max(newest.isoformat(), table.notes.get("read_through", ""))
-    table.replace(touched, latest_states(table.read(touched).unionByName(batch)), read_through=read_through)
+        ranges = _stored_ranges(table)
+        for place, span in arriving.items():
+            ranges[place] = _covering([span, ranges.get(place, span)])
+        orders = [[*place, *span] for place, span in ranges.items()]
+        table.replace(touched, latest_states(table.read(touched).unionByName(rows)), orders=orders, **notes)
+
+
+def order_ranges(sales: DataFrame) -> OrderRanges:
+    """The order numbers that sales rows would bring to each partition. Each channel numbers its own orders."""
+    places = sales.groupBy(*named(partition=SALES_LINES.partition_by), "channel")
+    spans = places.agg(*named(lowest="min(order_number)", highest="max(order_number)")).where("lowest IS NOT NULL")
+    return {(partition, channel): (lowest, highest) for partition, channel, lowest, highest in spans.collect()}
+
+
+def lines_in_ranges(table: Table, wanted: OrderRanges) -> DataFrame:
+    """The stored lines within each channel's wanted order numbers. Partitions without any are not opened."""
+    spans = {channel: _covering([span for (_, own), span in wanted.items() if own == channel]) for _, channel in wanted}
+    partitions = {
+        partition
+        for (partition, channel), (lowest, highest) in _stored_ranges(table).items()
+        if channel in spans and lowest <= spans[channel][1] and highest >= spans[channel][0]
+    }
+    within = (f"channel = '{own}' AND order_number BETWEEN {low}L AND {high}L" for own, (low, high) in spans.items())
+    return table.read(partitions).where(" OR ".join(within) or "false")
 
 
-def upsert_new_lines(warehouse: Warehouse, sales: DataFrame) -> None:
-    """Merge the rows of `sales` that were loaded since the last merge.
+def upsert_new_lines(warehouse: Warehouse, source: IndexedSource, loaded_before: datetime | None = None) -> None:
+    """Merge the source's rows that are loaded before a time, or all, as far as they have not been merged yet.
 
-    Rows loaded at exactly that time are read again, in case their copy was still under way.
+    Progress is kept by file, so a file is read whenever it lands, however old the load times in it are.
     """
-    if read_through := warehouse.table(SALES_LINES).notes.get("read_through"):
-        sales = sales.where(f"loaded_at >= TIMESTAMP_NTZ '{read_through}'")
-    upsert_lines(warehouse, sales)
+    notes = warehouse.table(SALES_LINES).notes
+    arrivals, read_before = notes.get("arrivals", 0), datetime.fromisoformat(notes.get("read_before", "0001-01-01"))
+    limit = max(loaded_before or datetime.max, read_before)
+    if (source.arrivals, limit) == (arrivals, read_before):
+        return
+    new_files = source.files_where(f"arrival > {arrivals}")
+    held_back = source.files_where(f"arrival <= {arrivals}").loaded_since(read_before)
+    unread = (tables.loaded_before(None if limit == datetime.max else limit).sales() for tables in (new_files, held_back))
+    upsert_lines(warehouse, stacked(*unread), arrivals=source.arrivals, read_before=limit.isoformat())
+
+
+def _stored_ranges(table: Table) -> OrderRanges:
+    return {(partition, channel): (low, high) for partition, channel, low, high in table.notes.get("orders", [])}
+
+
+def _covering(spans: list[tuple[int, int]]) -> tuple[int, int]:
+    return min(lowest for lowest, _ in spans), max(highest for _, highest in spans)
 
 
 def sales_lines_upsert(
@@ -57,7 +95,8 @@ def sales_lines_upsert(
     batch_ends: Sequence[datetime | None] = BATCH_ENDS,
 ) -> DataFrame:
     """Upsert the sales rows batch by batch, each up to a load time; returns every order line's latest state."""
-    warehouse, source = Warehouse(spark, warehouse_dir), Source(spark, source_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    source = IndexedSource(warehouse, Source(spark, source_dir))
     for batch_end in batch_ends:
-        upsert_new_lines(warehouse, source.loaded_before(batch_end).sales())
+        upsert_new_lines(warehouse, source, batch_end)
     return warehouse.read(SALES_LINES)

@@ -1,5 +1,5 @@
 -- uses: picked_up_lines, scheduled_runs, lines_by_position
--- The weekly table at the end of each schedule. `steps` follows which run last computed each stored week.
+-- The weekly table after each `step` of each schedule. `steps` follows which run last computed each stored week.
 WITH RECURSIVE runs AS (
     SELECT *, (
         SELECT max(file_date) FROM (SELECT file_date FROM lines_by_position GROUP BY ALL HAVING count(reason) = 0)
@@ -42,8 +42,6 @@ WITH RECURSIVE runs AS (
         SELECT schedule, step, sold_wk_sk, run FROM computed JOIN marks USING (schedule)
         WHERE run = step AND sold_wk_sk >= mark
     )
-), final_weeks AS (
-    SELECT * FROM steps QUALIFY step = max(step) OVER (PARTITION BY schedule)
 )
 SELECT * EXCLUDE (run, inv_qty_wk),
     (sign(sum_qty_wk) * ((2000000 * abs(sum_qty_wk)::HUGEINT + 7) // (2 * 7)) * 0.000001)::DECIMAL(38,6) AS avg_qty_dy,
@@ -51,4 +49,4 @@ SELECT * EXCLUDE (run, inv_qty_wk),
     (sign(inv_qty_wk) * ((2000000 * abs(inv_qty_wk)::HUGEINT + sum_qty_wk) // (2 * sum_qty_wk)) * 0.000001)
         ::DECIMAL(38,6) AS wks_sply,
     sum_qty_wk > 7 * inv_qty_wk::HUGEINT AS low_stock_flg_wk
-FROM computed SEMI JOIN final_weeks USING (schedule, run, sold_wk_sk)
+FROM computed JOIN steps USING (schedule, run, sold_wk_sk)

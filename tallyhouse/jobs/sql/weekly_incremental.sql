@@ -1,2 +1,3 @@
 -- uses: stepwise_weekly_fact
-SELECT * EXCLUDE (schedule) FROM stepwise_weekly_fact WHERE schedule = 'incremental'
+SELECT * EXCLUDE (schedule, step) FROM stepwise_weekly_fact
+WHERE schedule = 'incremental' AND step = (SELECT max(run) FROM scheduled_runs WHERE schedule = 'incremental')

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.dates import date_literal
-from tallyhouse.operators.frames import stacked
-from tallyhouse.operators.joins import fits_broadcast, lookup
+from tallyhouse.operators.frames import distinct_dates, stacked
+from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.scratch import materialize
 
 IS_OPEN = "end_date IS NULL"
@@ -58,22 +58,33 @@ class Tracking:
         return " AND ".join(f"{self.comparable(name)} = {self.comparable(name, other)}" for name in self.attributes)
 
 
-def screen(extracts: DataFrame, tracking: Tracking) -> DataFrame:
-    """One row per extract and key. Exact repeats count once; `conflicting` marks keys whose rows differ."""
-    return (
-        extracts.selectExpr(tracking.key, tracking.dated_by, f"{tracking.stored_state} AS state")
-        .groupBy(tracking.key, tracking.dated_by)
-        .agg(*named(lowest="min(state)", highest="max(state)"))
-        .selectExpr(tracking.key, tracking.dated_by, "lowest.*", "lowest != highest AS conflicting")
+def find_conflicts(extracts: DataFrame, tracking: Tracking) -> DataFrame:
+    """The keys and dates that have differing rows. Rows are compared by a 64-bit hash, so only numbers are shuffled.
+
+    The result is written down: Spark cannot foresee how few they are, and knowing it saves shuffling the extracts.
+    """
+    state = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in tracking.attributes)})"
+    return materialize(
+        extracts.selectExpr(tracking.key, f"{tracking.dated_by} AS conflict_date", f"{state} AS state")
+        .groupBy(tracking.key, "conflict_date")
+        .agg(*named(conflicting="min(state) != max(state)"))
+        .where("conflicting")
     )
 
 
-def conflicting_rows(extracts: DataFrame, screened: DataFrame, tracking: Tracking) -> DataFrame:
-    """The rows, as delivered, of the keys that `screen` found conflicting."""
-    conflicts = screened.where("conflicting").selectExpr(tracking.key, f"{tracking.dated_by} AS conflict_date")
-    if not fits_broadcast(conflicts):
-        # Spark cannot foresee how few they are. Knowing it usually saves shuffling the extracts.
-        conflicts = materialize(conflicts)
+def screen(extracts: DataFrame, tracking: Tracking, conflicts: DataFrame | None = None) -> DataFrame:
+    """One row per extract and key. Exact repeats count once; a key whose rows differ is `conflicting` and has no values.
+
+    `conflicts` is the result of `find_conflicts`, if that is at hand.
+    """
+    conflicts = find_conflicts(extracts, tracking) if conflicts is None else conflicts
+    marked = lookup(extracts, conflicts, tracking.key, where=f"{tracking.dated_by} = conflict_date")
+    values = (f"IF(conflicting, NULL, {name}) AS {name}" for name in tracking.attributes)
+    return marked.selectExpr(tracking.key, tracking.dated_by, *values, "conflicting IS TRUE AS conflicting").distinct()
+
+
+def conflicting_rows(extracts: DataFrame, conflicts: DataFrame, tracking: Tracking) -> DataFrame:
+    """The rows, as delivered, that `find_conflicts` found to differ."""
     return lookup(extracts, conflicts, tracking.key, "left_semi", f"{tracking.dated_by} = conflict_date")
 
 
@@ -141,6 +152,27 @@ def legacy_history_of(screened: DataFrame, tracking: Tracking) -> DataFrame:
     )
 
 
+def with_lost_returns(legacy: DataFrame, tracking: Tracking) -> DataFrame:
+    """A legacy history plus the version that its merges left out when a key went back to old values for good.
+
+    Such a return adds no row, but closes the key's other versions again after the last one has started. The version
+    returned to is the one that was spared, and it has no null, or it would have been added anew. It starts again
+    with the first run that the history shows after its own end and after the key's last start.
+    """
+    moments = legacy.selectExpr("explode(array(start_date, end_date)) AS run").where("run IS NOT NULL")
+    runs = ", ".join(f"TIMESTAMP_NTZ '{run}'" for run in distinct_dates(moments, "run"))
+    if not runs:
+        return legacy
+    per_key = f"OVER (PARTITION BY {tracking.key})"
+    next_run = f"array_min(filter(array({runs}), run -> run > greatest(end_date, last_start)))"
+    returns = (
+        legacy.selectExpr("*", f"max(start_date) {per_key} AS last_start", f"max(end_date) {per_key} AS last_end")
+        .where(f"last_end > last_start AND NOT end_date <=> last_end AND {tracking.plainly_equal('')}")
+        .selectExpr(*tracking.columns, f"{next_run} AS start_date")
+    )
+    return stacked(legacy, returns)
+
+
 def attribute_changes(history: DataFrame, tracking: Tracking) -> DataFrame:
     """One row per version and attribute that differs from the version before, with both values as text."""
     changes = ", ".join(
@@ -204,7 +236,7 @@ def _sightings(screened: DataFrame, tracking: Tracking) -> DataFrame:
 
 def _versions(sightings: DataFrame, tracking: Tracking, final_end: str = "NULL") -> DataFrame:
     """Keep the sightings that differ from the one before; each lasts until the next one kept, or `final_end`."""
-    in_time = _in_time(tracking)
+    in_time = f"{_in_time(tracking)}, delivered DESC"
     return (
         sightings.where("NOT conflicting")
         .selectExpr("*", f"{tracking.compared_state} AS state")

@@ -12,9 +12,13 @@ from pathlib import Path
 _USES = "-- uses:"
 
 
-def statements() -> dict[str, str]:
-    """Every statement by the name of its file, complete with the statements that it uses."""
+def statements(**further: str) -> dict[str, str]:
+    """Every statement by the name of its file, complete with the statements that it uses.
+
+    `further` statements are added to those in files, or stand in for them.
+    """
     texts = {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.glob("*/sql/*.sql"))}
+    texts |= further
 
     def needed(name: str) -> list[str]:
         first_line = texts[name].partition("\n")[0]

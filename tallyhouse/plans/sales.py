@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse import schemas
 from tallyhouse.functions.columns import named
-from tallyhouse.functions.numbers import exact_amount, exact_profit
+from tallyhouse.functions.numbers import exact_profit
 from tallyhouse.plans.calendar import with_calendar
 
 CHANNEL_PREFIXES = {"catalog": "cs_", "web": "ws_"}
@@ -75,13 +75,16 @@ def daily_fact(lines: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def daily_as_lines(daily: DataFrame) -> DataFrame:
-    """Rows of the daily fact with the column names and exact money of lines, ready to be summed further."""
+    """Rows of the daily fact with the column names and exact money of lines, ready to be summed further.
+
+    Amounts keep four places, in case a source has come to price in fractions of a cent.
+    """
     return daily.selectExpr(
         *DAILY_KEY,
         "sold_yr_num AS yr_num",
         "sold_wk_num AS wk_num",
         "daily_qty AS quantity",
-        f"{exact_amount('daily_sales_amt')} AS sales_amt",
+        "CAST(daily_sales_amt AS DECIMAL(38,4)) AS sales_amt",
         f"{exact_profit('daily_net_profit')} AS net_profit",
     )
 

@@ -23,4 +23,4 @@ def customer_history_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def customer_extract_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The extract rows that the history skips because their customer has differing rows on that date."""
     extracts = Source(spark, source_dir).table("customer_extracts")
-    return scd2.conflicting_rows(extracts, scd2.screen(extracts, CUSTOMERS), CUSTOMERS)
+    return scd2.conflicting_rows(extracts, scd2.find_conflicts(extracts, CUSTOMERS), CUSTOMERS)

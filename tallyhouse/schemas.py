@@ -181,6 +181,14 @@ REQUIRED_COLUMNS = {
     "date_dim": tuple(DATE_DIM.names),
 }
 
+# The further columns of which the facts and the customer history are made. A value lost here would falsify them.
+MEASURED_COLUMNS = {
+    "catalog_sales": ("cs_sold_date_sk", "cs_warehouse_sk", "cs_quantity", "cs_sales_price", "cs_net_profit"),
+    "web_sales": ("ws_sold_date_sk", "ws_warehouse_sk", "ws_quantity", "ws_sales_price", "ws_net_profit"),
+    "inventory": ("inv_quantity_on_hand",),
+    "customer_extracts": tuple(without(CUSTOMER_EXTRACTS, "c_customer_sk", "extract_date").names),
+}
+
 # The target tables' columns below are in the order that existing dashboards expect.
 
 DAILY_SALES = columns(

@@ -2,25 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.columns import named
-from tallyhouse.functions.dates import filed_on, time_literal
-from tallyhouse.operators.frames import filing_days
+from tallyhouse.functions.dates import HIGHEST_KEY, LOWEST_KEY, PERIOD_DAYS, key_of, period, time_literal
+from tallyhouse.operators.frames import no_rows
 from tallyhouse.plans.calendar import with_calendar
 from tallyhouse.plans.sales import both_channels, usable_lines
 from tallyhouse.plans.stock import dated_inventory, stock_counts
 from tallyhouse.plans.weekly import weekly_fact
 from tallyhouse.storage import files
+from tallyhouse.storage.table import TableSpec
 from tallyhouse.storage.warehouse import RAW, Warehouse
 
 LOADED_AT = {"catalog_sales": "cs_loaded_at", "web_sales": "ws_loaded_at"}
 
+# The date key by which jobs ask for a part of a large table.
+DATED_BY = {
+    "catalog_sales": "cs_sold_date_sk",
+    "web_sales": "ws_sold_date_sk",
+    "inventory": "inv_date_sk",
+    "customer_extracts": key_of("extract_date"),
+}
+
 # The source tables that gain files; the others are replaced whole.
 GROWING_TABLES = ("catalog_sales", "web_sales", "inventory", "customer_extracts")
 
@@ -41,22 +56,48 @@ class FileState(NamedTuple):
     known_fingerprint: int | None = None
 
 
+@dataclass(frozen=True)
+class Span:
+    """The part of the raw tables that a job wants: nothing dated before `first_day`, and sales by their load time."""
+
+    first_day: int = LOWEST_KEY
+    loaded_since: datetime | None = None
+    loaded_before: datetime | None = None
+
+
 class RawTables:
-    """A set of raw tables, and the cleaned views of them from which most jobs start."""
+    """A set of raw tables, and the cleaned views of them from which most jobs start.
+
+    `read` gives a table by name. It may leave out files that hold nothing of the span, but need not.
+    """
+
+    def __init__(self, read: Callable[[str, Span], DataFrame], span: Span = Span()):
+        self._read = read
+        self._span = span
 
-    def __init__(self, table: Callable[[str], DataFrame]):
-        self.table = table
+    def table(self, name: str) -> DataFrame:
+        """A table's rows."""
+        rows, span = self._read(name, self._span), self._span
+        for comparison, moment in {">=": span.loaded_since, "<": span.loaded_before}.items():
+            if moment and name in LOADED_AT:
+                rows = rows.where(f"{LOADED_AT[name]} {comparison} {time_literal(moment)}")
+        return rows
 
     def loaded_before(self, moment: datetime | None) -> RawTables:
         """The tables with only the sales rows that had arrived before `moment`; with all if it is None."""
-        if moment is None:
-            return self
+        return RawTables(self._read, replace(self._span, loaded_before=moment)) if moment else self
+
+    def loaded_since(self, moment: datetime) -> RawTables:
+        """The tables with only the sales rows that arrived at `moment` or later."""
+        return RawTables(self._read, replace(self._span, loaded_since=moment))
 
-        def visible(name: str) -> DataFrame:
-            rows = self.table(name)
-            return rows.where(f"{LOADED_AT[name]} < {time_literal(moment)}") if name in LOADED_AT else rows
+    def skipping_before(self, first_day: int) -> RawTables:
+        """The tables without the files that are known to end before a date key. Earlier rows may remain."""
+        return RawTables(self._read, replace(self._span, first_day=min(first_day, HIGHEST_KEY)))
 
-        return RawTables(visible)
+    def with_table(self, name: str, rows: DataFrame) -> RawTables:
+        """The tables with one of them swapped for `rows`."""
+        return RawTables(lambda wanted, span: rows if wanted == name else self._read(wanted, span), self._span)
 
     def calendar(self) -> DataFrame:
         """One row per day."""
@@ -99,7 +140,7 @@ class Source(RawTables):
     """A folder with one `<table>.parquet` file or sub-folder per raw table, read with the declared schemas."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(lambda name: spark.read.schema(schemas.SOURCE_SCHEMAS[name]).parquet(self.path(name)))
+        super().__init__(lambda name, _: spark.read.schema(schemas.SOURCE_SCHEMAS[name]).parquet(self.path(name)))
         self.spark = spark
         self.folder = folder.rstrip("/")
 
@@ -107,6 +148,16 @@ class Source(RawTables):
         """Where a table lies."""
         return f"{self.folder}/{name}.parquet"
 
+    def table_names(self) -> list[str]:
+        """All tables of the source, declared or not."""
+        names = files.list_names(self.spark, self.folder)
+        return [name.removesuffix(".parquet") for name in names if name.endswith(".parquet")]
+
+    def read_files(self, name: str, uris: Collection[str]) -> DataFrame:
+        """Some files of a table, with its declared schema."""
+        schema = schemas.SOURCE_SCHEMAS[name]
+        return self.spark.read.schema(schema).parquet(*map(files.literal_path, uris)) if uris else no_rows(self.spark, schema)
+
     def as_delivered(self, name: str, after: int | None = None, through: int | None = None) -> DataFrame:
         """A table with the columns and types that its files really have.
 
@@ -116,24 +167,45 @@ class Source(RawTables):
         limits = {option: str(_EPOCH + timedelta(milliseconds=at)) for option, at in span.items() if at is not None}
         return self.spark.read.options(mergeSchema=True, timeZone="UTC", **limits).parquet(self.path(name))
 
+    def by_schema(self, name: str, after: int | None, through: int) -> list[DataFrame]:
+        """Like `as_delivered` for files whose schemas disagree: a frame for each schema, the one last written last."""
+
+        @F.arrow_udf("string")
+        def schema_of(uris: pa.Array) -> pa.Array:
+            located = (FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri)) for uri in uris.to_pylist())
+            return pa.array([str(pq.read_schema(path, filesystem=store).remove_metadata()) for store, path in located])
+
+        written = self.listing([name]).where(F.col("changed_at").between(-1 if after is None else after + 1, through))
+        alike = written.groupBy(schema_of("path")).agg(*named(newest="max(changed_at)", paths="collect_list(path)"))
+        groups = sorted(alike.select("newest", "paths").collect())
+        return [self.spark.read.parquet(*map(files.literal_path, paths)) for _, paths in groups]
+
+    def listing(self, names: Collection[str]) -> DataFrame:
+        """`(name, path, changed_at, signature)` for each file of the named tables. No file is opened."""
+        present = [path for path in map(self.path, names) if files.exists(self.spark, path)]
+        table_of_path = f".*/({'|'.join(map(re.escape, names))})[.]parquet(/|$)"
+        return (
+            self.spark.read.load(present, format="binaryFile", recursiveFileLookup=True)
+            .select(
+                F.regexp_extract("path", table_of_path, 1).alias("name"),
+                F.col("_metadata.file_path").alias("path"),
+                *named(changed_at="unix_millis(modificationTime)", signature="xxhash64(path, length, modificationTime)"),
+            )
+            .coalesce(LISTING_TASKS)
+        )
+
     def file_states(self, known_through: Mapping[str, int | None]) -> dict[str, FileState]:
         """The state of each named table's files, given the `newest` of an earlier look. Only the listing is read."""
-        present = [path for path in map(self.path, known_through) if files.exists(self.spark, path)]
-        listing = self.spark.read.load(present, format="binaryFile", recursiveFileLookup=True)
-        limits = ", ".join(f"'{name}', {'NULL' if time is None else time}" for name, time in known_through.items())
+        limits = F.create_map(*(F.lit(part) for entry in known_through.items() for part in entry))
         states = (
-            listing.coalesce(LISTING_TASKS)
-            .selectExpr(
-                f"regexp_extract(path, '.*/({'|'.join(known_through)})[.]parquet(/|$)') AS name",
-                "unix_millis(modificationTime) AS changed_at",
-                "xxhash64(path, length, modificationTime) AS file",
-            )
+            self.listing(known_through)
+            .withColumn("known", F.col("changed_at") <= limits.cast("map<string, bigint>")[F.col("name")])
             .groupBy("name")
             .agg(
                 *named(
                     newest="max(changed_at)",
-                    fingerprint="bit_xor(file)",
-                    known_fingerprint=f"bit_xor(file) FILTER (WHERE changed_at <= map({limits})[name])",
+                    fingerprint="bit_xor(signature)",
+                    known_fingerprint="bit_xor(signature) FILTER (WHERE known)",
                 )
             )
         )
@@ -142,7 +214,7 @@ class Source(RawTables):
     def streams(self, files_per_batch: int | None = None) -> RawTables:
         """The tables as file streams that pick up each file once, however old. Lookup tables stay static."""
 
-        def stream(name: str) -> DataFrame:
+        def stream(name: str, _: Span) -> DataFrame:
             if name not in GROWING_TABLES:
                 return self.table(name)
             reader = self.spark.readStream.schema(schemas.SOURCE_SCHEMAS[name]).option("maxFileAge", "36500d")
@@ -154,16 +226,25 @@ class Source(RawTables):
         return RawTables(stream)
 
 
+def raw_layout(spec: TableSpec, last_day: int) -> TableSpec:
+    """How to store a delivery whose latest filing day is `last_day`.
+
+    A dated table is filed by period, in partitions that are named by the last day that their rows can have. So
+    a night's rows get folders of their own, and a reader can tell from the names which ones are too old to matter.
+    """
+    if spec.name not in DATED_BY:
+        return spec
+    partition_by = f"least({period(DATED_BY[spec.name])} + {PERIOD_DAYS - 1}, {last_day})"
+    return replace(spec, partition_by=partition_by, rebalance=False)
+
+
 def raw_layer(warehouse: Warehouse) -> RawTables:
     """The copies in a warehouse's raw layer, with their declared columns whatever the sources have gained since."""
-    return RawTables(lambda name: warehouse.read(RAW[name]).selectExpr(*RAW[name].schema.names))
 
+    def read(name: str, span: Span) -> DataFrame:
+        table = warehouse.table(RAW[name])
+        # Partition 0 holds rows that were not filed by date.
+        wanted = [partition for partition in table.partitions if partition == 0 or partition >= span.first_day]
+        return table.read(wanted).selectExpr(*RAW[name].schema.names)
 
-def with_loaded_inventory(source: RawTables, warehouse: Warehouse) -> RawTables:
-    """The source's tables, with the warehouse's raw inventory standing in on the days that it has counts for.
-
-    Rebuilding past weeks takes both: raw inventory holds only the newest file, which the source may not have.
-    """
-    loaded = warehouse.read(RAW["inventory"])
-    older = source.table("inventory").where(f"NOT {filed_on('inv_date_sk', filing_days(loaded, 'inv_date_sk'))}")
-    return RawTables(lambda name: older.unionByName(loaded) if name == "inventory" else source.table(name))
+    return RawTables(read)

@@ -9,14 +9,25 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass, replace
-from itertools import filterfalse
+from itertools import filterfalse, pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from tallyhouse.functions.dates import HIGHEST_KEY, LOWEST_KEY, PERIOD_DAYS, filed_on, filing_day, period_of
+from tallyhouse.functions.dates import HIGHEST_KEY, LOWEST_KEY, PERIOD_DAYS, filed_on, filing_day, period, period_of
 from tallyhouse.operators.frames import conform, scalar
-from tallyhouse.storage.table import Table
+from tallyhouse.storage.table import Table, TableSpec
+
+# The first and last filing day of a stretch of days.
+Stretch = tuple[int, int]
+
+ALL_DAYS = (LOWEST_KEY, HIGHEST_KEY)
+
+
+def dated_spec(layer: str, name: str, schema: StructType, dated_by: str) -> TableSpec:
+    """A table that a `FactTable` can keep."""
+    return TableSpec(layer, name, schema, period(dated_by), sort_by=dated_by)
 
 
 @dataclass(frozen=True)
@@ -45,6 +56,7 @@ class FactTable:
     def replace_tail(self, mark: int, rows: DataFrame, **notes: Any) -> None:
         """Drop the rows dated `mark`, which must be the table's mark, and add `rows`, all dated from it on."""
         newest = self.table.partitions[-1:]
+        notes["changes"] = self._logged([(min(max(mark, LOWEST_KEY), HIGHEST_KEY), HIGHEST_KEY)])
         if not newest:
             self.table.append(rows, **notes)
             return
@@ -62,7 +74,43 @@ class FactTable:
         """Swap the rows filed on `days` for `rows`. Periods without any of these days are not touched."""
         partitions = self._partitions_around(days)
         others = self.table.read(partitions).where(f"NOT {filed_on(self.dated_by, days)}")
-        self.table.replace(partitions, self._beside(others, rows))
+        self.table.replace(partitions, self._beside(others, rows), changes=self._logged([(day, day) for day in days]))
+
+    def changed_since(self, version: int) -> list[Stretch]:
+        """The days that have been recomputed since a version of the table."""
+        return [(first, last) for first, last, changed_in in self._changes() if changed_in > version]
+
+    def read_stretches(self, stretches: Collection[Stretch]) -> DataFrame:
+        """The rows filed within `stretches`."""
+        return self.table.read(self._partitions_within(stretches)).where(self._within(stretches))
+
+    def replace_stretches(self, stretches: Collection[Stretch], rows: DataFrame, **notes: Any) -> None:
+        """Swap the rows filed within `stretches` for `rows`. What is rewritten is filed date by date."""
+        partitions = self._partitions_within(stretches)
+        others = self.table.read(partitions).where(f"NOT ({self._within(stretches)})")
+        layout = replace(self.table.spec, partition_by=filing_day(self.dated_by))
+        self.table.publish(self.table.stage(self._beside(others, rows), layout), partitions, **notes)
+
+    def _changes(self) -> list[list[int]]:
+        """First day, last day and version of each change. A table that was written whole has no notes."""
+        return self.table.notes.get("changes", [[*ALL_DAYS, self.table.version]])
+
+    def _logged(self, stretches: list[Stretch]) -> list[list[int]]:
+        """The changes after one more. It stands for those that it covers, so there are at most two for a date."""
+        earlier = [old for old in self._changes() if not any(a <= old[0] and old[1] <= b for a, b in stretches)]
+        return earlier + [[*stretch, self.table.version + 1] for stretch in stretches]
+
+    def _within(self, stretches: Collection[Stretch]) -> str:
+        return " OR ".join(f"{filing_day(self.dated_by)} BETWEEN {a} AND {b}" for a, b in stretches) or "false"
+
+    def _partitions_within(self, stretches: Collection[Stretch]) -> list[int]:
+        """A partition's days end before the next partition's begin, and with its period at the latest."""
+        starts = self.table.partitions
+        ends = (
+            start if _is_single_date(start) else min(following - 1, period_of(start) + PERIOD_DAYS - 1)
+            for start, following in pairwise([*starts, HIGHEST_KEY + 1])
+        )
+        return [start for start, end in zip(starts, ends, strict=True) if any(a <= end and start <= b for a, b in stretches)]
 
     def _partitions_around(self, days: Collection[int]) -> list[int]:
         periods = {period_of(day) for day in days}

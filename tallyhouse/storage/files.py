@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -14,6 +16,11 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal_path(uri: str) -> str:
+    """A file's URI as the path that makes Spark's readers open just that file, whatever characters it holds."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", unquote(uri))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, location = locate(spark, path)

@@ -37,7 +37,8 @@ class TableSpec:
 
     `partition_by` is a SQL expression that gives each row a whole number, never null, out of a bounded
     range. `rebalance` gathers each partition's rows into few files, splitting oversized partitions; it
-    costs a shuffle that tables whose writes touch only a few partitions can do without.
+    costs a shuffle that tables whose writes touch only a few partitions can do without. Within a file, rows
+    are in the order of `sort_by`, so that a reader who filters on it skips most of them.
     """
 
     layer: str
@@ -45,6 +46,7 @@ class TableSpec:
     schema: StructType
     partition_by: str | None = None
     rebalance: bool = True
+    sort_by: str | None = None
 
     def named(self, name: str) -> TableSpec:
         """The same kind of table under another name."""
@@ -104,6 +106,8 @@ class Table:
         rows = rows.selectExpr("*", f"{layout.partition_by} AS {_PARTITION}")
         if layout.rebalance:
             rows = rows.hint("rebalance", _PARTITION)
+        if layout.sort_by:
+            rows = rows.sortWithinPartitions(_PARTITION, layout.sort_by)
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=_PARTITION)
         names = files.list_names(self.spark, f"{self.path}/{folder}")
         return {int(name.removeprefix(f"{_PARTITION}=")): [f"{folder}/{name}"] for name in names}

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse import schemas
-from tallyhouse.functions.dates import key_of, period
+from tallyhouse.functions.dates import key_of
 from tallyhouse.storage import files
-from tallyhouse.storage.facts import FactTable
+from tallyhouse.storage.facts import FactTable, dated_spec
 from tallyhouse.storage.scratch import scratch_folder
 from tallyhouse.storage.table import Table, TableSpec
 
@@ -20,7 +21,7 @@ OPEN_VERSIONS = 10**9
 
 RAW = {name: TableSpec("raw", name, schema) for name, schema in schemas.SOURCE_SCHEMAS.items()}
 
-DAILY = TableSpec("intermediate", "daily_aggregated_sales", schemas.DAILY_SALES, period("sold_date_sk"))
+DAILY = dated_spec("intermediate", "daily_aggregated_sales", schemas.DAILY_SALES, "sold_date_sk")
 
 # Closed versions are filed under the day they ended and never touched again; a merge rewrites only the open ones.
 SNAPSHOT = TableSpec(
@@ -31,7 +32,7 @@ SNAPSHOT = TableSpec(
     rebalance=False,
 )
 
-WEEKLY = TableSpec("analytics", "weekly_sales_inventory", schemas.WEEKLY_SALES_INVENTORY, period("sold_wk_sk"))
+WEEKLY = dated_spec("analytics", "weekly_sales_inventory", schemas.WEEKLY_SALES_INVENTORY, "sold_wk_sk")
 
 CUSTOMER_DIM = TableSpec("analytics", "customer_dim", schemas.CUSTOMER_DIM)
 
@@ -39,21 +40,29 @@ TARGETS = (DAILY, WEEKLY, SNAPSHOT, CUSTOMER_DIM)
 
 
 class Warehouse:
-    """The tables under `root`. Without a root, a new warehouse is set up in the shared scratch folder."""
+    """The tables under `root`. Without a root, a new warehouse is set up in the shared scratch folder.
+
+    Its views then get a `view_prefix`, so that a trial never takes over the names that dashboards read.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else scratch_folder(spark, "warehouse")
+        self.view_prefix = "" if root else f"trial_{self.root[-12:]}_"
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table; one that was never written is empty."""
         return Table(self.spark, f"{self.root}/{spec.layer}/{spec.name}", spec)
 
-    def tables(self) -> list[Table]:
-        """Every stored table, with the schema in which it is stored."""
+    def raw_table(self, name: str) -> Table:
+        """Open the copy of a source table, whether or not its schema is declared."""
+        return self.table(RAW.get(name) or TableSpec("raw", name, StructType()))
+
+    def tables(self, layers: Collection[str] = LAYERS) -> list[Table]:
+        """Every stored table of some layers, with the schema in which it is stored."""
         found = (
             self.table(TableSpec(layer, name, StructType()))
-            for layer in LAYERS
+            for layer in layers
             for name in files.list_names(self.spark, f"{self.root}/{layer}")
         )
         return [self.table(replace(table.spec, schema=table.schema)) for table in found if table.version]

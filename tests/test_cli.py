@@ -20,14 +20,14 @@ def test_life_of_a_warehouse(spark, folder, warehouse, tmp_path, capsys):
 
     folder.add(web_sales=[sale(9, 20), sale(2, 100, loaded=9)])
     (tmp_path / f"inventory-{day(10)}.csv").write_text(f"{key(9)},1,2,1\n")
-    assert "extended web_sales" in run("night", *source, "--date", day(10), "--drop-folder", tmp_path)
+    assert "web_sales extended" in run("night", *source, "--date", day(10), "--drop-folder", tmp_path)
     assert run("backfill", *source, "--first", day(0), "--last", day(0)) == "weeks rebuilt: 1\n"
     assert run("repair", *source, "--loaded-since", night(9)) == "weeks rebuilt: 2\n"
     assert "low_stock_items" in run("dashboard", *source)
     assert "analytics.customer_dim" in run("publish")
     assert spark.table("analytics.weekly_sales_inventory").count() == 2
-    assert run("copy", *source, "--tables", "web_sales", "item_dim") == "web_sales: unchanged\nitem_dim: copied\n"
-    assert "stored_type" in run("copy", *source, "--tables", "item_dim", "--allow-schema-changes")
+    folder.add(item_dim=[{"i_item_sk": 1}])
+    assert run("copy", *source, "--tables", "web_sales", "item_dim") == "web_sales: unchanged\nitem_dim: extended\n"
     assert run("compact", "control.run_log") == "partitions rewritten: 0\n"
     assert "daily_aggregated_sales" in run("superseded")
 
@@ -38,6 +38,21 @@ def test_life_of_a_warehouse(spark, folder, warehouse, tmp_path, capsys):
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(1, 108, 1), (2, 21, 2)]
 
 
+def test_repair_and_backfill_keep_the_stock_of_earlier_files(spark, folder, warehouse, tmp_path):
+    def run(*arguments: object) -> list[tuple]:
+        main([*map(str, arguments), "--source", folder.path, "--warehouse", warehouse.root])
+        return rows_of(spark.table("analytics.weekly_sales_inventory"), "sold_wk_num", "sum_qty_wk", "inv_qty_wk")
+
+    folder.add(catalog_sales=[sale(1, 7), sale(7), sale(14)])
+    (tmp_path / f"inventory-{day(8)}.csv").write_text(f"{key(6)},1,25,1\n" * 2)
+    (tmp_path / f"inventory-{day(15)}.csv").write_text(f"{key(13)},1,40,1\n")
+    for offset in (8, 15):
+        run("night", "--date", day(offset), "--drop-folder", tmp_path)
+    folder.add(web_sales=[sale(2, loaded=15)])
+    assert run("repair", "--loaded-since", night(15)) == [(1, 16, 50), (2, 1, 40), (3, 1, 0)]
+    assert run("backfill", "--first", day(0), "--last", day(7)) == [(1, 16, 50), (2, 1, 40), (3, 1, 0)]
+
+
 def test_exported_legacy_history_is_adopted(spark, folder, warehouse, tmp_path, capsys):
     folder.add(customer_extracts=[customer(1, extracted, c_login=None) for extracted in range(2)])
     export = str(tmp_path / "export")

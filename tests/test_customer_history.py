@@ -109,3 +109,24 @@ def test_adopted_legacy_history_is_mended_and_can_be_continued(warehouse, extrac
     adopt_legacy_history(warehouse, warehouse.read(Rules.LEGACY.spec), last_copy)
     assert merge_extract(warehouse, last_copy, day(3))
     assert validity(warehouse) == STANDARD
+
+
+def test_adoption_reopens_the_version_returned_to_even_if_the_last_extract_is_silent(folder, source, warehouse):
+    names = {0: "aba", 1: "aba", 2: "abcb", 3: "abab", 4: "ab"}
+    rows = [customer(sk, extracted, c_login=name) for sk, own in names.items() for extracted, name in enumerate(own)]
+    folder.add(customer_extracts=[*rows, customer(1, 4, c_login="y"), customer(1, 4, c_login="z")])
+    extracts = source.table("customer_extracts")
+    mended = adopt_legacy_history(warehouse, scd2.legacy_history_of(scd2.screen(extracts, CUSTOMERS), CUSTOMERS), extracts)
+    assert dict(rows_of(mended.where(scd2.IS_OPEN), "c_customer_sk", "c_login")) == {sk: own[-1] for sk, own in names.items()}
+    assert validity(warehouse) == {
+        0: [(0, 1), (1, 2), (2, None)],
+        1: [(0, 1), (1, 2), (2, None)],
+        2: [(0, 1), (1, 2), (2, 3), (3, None)],
+        3: [(0, 1), (1, None)],
+        4: [(0, 1), (1, None)],
+    }
+
+
+def test_values_that_only_trade_places_with_a_null_conflict(folder, source):
+    folder.add(customer_extracts=[customer(1, 0, c_salutation=None), customer(1, 0, c_preferred_cust_flag=None)])
+    assert rows_of(scd2.screen(source.table("customer_extracts"), CUSTOMERS), "conflicting") == [(True,)]

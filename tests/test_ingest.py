@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import astuple
 from pathlib import Path
 from unittest import mock
 
@@ -11,14 +12,27 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.ingest import inventory
-from tallyhouse.ingest.replicate import COPIED, EXTENDED, UNCHANGED, CountMismatch, replicate
-from tallyhouse.ingest.sales import SALES_LINES, upsert_lines, upsert_new_lines
+from tallyhouse.ingest.replicate import COPIED, EXTENDED, UNCHANGED, CountMismatch, describe_copies, replicate
+from tallyhouse.ingest.sales import SALES_LINES, lines_in_ranges, order_ranges, sales_lines_upsert, upsert_lines
 from tallyhouse.ingest.schema_changes import SchemaMismatch
 from tallyhouse.sources.drop_folder import DropFolder
+from tallyhouse.sources.sales_files import IndexedSource
 from tallyhouse.sources.tables import Source
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import RAW
-from tests.support import assert_matches_plain_sql, day, night, rows_of, sale, settings, stopped_before_saving
+from tests.support import (
+    SourceFolder,
+    assert_matches_plain_sql,
+    day,
+    files_behind,
+    input_paths,
+    key,
+    night,
+    rows_of,
+    sale,
+    settings,
+    stopped_before_saving,
+)
 
 SWAPPED_HEADER = "INV_DATE_SK,INV_ITEM_SK,INV_WAREHOUSE_SK,INV_QUANTITY_ON_HAND"
 
@@ -38,8 +52,17 @@ def test_full_refresh_takes_only_clean_files(spark, warehouse, tmp_path):
     drop_folder = DropFolder(spark, str(tmp_path))
     outcomes = inventory.refresh_from_folder(warehouse, drop_folder)
     assert [outcome.status for outcome in outcomes] == [inventory.LOADED] * 2 + [inventory.REJECTED] * 3
-    assert inventory.refresh_inventory(warehouse, day(0), drop_folder.deliveries()[day(0)]).status == inventory.OUTDATED
+    stored = rows_of(warehouse.read(inventory.OUTCOMES))
+    assert inventory.refresh_from_folder(warehouse, drop_folder)[0].status == inventory.OUTDATED
     assert rows_of(warehouse.read(RAW["inventory"])) == [(2, 2, None, 2)] * 2
+    assert rows_of(warehouse.read(inventory.OUTCOMES)) == stored == list(map(astuple, outcomes))
+
+
+def test_rerun_returns_the_same_outcomes(spark, folder, warehouse):
+    folder.add(inventory_files=archived(0, "1,1,1,1") + archived(1, "oops") + archived(2, "2,2,2,2"))
+    for _ in range(2):
+        outcomes = rows_of(inventory.inventory_load_outcomes(spark, folder.path, warehouse.root))
+        assert outcomes == [(day(0), "loaded", 1, 0), (day(1), "rejected", 1, 1), (day(2), "loaded", 1, 0)]
 
 
 def test_tolerant_load_binds_by_header_and_replaces_an_earlier_load(folder, source, warehouse):
@@ -67,7 +90,7 @@ def test_stock_history_resumes_with_the_first_unmerged_file(spark, folder, sourc
 def test_replication_reads_only_what_has_changed(spark, folder, source, warehouse):
     def replicated() -> tuple[str, list[int]]:
         with settings(spark, {"spark.sql.session.timeZone": "America/Denver"}):
-            status = replicate(warehouse, source, ["web_sales"])["web_sales"]
+            status = replicate(warehouse, source, ["web_sales"])["web_sales"].status
         return status, [quantity for (quantity,) in rows_of(warehouse.read(RAW["web_sales"]), "ws_quantity")]
 
     folder.add(web_sales=[sale(0, 1), sale(0, 1)])
@@ -110,6 +133,49 @@ def test_copy_that_lost_rows_is_not_published(source, warehouse):
     assert warehouse.read(RAW["date_dim"]).isEmpty()
 
 
+def test_undeclared_tables_are_found_and_copied_as_they_are(spark, warehouse, tmp_path):
+    def deliver(file: str, **columns: pa.Array) -> None:
+        (tmp_path / file).parent.mkdir(exist_ok=True)
+        pq.write_table(pa.table(columns), tmp_path / file)
+
+    def statuses() -> dict[str, str]:
+        return {name: copy.status for name, copy in replicate(warehouse, Source(spark, str(tmp_path))).items()}
+
+    deliver("promotion.parquet/a.parquet", Code=pa.array(["", None, None]), cost=pa.array([float("nan"), 1, 1]))
+    assert statuses() == {"promotion": COPIED}
+    deliver("ship_mode.parquet", mode=pa.array([], pa.int32()))
+    assert statuses() == {"promotion": UNCHANGED, "ship_mode": COPIED}
+    deliver("promotion.parquet/b.parquet", Code=pa.array(["x"]), ends=pa.array([night(0)]))
+    assert statuses() == {"promotion": COPIED, "ship_mode": UNCHANGED}
+    assert rows_of(describe_copies(warehouse, ["promotion", "ship_mode"])) == [
+        ("promotion", "Code", 1, "string", 4, 2),
+        ("promotion", "cost", 2, "double", 4, 1),
+        ("promotion", "ends", 3, "timestamp_ntz", 4, 3),
+        ("ship_mode", "mode", 1, "int", 0, 0),
+    ]
+
+
+def test_search_for_new_rows_opens_only_the_files_that_can_hold_them(spark, warehouse, tmp_path):
+    def sales_files(paths: set[str]) -> list[str]:
+        return sorted(path for path in paths if "_sales.parquet/" in path)
+
+    folder = SourceFolder(tmp_path / "odd %20 name")
+    source = Source(spark, folder.path)
+    for offset in range(12):
+        folder.add(web_sales=[sale(offset)])
+    IndexedSource(warehouse, source)
+    folder.add(web_sales=[sale(10, loaded=12)])
+    written = sorted(map(str, Path(source.path("web_sales")).iterdir()))
+    with files_behind("sales_files") as opened:
+        indexed = IndexedSource(warehouse, source)
+    assert sales_files(opened) == written[-1:]
+    assert sales_files(input_paths(indexed.loaded_since(night(12)).lines())) == written[-1:]
+    assert sales_files(input_paths(indexed.skipping_before(key(10)).lines())) == written[-3:]
+
+    Path(written[3]).unlink()
+    assert IndexedSource(warehouse, source).sales().count() == 12
+
+
 @pytest.fixture
 def resent_sales(folder, source):
     folder.add(
@@ -124,14 +190,32 @@ def test_upsert_does_not_depend_on_the_order_or_number_of_batches(folder, wareho
     for batch in (late, f"NOT {late}", f"NOT {late}"):
         upsert_lines(warehouse, resent_sales.where(batch))
     assert_matches_plain_sql(warehouse.read(SALES_LINES), "sales_lines_upsert", folder.path)
-    assert warehouse.table(SALES_LINES).notes["read_through"] == night(40).isoformat()
 
 
-def test_upsert_resumes_and_leaves_settled_periods_alone(folder, source, warehouse, resent_sales):
-    upsert_new_lines(warehouse, source.loaded_before(night(1)).sales())
+def test_upsert_resumes_and_leaves_settled_weeks_alone(spark, folder, warehouse, resent_sales):
+    sales_lines_upsert(spark, folder.path, warehouse.root, [night(1)])
     oldest = warehouse.table(SALES_LINES).live_folders()[0]
     with stopped_before_saving(SALES_LINES.name):
-        upsert_new_lines(warehouse, resent_sales)
-    upsert_new_lines(warehouse, resent_sales)
-    assert_matches_plain_sql(warehouse.read(SALES_LINES), "sales_lines_upsert", folder.path)
+        sales_lines_upsert(spark, folder.path, warehouse.root, [None])
+    lines = sales_lines_upsert(spark, folder.path, warehouse.root, [night(1), None])
+    assert_matches_plain_sql(lines, "sales_lines_upsert", folder.path)
     assert warehouse.table(SALES_LINES).live_folders()[0] == oldest
+
+
+def test_upsert_takes_a_file_that_lands_after_one_with_newer_rows(spark, folder, warehouse):
+    folder.add(catalog_sales=[sale(5)])
+    sales_lines_upsert(spark, folder.path, warehouse.root, [None])
+    folder.add(web_sales=[sale(4)], catalog_sales=[sale(3, order_number=2)])
+    lines = sales_lines_upsert(spark, folder.path, warehouse.root, [None])
+    assert rows_of(lines, "channel", "order_number") == [("catalog", 1), ("catalog", 2), ("web", 1)]
+
+
+def test_upsert_looks_for_earlier_states_within_each_channels_own_orders(folder, source, warehouse):
+    folder.add(
+        catalog_sales=[sale(7 * week, order_number=10 * week) for week in range(10)],
+        web_sales=[sale(7 * week, order_number=week) for week in range(10)],
+    )
+    upsert_lines(warehouse, source.sales())
+    searched = lines_in_ranges(warehouse.table(SALES_LINES), order_ranges(source.loaded_since(night(63)).sales()))
+    assert rows_of(searched, "channel", "order_number") == [("catalog", 90), ("web", 9)]
+    assert {Path(path).parent.name for path in input_paths(searched)} == {f"part={key(63)}"}

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import re
+from unittest import mock
 
 import pytest
 
 from tallyhouse.catalog import entry_points
+from tallyhouse.jobs.customers import dimension_of
+from tallyhouse.operators import joins, scd2
+from tallyhouse.plans.customers import CUSTOMERS, customer_history
 from tallyhouse.plans.sales import daily_fact
 from tallyhouse.reports.dashboard import ranked_items
 from tallyhouse.sources.tables import Source
+from tallyhouse.storage.scratch import materialize
 from tests.support import key, sample_folder, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -63,6 +68,19 @@ def test_latest_count_is_found_without_sorting(spark):
     assert "Sort" not in plan_of(entry_points()["inventory_by_week"](spark, sample_folder()))
 
 
+def test_extracts_are_screened_by_hashing(sample):
+    with mock.patch.object(scd2, "materialize", lambda rows: rows):
+        assert "SortAggregate" not in plan_of(scd2.screen(sample.table("customer_extracts"), CUSTOMERS))
+
+
+def test_dimension_repeats_no_join_to_find_its_hot_keys(sample):
+    versions = materialize(customer_history(sample.table("customer_extracts")))
+    with mock.patch.object(joins, "hot_keys", wraps=joins.hot_keys) as search:
+        plan = plan_of(dimension_of(versions, sample))
+    assert [plan_of(call.args[0]).count("Join") for call in search.call_args_list] == [0, 0]
+    assert plan.count("SortMergeJoin") == 4
+
+
 def test_ranking_reads_the_sales_once_and_drops_the_losers_before_its_shuffle(sample):
     report = ranked_items(sample.weekly_fact(), sample.items())
     report.collect()

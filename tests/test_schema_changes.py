@@ -5,20 +5,27 @@ from __future__ import annotations
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.ingest.replicate import replicate, replicate_evolving
-from tallyhouse.ingest.schema_changes import SchemaMismatch
+from tallyhouse.cli import main
+from tallyhouse.ingest.replicate import replicate, replicate_with_schema_changes, store_copy
+from tallyhouse.ingest.schema_changes import Evolution, SchemaMismatch, change_report
 from tallyhouse.jobs.daily import rebuild_daily
 from tallyhouse.jobs.nightly import run_night
 from tallyhouse.sources.tables import raw_layer
-from tallyhouse.storage.warehouse import DAILY, RAW
-from tests.support import assert_matches_plain_sql, day, rows_of, sale
+from tallyhouse.storage.warehouse import DAILY, RAW, WEEKLY
+from tests.support import assert_matches_plain_sql, day, rows_of, sale, sample_folder
 
 WEB_SALES = RAW["web_sales"]
 
 
+def copy_web_sales(warehouse, rows):
+    copy = store_copy(warehouse.table(WEB_SALES), [rows], Evolution())
+    return change_report("web_sales", warehouse.read(WEB_SALES), copy.changes)
+
+
 @pytest.fixture
 def sales(folder, source):
     folder.add(web_sales=[sale(0, 7, sold_time_sk=5)])
@@ -28,7 +35,7 @@ def sales(folder, source):
 def test_readers_keep_working_when_columns_come_go_and_change_type(folder, source, warehouse, sales):
     replicate(warehouse, source, ["catalog_sales", "web_sales", "date_dim"])
     changed = sales.selectExpr("true AS gift", "* EXCEPT (ws_quantity, ws_sold_time_sk)", "'007' AS WS_QUANTITY")
-    report = replicate_evolving(warehouse, "web_sales", changed).where("change != 'unchanged'")
+    report = copy_web_sales(warehouse, changed).where("change != 'unchanged'")
     assert rows_of(report, "position", "column_name", "change", "source_type", "stored_type", "null_count") == [
         (4, "ws_sold_time_sk", "dropped", None, "bigint", 1),
         (7, "ws_quantity", "retyped", "string", "bigint", 0),
@@ -43,14 +50,14 @@ def test_nightly_run_takes_files_of_another_shape_only_when_allowed_to(source, w
     changed.write.parquet(source.path("web_sales"), mode="append")
     with pytest.raises(SchemaMismatch, match="gift"):
         run_night(warehouse, source, day(1))
-    run_night(warehouse, source, day(1), allow_schema_changes=True)
+    run_night(warehouse, source, day(1), evolution=Evolution(), publish=False)
     assert rows_of(warehouse.read(WEB_SALES), "gift") == [(None,), (True,)]
     assert rows_of(warehouse.read(DAILY), "daily_qty") == [(14,)]
 
 
 def test_added_column_keeps_its_place_after_the_source_drops_it(warehouse, sales):
-    replicate_evolving(warehouse, "web_sales", sales.selectExpr("*", "1 AS `odd.name`"))
-    replicate_evolving(warehouse, "web_sales", sales.selectExpr("*", "2 AS later"))
+    copy_web_sales(warehouse, sales.selectExpr("*", "1 AS `odd.name`"))
+    copy_web_sales(warehouse, sales.selectExpr("*", "2 AS later"))
     copy = warehouse.read(WEB_SALES)
     assert copy.columns == [*sales.columns, "odd.name", "later", "_rescued"]
     assert rows_of(copy, "`odd.name`", "later") == [(None, 2)]
@@ -60,22 +67,66 @@ def test_added_column_keeps_its_place_after_the_source_drops_it(warehouse, sales
     ("column", "delivered", "stored", "rescued"),
     [
         ("ws_quantity", "7.0D", 7, None),
-        ("ws_quantity", "7.5D", None, "7.5"),
-        ("ws_quantity", "'seven'", None, "seven"),
+        ("ws_sold_time_sk", "7.5D", None, "7.5"),
+        ("ws_sold_time_sk", "'seven'", None, "seven"),
         ("ws_quantity", "string(NULL)", None, None),
-        ("ws_quantity", "array(7)", None, "[7]"),
+        ("ws_sold_time_sk", "array(7)", None, "[7]"),
         ("ws_sales_price", "1.2500BD", Decimal("1.25"), None),
-        ("ws_sales_price", "'1.255'", None, "1.255"),
+        ("ws_sales_price", "1.2550BD", Decimal("1.255"), None),
+        ("ws_list_price", "'1.255'", None, "1.255"),
         ("ws_loaded_at", "DATE '2023-01-01'", datetime(2023, 1, 1), None),
     ],
 )
 def test_retyped_value_is_converted_exactly_or_rescued(warehouse, sales, column, delivered, stored, rescued):
-    replicate_evolving(warehouse, "web_sales", sales.withColumn(column, F.expr(delivered)))
+    copy_web_sales(warehouse, sales.withColumn(column, F.expr(delivered)))
     assert rows_of(warehouse.read(WEB_SALES), column, f"_rescued['{column}']") == [(stored, rescued)]
 
 
-def test_losing_a_key_column_is_refused(warehouse, sales):
-    replicate_evolving(warehouse, "web_sales", sales)
-    with pytest.raises(SchemaMismatch, match="ws_item_sk"):
-        replicate_evolving(warehouse, "web_sales", sales.drop("ws_item_sk"))
-    assert rows_of(warehouse.read(WEB_SALES), "ws_item_sk") == [(1,)]
+@pytest.mark.parametrize(
+    ("column", "delivered"),
+    [
+        ("ws_item_sk", "1 AS other"),
+        ("ws_quantity", "7L AS ws_qty"),
+        ("ws_quantity", "'seven' AS ws_quantity"),
+        ("ws_sales_price", "'1.255' AS ws_sales_price"),
+    ],
+)
+def test_copy_that_would_lose_sales_is_refused(warehouse, sales, column, delivered):
+    copy_web_sales(warehouse, sales)
+    with pytest.raises(SchemaMismatch, match=column):
+        copy_web_sales(warehouse, sales.selectExpr(f"* EXCEPT ({column})", delivered))
+    assert rows_of(warehouse.read(WEB_SALES), "ws_item_sk", "ws_quantity") == [(1, 7)]
+
+
+def test_finer_price_and_renamed_quantity_reach_both_facts(source, warehouse, sales):
+    replicate(warehouse, source, ["web_sales"])
+    changes = {"ws_sales_price": F.expr("CAST(9.995 AS DECIMAL(18,4))"), "ws_list_price": F.lit("n/a")}
+    sales.withColumns(changes).withColumnRenamed("ws_quantity", "ws_qty").write.parquet(source.path("web_sales"), "append")
+    outcomes = run_night(warehouse, source, day(1), evolution=Evolution({"ws_qty": "ws_quantity"}), publish=False)
+    assert any("ws_sales_price widened, 1 of ws_list_price rescued" in outcome.detail for outcome in outcomes)
+    assert rows_of(warehouse.read(DAILY), "daily_qty", "daily_sales_amt") == [(14, 70.665)]
+    assert rows_of(warehouse.read(WEEKLY), "sum_qty_wk", "sum_amt_wk") == [(14, 70.665)]
+
+
+def test_files_of_mixed_types_are_copied_together(folder, source, warehouse, sales):
+    changes = {"ws_quantity": F.lit("8"), "ws_sales_price": F.expr("0.125")}
+    sales.withColumns(changes).write.parquet(source.path("web_sales"), "append")
+    main(["copy", "--source", folder.path, "--warehouse", warehouse.root, "--tables", "web_sales", "--allow-schema-changes"])
+    assert rows_of(warehouse.read(WEB_SALES), *changes) == [(7, Decimal("0.1")), (8, Decimal("0.125"))]
+
+
+def test_sample_nights_are_copied_without_loss_or_refused(spark):
+    report = replicate_with_schema_changes(spark, sample_folder("sf0.01")).where("table_name = 'web_sales'").collect()
+    assert {(row.night, row.column_name): row.change for row in report if row.change != "unchanged"} == {
+        (2, "ws_sales_price"): "widened",
+        (2, "ws_coupon_code"): "added",
+        (4, "ws_quantity"): "retyped",
+        (4, "ws_list_price"): "retyped",
+        (4, "ws_sold_time_sk"): "dropped",
+        (5, None): None,
+    }
+    assert all((row.status == "refused") == (row.night == 5) == ("ws_quantity" in str(row.reason)) for row in report)
+    delivered = pq.read_table(f"{sample_folder('sf0.01')}/sales_night4.parquet")
+    for row in (row for row in report if row.night == 4 and row.change != "dropped"):
+        assert row.row_count == len(delivered)
+        assert row.null_count == delivered[row.column_name].null_count + row.rescued_count
