@@ -1,13 +1,13 @@
 """Packing documents into training sequences by bounded-space online best fit (Csirik and Johnson, 2001).
 
 Pieces are dealt by hash into lanes of a bounded size, and each lane is packed by one pass that keeps a fixed number
-of sequences open. The result depends on the rows alone, not on how they are partitioned or how often a task is tried.
+of sequences open. A task that is tried again gives the same result, and so does any partitioning of distinct rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -83,7 +83,7 @@ def pack_documents(
     and the others are full. `payload` lists SQL expressions over a piece's `ids`; nothing else of them is shuffled.
 
     A null or empty text is a piece of one token. Rows with null or repeated ids are packed like any other, once for
-    each row, so a document that a mix repeats is trained on as often. No documents give no rows.
+    each row, and the repeats of a document are dealt apart. No documents give no rows.
     """
     if min(capacity, open_bins, lane_documents) < 1:
         raise ValueError("capacity, open_bins and lane_documents must be positive")
@@ -101,17 +101,18 @@ def pack_documents(
                 number, offset = bins.place(length)
                 places.append((number * lanes + lane, offset))
             sequence_ids, offsets = np.array(places, np.int64).reshape(-1, 2).T
-            yield with_columns(batch.drop_columns("lane"), sequence_id=sequence_ids, offset=offsets)
+            yield with_columns(batch.drop_columns(["draw", "lane"]), sequence_id=sequence_ids, offset=offsets)
 
-    pieces = _pieces(documents, vocabulary, capacity).selectExpr("doc_id", "piece", "start", "length", *payload)
-    draw = F.xxhash64(*pieces.columns)
+    pieces = _pieces(documents, vocabulary, capacity).selectExpr(
+        "doc_id", "piece", "start", "length", *payload, "xxhash64(row_hash, repeat, piece) AS draw"
+    )
     # A lane arrives in waves of no more pieces than may be open, long ones first, so short ones find the gaps.
-    wave = F.pmod(F.xxhash64(draw), F.lit(waves))
+    wave = F.pmod(F.xxhash64("draw"), F.lit(waves))
     return (
-        pieces.withColumn("lane", F.pmod(draw, F.lit(lanes)).cast("int"))
+        pieces.withColumn("lane", F.pmod("draw", F.lit(lanes)).cast("int"))
         .repartitionById(min(lanes, shuffle_partitions(documents)), "lane")
-        .sortWithinPartitions("lane", wave, F.desc("length"), draw)
-        .mapInArrow(place, f"{pieces.schema.toDDL()}, sequence_id long, offset long")
+        .sortWithinPartitions("lane", wave, F.desc("length"), "draw")
+        .mapInArrow(place, f"{pieces.drop('draw').schema.toDDL()}, sequence_id long, offset long")
     )
 
 
@@ -137,7 +138,11 @@ def _pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> Data
     encoder = worker_encoder(documents.sparkSession, vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = Counter()
         for batch in slices(batches, "text", TEXT_BYTES_PER_CALL):
+            repeats = np.empty(len(batch), np.int64)
+            for row, row_hash in enumerate(batch["row_hash"].to_pylist()):
+                repeats[row] = seen[row_hash] = seen[row_hash] + 1
             data, offsets = flat_bytes(encoder().encode(batch["text"]))
             tokens = np.diff(offsets) // ID_BYTES
             counts = -(-tokens // capacity)
@@ -148,6 +153,8 @@ def _pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> Data
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(owners),
+                    "row_hash": batch["row_hash"].take(owners),
+                    "repeat": repeats[owners],
                     "piece": numbers.astype(np.int32),
                     "start": ends - lengths,
                     "length": lengths,
@@ -155,8 +162,9 @@ def _pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> Data
                 }
             )
 
-    texts = documents.select(long_id("doc_id"), whole_text())
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    texts = documents.select(long_id("doc_id"), whole_text(), F.xxhash64("doc_id", "text").alias("row_hash"))
+    columns = "doc_id long, row_hash long, repeat long, piece int, start long, length long, ids binary"
+    return texts.mapInArrow(cut, columns)
 
 
 def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -66,6 +66,12 @@ def test_packing_does_not_depend_on_partitioning(spark):
     assert rows_of(one) == rows_of(other)
 
 
+def test_repeats_of_a_document_seldom_share_a_sequence(spark):
+    twice = documents(spark, [(number // 2, "a" + " a" * 8) for number in range(400)])
+    places = rows_of(pack_documents(twice, vocabulary(), 40, 10, 100), "doc_id", "sequence_id")
+    assert len(set(places)) > 380
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack_documents(documents(spark, []), vocabulary()).collect() == []
 
