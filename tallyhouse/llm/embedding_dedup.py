@@ -84,7 +84,8 @@ def embedding_groups(
 
 
 def _fitted_index(vectors: DataFrame, min_cosine: float, recall: float, max_sample_values: int) -> ProductQuantizer:
-    count, width = vectors.selectExpr("approx_count_distinct(xxhash64(vector))", "coalesce(max(size(vector)), 1)").first()
+    sizes = vectors.selectExpr("approx_count_distinct(xxhash64(vector))", "coalesce(max(size(vector)), 1)")
+    count, width = sizes.first()
     lists = max(1, math.isqrt(count))
     limit = max(1, min(max(_MIN_SAMPLE_ROWS, _SAMPLE_ROWS_PER_LIST * lists), max_sample_values // width))
     sample = bounded_sample(vectors, count, limit)["vector"]

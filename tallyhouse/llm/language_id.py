@@ -43,9 +43,12 @@ FAMILIES = {
 OTHER_FAMILY = "other"
 
 SAMPLE_PER_CLASS = 1500
-MAX_LANGUAGES = 500
 MIN_SCORE = 0.1
 
+# These bound what is collected and broadcast: a machine takes 32 kB.
+MAX_LANGUAGES = 500
+MAX_MACHINES = 4000
+
 LONGEST_NGRAM = 4
 FEATURE_BITS = 13
 SVM_COST = 4.0
@@ -66,9 +69,10 @@ class Tournament:
     weights: np.ndarray
 
     def decide(self, profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each profile the class whose worst duel is best, which is the one that wins all if any does, and that margin."""
+        """For each profile the class whose worst duel is best, so one that wins all if any does, and that margin."""
         worst = np.full((len(profiles), len(self.classes)), np.inf)
-        for (one, other), margins in zip(combinations(range(len(self.classes)), 2), self.weights @ profiles.T, strict=True):
+        pairs = combinations(range(len(self.classes)), 2)
+        for (one, other), margins in zip(pairs, self.weights @ profiles.T, strict=True):
             worst[:, one] = np.minimum(worst[:, one], margins)
             worst[:, other] = np.minimum(worst[:, other], -margins)
         return np.array(self.classes, object)[worst.argmax(axis=1)], worst.max(axis=1)
@@ -114,6 +118,8 @@ def train_language_model(
     # A duel lists the languages of its two sides.
     duels = list(combinations(members.values(), 2))
     duels += [([one], [other]) for languages in members.values() for one, other in combinations(languages, 2)]
+    if len(duels) > MAX_MACHINES:
+        raise ValueError(f"these languages would need {len(duels)} machines; sort them into more even families")
     machines = iter(_trained_machines(labelled, sizes, duels, sample_per_class))
 
     def tournament(classes: Sequence[str]) -> Tournament:
@@ -228,12 +234,14 @@ def _trained_machines(
         languages = rows["lang"].combine_chunks().dictionary_encode().indices.to_numpy()
         rows = rows.filter(np.arange(len(rows)) - np.searchsorted(languages, languages) < rows["quota"].to_numpy())
         features = zip(rows["positions"], rows["values"], strict=True)
-        examples = [(positions.values.to_numpy().astype(np.intp), values.values.to_numpy()) for positions, values in features]
-        return pa.table({"duel": rows["duel"][:1], "weights": [train_svm(examples, rows["sign"].to_pylist()).tobytes()]})
+        examples = [(at.values.to_numpy().astype(np.intp), values.values.to_numpy()) for at, values in features]
+        weights = train_svm(examples, rows["sign"].to_pylist())
+        return pa.table({"duel": rows["duel"][:1], "weights": [weights.tobytes()]})
 
     trained = (
         labelled.join(F.broadcast(rates), "lang")
         .where("draw < top_rate")
+        .distinct()
         .select("lang", "draw", sparse_profile("text").alias("profile"))
         .join(F.broadcast(entries), "lang")
         .where("draw < rate")

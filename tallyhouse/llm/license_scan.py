@@ -121,8 +121,11 @@ def _with_passage_digests(digest: Column, passages: Column) -> Column:
 
 
 def _known_digests(known: DataFrame) -> DataFrame:
-    canonical = known.select("license", canonical_lines(whole_text()).alias("lines"))
-    digests = canonical.groupBy(_digest(_entire(F.col("lines"))).alias("unit")).agg(F.collect_set("license").alias("named"))
+    digests = (
+        known.select("license", canonical_lines(whole_text()).alias("lines"))
+        .groupBy(_digest(_entire(F.col("lines"))).alias("unit"))
+        .agg(F.collect_set("license").alias("named"))
+    )
     return materialize(digests).where((F.size("named") > 0) & (F.col("unit") != _digest(F.lit(""))))
 
 

@@ -159,5 +159,5 @@ def _times(count: Column) -> Column:
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The words that the standard mix takes of each document: weights 3, 1, 2, 150% of the corpus, two epochs at most."""
+    """The words taken of each document by weights 3, 1, 2 for 150% of the corpus, in two epochs at most."""
     return plan_mix(read_table(spark, source_dir, "documents"), STANDARD_MIX)

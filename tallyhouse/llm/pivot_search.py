@@ -15,13 +15,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
 from tallyhouse.llm.batches import list_array, with_columns
 from tallyhouse.llm.corpus import bounded_sample, long_id, read_table
 from tallyhouse.llm.vectors import in_tiles, is_finite, k_means, matrix, nearest, squared_norms
+from tallyhouse.operators.frames import stacked
 from tallyhouse.storage.scratch import materialize
 
 BLOCK_ROWS = 4096
@@ -94,9 +95,9 @@ class _Search:
     def best_in_tile(self, members: pa.Table, visitors: pa.Table) -> pa.Table:
         """Each visitor's `k` best members among those that reach its score `to_beat`."""
         members = members.sort_by("distance")
-        points, ids, distances = self.points(members["vector"]), members["id"].to_numpy(), members["distance"].to_numpy()
+        points, ids = self.points(members["vector"]), members["id"].to_numpy()
         queries, query_ids = self.points(visitors["vector"]), visitors["id"].to_numpy()
-        starts = np.arange(0, len(members), self.annulus_rows)
+        starts, distances = np.arange(0, len(members), self.annulus_rows), members["distance"].to_numpy()
         longest = np.maximum.reduceat(members["length"].to_numpy(), starts)
         pivot = self.pivots[[members["cell"][0].as_py()]]
         bounds = Annuli(pivot, distances[starts], np.maximum.reduceat(distances, starts), longest).score_bounds(queries)
@@ -180,8 +181,8 @@ def _usable(embeddings: DataFrame) -> DataFrame:
 
 
 def _fitted_pivots(stored: DataFrame, asked: DataFrame, scale: float, block_rows: int) -> np.ndarray:
-    sizes = stored.selectExpr("size(vector) AS width", "true AS stored").union(asked.selectExpr("size(vector)", "false"))
-    rows, width = sizes.selectExpr("count_if(stored)", "greatest(max(width), 1)").first()
+    both = stacked(stored, asked.select("vector"))
+    rows, width = both.selectExpr("count(id)", "greatest(max(size(vector)), 1)").first()
     pivots = min(max(rows // block_rows, MIN_PIVOTS), MAX_PIVOTS)
     sample = bounded_sample(stored, rows, SAMPLE_ROWS_PER_PIVOT * pivots)["vector"]
     return k_means(_quantized(sample, width, scale), pivots) if len(sample) else np.zeros((1, width))
@@ -210,7 +211,7 @@ def _with_promising_cells(queries: DataFrame, index: DataFrame, search: _Search)
 
 
 def _ranked(scores: DataFrame, k: int) -> DataFrame:
-    rank: Column = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return scores.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 

@@ -54,12 +54,9 @@ _DIGIT = re.compile("[0-9]")
 _WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _MIN_WORD_SIGHTINGS = 5
 
-_CLASS_COUNT = 4
-_CLASS_OF_BYTE = np.select(
-    [np.isin(np.arange(256), list(kind.encode())) for kind in (string.ascii_lowercase, string.ascii_uppercase, string.digits)],
-    [0, 1, 2],
-    default=3,
-)
+_ALPHABETS = (string.ascii_lowercase, string.ascii_uppercase, string.digits)
+_CLASS_COUNT = len(_ALPHABETS) + 1
+_CLASS_OF_BYTE = np.select([np.isin(np.arange(256), list(own.encode())) for own in _ALPHABETS], [0, 1, 2], default=3)
 
 
 class Candidate(NamedTuple):

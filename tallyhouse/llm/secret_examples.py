@@ -50,7 +50,7 @@ _PLACEHOLDERS = ("{}", "<{}>", "${{{}}}", "{{{{{}}}}}", "settings.{}", "{}()", "
 
 _ANY_PATHS = ("", "", "", "web", "src/main.py", "lib/client.js", "forum/posts", "notes.txt")
 _LIVE_PATHS = (".env", "config/production.yml", "deploy/secrets.tf", "settings.py", "credentials.json")
-_SHOWCASE_PATHS = ("README.md", "docs/guide.md", "tests/test_login.py", "examples/demo.js", "fixtures/users.json", "yarn.lock")
+_SHOWCASE_PATHS = ("README.md", "docs/guide.md", "tests/test_login.py", "examples/demo.js", "fixtures/users.json")
 
 
 def starter_findings(spark: SparkSession, findings: int = 4000, seed: int = 0) -> DataFrame:
@@ -108,7 +108,8 @@ class _Author(Random):
         return self.choice(_ASSIGNMENTS).format(self.choice([name, name, name.upper()]), value)
 
     def _database_url(self, password: str) -> str:
-        return f"{self.choice(['postgres', 'mysql', 'redis', 'https'])}://{self._word()}:{password}@{self._word()}.example"
+        scheme = self.choice(["postgres", "mysql", "redis", "https"])
+        return f"{scheme}://{self._word()}:{password}@{self._word()}.example"
 
     def _digest(self) -> str:
         digits = self._drawn(_HEX, self.choice([32, 40, 64]))
@@ -134,7 +135,8 @@ class _Author(Random):
         return self.choice([named, named, named, self._filler(self.randint(8, 40))])
 
     def _filler(self, length: int) -> str:
-        return (self.choice(["x", "X", "*", "0", "1234567890", _HEX, string.ascii_lowercase, "abc123"]) * length)[:length]
+        pattern = self.choice(["x", "X", "*", "0", "1234567890", _HEX, string.ascii_lowercase, "abc123"])
+        return (pattern * length)[:length]
 
     def _identifier(self) -> str:
         words = self.sample(_DICTIONARY_WORDS, self.randint(1, 4))
@@ -144,7 +146,7 @@ class _Author(Random):
         """What else stands on a line. Telling words occur by chance too, so only the nearest ones can be trusted."""
         telling = self.choice(_KEY_NAMES + _PASSWORD_NAMES + _HARMLESS_NAMES)
         others = [telling, f"{self._word()}@example.com", "https://example.com", self.choice(_DICTIONARY_WORDS)]
-        return " ".join(self.choice([self._word(), self._word(), self.choice(others)]) for _ in range(self.randrange(4)))
+        return " ".join(self._word() if self.randrange(3) else self.choice(others) for _ in range(self.randrange(4)))
 
     def _word(self) -> str:
         return "".join(self.choice("bcdfghlmnprstvw") + self.choice("aeiou") for _ in range(self.randint(2, 4)))

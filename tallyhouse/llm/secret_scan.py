@@ -114,7 +114,8 @@ def scan_for_secrets(documents: DataFrame, model: SecretModel, path_column: str
     The secrets themselves are not repeated in the result. Texts of any length are scanned whole; a null or empty one
     has no findings, and a null path is empty. Null and repeated ids are passed through. No documents give no rows.
     """
-    found = DataType.fromDDL("candidates long, secrets array<struct<kind:string,start:long,end:long,probability:double>>")
+    secret = "struct<kind: string, start: long, end: long, probability: double>"
+    found = DataType.fromDDL(f"candidates long, secrets array<{secret}>")
 
     @F.arrow_udf(found)
     def scan(texts: pa.Array, paths: pa.Array) -> pa.Array:
@@ -131,7 +132,7 @@ def scan_for_secrets(documents: DataFrame, model: SecretModel, path_column: str
 def redact_secrets(
     documents: DataFrame, model: SecretModel, path_column: str | None = None, replacement: str = REDACTED
 ) -> DataFrame:
-    """All rows and columns, with each secret in `text` replaced. Other texts, null included, stay exactly as they are."""
+    """All rows and columns, with each secret in `text` replaced. Other texts, null included, stay as they are."""
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array, paths: pa.Array) -> pa.Array:

@@ -220,7 +220,10 @@ def _grouped(documents: DataFrame, settings: SimHash) -> DataFrame:
     classes = materialize(prints.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
     groups = duplicate_groups(classes, fingerprint_links(classes, settings))
     return lookup(prints, groups.select("node", "group", "component_id"), "node").selectExpr(
-        "doc_id", "node AS fingerprint", "coalesce(component_id, doc_id) AS component_id", "coalesce(group, node) AS group"
+        "doc_id",
+        "node AS fingerprint",
+        "coalesce(component_id, doc_id) AS component_id",
+        "coalesce(group, node) AS group",
     )
 
 

@@ -27,6 +27,7 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.llm.batches import binary_array, flat_bytes, slices, with_columns
 from tallyhouse.llm.corpus import long_id, read_table, whole_text
@@ -47,7 +48,6 @@ _WRITTEN_FRAME = pa.schema(
     [("file", pa.string())]
     + [(name, pa.int64()) for name in ("task", "position", "n_bytes", "n_ids", "first_doc_id", "last_doc_id")]
 )
-_WRITTEN_COLUMNS = "file string, task long, position long, n_bytes long, n_ids long, first_doc_id long, last_doc_id long"
 
 
 class Frame(NamedTuple):
@@ -127,9 +127,10 @@ def write_token_files(
         .repartitionByRange("doc_id", "tie")
         .sortWithinPartitions("doc_id", "tie")
     )
-    frames = materialize(ordered.mapInArrow(write_file, _WRITTEN_COLUMNS))
-    manifest = with_running_totals(frames, [], ["task", "position"], ids="n_ids")
-    manifest.selectExpr(*frames.drop("task").columns, "running_ids - n_ids AS start").write.parquet(f"{folder}/manifest")
+    frames = materialize(ordered.mapInArrow(write_file, from_arrow_schema(_WRITTEN_FRAME)))
+    summed = with_running_totals(frames, [], ["task", "position"], ids="n_ids")
+    manifest = summed.selectExpr(*frames.drop("task").columns, "running_ids - n_ids AS start")
+    manifest.write.parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

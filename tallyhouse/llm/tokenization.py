@@ -90,8 +90,9 @@ class Encoder:
         # The known words come first and so keep their numbers; the dictionary ends with the new ones.
         known = len(self._words)
         words = pa.concat_arrays([self._words, binary_array(data, cuts)]).dictionary_encode()
-        new = (words.dictionary.slice(at, _WORDS_PER_CALL) for at in range(known, len(words.dictionary), _WORDS_PER_CALL))
-        word_ids = pa.concat_arrays([self._word_ids, *map(self._ids_of, new)])
+        starts = range(known, len(words.dictionary), _WORDS_PER_CALL)
+        new_ids = [self._ids_of(words.dictionary.slice(start, _WORDS_PER_CALL)) for start in starts]
+        word_ids = pa.concat_arrays([self._word_ids, *new_ids])
         self._remember(words.dictionary, word_ids)
         ids, id_offsets = flat_bytes(word_ids.take(words.indices[known:]))
         return binary_array(ids, id_offsets[np.searchsorted(cuts, offsets)])

@@ -39,7 +39,9 @@ def stages(spark) -> dict[str, list]:
 
 
 def test_only_texts_without_a_language_go(stages):
-    assert Counter(row[0] for row in CLEAN + ODD) - Counter(row.doc_id for row in stages["language_id"]) == {100: 1, 101: 1, 102: 1}
+    assert Counter(row[0] for row in CLEAN + ODD) - Counter(row.doc_id for row in stages["language_id"]) == {
+        100: 1, 101: 1, 102: 1
+    }
 
 
 def test_one_of_each_group_of_copies_stays(stages):

@@ -38,7 +38,9 @@ def test_close_relatives_are_told_apart_within_their_family(spark, model):
 
 def test_odd_texts_and_the_whole_of_a_long_one(spark, model):
     mostly_portuguese = f"{prose(1, 2000, 'da')} {prose(2, 60_000, 'pt')}"
-    rows = [(None, None), (1, ""), (1, ""), (2, "12 + ² = \u0301😀"), (3, mostly_portuguese), (4, prose(3, 30, "sv").upper())]
+    rows = [
+        (None, None), (1, ""), (1, ""), (2, "12 + ² = \u0301😀"), (3, mostly_portuguese), (4, prose(3, 30, "sv").upper())
+    ]
     found = rows_of(identify_languages(documents(spark, [*rows, (5, "語")]), model))
     assert found[:4] == [(None, "und", 0), (1, "und", 0), (1, "und", 0), (2, "und", 0)]
     assert [row[1] for row in found[4:6]] == ["pt", "sv"]

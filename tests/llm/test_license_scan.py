@@ -41,7 +41,9 @@ def test_form_makes_no_difference_but_wording_does(spark):
 def test_several_notices_odd_rows_and_empty_tables(spark):
     both = "Released under the MIT License.\nLicensed under CC BY-NC 4.0.\n" * 500
     corpus = documents(spark, [(None, None), (1, ""), (2, "?!"), (3, both), (3, both), (3, "other")])
-    known = standard_licenses(spark).union(small_table(spark, [("Blank", "..."), (None, "other")], "a string, b string"))
+    known = standard_licenses(spark).union(
+        small_table(spark, [("Blank", "..."), (None, "other")], "a string, b string")
+    )
     found = scan_licenses(corpus, known)
     assert rows_of(found, "doc_id", "license", "category", "licenses") == [
         *((doc_id, None, None, []) for doc_id in (None, 1, 2, 3)),
@@ -68,6 +70,8 @@ def test_sample_matches_a_plain_search_for_its_notices(spark):
         "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
     }
     texts = rows_of(read_table(spark, sample_folder("sf0.01"), "documents"), "doc_id", "text")
-    expected = [(doc_id, sorted({notices[line] for line in text.split("\n") if line in notices})) for doc_id, text in texts]
+    expected = [
+        (doc_id, sorted({notices[line] for line in text.split("\n") if line in notices})) for doc_id, text in texts
+    ]
     assert any(licenses for _, licenses in expected)
     assert rows_of(document_licenses(spark, sample_folder("sf0.01")), "doc_id", "licenses") == expected

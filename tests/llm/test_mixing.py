@@ -37,7 +37,9 @@ def assert_meets_targets(plan: list) -> None:
         taken[row.source] += row.taken
         parts[row.source] += row.taken % max(row.size, 1) > 0
     targets = reshared_targets(sizes)
-    assert all(row.target == pytest.approx(targets[row.source]) and row.source_size == sizes[row.source] for row in plan)
+    assert all(
+        row.target == pytest.approx(targets[row.source]) and row.source_size == sizes[row.source] for row in plan
+    )
     assert all(0 <= row.taken <= 2 * row.size for row in plan)
     assert dict(taken) == {source: math.floor(round(target, 6)) for source, target in targets.items()}
     assert max(parts.values()) <= 1
@@ -56,7 +58,9 @@ def rows() -> list[tuple]:
 
 def test_each_source_gives_exactly_its_budget(spark, as_if_large, rows):
     plan = plan_mix(documents(spark, rows), STANDARD_MIX).collect()
-    assert Counter((row.doc_id, row.size, row.source) for row in plan) == Counter((r[0], words(r[1]), r[3]) for r in rows)
+    assert Counter((row.doc_id, row.size, row.source) for row in plan) == Counter(
+        (r[0], words(r[1]), r[3]) for r in rows
+    )
     assert_meets_targets(plan)
 
 

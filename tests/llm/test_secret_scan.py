@@ -36,7 +36,9 @@ def test_unseen_findings_are_classified_well(spark, model):
 
 def test_exported_trees_predict_as_mllib_does(spark, tmp_path):
     points = np.random.default_rng(0).random((300, 4))
-    rows = small_table(spark, [(row, float(row[0] + row[1] > 2 * row[2])) for row in points], "x array<double>, label double")
+    rows = small_table(
+        spark, [(row, float(row[0] + row[1] > 2 * row[2])) for row in points], "x array<double>, label double"
+    )
     rows = rows.coalesce(1).withColumn("features", array_to_vector("x"))
     fitted = RandomForestClassifier(numTrees=5, maxDepth=4).fit(rows)
     fitted.save(str(tmp_path / "model"))
@@ -67,7 +69,9 @@ def test_secrets_are_redacted_and_look_alikes_stay(spark, model):
     corpus = documents(spark, enumerate([*(form.format(value) for form, value in secrets), *clean]))
     redacted = redact_secrets(corpus, model, "source")
     assert redacted.columns == corpus.columns
-    assert rows_of(redacted, "doc_id", "text") == list(enumerate([*(form.format("[SECRET]") for form, _ in secrets), *clean]))
+    assert rows_of(redacted, "doc_id", "text") == list(
+        enumerate([*(form.format("[SECRET]") for form, _ in secrets), *clean])
+    )
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark, model):

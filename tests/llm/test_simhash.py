@@ -80,7 +80,9 @@ def test_points_hold_the_bit_counts_of_the_segments(spark):
 
 
 def test_odd_texts_get_their_defined_fingerprints(spark):
-    texts = [None, "", " \t\r\n\x0b\x0c", "One", "oNE", "a b c", "a b c d", "a b c d e", "É é\xa0x\x1fy", prose(1, 70_000)]
+    texts = [
+        None, "", " \t\r\n\x0b\x0c", "One", "oNE", "a b c", "a b c d", "a b c d e", "É é\xa0x\x1fy", prose(1, 70_000)
+    ]
     found = rows_of(simhash_groups(documents(spark, enumerate(texts))))
     assert [row[1] for row in found] == [signed(plain_fingerprint(text)) for text in texts]
     assert [row[2] for row in found] == [0, 0, 0, 3, 3, 5, 6, 7, 8, 9]

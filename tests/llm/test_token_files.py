@@ -16,7 +16,13 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm import simple8b
 from tallyhouse.llm.corpus import read_table
-from tallyhouse.llm.token_files import Frame, read_token_files, read_token_range, stored_token_digests, write_token_files
+from tallyhouse.llm.token_files import (
+    Frame,
+    read_token_files,
+    read_token_range,
+    stored_token_digests,
+    write_token_files,
+)
 from tallyhouse.llm.tokenization import Encoder, Vocabulary
 from tests.llm.support import documents, plain_ids, prose, unpacked, vocabulary
 from tests.support import rows_of, sample_folder
@@ -69,7 +75,9 @@ def test_words_are_laid_out_as_documented():
 
 
 def test_files_hold_all_documents_in_order(spark, tmp_path, as_if_large):
-    odd = [(None, "no id"), (-(2**63), "lowest"), (2**62, None), (3, ""), (5, "twice"), (5, "twice"), (7, prose(0, 30_000))]
+    odd = [
+        (None, "no id"), (-(2**63), "lowest"), (2**62, None), (3, ""), (5, "twice"), (5, "twice"), (7, prose(0, 30_000))
+    ]
     rows = [(1000 - 9 * number, prose(number)) for number in range(60)] + odd
     folder = str(tmp_path / "with space")
     write_token_files(documents(spark, rows), folder, vocabulary(), frame_ids=1000)

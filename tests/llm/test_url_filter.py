@@ -21,7 +21,9 @@ def pages(spark, rows):
 
 def test_filter_has_no_false_negatives_and_few_false_positives(spark):
     keys = spark.range(60_000).select(F.col("id").cast("string").alias("key"), "id")
-    passed = might_contain(build_filter(keys.where("id < 10000")), keys.select(F.xxhash64("key")).toArrow()[0].to_numpy())
+    passed = might_contain(
+        build_filter(keys.where("id < 10000")), keys.select(F.xxhash64("key")).toArrow()[0].to_numpy()
+    )
     assert passed[:10_000].all() and passed[10_000:].mean() < 0.004
 
 
@@ -49,9 +51,13 @@ def test_longest_rule_wins_even_behind_a_saturated_filter(spark, as_if_large, fi
     random = Random(0)
 
     def place(labels: int, characters: int) -> tuple[str, str]:
-        return ".".join(random.choices(["a", "b", "ab", "c"], k=labels)), "/" + "".join(random.choices("xy/", k=characters))
+        return ".".join(random.choices(["a", "b", "ab", "c"], k=labels)), "/" + "".join(
+            random.choices("xy/", k=characters)
+        )
 
-    rules = [(random.choice(["allow", "block"]), *place(random.randint(1, 3), random.randint(2, 4))) for _ in range(200)]
+    rules = [
+        (random.choice(["allow", "block"]), *place(random.randint(1, 3), random.randint(2, 4))) for _ in range(200)
+    ]
     places = [place(random.randint(1, 4), random.randint(0, 6)) for _ in range(600)] + [rules[0][1:]] * 300
 
     def decided(host: str, path: str) -> tuple:
@@ -69,7 +75,9 @@ def test_longest_rule_wins_even_behind_a_saturated_filter(spark, as_if_large, fi
 
 def test_repeated_rows_incomplete_rules_and_empty_tables(spark):
     urls = pages(spark, [(1, "x://a.net"), (1, "x://a.net"), (None, "x://b.org/p")])
-    rules = rule_table(spark, [("block", "NET", None), ("block", "org", "p"), (None, "a.net", ""), ("allow", None, "/")])
+    rules = rule_table(
+        spark, [("block", "NET", None), ("block", "org", "p"), (None, "a.net", ""), ("allow", None, "/")]
+    )
     assert rows_of(judge_urls(urls, rules), "page_id", "rule") == [(None, "org/p"), (1, "net"), (1, "net")]
     assert rows_of(judge_urls(urls, rule_table(spark, [])), "verdict") == [("allow",)] * 3
     assert judge_urls(pages(spark, []), rules).collect() == []

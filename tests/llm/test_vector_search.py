@@ -77,8 +77,12 @@ def test_no_vectors_give_no_rows(spark):
 
 def test_sample_has_a_row_for_each_vector(spark):
     found = embedding_near_duplicates(spark, sample_folder())
-    assert found.dtypes == [("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
-    assert rows_of(found, "vec_id") == duckdb.sql(f"SELECT vec_id FROM '{sample_folder()}/embeddings.parquet' ORDER BY 1").fetchall()
+    assert found.dtypes == [
+        ("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")
+    ]
+    assert rows_of(found, "vec_id") == duckdb.sql(
+        f"SELECT vec_id FROM '{sample_folder()}/embeddings.parquet' ORDER BY 1"
+    ).fetchall()
 
 
 def plain_top(rows: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
@@ -88,7 +92,9 @@ def plain_top(rows: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
     found, stored = [], quantized(rows)
     for query_id, query in quantized(queries):
         products = ((sum(a * b for a, b in zip(query, vector, strict=False)), vec_id) for vec_id, vector in stored)
-        best = sorted((-min(max(score, -(2**63)), 2**63 - 1), vec_id) for score, vec_id in products if vec_id != query_id)
+        best = sorted(
+            (-min(max(score, -(2**63)), 2**63 - 1), vec_id) for score, vec_id in products if vec_id != query_id
+        )
         found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(best[:k], start=1)]
     return sorted(found)
 
@@ -100,7 +106,9 @@ def test_search_is_exact_among_clusters_ties_and_a_crowd(spark, as_if_large):
     points = np.concatenate([points, points[[0] * 450], np.zeros((20, 5))])
     rows = list(zip(random.permutation(len(points)).tolist(), points.tolist(), strict=True))
     queries = rows[::17]
-    found = top_inner_products(embeddings(spark, rows), embeddings(spark, queries), 7, 64, block_rows=100, annulus_rows=8)
+    found = top_inner_products(
+        embeddings(spark, rows), embeddings(spark, queries), 7, 64, block_rows=100, annulus_rows=8
+    )
     assert rows_of(found) == plain_top(rows, queries, 7)
 
 
@@ -114,7 +122,9 @@ def test_bounds_hold_and_rule_out_distant_annuli():
 
 
 def test_search_with_odd_rows_and_fewer_candidates_than_asked(spark):
-    usable = [(1, [1.0, -0.001]), (2, [0.5]), (2, [0.5]), (3, []), (4, [3e7, 1.0]), (5, [3e7 + 1, -7.0]), (6, [-1e12, 2.0])]
+    usable = [
+        (1, [1.0, -0.001]), (2, [0.5]), (2, [0.5]), (3, []), (4, [3e7, 1.0]), (5, [3e7 + 1, -7.0]), (6, [-1e12, 2.0])
+    ]
     vectors = embeddings(spark, [*usable, *enumerate(UNUSABLE, start=10), (None, [1.0, 1.0])])
     assert rows_of(top_inner_products(vectors, vectors, 20, 64)) == plain_top(usable, list(dict(usable).items()), 20)
 
@@ -122,4 +132,6 @@ def test_search_with_odd_rows_and_fewer_candidates_than_asked(spark):
 def test_sample_search_matches_plain_sql(spark):
     connection = duckdb.connect()
     connection.execute(f"CREATE VIEW embeddings AS FROM '{sample_folder()}/embeddings.parquet'")
-    assert rows_of(nearest_embeddings(spark, sample_folder())) == sorted(connection.sql(TOP_INNER_PRODUCTS_SQL).fetchall())
+    assert rows_of(nearest_embeddings(spark, sample_folder())) == sorted(
+        connection.sql(TOP_INNER_PRODUCTS_SQL).fetchall()
+    )
