@@ -76,8 +76,9 @@ def upsert_new_lines(warehouse: Warehouse, source: IndexedSource, loaded_before:
         return
     new_files = source.files_where(f"arrival > {arrivals}")
     held_back = source.files_where(f"arrival <= {arrivals}").loaded_since(read_before)
-    unread = (tables.loaded_before(None if limit == datetime.max else limit).sales() for tables in (new_files, held_back))
-    upsert_lines(warehouse, stacked(*unread), arrivals=source.arrivals, read_before=limit.isoformat())
+    until = None if limit == datetime.max else limit
+    unread = stacked(new_files.loaded_before(until).sales(), held_back.loaded_before(until).sales())
+    upsert_lines(warehouse, unread, arrivals=source.arrivals, read_before=limit.isoformat())
 
 
 def _stored_ranges(table: Table) -> OrderRanges:

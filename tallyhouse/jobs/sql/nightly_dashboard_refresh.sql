@@ -4,12 +4,16 @@ WITH shown AS (
     FROM stepwise_weekly_fact fact JOIN scheduled_runs ON fact.schedule = scheduled_runs.schedule AND step = run
     WHERE files_through IS NOT NULL
 ), totals AS (
-    SELECT run_date, sold_yr_num, sold_wk_num, item_sk, sum(sum_amt_wk::DECIMAL(38,2)) AS amount, sum(sum_qty_wk) AS sum_qty_wk
+    SELECT run_date, sold_yr_num, sold_wk_num, item_sk,
+        sum(sum_amt_wk::DECIMAL(38,2)) AS amount, sum(sum_qty_wk) AS sum_qty_wk
     FROM shown
     GROUP BY ALL
 ), ranks AS (
     SELECT *, rank() OVER (alike ORDER BY score DESC) AS from_top, rank() OVER (alike ORDER BY score) AS from_bottom
-    FROM (SELECT *, 'amount' AS measure, amount AS score FROM totals UNION ALL SELECT *, 'quantity', sum_qty_wk FROM totals)
+    FROM (
+        SELECT *, 'amount' AS measure, amount AS score FROM totals
+        UNION ALL SELECT *, 'quantity', sum_qty_wk FROM totals
+    )
     WINDOW alike AS (PARTITION BY run_date, sold_yr_num, sold_wk_num, measure)
 )
 SELECT run_date, report, sold_yr_num, sold_wk_num, count(*) AS n_rows, count(DISTINCT item_sk) AS n_items,

@@ -73,7 +73,7 @@ def find_conflicts(extracts: DataFrame, tracking: Tracking) -> DataFrame:
 
 
 def screen(extracts: DataFrame, tracking: Tracking, conflicts: DataFrame | None = None) -> DataFrame:
-    """One row per extract and key. Exact repeats count once; a key whose rows differ is `conflicting` and has no values.
+    """One row per extract and key. Exact repeats count once; a key whose rows differ is `conflicting`, and blank.
 
     `conflicts` is the result of `find_conflicts`, if that is at hand.
     """

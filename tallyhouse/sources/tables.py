@@ -155,8 +155,8 @@ class Source(RawTables):
 
     def read_files(self, name: str, uris: Collection[str]) -> DataFrame:
         """Some files of a table, with its declared schema."""
-        schema = schemas.SOURCE_SCHEMAS[name]
-        return self.spark.read.schema(schema).parquet(*map(files.literal_path, uris)) if uris else no_rows(self.spark, schema)
+        schema, paths = schemas.SOURCE_SCHEMAS[name], list(map(files.literal_path, uris))
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def as_delivered(self, name: str, after: int | None = None, through: int | None = None) -> DataFrame:
         """A table with the columns and types that its files really have.
@@ -189,7 +189,8 @@ class Source(RawTables):
             .select(
                 F.regexp_extract("path", table_of_path, 1).alias("name"),
                 F.col("_metadata.file_path").alias("path"),
-                *named(changed_at="unix_millis(modificationTime)", signature="xxhash64(path, length, modificationTime)"),
+                F.unix_millis("modificationTime").alias("changed_at"),
+                F.xxhash64("path", "length", "modificationTime").alias("signature"),
             )
             .coalesce(LISTING_TASKS)
         )

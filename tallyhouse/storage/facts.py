@@ -105,12 +105,11 @@ class FactTable:
 
     def _partitions_within(self, stretches: Collection[Stretch]) -> list[int]:
         """A partition's days end before the next partition's begin, and with its period at the latest."""
-        starts = self.table.partitions
-        ends = (
-            start if _is_single_date(start) else min(following - 1, period_of(start) + PERIOD_DAYS - 1)
-            for start, following in pairwise([*starts, HIGHEST_KEY + 1])
-        )
-        return [start for start, end in zip(starts, ends, strict=True) if any(a <= end and start <= b for a, b in stretches)]
+        ends = {
+            start: start if _is_single_date(start) else min(following - 1, period_of(start) + PERIOD_DAYS - 1)
+            for start, following in pairwise([*self.table.partitions, HIGHEST_KEY + 1])
+        }
+        return [start for start, end in ends.items() if any(a <= end and start <= b for a, b in stretches)]
 
     def _partitions_around(self, days: Collection[int]) -> list[int]:
         periods = {period_of(day) for day in days}

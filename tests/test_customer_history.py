@@ -116,8 +116,12 @@ def test_adoption_reopens_the_version_returned_to_even_if_the_last_extract_is_si
     rows = [customer(sk, extracted, c_login=name) for sk, own in names.items() for extracted, name in enumerate(own)]
     folder.add(customer_extracts=[*rows, customer(1, 4, c_login="y"), customer(1, 4, c_login="z")])
     extracts = source.table("customer_extracts")
-    mended = adopt_legacy_history(warehouse, scd2.legacy_history_of(scd2.screen(extracts, CUSTOMERS), CUSTOMERS), extracts)
-    assert dict(rows_of(mended.where(scd2.IS_OPEN), "c_customer_sk", "c_login")) == {sk: own[-1] for sk, own in names.items()}
+    mended = adopt_legacy_history(
+        warehouse, scd2.legacy_history_of(scd2.screen(extracts, CUSTOMERS), CUSTOMERS), extracts
+    )
+    assert dict(rows_of(mended.where(scd2.IS_OPEN), "c_customer_sk", "c_login")) == {
+        sk: own[-1] for sk, own in names.items()
+    }
     assert validity(warehouse) == {
         0: [(0, 1), (1, 2), (2, None)],
         1: [(0, 1), (1, 2), (2, None)],

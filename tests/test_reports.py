@@ -109,7 +109,9 @@ def test_loads_beyond_the_calendar_count_and_an_outage_does_not_lower_the_usual(
 def test_pooled_stock_counts_idle_warehouses_and_is_low_only_above_seven_times(spark, folder):
     folder.add(
         web_sales=[sale(0, 20), sale(1, 1, warehouse_sk=None), sale(0, 22, item_sk=2), sale(0, 0, item_sk=3)],
-        inventory=[stock(3, 90), stock(6, 1), stock(6, 2, warehouse=2), stock(6, None, warehouse=3), stock(6, 3, item=2)],
+        inventory=[
+            stock(3, 90), stock(6, 1), stock(6, 2, warehouse=2), stock(6, None, warehouse=3), stock(6, 3, item=2)
+        ],
     )
     assert rows_of(item_supply_all_warehouses(spark, folder.path)) == [
         (2023, 1, 1, 21, 3, 3, Decimal("0.142857"), False),
@@ -139,18 +141,24 @@ def test_reorder_point_looks_back_exactly_182_days(spark, tmp_path):
 
 def test_turns_use_one_figure_per_counted_week_and_the_sales_of_all_weeks(spark, folder):
     folder.add(web_sales=[sale(30, 10)], inventory=[stock(3, 99), stock(6, 8), stock(13, 0), stock(6, 0, item=2)])
-    assert rows_of(inventory_turnover(spark, folder.path)) == [(2023, 1, 1, 2, 4, 1, 10, 2.5), (2023, 2, 1, 1, 0, 1, 0, None)]
+    assert rows_of(inventory_turnover(spark, folder.path)) == [
+        (2023, 1, 1, 2, 4, 1, 10, 2.5), (2023, 2, 1, 1, 0, 1, 0, None)
+    ]
 
 
 def test_trailing_supply_spans_four_calendar_weeks(spark, folder):
     folder.add(web_sales=[sale(-1, 100), sale(0, 3), sale(27, 5)], inventory=[stock(22, 6), stock(49, 6)])
-    assert rows_of(trailing_weeks_of_supply(spark, folder.path)) == [(1, 1, day(21), 6, 8, 3), (1, 1, day(49), 6, 0, None)]
+    assert rows_of(trailing_weeks_of_supply(spark, folder.path)) == [
+        (1, 1, day(21), 6, 8, 3), (1, 1, day(49), 6, 0, None)
+    ]
 
 
 def test_movers_share_tied_ranks_and_need_the_very_week_before(spark, folder):
     sold = {0: [9, 5, 5, 1], 7: [2, 5, 9, 1], 21: [9, 1, 1, 5]}
     folder.add(web_sales=[sale(first, n, item_sk=item) for first, own in sold.items() for item, n in enumerate(own)])
-    assert rows_of(item_rank_movers(spark, folder.path)) == [(day(7), 0, "down", 0.2, 3, 1, -2), (day(7), 2, "up", 0.9, 1, 2, 1)]
+    assert rows_of(item_rank_movers(spark, folder.path)) == [
+        (day(7), 0, "down", 0.2, 3, 1, -2), (day(7), 2, "up", 0.9, 1, 2, 1)
+    ]
 
 
 def test_last_years_total_to_date_counts_without_sales_in_the_same_week(spark, tmp_path):
@@ -178,10 +186,14 @@ def test_rollup_keeps_unknown_categories_apart_from_its_totals(spark, folder):
 
 def test_equal_customers_get_equal_scores_and_anonymous_sales_set_the_clock(spark, folder):
     folder.add(
-        web_sales=[sale(0, 10, bill_customer_sk=1), sale(0, 10, bill_customer_sk=2), sale(5, 10, bill_customer_sk=3), sale(9)],
+        web_sales=[
+            sale(0, 10, bill_customer_sk=1), sale(0, 10, bill_customer_sk=2), sale(5, 10, bill_customer_sk=3), sale(9)
+        ],
         catalog_sales=[sale(5, -5, bill_customer_sk=3)],
     )
-    assert rows_of(customer_rfm_scores(spark, folder.path)) == [(1, 9, 1, 1, 1, 1, 2), (2, 9, 1, 1, 1, 1, 2), (3, 4, 2, 0.5, 4, 4, 1)]
+    assert rows_of(customer_rfm_scores(spark, folder.path)) == [
+        (1, 9, 1, 1, 1, 1, 2), (2, 9, 1, 1, 1, 1, 2), (3, 4, 2, 0.5, 4, 4, 1)
+    ]
 
 
 def test_cohorts_go_by_calendar_month_and_returns_are_no_purchases(spark, folder):
@@ -203,13 +215,17 @@ def test_anomaly_needs_twelve_weeks_and_a_score_beyond_five(spark, folder):
 
 def test_reconciliation_names_every_unit_of_difference(spark, folder):
     folder.add(web_sales=[sale(0, 7), sale(0, -2, item_sk=2), sale(500, 3)], inventory=[stock(3, 1), stock(6, 1)])
-    assert rows_of(weekly_reconciliation(spark, folder.path)) == [(None, None, 3, 3, 0, 0, 0), (2023, 1, 5, 0, -2, 7, 14)]
+    assert rows_of(weekly_reconciliation(spark, folder.path)) == [
+        (None, None, 3, 3, 0, 0, 0), (2023, 1, 5, 0, -2, 7, 14)
+    ]
 
 
 def test_file_diff_tells_null_from_zero_and_compares_with_an_empty_file(spark, folder):
     # The word in the last file is damage made up for the test.
     texts = [(0, "1,1,,1"), (0, "1,2,,1"), (0, "1,3,5,1"), (1, "1,1,,1"), (1, "1,2,0,1"), (1, "1,4,2,1"), (2, "oops")]
-    folder.add(inventory_files=[{"line_id": n, "file_date": day(d), "line_text": text} for n, (d, text) in enumerate(texts)])
+    folder.add(
+        inventory_files=[{"line_id": n, "file_date": day(d), "line_text": text} for n, (d, text) in enumerate(texts)]
+    )
     assert rows_of(inventory_file_diff(spark, folder.path).drop("inv_date_sk", "inv_warehouse_sk")) == [
         *[(day(1), 2, "changed", None, 0), (day(1), 3, "removed", 5, None), (day(1), 4, "added", None, 2)],
         *[(day(2), 1, "removed", None, None), (day(2), 2, "removed", 0, None), (day(2), 4, "removed", 2, None)],
@@ -218,9 +234,13 @@ def test_file_diff_tells_null_from_zero_and_compares_with_an_empty_file(spark, f
 
 def test_each_kind_of_broken_week_gets_its_status(spark, tmp_path):
     offsets = {1: range(-3, 0), 2: range(7), 3: range(7, 15), 4: range(15, 22), 5: [*range(28, 34), 36]}
-    days = [{**calendar(day(n), day(n))[0], "yr_num": 2023, "wk_num": week} for week, own in offsets.items() for n in own]
+    days = [
+        {**calendar(day(n), day(n))[0], "yr_num": 2023, "wk_num": week} for week, own in offsets.items() for n in own
+    ]
     folder = SourceFolder(tmp_path, date_dim=days, web_sales=[sale(0, None)] * 2, inventory=[stock(14, None)])
-    assert rows_of(calendar_check(spark, folder.path), "wk_num", "n_days", "status", "sales_rows", "inventory_rows") == [
+    assert rows_of(
+        calendar_check(spark, folder.path), "wk_num", "n_days", "status", "sales_rows", "inventory_rows"
+    ) == [
         (1, 3, "no_sunday", 0, 0),
         (2, 7, "ok", 2, 0),
         (3, 8, "many_sundays", 0, 1),

@@ -101,7 +101,9 @@ def test_copy_that_would_lose_sales_is_refused(warehouse, sales, column, deliver
 def test_finer_price_and_renamed_quantity_reach_both_facts(source, warehouse, sales):
     replicate(warehouse, source, ["web_sales"])
     changes = {"ws_sales_price": F.expr("CAST(9.995 AS DECIMAL(18,4))"), "ws_list_price": F.lit("n/a")}
-    sales.withColumns(changes).withColumnRenamed("ws_quantity", "ws_qty").write.parquet(source.path("web_sales"), "append")
+    sales.withColumns(changes).withColumnRenamed("ws_quantity", "ws_qty").write.parquet(
+        source.path("web_sales"), "append"
+    )
     outcomes = run_night(warehouse, source, day(1), evolution=Evolution({"ws_qty": "ws_quantity"}), publish=False)
     assert any("ws_sales_price widened, 1 of ws_list_price rescued" in outcome.detail for outcome in outcomes)
     assert rows_of(warehouse.read(DAILY), "daily_qty", "daily_sales_amt") == [(14, 70.665)]
@@ -111,7 +113,8 @@ def test_finer_price_and_renamed_quantity_reach_both_facts(source, warehouse, sa
 def test_files_of_mixed_types_are_copied_together(folder, source, warehouse, sales):
     changes = {"ws_quantity": F.lit("8"), "ws_sales_price": F.expr("0.125")}
     sales.withColumns(changes).write.parquet(source.path("web_sales"), "append")
-    main(["copy", "--source", folder.path, "--warehouse", warehouse.root, "--tables", "web_sales", "--allow-schema-changes"])
+    places = ["--source", folder.path, "--warehouse", warehouse.root]
+    main(["copy", *places, "--tables", "web_sales", "--allow-schema-changes"])
     assert rows_of(warehouse.read(WEB_SALES), *changes) == [(7, Decimal("0.1")), (8, Decimal("0.125"))]
 
 

@@ -22,6 +22,7 @@ from tests.support import (
     SourceFolder,
     assert_matches_plain_sql,
     day,
+    files_behind,
     key,
     plain_rows,
     rows_of,
@@ -138,11 +139,18 @@ def test_backlog_closes_the_same_days_however_it_is_taken(spark, folder, warehou
 
 @pytest.mark.parametrize(
     "stream",
-    [sales.stream_daily_sales, sales.stream_sales_dedup, sales.stream_top_items_week, stock_streams.stream_low_stock_alerts],
+    [
+        sales.stream_daily_sales,
+        sales.stream_sales_dedup,
+        sales.stream_top_items_week,
+        stock_streams.stream_low_stock_alerts,
+    ],
 )
 def test_batch_of_one_day_touches_one_day_or_week(spark, folder, warehouse, stream):
     def folders() -> dict[tuple, list[str]]:
-        return {(table.spec.name, own): table.live_folders(own) for table in warehouse.tables() for own in table.partitions}
+        return {
+            (table.spec.name, own): table.live_folders(own) for table in warehouse.tables() for own in table.partitions
+        }
 
     folder.add(web_sales=[sale(sold) for sold in range(21)], inventory=[stock(counted, 0) for counted in (6, 13, 20)])
     stream(spark, folder.path, warehouse.root)
@@ -150,7 +158,9 @@ def test_batch_of_one_day_touches_one_day_or_week(spark, folder, warehouse, stre
     folder.add(web_sales=[sale(9, 2)])
     with files_behind(sales.DISTINCT_SALES.name) as compared:
         stream(spark, folder.path, warehouse.root)
-    assert {partition for (name, partition), now in folders().items() if now != before[name, partition]} in ({key(9)}, {202302})
+    assert {partition for (name, partition), now in folders().items() if now != before[name, partition]} in (
+        {key(9)}, {202302}
+    )
     assert all(f"/part={key(9)}/" in path for path in compared if path.startswith(warehouse.root))
 
 
