@@ -3,21 +3,26 @@
 A stage takes `(spark, docs, sf_dir)` and works on everything that the stage before it kept. All but the last return
 the columns they were given. Each result is written as Parquet to the shared checkpoint folder and read again, so
 a lost executor costs part of one stage at most.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py SOURCE_FOLDER NEW_OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.language_id import keep_identified, train_language_model
 from tallyhouse.llm.mixing import STANDARD_MIX, mix_documents
-from tallyhouse.llm.packing import IDS_CHECKSUM, pack_documents
+from tallyhouse.llm.packing import IDS_CHECKSUM, assemble_sequences, pack_documents
 from tallyhouse.llm.secret_examples import starter_findings
 from tallyhouse.llm.secret_scan import redact_secrets, train_secret_model
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.tokenization import Vocabulary
+from tallyhouse.session import build_session
 from tallyhouse.storage.scratch import materialize
 
 
@@ -63,9 +68,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("source", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the sequences as Parquet")
+    given = parser.parse_args()
+    assemble_sequences(run(build_session(), given.source)).write.parquet(given.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Keep `n_chars` true after a stage has edited texts."""
     if "n_chars" not in docs.columns:
         return docs
     length = F.when(F.col("n_chars").isNotNull(), F.length("text").cast(docs.schema["n_chars"].dataType))
     return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
+
+
+if __name__ == "__main__":
+    main()
