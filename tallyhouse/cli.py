@@ -29,7 +29,7 @@ from tallyhouse.session import build_session
 from tallyhouse.sources.database import Database, DatabaseSource
 from tallyhouse.sources.drop_folder import DropFolder
 from tallyhouse.sources.sales_files import IndexedSource
-from tallyhouse.sources.tables import RawTables, Source
+from tallyhouse.sources.tables import LOADED_AT, RawTables, Source, raw_layer
 from tallyhouse.storage.views import create_session_views, publish_views
 from tallyhouse.storage.warehouse import SNAPSHOT, Warehouse
 from tallyhouse.streaming.batches import Pace
@@ -194,6 +194,10 @@ def _source(given: Namespace) -> AnySource:
 def _history(warehouse: Warehouse, source: AnySource) -> RawTables:
     """What past weeks are rebuilt from: the source's sales, and its stock together with that of all loaded files."""
     raw = IndexedSource(warehouse, source) if isinstance(source, Source) else source
+    for name in LOADED_AT:
+        # Once a table's schema has changed, only its raw copy has all rows in one shape.
+        if warehouse.raw_table(name).schema != schemas.SOURCE_SCHEMAS[name]:
+            raw = raw.with_table(name, raw_layer(warehouse).table(name))
     if "inventory" not in source.table_names():
         raw = raw.with_table("inventory", no_rows(warehouse.spark, schemas.INVENTORY))
     return with_loaded_counts(raw, warehouse)

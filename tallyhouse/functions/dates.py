@@ -46,6 +46,11 @@ def week(key_column: str) -> str:
     return f"({filing_day(key_column)} + 1) div 7 * 7 - 1"
 
 
+def week_of(key: int) -> int:
+    """`week` of a known key."""
+    return (min(max(key, LOWEST_KEY), HIGHEST_KEY) + 1) // 7 * 7 - 1
+
+
 def period_of(key: int) -> int:
     """`period` of a known key."""
     return (min(max(key, LOWEST_KEY), HIGHEST_KEY) + 1) // PERIOD_DAYS * PERIOD_DAYS - 1

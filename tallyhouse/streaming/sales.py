@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse import schemas
 from tallyhouse.functions.columns import named
-from tallyhouse.functions.dates import filing_day
+from tallyhouse.functions.dates import filed_on, filing_day, week, week_of
 from tallyhouse.ingest.sales import SALES_LINES, upsert_lines
-from tallyhouse.operators.frames import conform
+from tallyhouse.operators.frames import conform, filing_days
 from tallyhouse.operators.ordered import leaders
 from tallyhouse.plans.calendar import WEEK, WEEK_PARTITION
 from tallyhouse.plans.sales import DAILY_KEY, LINE_KEY, TOTALS, daily_as_lines, daily_fact
@@ -25,7 +25,11 @@ LIVE_DAILY = TableSpec("intermediate", "live_daily_sales", schemas.EXACT_DAILY_S
 
 # Copies of a row have the same sold date, so only the days of a batch's own rows can hold any.
 DISTINCT_SALES = TableSpec(
-    "raw", "distinct_sales", schemas.without(schemas.CHANNEL_SALES_LINE, "loaded_at"), filing_day("sold_date_sk")
+    "raw",
+    "distinct_sales",
+    schemas.without(schemas.CHANNEL_SALES_LINE, "loaded_at"),
+    week("sold_date_sk"),
+    sort_by="sold_date_sk",
 )
 
 _ITEM_WEEK = schemas.columns(yr_num=schemas.LONG, wk_num=schemas.LONG, item_sk=schemas.LONG)
@@ -64,7 +68,10 @@ def add_distinct_rows(warehouse: Warehouse, batch: Batch) -> None:
         return
     # Written down, the batch has a known size. If it is small, its keys pick the stored rows without a shuffle.
     with materialized(batch.rows.distinct()) as rows:
-        stored = table.read(table.partitions_of(rows)).join(rows.select(*LINE_KEY), list(LINE_KEY), "left_semi")
+        days = filing_days(rows, "sold_date_sk")
+        on_those_days = f"{filed_on('sold_date_sk', days)} OR sold_date_sk IS NULL"
+        stored = table.read(set(map(week_of, days))).where(on_those_days)
+        stored = stored.join(rows.select(*LINE_KEY), list(LINE_KEY), "left_semi")
         equal = " AND ".join(f"arrived.{name} <=> stored.{name}" for name in rows.columns)
         table.append(rows.alias("arrived").join(stored.alias("stored"), F.expr(equal), "left_anti"), **batch.notes)
 

@@ -19,6 +19,7 @@ SMALL_SESSION = {
     "spark.sql.shuffle.partitions": "3",
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     "spark.buffer.pageSize": "1m",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -158,10 +158,9 @@ def test_batch_of_one_day_touches_one_day_or_week(spark, folder, warehouse, stre
     folder.add(web_sales=[sale(9, 2)])
     with files_behind(sales.DISTINCT_SALES.name) as compared:
         stream(spark, folder.path, warehouse.root)
-    assert {partition for (name, partition), now in folders().items() if now != before[name, partition]} in (
-        {key(9)}, {202302}
-    )
-    assert all(f"/part={key(9)}/" in path for path in compared if path.startswith(warehouse.root))
+    [touched] = {partition for (name, partition), now in folders().items() if now != before[name, partition]}
+    assert touched in (key(9), key(7), 202302)
+    assert all(f"/part={touched}/" in path for path in compared if path.startswith(warehouse.root))
 
 
 def test_drop_folder_files_may_come_in_any_order_and_in_parts(spark, warehouse, tmp_path):
