@@ -21,7 +21,7 @@ SELECT run_date, report, sold_yr_num, sold_wk_num, count(*) AS n_rows, count(DIS
 FROM (
     SELECT 'weekly_sales_inventory' AS report, * FROM shown
     UNION ALL BY NAME SELECT 'low_supply_items' AS report, * FROM shown WHERE wks_sply < 1
-    UNION ALL BY NAME SELECT 'low_stock_items' AS report, * FROM shown WHERE low_stock_flg_wk
+    UNION ALL BY NAME SELECT 'low_stock_items' AS report, * EXCLUDE (sum_qty_wk) FROM shown WHERE low_stock_flg_wk
     UNION ALL BY NAME SELECT 'top_items_week' AS report, * FROM ranks WHERE from_top <= 10
     UNION ALL BY NAME SELECT 'bottom_items_week' AS report, * FROM ranks WHERE from_bottom <= 10
 )
