@@ -27,10 +27,10 @@ ID_BYTES = ID_TYPE.itemsize
 DEFAULT_FILE = "byte_bpe_50k.json"
 DEFAULT_END_ID = 2
 
-# The words that a worker remembers take this much with their ids: about a million words.
-CACHE_BYTES = 32 << 20
+# The words that a worker remembers take this much with their ids: about 350,000 words.
+CACHE_BYTES = 10 << 20
 # Each call of an encoder hashes the remembered words anew, which about this much text repays.
-TEXT_BYTES_PER_CALL = 12 << 20
+TEXT_BYTES_PER_CALL = 3 << 20
 
 _WORDS_PER_CALL = 500
 
