@@ -14,7 +14,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import read_table
+from tallyhouse.llm.corpus import prefer_small_batches, read_table
 from tallyhouse.llm.language_id import keep_identified, train_language_model
 from tallyhouse.llm.mixing import STANDARD_MIX, mix_documents
 from tallyhouse.llm.packing import IDS_CHECKSUM, assemble_sequences, pack_documents
@@ -28,16 +28,19 @@ from tallyhouse.storage.scratch import materialize
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are not clearly in one of them."""
+    prefer_small_batches(spark)
     return keep_identified(docs, train_language_model(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group whose fingerprints of 4-word shingles are linked within 4 bits."""
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a marker; all documents stay."""
+    prefer_small_batches(spark)
     return _recounted(redact_secrets(docs, train_secret_model(starter_findings(spark)), "source"))
 
 
@@ -48,6 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize, and give every piece with its ids a place in a sequence of 1,024 tokens."""
+    prefer_small_batches(spark)
     return pack_documents(docs, Vocabulary.load(), payload=[IDS_CHECKSUM, "ids"])
 
 

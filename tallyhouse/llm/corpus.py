@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 # Rows of a few fixed-size fields make a hash table of under 100 MB up to this count.
 MAX_BROADCAST_ROWS = 500_000
 
+BATCH_BYTES = 6 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DRAW_STEPS = 1 << 53
 
 
@@ -22,6 +25,15 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Make the session hand rows to Python `BATCH_BYTES` at a time, unless it names a size of its own.
+
+    With texts, Spark's default keeps some hundred megabytes per task outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], columns: str) -> DataFrame:
     """Settings such as rules or weights as a frame whose size the optimizer knows."""
     schema = StructType.fromDDL(columns)
