@@ -163,6 +163,24 @@ def test_batch_of_one_day_touches_one_day_or_week(spark, folder, warehouse, stre
     assert all(f"/part={touched}/" in path for path in compared if path.startswith(warehouse.root))
 
 
+def test_days_go_on_closing_at_an_interval_after_the_backlog(spark, folder, warehouse):
+    def wait_until_closed(days: int) -> None:
+        deadline = time.time() + 120
+        while warehouse.table(closing.CLOSED_DAYS).version < days and not running.done() and time.time() < deadline:
+            time.sleep(0.2)
+
+    folder.add(catalog_sales=[sale(0), sale(3)], web_sales=[sale(3)])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(closing.stream_closed_sales_days, spark, folder.path, warehouse.root, Pace("1 second"))
+        wait_until_closed(1)
+        folder.add(catalog_sales=[sale(6)], web_sales=[sale(6)])
+        wait_until_closed(2)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert rows_of(running.result(), "sold_date_sk", "daily_qty") == [(key(0), 1), (key(3), 2)]
+
+
 def test_drop_folder_files_may_come_in_any_order_and_in_parts(spark, warehouse, tmp_path):
     drop = tmp_path / "drop"
     parts = drop / f"stock-{day(2)}"
