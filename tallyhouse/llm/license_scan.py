@@ -8,13 +8,14 @@ within a longer work. Nothing is matched in part: a licence with one word change
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.corpus import broadcast_if_few, read_table, whole_text
-from tallyhouse.llm.known_licenses import CATEGORIES, standard_licenses
+from tallyhouse.llm.corpus import broadcast_if_few, read_table, small_table, whole_text
+from tallyhouse.llm.known_licenses import CATEGORIES, LONG_LICENSE_DIGESTS, standard_licenses
 from tallyhouse.storage.scratch import materialize
 
 OTHER_CATEGORY = "other"
@@ -58,12 +59,15 @@ _PUNCTUATION = r"[^\p{L}\p{N}\n&]+"
 _RIGHTS_RESERVED_LINE = "\nallrightsreserved\n"
 
 
-def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
+def scan_licenses(
+    documents: DataFrame, known: DataFrame, digests: Iterable[tuple[str, str]] = LONG_LICENSE_DIGESTS
+) -> DataFrame:
     """`(doc_id, digest, whole_text, license, category, licenses)` for each row, by the `known` `(license, text)`.
 
     `digest` is the SHA-256 of the canonical text, and `whole_text` says that it is a known one. `licenses` lists what
     the entire text matches or, if nothing, what its paragraphs and lines do. `license` is the most restrictive of
-    them, the first in the alphabet on a tie, and null like its `category` if there is none.
+    them, the first in the alphabet on a tie, and null like its `category` if there is none. `digests` lists further
+    licences as `(license, digest)`, such as texts of an earlier scan that someone has since reviewed.
 
     A null or empty text has the digest of the empty text and matches nothing. Rows with null or repeated ids each get
     their own result. Known licences without a name or words are ignored. No documents give no rows.
@@ -78,7 +82,7 @@ def scan_licenses(documents: DataFrame, known: DataFrame) -> DataFrame:
         .selectExpr("doc_id", "digest", "pos = 0 AS entire", "col AS unit")
     )
     found = (
-        units.join(broadcast_if_few(_known_digests(known)), "unit", "left")
+        units.join(broadcast_if_few(_known_digests(known, digests)), "unit", "left")
         .where("entire OR named IS NOT NULL")
         .groupBy("doc_id", "digest")
         .agg(
@@ -120,13 +124,15 @@ def _with_passage_digests(digest: Column, passages: Column) -> Column:
     return F.array_prepend(F.transform(F.array_except(passages, F.array(F.lit(""))), _digest), digest)
 
 
-def _known_digests(known: DataFrame) -> DataFrame:
-    digests = (
+def _known_digests(known: DataFrame, digests: Iterable[tuple[str, str]]) -> DataFrame:
+    named = (
         known.select("license", canonical_lines(whole_text()).alias("lines"))
-        .groupBy(_digest(_entire(F.col("lines"))).alias("unit"))
+        .select("license", _digest(_entire(F.col("lines"))).alias("unit"))
+        .union(small_table(known.sparkSession, digests, "license string, unit string"))
+        .groupBy("unit")
         .agg(F.collect_set("license").alias("named"))
     )
-    return materialize(digests).where((F.size("named") > 0) & (F.col("unit") != _digest(F.lit(""))))
+    return materialize(named).where((F.size("named") > 0) & (F.col("unit") != _digest(F.lit(""))))
 
 
 def _ranked(license_id: Column) -> Column:

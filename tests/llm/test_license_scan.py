@@ -5,6 +5,9 @@ from __future__ import annotations
 import hashlib
 import textwrap
 from importlib.resources import files
+from pathlib import Path
+
+import pytest
 
 from tallyhouse.llm.corpus import read_table, small_table
 from tallyhouse.llm.known_licenses import RIGHTS_RESERVED, licenses_in_folder, standard_licenses
@@ -12,6 +15,10 @@ from tallyhouse.llm.license_scan import document_licenses, scan_licenses
 from tests.llm.support import documents, prose
 from tests.support import rows_of, sample_folder
 
+# Where Debian and its relatives keep the texts of common licences, and some of the files there.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+LONG_LICENSE_FILES = {"Apache-2.0": "Apache-2.0", "GPL-3.0": "GPL-3", "LGPL-3.0": "LGPL-3", "MPL-2.0": "MPL-2.0"}
+
 
 def body(name: str) -> str:
     text = files("tallyhouse.llm").joinpath("licenses", f"{name}.txt").read_text()
@@ -54,6 +61,27 @@ def test_several_notices_odd_rows_and_empty_tables(spark):
     assert rows_of(scan_licenses(corpus, known.limit(0)), "license") == [(None,)] * 6
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system keeps no licence texts")
+def test_long_licences_are_known_entire_with_or_without_their_appendix(spark):
+    cases = []
+    for identifier, file in LONG_LICENSE_FILES.items():
+        text = (SYSTEM_LICENSES / file).read_text()
+        adopted = text.replace("[yyyy] [name of copyright owner]", "2020 Some Firm").replace("\n", "\r\n")
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        cases += [(form, identifier) for form in (text, adopted, textwrap.indent(terms.upper(), "# "))]
+        cases.append((text.replace(" not ", " ", 1), None))
+    found = scan_licenses(documents(spark, enumerate(text for text, _ in cases)), standard_licenses(spark).limit(0))
+    assert rows_of(found, "doc_id", "whole_text", "license") == [
+        (row, identifier is not None, identifier) for row, (_, identifier) in enumerate(cases)
+    ]
+
+
+def test_reviewed_text_is_known_by_its_digest(spark):
+    reviewed = [("House-2.0", hashlib.sha256(b"askusfirst").hexdigest())]
+    found = scan_licenses(documents(spark, [(1, "Ask us first!")]), standard_licenses(spark).limit(0), reviewed)
+    assert rows_of(found, "whole_text", "license") == [(True, "House-2.0")]
+
+
 def test_licences_of_ones_own(spark, tmp_path):
     (tmp_path / "House-1.0.txt").write_text("You may analyse this work\nwhilst you are authorised.")
     corpus = documents(spark, [(1, "You may analyze this work while you are authorized")])
