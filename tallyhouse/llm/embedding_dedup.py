@@ -4,6 +4,9 @@ Each distinct vector is filed in one inverted list with a short code of its resi
 There, table lookups give its distance to every member's code. A member is a candidate if that distance is within the
 link radius plus the member's own coding error, so the codes lose no pair; only a list that is not probed can. The
 candidates are then decided by their exact cosine.
+
+A vector makes its visits rounded to a byte per component, and the radius allows for that rounding too. It travels
+whole only to the lists in which it has a candidate, so one without near duplicates never does.
 """
 
 from __future__ import annotations
@@ -11,6 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +36,10 @@ BLOCK_ROWS = 2048
 
 _SAMPLE_ROWS_PER_LIST = 32
 _MIN_SAMPLE_ROWS = 4096
-# Covers the rounding of the lookup tables, which are in single precision.
-_TABLE_TOLERANCE = 1e-3
+# Rounded vectors are small, so a task takes several blocks of them, and fewer are copied between tasks.
+_ROUNDED_BLOCKS_PER_TILE = 8
+# Covers the rounding of squared distances in single precision.
+_TOLERANCE = 1e-3
 # 128 bits that stand for a vector in joins.
 _DIGEST = "concat_ws(':', xxhash64(1, vector), xxhash64(2, vector)) AS digest"
 
@@ -63,9 +69,10 @@ def embedding_groups(
     index = _fitted_index(vectors.select("vector"), min_cosine, recall, max_sample_values)
     classes = _indexed_classes(vectors, index)
 
-    members = classes.select("node", "copies", "vector", F.col("probed")[0].alias("cell"), "probed", "code", "error")
-    visitors = classes.selectExpr("node", "copies", "vector", "probed[0] AS home", "explode(probed) AS cell")
-    search = partial(_links_in_tile, index, min_cosine)
+    close = _close_classes(classes, index, min_cosine, block_rows)
+    members = close.where("filed_here").select("node", "copies", "vector", "cell", "probed")
+    visitors = close.where("NOT filed_here").selectExpr("node", "copies", "vector", "cell", "probed[0] AS home")
+    search = partial(_links_in_tile, index.centroids.shape[1], index.probes, min_cosine)
     found = materialize(in_tiles(members, visitors, search, "node long, root long, links long", block_rows))
 
     groups = duplicate_groups(
@@ -94,38 +101,72 @@ def _fitted_index(vectors: DataFrame, min_cosine: float, recall: float, max_samp
 
 
 def _indexed_classes(vectors: DataFrame, index: ProductQuantizer) -> DataFrame:
-    """One row for each distinct vector, numbered by `node`, with its lists and code."""
+    """One row for each distinct vector, numbered by `node`, with its lists, code and rounded form.
+
+    `error` and `blur` are the distances of the code and of the rounded form from the unit vector.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            probed, codes, errors = index.encode(_unit(_scaled(batch["vector"], index.centroids.shape[1])))
+            points = _unit(_scaled(batch["vector"], index.centroids.shape[1]))
+            probed, codes, errors = index.encode(points)
+            rounded = np.rint(np.iinfo(np.int8).max * points / np.abs(points).max(axis=1, keepdims=True))
             yield with_columns(
                 batch,
                 probed=list_array(probed.ravel(), np.full(len(batch), index.probes)),
-                code=binary_array(codes.ravel(), codes.shape[1] * np.arange(len(batch) + 1)),
+                code=_as_binary(codes),
                 error=errors,
+                rounded=_as_binary(rounded.astype(np.int8)),
+                blur=np.sqrt(squared_norms(_unit(rounded) - points)),
             )
 
     distinct = vectors.groupBy("vector").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
     numbered = distinct.selectExpr("*", _DIGEST, "monotonically_increasing_id() AS node")
-    columns = f"{numbered.schema.toNullable().toDDL()}, probed array<int>, code binary, error float"
-    return materialize(numbered.mapInArrow(encode, columns))
-
-
-def _links_in_tile(index: ProductQuantizer, min_cosine: float, members: pa.Table, visitors: pa.Table) -> pa.Table:
-    """For each class that links in this tile: how many vectors it links with here, and a class it is connected to."""
-    width = index.centroids.shape[1]
-    queries = _scaled(visitors["vector"], width)
-    codes = flat_bytes(members["code"].combine_chunks())[0].reshape(len(members), -1)
-    reach = _radius(min_cosine) + members["error"].to_numpy() + _TABLE_TOLERANCE
-    candidates = index.squared_distances(members["cell"][0].as_py(), codes, _unit(queries)) <= reach[:, None] ** 2
+    added = "probed array<int>, code binary, error float, rounded binary, blur float"
+    return materialize(numbered.mapInArrow(encode, f"{numbered.schema.toNullable().toDDL()}, {added}"))
+
+
+def _close_classes(classes: DataFrame, index: ProductQuantizer, min_cosine: float, block_rows: int) -> DataFrame:
+    """Each class once for each list `cell` in which it has a candidate, as a member (`filed_here`) or as a visitor."""
+    members = classes.selectExpr("node", "rounded", "blur", "code", "error", "probed[0] AS cell")
+    visitors = classes.selectExpr("node", "rounded", "blur", "explode(probed) AS cell")
+    radius = _radius(min_cosine)
+
+    def screen(filed: pa.Table, visiting: pa.Table) -> pa.Table:
+        close_members, close_visitors = np.zeros(len(filed), bool), np.zeros(len(visiting), bool)
+        for top, left in product(range(0, len(filed), block_rows), range(0, len(visiting), block_rows)):
+            rows, columns = _candidates(index, radius, filed.slice(top, block_rows), visiting.slice(left, block_rows))
+            close_members[top + rows] = close_visitors[left + columns] = True
+        close = pa.concat_tables([filed.filter(close_members), visiting.filter(close_visitors)])
+        return pa.table({"node": close["node"], "cell": close["cell"], "filed_here": close["code"].is_valid()})
+
+    tile_rows = _ROUNDED_BLOCKS_PER_TILE * block_rows
+    close = in_tiles(members, visitors, screen, "node long, cell int, filed_here boolean", tile_rows)
+    return materialize(classes.select("node", "copies", "vector", "probed").join(materialize(close.distinct()), "node"))
+
+
+def _candidates(
+    index: ProductQuantizer, radius: float, members: pa.Table, visitors: pa.Table
+) -> tuple[np.ndarray, np.ndarray]:
+    """The members and the visitors that neither codes nor rounded forms show to be beyond `radius` of all others."""
+    queries, query_blur = _rounded_points(visitors), visitors["blur"].to_numpy()
+    reach = radius + members["error"].to_numpy()[:, None] + query_blur.max()
+    looked_up = index.squared_distances(members["cell"][0].as_py(), _as_bytes(members["code"]), queries)
+    candidates = looked_up <= reach**2 + _TOLERANCE
     candidates &= members["node"].to_numpy()[:, None] != visitors["node"].to_numpy()
 
     rows, columns = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
-    members, visitors, queries = members.take(rows), visitors.take(columns), queries[columns]
-    stored = _scaled(members["vector"], width)
+    reach = radius + members["blur"].to_numpy()[rows, None] + query_blur[columns]
+    close = 2 - 2 * _rounded_points(members)[rows] @ queries[columns].T <= reach**2 + _TOLERANCE
+    close &= candidates[np.ix_(rows, columns)]
+    return rows[close.any(axis=1)], columns[close.any(axis=0)]
+
+
+def _links_in_tile(width: int, probes: int, min_cosine: float, members: pa.Table, visitors: pa.Table) -> pa.Table:
+    """For each class that links in this tile: how many vectors it links with here, and a class it is connected to."""
+    stored, queries = _scaled(members["vector"], width), _scaled(visitors["vector"], width)
     cosines = stored @ queries.T / np.outer(np.sqrt(squared_norms(stored)), np.sqrt(squared_norms(queries)))
-    links = candidates[np.ix_(rows, columns)] & (cosines >= min_cosine) & _counted_here(members, visitors, index.probes)
+    links = (cosines >= min_cosine) & _counted_here(members, visitors, probes)
 
     nodes = np.concatenate([members["node"].to_numpy(), visitors["node"].to_numpy()])
     counts = np.concatenate([links @ visitors["copies"].to_numpy(), members["copies"].to_numpy() @ links])
@@ -135,7 +176,10 @@ def _links_in_tile(index: ProductQuantizer, min_cosine: float, members: pa.Table
 
 
 def _counted_here(members: pa.Table, visitors: pa.Table, probes: int) -> np.ndarray:
-    """Two vectors that probe each other's lists meet twice; only the visit of the smaller node counts."""
+    """Two vectors that probe each other's lists meet twice; only the visit of the smaller node counts.
+
+    A vector's meeting with itself therefore never does.
+    """
     homes = visitors["home"].to_numpy()
     meet_twice = np.zeros((len(members), len(visitors)), bool)
     for probed in matrix(members["probed"], probes).T:
@@ -158,6 +202,18 @@ def _unit(points: np.ndarray) -> np.ndarray:
     return (points / np.sqrt(squared_norms(points))[:, None]).astype(np.float32)
 
 
+def _rounded_points(rows: pa.Table) -> np.ndarray:
+    return _unit(_as_bytes(rows["rounded"]).view(np.int8).astype(np.float32))
+
+
+def _as_binary(rows: np.ndarray) -> pa.Array:
+    return binary_array(rows.ravel(), rows.shape[1] * np.arange(len(rows) + 1))
+
+
+def _as_bytes(values: pa.ChunkedArray) -> np.ndarray:
+    return flat_bytes(values.combine_chunks())[0].reshape(len(values), -1)
+
+
 def embedding_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each embedding's links at a cosine of 0.95 or more, its group, and whether it is the one to keep."""
     return embedding_groups(read_table(spark, source_dir, "embeddings"))
