@@ -27,7 +27,7 @@ ALL_DAYS = (LOWEST_KEY, HIGHEST_KEY)
 
 def dated_spec(layer: str, name: str, schema: StructType, dated_by: str) -> TableSpec:
     """A table that a `FactTable` can keep."""
-    return TableSpec(layer, name, schema, period(dated_by), sort_by=dated_by)
+    return TableSpec(layer, name, schema, period(dated_by), sort_by=dated_by, dated_by=dated_by)
 
 
 @dataclass(frozen=True)

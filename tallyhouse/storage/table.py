@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.frames import conform, no_rows
 from tallyhouse.storage import files
 
-_PARTITION = "part"
+PARTITION = "part"
 
 Folders = dict[int, list[str]]
 
@@ -38,7 +38,8 @@ class TableSpec:
     `partition_by` is a SQL expression that gives each row a whole number, never null, out of a bounded
     range. `rebalance` gathers each partition's rows into few files, splitting oversized partitions; it
     costs a shuffle that tables whose writes touch only a few partitions can do without. Within a file, rows
-    are in the order of `sort_by`, so that a reader who filters on it skips most of them.
+    are in the order of `sort_by`, so that a reader who filters on it skips most of them. `dated_by` promises that each
+    row's partition is named by a day of the four weeks up to its date key in that column, which lets views skip others.
     """
 
     layer: str
@@ -47,6 +48,7 @@ class TableSpec:
     partition_by: str | None = None
     rebalance: bool = True
     sort_by: str | None = None
+    dated_by: str | None = None
 
     def named(self, name: str) -> TableSpec:
         """The same kind of table under another name."""
@@ -62,11 +64,13 @@ class Table:
         self.spec = spec
         self.version = self._newest_version()
         self.schema = spec.schema
+        self.dated_by = spec.dated_by
         self.notes: dict[str, Any] = {}
         self._folders: Folders = {}
         if self.version:
             stored = json.loads(files.read_text(spark, self._version_file(self.version)))
             self.schema = StructType.fromJson(stored["schema"])
+            self.dated_by = spec.dated_by or stored.get("dated_by")
             self.notes = stored["notes"]
             self._folders = {int(partition): names for partition, names in stored["folders"].items()}
 
@@ -103,14 +107,14 @@ class Table:
         if layout.partition_by is None:
             rows.write.parquet(f"{self.path}/{folder}")
             return {0: [folder]}
-        rows = rows.selectExpr("*", f"{layout.partition_by} AS {_PARTITION}")
+        rows = rows.selectExpr("*", f"{layout.partition_by} AS {PARTITION}")
         if layout.rebalance:
-            rows = rows.hint("rebalance", _PARTITION)
+            rows = rows.hint("rebalance", PARTITION)
         if layout.sort_by:
-            rows = rows.sortWithinPartitions(_PARTITION, layout.sort_by)
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=_PARTITION)
+            rows = rows.sortWithinPartitions(PARTITION, layout.sort_by)
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=PARTITION)
         names = files.list_names(self.spark, f"{self.path}/{folder}")
-        return {int(name.removeprefix(f"{_PARTITION}=")): [f"{folder}/{name}"] for name in names}
+        return {int(name.removeprefix(f"{PARTITION}=")): [f"{folder}/{name}"] for name in names}
 
     def read_staged(self, staged: Folders) -> DataFrame:
         """Staged rows, so that they can be checked before they are published."""
@@ -152,7 +156,7 @@ class Table:
 
     def _commit(self, folders: Folders, notes: dict[str, Any]) -> None:
         version, schema = self.version + 1, self.spec.schema
-        content = {"schema": schema.jsonValue(), "notes": notes, "folders": folders}
+        content = {"schema": schema.jsonValue(), "dated_by": self.dated_by, "notes": notes, "folders": folders}
         files.create_text(self.spark, self._version_file(version), json.dumps(content))
         self.version, self.schema, self.notes, self._folders = version, schema, notes, folders
 

@@ -12,9 +12,10 @@ from tallyhouse import schemas
 from tallyhouse.functions.dates import HIGHEST_KEY, LOWEST_KEY, period, period_of
 from tallyhouse.jobs.housekeeping import compact, superseded_folders
 from tallyhouse.session import concurrently
+from tallyhouse.storage.facts import FactTable, dated_spec
 from tallyhouse.storage.scratch import materialized, scratch_folder
 from tallyhouse.storage.table import TableSpec
-from tallyhouse.storage.views import publish_views
+from tallyhouse.storage.views import create_session_views, publish_views
 from tests.support import key, rows_of, stopped_before_saving
 
 NUMBERS = TableSpec("raw", "numbers", schemas.columns(id=schemas.LONG), "id div 10")
@@ -109,6 +110,31 @@ def test_published_view_follows_a_table_through_its_changes(spark, warehouse):
     assert published() == [(0,), (9,), (10,)]
 
 
+def partitions_read(rows) -> int:
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.selectedPartitions().partitionCount()
+
+
+def test_views_of_a_fact_show_every_row_and_read_only_the_partitions_of_a_date(spark, warehouse):
+    spec = dated_spec("analytics", "days", schemas.columns(id=schemas.LONG), "id")
+    first = period_of(key(0))
+    built = [None, -(2**63), 0, *range(first, first + 100)]
+    added = [*range(first + 100, first + 103), *range(first + 200, first + 230), 2**63 - 1]
+    warehouse.store(spec, spark.createDataFrame(zip(built), "id long"))
+    tail = spark.createDataFrame(zip([built[-1], *added]), "id long")
+    FactTable(warehouse.table(spec), "id").replace_tail(built[-1], tail)
+    [reopened] = warehouse.tables()
+    reopened.publish({})
+    publish_views(warehouse, ["analytics"])
+    create_session_views(warehouse)
+
+    for view in map(spark.table, ("analytics.days", "analytics_days")):
+        assert rows_of(view) == list(zip(built + added))
+        for wanted in (0, first, first + 27, first + 28, first + 229, 2**63 - 1):
+            one_date = view.where(f"id = {wanted}")
+            assert (rows_of(one_date), partitions_read(one_date)) == ([(wanted,)], 1)
+
+
 def test_materialized_rows_lie_in_the_checkpoint_folder_until_the_block_ends(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     with materialized(spark.range(3)) as rows:
