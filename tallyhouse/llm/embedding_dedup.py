@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import binary_array, flat_bytes, list_array, with_columns
-from tallyhouse.llm.corpus import bounded_sample, long_id, read_table
+from tallyhouse.llm.corpus import bounded_sample, long_id, read_table, shuffle_partitions
 from tallyhouse.llm.groups import duplicate_groups, joined_sets
 from tallyhouse.llm.product_quantizer import ProductQuantizer
 from tallyhouse.llm.vectors import in_tiles, is_finite, matrix, squared_norms
@@ -36,6 +36,7 @@ BLOCK_ROWS = 2048
 
 _SAMPLE_ROWS_PER_LIST = 32
 _MIN_SAMPLE_ROWS = 4096
+_MIN_BLOCK_ROWS = 64
 # Rounded vectors are small, so a task takes several blocks of them, and fewer are copied between tasks.
 _ROUNDED_BLOCKS_PER_TILE = 8
 # Covers the rounding of squared distances in single precision.
@@ -73,7 +74,8 @@ def embedding_groups(
     members = close.where("filed_here").select("node", "copies", "vector", "cell", "probed")
     visitors = close.where("NOT filed_here").selectExpr("node", "copies", "vector", "cell", "probed[0] AS home")
     search = partial(_links_in_tile, index.centroids.shape[1], index.probes, min_cosine)
-    found = materialize(in_tiles(members, visitors, search, "node long, root long, links long", block_rows))
+    exact_rows = min(block_rows, _even_block_rows(members))
+    found = materialize(in_tiles(members, visitors, search, "node long, root long, links long", exact_rows))
 
     groups = duplicate_groups(
         classes.select("node", "first_id", "copies", "digest"), found.selectExpr("node AS a", "root AS b")
@@ -162,6 +164,11 @@ def _candidates(
     return rows[close.any(axis=1)], columns[close.any(axis=0)]
 
 
+def _even_block_rows(members: DataFrame) -> int:
+    """Blocks so small that every shuffle partition gets a tile even if all `members` are near copies of one another."""
+    return max(_MIN_BLOCK_ROWS, math.ceil(members.count() / math.sqrt(shuffle_partitions(members))))
+
+
 def _links_in_tile(width: int, probes: int, min_cosine: float, members: pa.Table, visitors: pa.Table) -> pa.Table:
     """For each class that links in this tile: how many vectors it links with here, and a class it is connected to."""
     stored, queries = _scaled(members["vector"], width), _scaled(visitors["vector"], width)
