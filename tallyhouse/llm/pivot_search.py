@@ -5,10 +5,14 @@ query to a pivot bounds the score of everything in an annulus around that pivot.
 its own pivot, which gives it a score to beat, and is then sent only to those other cells whose bound reaches that
 score. Within a cell it expands over the sorted annuli, most promising first, and stops at the first that cannot
 improve its list. Scores are integers, so ties are decided the same way everywhere.
+
+In a large search several cells form a shard, which a query visits once however many of them are promising. That
+keeps the shuffle small where the bounds rule out little, and the cells fine where they rule out much.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -19,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
-from tallyhouse.llm.batches import list_array, with_columns
-from tallyhouse.llm.corpus import bounded_sample, long_id, read_table
+from tallyhouse.llm.batches import list_array, runs, with_columns
+from tallyhouse.llm.corpus import bounded_sample, long_id, read_table, shuffle_partitions
 from tallyhouse.llm.vectors import in_tiles, is_finite, k_means, matrix, nearest, squared_norms
 from tallyhouse.operators.frames import stacked
 from tallyhouse.storage.scratch import materialize
@@ -30,6 +34,8 @@ ANNULUS_ROWS = 128
 MIN_PIVOTS = 8
 MAX_PIVOTS = 4096
 SAMPLE_ROWS_PER_PIVOT = 32
+# A shard has about so many components at most, unless it is a single cell.
+MAX_SHARD_VALUES = 1 << 22
 
 LOWEST_SCORE, HIGHEST_SCORE = -(2**63), 2**63 - 1
 
@@ -80,6 +86,7 @@ class _Search:
     scale: float
     k: int
     skip_own_id: bool
+    block_rows: int
     annulus_rows: int
 
     def points(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -90,19 +97,32 @@ class _Search:
             points = self.points(batch["vector"])
             cells = nearest(points, self.pivots)[:, 0]
             distances = np.sqrt(squared_norms(points - self.pivots[cells]))
-            yield with_columns(batch, cell=cells, distance=distances, length=np.sqrt(squared_norms(points)))
+            yield with_columns(batch, pivot=cells, distance=distances, length=np.sqrt(squared_norms(points)))
 
     def best_in_tile(self, members: pa.Table, visitors: pa.Table) -> pa.Table:
-        """Each visitor's `k` best members among those that reach its score `to_beat`."""
-        members = members.sort_by("distance")
-        points, ids = self.points(members["vector"]), members["id"].to_numpy()
-        queries, query_ids = self.points(visitors["vector"]), visitors["id"].to_numpy()
+        """Each visitor's `k` best members that reach its score `to_beat`, but for the pivot that it has `searched`."""
+        members = members.sort_by([("pivot", "ascending"), ("distance", "ascending")])
+        cells = [members.slice(start, stop - start) for start, stop in runs(members["pivot"].to_numpy())]
+        found = []
+        for asking in _blocks(visitors, self.block_rows):
+            queries, best = self.points(asking["vector"]), _Leaders(self.k, asking["to_beat"].to_numpy())
+            for cell in cells:
+                for block in _blocks(cell, 2 * self.block_rows):
+                    self._expand(best, block, asking, queries)
+            query, scores, vec_ids = best.settled()
+            found.append(pa.table({"query_id": asking["id"].take(query), "vec_id": vec_ids, "score": scores}))
+        return pa.concat_tables(found)
+
+    def _expand(self, best: _Leaders, members: pa.Table, visitors: pa.Table, queries: np.ndarray) -> None:
+        """Lead each query through the annuli of one pivot's sorted `members`, for as long as their bounds allow."""
+        points, ids, query_ids = self.points(members["vector"]), members["id"].to_numpy(), visitors["id"].to_numpy()
         starts, distances = np.arange(0, len(members), self.annulus_rows), members["distance"].to_numpy()
         longest = np.maximum.reduceat(members["length"].to_numpy(), starts)
-        pivot = self.pivots[[members["cell"][0].as_py()]]
-        bounds = Annuli(pivot, distances[starts], np.maximum.reduceat(distances, starts), longest).score_bounds(queries)
+        pivot = members["pivot"][0].as_py()
+        annuli = Annuli(self.pivots[[pivot]], distances[starts], np.maximum.reduceat(distances, starts), longest)
+        bounds = annuli.score_bounds(queries)
+        bounds[visitors["searched"].to_numpy() == pivot] = -np.inf
 
-        best = _Leaders(self.k, visitors["to_beat"].to_numpy())
         for next_annulus in np.argsort(-bounds, axis=1).T:
             searching = bounds[np.arange(len(queries)), next_annulus] >= best.to_beat
             if not searching.any():
@@ -118,8 +138,6 @@ class _Search:
                 query, member = np.nonzero(good)
                 entries.append(np.stack([asking[query], scores[good], ids[rows][member]]))
             best.add(entries)
-        query, scores, vec_ids = best.entries
-        return pa.table({"query_id": query_ids[query], "vec_id": vec_ids, "score": scores})
 
 
 class _Leaders:
@@ -128,14 +146,29 @@ class _Leaders:
     def __init__(self, k: int, to_beat: np.ndarray):
         self._k = k
         self.to_beat = to_beat.copy()
-        self.entries = np.empty((3, 0), np.int64)
+        self._kept = np.empty((3, 0), np.int64)
+        self._waiting: list[np.ndarray] = []
+        self._waiting_count = 0
 
     def add(self, entries: list[np.ndarray]) -> None:
-        queries, scores, ids = merged = np.concatenate([self.entries, *entries], axis=1)
+        """Entries wait until they outnumber the kept ones, so that these are not sorted over and over."""
+        self._waiting += [some for some in entries if some.size]
+        self._waiting_count += sum(some.shape[1] for some in entries)
+        if self._waiting_count > self._kept.shape[1]:
+            self.settled()
+
+    def settled(self) -> np.ndarray:
+        """The best of all entries so far."""
+        queries, scores, ids = merged = np.concatenate([self._kept, *self._waiting], axis=1)
         queries, scores, ids = merged = merged[:, np.lexsort((ids, ~scores, queries))]
         ranks = 1 + np.arange(len(queries)) - np.searchsorted(queries, queries)
-        self.entries = merged[:, ranks <= self._k]
+        self._kept, self._waiting, self._waiting_count = merged[:, ranks <= self._k], [], 0
         self.to_beat[queries[ranks == self._k]] = scores[ranks == self._k]
+        return self._kept
+
+
+def _blocks(rows: pa.Table, size: int) -> Iterator[pa.Table]:
+    return (rows.slice(start, size) for start in range(0, len(rows), size))
 
 
 def top_inner_products(
@@ -160,18 +193,24 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be positive")
     stored, asked = _usable(embeddings), _usable(queries)
-    search = _Search(_fitted_pivots(stored, asked, scale, block_rows), scale, k, skip_own_id, annulus_rows)
+    search = _Search(_fitted_pivots(stored, asked, scale, block_rows), scale, k, skip_own_id, block_rows, annulus_rows)
     index = _keyed(stored, search)
     visitors = _keyed(asked.groupBy("id").agg(F.min("vector").alias("vector")), search).drop("distance", "length")
 
-    def best_for(visits: DataFrame) -> DataFrame:
-        return in_tiles(index, visits, search.best_in_tile, "query_id long, vec_id long, score long", block_rows)
+    def best_for(visits: DataFrame, shard_cells: int) -> DataFrame:
+        members = index.withColumn("cell", F.expr(f"int(pivot div {shard_cells})"))
+        # Cells differ in size; only a shard of over twice the usual size is split.
+        tile_rows = 2 * shard_cells * block_rows
+        columns = "query_id long, vec_id long, score long"
+        return in_tiles(members, visits.withColumnRenamed("shard", "cell"), search.best_in_tile, columns, tile_rows)
 
-    at_home = materialize(_ranked(best_for(visitors.withColumn("to_beat", F.lit(LOWEST_SCORE))), k))
+    starting = visitors.withColumns({"shard": F.col("pivot"), "searched": F.lit(-1), "to_beat": F.lit(LOWEST_SCORE)})
+    at_home = materialize(_ranked(best_for(starting, shard_cells=1), k))
     to_beat = at_home.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS to_beat")
     hopeful = visitors.join(to_beat, "id", "left").withColumn("to_beat", F.coalesce("to_beat", F.lit(LOWEST_SCORE)))
-    routes = _with_promising_cells(hopeful, index, search)
-    abroad = best_for(routes.withColumn("cell", F.explode("cells")).drop("cells"))
+    shard_cells = _cells_per_shard(index, visitors, search)
+    routes = _with_promising_shards(hopeful.withColumnRenamed("pivot", "searched"), index, search, shard_cells)
+    abroad = best_for(routes.withColumn("shard", F.explode("shards")).drop("shards"), shard_cells)
     return _ranked(at_home.drop("rank").unionByName(abroad), k)
 
 
@@ -189,13 +228,20 @@ def _fitted_pivots(stored: DataFrame, asked: DataFrame, scale: float, block_rows
 
 
 def _keyed(vectors: DataFrame, search: _Search) -> DataFrame:
-    columns = f"{vectors.schema.toNullable().toDDL()}, cell int, distance double, length double"
+    columns = f"{vectors.schema.toNullable().toDDL()}, pivot int, distance double, length double"
     return materialize(vectors.mapInArrow(search.add_keys, columns).withColumn("node", F.monotonically_increasing_id()))
 
 
-def _with_promising_cells(queries: DataFrame, index: DataFrame, search: _Search) -> DataFrame:
-    """Add `cells`: those besides its own in which a query might still reach its score `to_beat`."""
-    extents = index.groupBy("cell").agg(*named(inner="min(distance)", outer="max(distance)", longest="max(length)"))
+def _cells_per_shard(index: DataFrame, queries: DataFrame, search: _Search) -> int:
+    """As many as a task can hold while there is still a tile of queries and vectors for each shuffle partition."""
+    share, width = index.count() // shuffle_partitions(index), search.pivots.shape[1]
+    shard_rows = min(max(share, math.isqrt(share * queries.count())), MAX_SHARD_VALUES // width)
+    return max(1, shard_rows // search.block_rows)
+
+
+def _with_promising_shards(queries: DataFrame, index: DataFrame, search: _Search, shard_cells: int) -> DataFrame:
+    """Add `shards`: those with a cell, besides the `searched` one, in which a query might reach its score `to_beat`."""
+    extents = index.groupBy("pivot").agg(*named(inner="min(distance)", outer="max(distance)", longest="max(length)"))
     cells, inner, outer, longest = (column.to_numpy() for column in extents.toArrow().columns)
     annuli = Annuli(search.pivots[cells], inner, outer, longest)
 
@@ -204,10 +250,12 @@ def _with_promising_cells(queries: DataFrame, index: DataFrame, search: _Search)
             for start in range(0, len(batch), _QUERIES_AT_ONCE):
                 part = batch.slice(start, _QUERIES_AT_ONCE)
                 promising = annuli.score_bounds(search.points(part["vector"])) >= part["to_beat"].to_numpy()[:, None]
-                promising &= part["cell"].to_numpy()[:, None] != cells
+                promising &= part["searched"].to_numpy()[:, None] != cells
                 yield with_columns(part, cells=list_array(cells[np.nonzero(promising)[1]], promising.sum(axis=1)))
 
-    return materialize(queries.mapInArrow(route, f"{queries.schema.toNullable().toDDL()}, cells array<int>"))
+    routed = queries.mapInArrow(route, f"{queries.schema.toNullable().toDDL()}, cells array<int>")
+    shards = F.expr(f"array_distinct(transform(cells, cell -> int(cell div {shard_cells})))")
+    return materialize(routed.withColumn("shards", shards).drop("cells"))
 
 
 def _ranked(scores: DataFrame, k: int) -> DataFrame:

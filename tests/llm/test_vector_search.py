@@ -44,6 +44,17 @@ def test_links_are_true_and_nearly_complete(spark, as_if_large, crowd):
     assert (kept == (ids == groups)).all()
 
 
+def test_rounding_for_the_journey_decides_no_pair_at_the_threshold(spark):
+    random = np.random.default_rng(4)
+    # One large component leaves the others few steps of a byte.
+    origins = random.standard_normal((12, 400))
+    origins = unit(origins + 150 * np.eye(12, 400))
+    linked = np.arange(12) % 2
+    points = np.concatenate([origins, turned(origins, np.where(linked, 0.95 + 1e-9, 0.95 - 1e-9), random)])
+    found = embedding_groups(embeddings(spark, enumerate(points)), block_rows=2)
+    assert rows_of(found, "vec_id", "n_links") == list(enumerate([*linked, *linked]))
+
+
 def test_table_distances_are_within_the_coding_error_and_rule_out_most_pairs():
     points = unit(np.random.default_rng(1).standard_normal((3000, 64))).astype(np.float32)
     index = ProductQuantizer.fit(points, lists=20, radius=0.3, recall=0.99)
@@ -112,6 +123,13 @@ def test_search_is_exact_among_clusters_ties_and_a_crowd(spark, as_if_large):
     assert rows_of(found) == plain_top(rows, queries, 7)
 
 
+def test_search_is_exact_where_bounds_rule_out_little_and_cells_share_a_shard(spark):
+    rows = list(enumerate(unit(np.random.default_rng(5).standard_normal((600, 24))).tolist()))
+    asked = rows[::3]
+    found = top_inner_products(embeddings(spark, rows), embeddings(spark, asked), 5, 64, block_rows=16, annulus_rows=4)
+    assert rows_of(found) == plain_top(rows, asked, 5)
+
+
 def test_bounds_hold_and_rule_out_distant_annuli():
     random = np.random.default_rng(3)
     pivot, queries = random.standard_normal((1, 6)), random.standard_normal((500, 6))
