@@ -58,7 +58,7 @@ def plan_mix(documents: DataFrame, mix: Mix, size: Column | None = None) -> Data
     A null or blank text has size 0, as has a null or negative `size`, and nothing is taken of it. Null is a source of
     its own. Rows with null or repeated ids count like any other. No documents give no rows. Reruns agree.
     """
-    planned = _planned(documents, mix, _word_count() if size is None else size)
+    planned = _planned(_sized(documents, mix, _word_count() if size is None else size), mix)
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
@@ -67,37 +67,40 @@ def mix_documents(documents: DataFrame, mix: Mix) -> DataFrame:
 
     A document that is taken in part has its `text` cut after the last word taken; its other columns stay as they are.
     """
+    sized = _sized(documents, mix, _word_count())
     cuts = materialize(
-        _planned(documents, mix, _word_count())
+        _planned(sized, mix)
         .where("before <= remainder AND remainder < before + size")
-        .selectExpr("source_key", "epochs", "draw AS cut_draw", "remainder - before AS cut_words", "copy AS cut_copies")
+        .selectExpr("source_key", "epochs", "draw AS cut_draw", "tie AS cut_tie", "remainder - before AS cut_words")
     )
     rows = documents.where(F.col("text").rlike(_WORD)).select(_source_key(), _draw(mix), F.struct("*").alias("row"))
     rows = lookup(rows, cuts, "source_key", "inner")
     whole = rows.select("row", _times(F.expr("epochs + IF(draw < cut_draw, 1, 0)"))).select("row")
 
-    # Repeated rows share a draw, so one of those at the cut stands for all of them in the last epoch.
-    at_cut = rows.where("draw = cut_draw").dropDuplicates(["source_key"])
+    # Repeated rows share a draw, so one of those at the cut stands for each of them that the last epoch takes.
+    stand_ins = materialize(rows.where("draw = cut_draw").select("source_key", "row").dropDuplicates(["source_key"]))
+    is_taken = "draw = cut_draw AND (tie < cut_tie OR (tie = cut_tie AND cut_words > 0))"
+    at_cut = lookup(lookup(sized, cuts, "source_key", "inner", is_taken), stand_ins, "source_key", "inner")
     words = F.col("cut_words").cast("int")
     opening = F.array_join(F.slice(F.split("row.text", F.lit(_WORD_END), words + 1), 1, words), "")
-    last_epoch = at_cut.select("*", _times(F.expr("cut_copies + IF(cut_words > 0, 1, 0)"))).select(
-        F.when(F.expr("time <= cut_copies"), F.col("row")).otherwise(F.col("row").withField("text", opening))
-    )
-    return whole.union(last_epoch).select("row.*")
+    last_epoch = F.when(F.expr("tie < cut_tie"), F.col("row")).otherwise(F.col("row").withField("text", opening))
+    return whole.union(at_cut.select(last_epoch)).select("row.*")
 
 
-def _planned(documents: DataFrame, mix: Mix, size: Column) -> DataFrame:
-    """The plan with its working columns. `before` is the size of the source's rows that are drawn earlier."""
+def _sized(documents: DataFrame, mix: Mix, size: Column) -> DataFrame:
+    """Each row's keys and size. `tie` orders repeated rows, so that a range sort can share them among tasks."""
     size = F.greatest(size.cast("long"), F.lit(0)).alias("size")
-    rows = documents.select(_source_key(), _draw(mix), long_id("doc_id"), size)
-    # Counting repeated rows leaves no ties in the order, however many they are.
-    sized = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
-    sources = materialize(sized.groupBy("source_key").agg(*named(source_size="sum(size * copies)")))
-    summed = with_running_totals(sized, ["source_key"], ["draw", "doc_id", "size"], size="size * copies")
+    tie = F.monotonically_increasing_id().alias("tie")
+    return materialize(documents.select(_source_key(), _draw(mix), long_id("doc_id"), size, tie))
+
+
+def _planned(sized: DataFrame, mix: Mix) -> DataFrame:
+    """The plan with its working columns. `before` is the size of the source's rows that are drawn earlier."""
+    sources = materialize(sized.groupBy("source_key").agg(*named(source_size="sum(size)")))
+    summed = with_running_totals(sized, ["source_key"], ["draw", "doc_id", "size", "tie"], size="size")
     return (
         lookup(summed, _budgets(_weighted(sources, mix), mix), "source_key")
-        .select("*", _times(F.col("copies")))
-        .selectExpr("*", "time - 1 AS copy", "running_size - size * (copies - time + 1) AS before")
+        .selectExpr("*", "running_size - size AS before")
         .selectExpr(
             "*",
             "epochs * size + greatest(0, least(size, remainder - before)) AS taken",
@@ -154,8 +157,8 @@ def _draw(mix: Mix) -> Column:
 
 
 def _times(count: Column) -> Column:
-    """Repeats a row `count` times and numbers the repeats from 1 as `time`."""
-    return F.explode(F.when(count > 0, F.sequence(F.lit(1), count))).alias("time")
+    """Repeats a row `count` times."""
+    return F.explode(F.when(count > 0, F.sequence(F.lit(1), count)))
 
 
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.mixing import STANDARD_MIX, Mix, mix_documents, plan_mix, source_mix
 from tests.llm.support import documents, prose
-from tests.support import rows_of, sample_folder
+from tests.support import rows_of, sample_folder, settings
 
 
 def words(text: str | None) -> int:
@@ -77,6 +77,18 @@ def test_mixed_documents_hold_the_planned_words_however_they_are_partitioned(spa
     assert delivered == planned
 
 
+def test_repeats_of_one_row_are_shared_among_tasks(spark, as_if_large):
+    corpus = spark.range(0, 3001, 1, 4).selectExpr("7L AS doc_id", "'one two three four' AS text", "'web' AS source")
+    half = Mix({"web": 1}, volume=0.5)
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        plan, mixed = plan_mix(corpus, half), mix_documents(corpus, half)
+        for result in (plan, mixed):
+            by_task = Counter(rows_of(result.select(F.spark_partition_id())))
+            assert max(by_task.values()) < 0.6 * by_task.total()
+        assert Counter(row.taken for row in plan.collect()) == {4: 1500, 2: 1, 0: 1500}
+        assert Counter(row.text for row in mixed.collect()) == {"one two three four": 1500, "one two": 1}
+
+
 def test_named_weights_and_a_size_of_ones_own(spark):
     corpus = documents(spark, [(1, "x" * 10, None, "a"), (2, "x" * 80, None, None), (3, "x" * 10, None, "unlisted")])
     plan = plan_mix(corpus, Mix({"a": 1, None: 1, "absent": 5}, volume=1, max_epochs=2.5), F.length("text"))
