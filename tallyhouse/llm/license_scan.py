@@ -77,21 +77,19 @@ def scan_licenses(
     # The first unit is the entire text. It stands for its row, so that documents without a match remain.
     units = (
         documents.select("doc_id", canonical_lines(whole_text()).alias("lines"))
-        .select("doc_id", _digest(_entire(lines)).alias("digest"), "lines")
-        .select("doc_id", "digest", F.posexplode_outer(_with_passage_digests(F.col("digest"), passages)))
-        .selectExpr("doc_id", "digest", "pos = 0 AS entire", "col AS unit")
+        .select(F.monotonically_increasing_id().alias("row"), "doc_id", _digest(_entire(lines)).alias("digest"), lines)
+        .select("row", "doc_id", F.posexplode_outer(_with_passage_digests(F.col("digest"), passages)))
+        .selectExpr("row", "doc_id", "pos = 0 AS entire", "col AS unit")
     )
+    listed = broadcast_if_few(_known_digests(known, digests))
+    # Writing the matches down fixes the rows' numbers before they are used as keys.
+    matched = materialize(units.join(listed, "unit", "left").where("entire OR named IS NOT NULL"))
+    in_passages = matched.where("NOT entire").groupBy("row").agg(F.flatten(F.collect_set("named")).alias("in_text"))
     found = (
-        units.join(broadcast_if_few(_known_digests(known, digests)), "unit", "left")
-        .where("entire OR named IS NOT NULL")
-        .groupBy("doc_id", "digest")
-        .agg(
-            F.count_if("entire").alias("copies"),
-            F.flatten(F.collect_set(F.when(F.col("entire"), F.col("named")))).alias("as_text"),
-            F.flatten(F.collect_set("named")).alias("in_text"),
-        )
-        .selectExpr("*", "size(as_text) > 0 AS whole_text", "explode(sequence(1, copies))")
-        .withColumn("licenses", F.expr("array_sort(array_distinct(IF(whole_text, as_text, in_text)))"))
+        matched.where("entire")
+        .join(in_passages, "row", "left")
+        .selectExpr("*", "unit AS digest", "named IS NOT NULL AS whole_text")
+        .withColumn("licenses", F.expr("array_sort(array_distinct(coalesce(named, in_text, array())))"))
         .withColumn("strictest", F.array_min(F.transform("licenses", _ranked)))
     )
     return found.select("doc_id", "digest", "whole_text", "strictest.license", "strictest.category", "licenses")

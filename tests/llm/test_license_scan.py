@@ -61,6 +61,12 @@ def test_several_notices_odd_rows_and_empty_tables(spark):
     assert rows_of(scan_licenses(corpus, known.limit(0)), "license") == [(None,)] * 6
 
 
+def test_rows_with_the_same_id_and_words_keep_their_own_notices(spark, as_if_large):
+    texts = ["It was never\nReleased under the MIT License.", "It was never released under the MIT License."]
+    found = scan_licenses(documents(spark, [(None, text) for text in texts * 300]), standard_licenses(spark))
+    assert rows_of(found, "license") == [(None,)] * 300 + [("MIT",)] * 300
+
+
 @pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system keeps no licence texts")
 def test_long_licences_are_known_entire_with_or_without_their_appendix(spark):
     cases = []
