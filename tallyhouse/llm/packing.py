@@ -7,7 +7,7 @@ of sequences open. A task that is tried again gives the same result, and so does
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import OrderedDict, defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -22,6 +22,7 @@ from tallyhouse.llm.tokenization import ID_BYTES, TEXT_BYTES_PER_CALL, Vocabular
 SEQUENCE_TOKENS = 1024
 OPEN_BINS = 4096
 LANE_DOCUMENTS = 16_384
+REMEMBERED_ROWS = 131_072
 
 IDS_CHECKSUM = "crc32(ids) AS ids_crc32"
 
@@ -69,6 +70,21 @@ def _lowest_bit(bits: int) -> int:
     return (bits & -bits).bit_length() - 1
 
 
+class Sightings:
+    """How often each of the `limit` rows seen last has come, so that a task's memory does not grow with its rows."""
+
+    def __init__(self, limit: int = REMEMBERED_ROWS):
+        self._limit = limit
+        self._counts: OrderedDict[int, int] = OrderedDict()
+
+    def count(self, row_hash: int) -> int:
+        """Note one more sighting of a row, and tell its number from 1."""
+        number = self._counts[row_hash] = self._counts.pop(row_hash, 0) + 1
+        if len(self._counts) > self._limit:
+            self._counts.popitem(last=False)
+        return number
+
+
 def pack_documents(
     documents: DataFrame,
     vocabulary: Vocabulary,
@@ -83,7 +99,7 @@ def pack_documents(
     and the others are full. `payload` lists SQL expressions over a piece's `ids`; nothing else of them is shuffled.
 
     A null or empty text is a piece of one token. Rows with null or repeated ids are packed like any other, once for
-    each row, and the repeats of a document are dealt apart. No documents give no rows.
+    each row. Repeats that a task meets within `REMEMBERED_ROWS` rows are dealt apart. No documents give no rows.
     """
     if min(capacity, open_bins, lane_documents) < 1:
         raise ValueError("capacity, open_bins and lane_documents must be positive")
@@ -138,11 +154,9 @@ def _pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> Data
     encoder = worker_encoder(documents.sparkSession, vocabulary)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = Counter()
+        sightings = Sightings()
         for batch in slices(batches, "text", TEXT_BYTES_PER_CALL):
-            repeats = np.empty(len(batch), np.int64)
-            for row, row_hash in enumerate(batch["row_hash"].to_pylist()):
-                repeats[row] = seen[row_hash] = seen[row_hash] + 1
+            repeats = np.fromiter(map(sightings.count, batch["row_hash"].to_pylist()), np.int64)
             data, offsets = flat_bytes(encoder().encode(batch["text"]))
             tokens = np.diff(offsets) // ID_BYTES
             counts = -(-tokens // capacity)

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm.corpus import read_table
-from tallyhouse.llm.packing import OpenBins, assemble_sequences, pack_documents, packed_pieces
+from tallyhouse.llm.packing import OpenBins, Sightings, assemble_sequences, pack_documents, packed_pieces
 from tests.llm.support import documents, plain_ids, prose, unpacked, vocabulary
 from tests.support import rows_of, sample_folder
 
@@ -72,6 +72,10 @@ def test_repeats_of_a_document_seldom_share_a_sequence(spark):
     assert len(set(places)) > 380
 
 
+def test_frequent_row_is_counted_on_while_rare_ones_are_forgotten():
+    assert list(map(Sightings(limit=2).count, [7, 1, 7, 2, 7, 3, 7, 1])) == [1, 1, 2, 1, 3, 1, 4, 1]
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack_documents(documents(spark, []), vocabulary()).collect() == []
 
