@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import list_array, with_columns
 from tallyhouse.llm.bloom import MAX_FILTER_BYTES, build_filter, might_contain
 from tallyhouse.llm.corpus import read_table, small_table
+from tallyhouse.llm.urls import HOST_AND_PATH, ascii_lower, resolved_host, resolved_places, unescaped, written_places
 from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.scratch import materialize
 
@@ -32,15 +33,15 @@ STANDARD_RULES = (
     (BLOCK, "com", "/de/"),
 )
 
-_HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_RULE_COLUMNS = ("verdict", "host", "path")
 
 URL_VERDICTS_SQL = f"""
 WITH rules(verdict, host, path) AS (VALUES {", ".join(map(str, STANDARD_RULES))}),
 urls AS (
     SELECT page_id,
-        translate(regexp_extract(coalesce(url, ''), '{_HOST_AND_PATH}', 1),
+        translate(regexp_extract(coalesce(url, ''), '{HOST_AND_PATH}', 1),
             '{string.ascii_uppercase}', '{string.ascii_lowercase}') AS host,
-        regexp_extract(coalesce(url, ''), '{_HOST_AND_PATH}', 2) AS path
+        regexp_extract(coalesce(url, ''), '{HOST_AND_PATH}', 2) AS path
     FROM pages
 )
 SELECT page_id, urls.host, urls.path, rules.host || rules.path AS rule, coalesce(verdict, 'allow') AS verdict
@@ -54,20 +55,38 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
     return small_table(spark, rules, "verdict string, host string, path string")
 
 
+def rules_in_files(spark: SparkSession, path: str, verdict: str = BLOCK) -> DataFrame:
+    """Rules from text files that list a domain, a URL or the entry `address domain...` of a hosts file on each line.
+
+    `#` starts a comment. A URL with a query makes no rule, since that would fit all other queries of its page too.
+    """
+    line = F.regexp_replace("value", r"#.*|^\s*(?:[\d.]+|\p{XDigit}*:\p{XDigit}*:\S*)\s+(?=[^\s#])", "")
+    entries = spark.read.text(path).select(F.explode(F.regexp_extract_all(line, F.lit(r"\S+"), 0)).alias("entry"))
+    host, prefix = (F.regexp_extract("entry", r"^(?:\w+://)?(?:\*\.)?([^/]*)(.*)", group) for group in (1, 2))
+    return entries.where(~F.col("entry").contains("?")).select(F.lit(verdict), host, prefix).toDF(*_RULE_COLUMNS)
+
+
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, default: str = ALLOW, max_filter_bytes: int = MAX_FILTER_BYTES
+    pages: DataFrame,
+    rules: DataFrame,
+    default: str = ALLOW,
+    max_filter_bytes: int = MAX_FILTER_BYTES,
+    resolve: bool = False,
 ) -> DataFrame:
     """`(page_id, host, path, rule, verdict)` for each row, by the rules `(verdict, host, path)`.
 
     The host follows the first `://` and has A-Z lower-cased; the path follows it up to any query or fragment. A rule
     fits its host and all subdomains if the path starts with the rule's. The longest rule that fits decides; among
     equally long ones `block` wins, and then the last in the alphabet. Without a rule the verdict is `default`.
+    With `resolve`, a port, user name, escape or `..` does not get a URL past a rule; see `resolved_places`.
 
     A URL that is null or has no `://` has an empty host and path. Rows with null or repeated ids are each judged.
     Rules without a verdict or host are ignored, and one without a path fits every path. Empty inputs are fine.
     """
-    listed = _canonical_rules(rules)
-    probed = materialize(_with_possible_rules(pages, listed, max_filter_bytes))
+    if resolve:
+        rules = rules.select("verdict", resolved_host(F.col("host")), unescaped(F.col("path"))).toDF(*_RULE_COLUMNS)
+    listed, places = _canonical_rules(rules), resolved_places(pages) if resolve else written_places(pages)
+    probed = materialize(_with_possible_rules(places, listed, max_filter_bytes))
     cleared = probed.where("size(possible) = 0").select("page_id", "host", "path")
     suspects = probed.select("row", "page_id", "host", "path", F.explode("possible").alias("key"))
     fitting = F.struct(F.length("key"), F.col("verdict") == BLOCK, F.col("key").alias("rule"), "verdict")
@@ -81,7 +100,7 @@ def judge_urls(
 
 
 def _canonical_rules(rules: DataFrame) -> DataFrame:
-    host = _ascii_lower(F.col("host"))
+    host = ascii_lower(F.col("host"))
     path = F.regexp_replace(F.coalesce("path", F.lit("")), r"^(?=[^/])", "/")
     return materialize(
         rules.where("verdict IS NOT NULL AND host != ''")
@@ -90,9 +109,9 @@ def _canonical_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def _with_possible_rules(pages: DataFrame, listed: DataFrame, max_filter_bytes: int) -> DataFrame:
+def _with_possible_rules(places: DataFrame, listed: DataFrame, max_filter_bytes: int) -> DataFrame:
     """Each page, numbered by `row`, with the canonical prefixes of its URL that pass the filter."""
-    bits = pages.sparkSession.sparkContext.broadcast(build_filter(listed, max_filter_bytes))
+    bits = places.sparkSession.sparkContext.broadcast(build_filter(listed, max_filter_bytes))
     # Only prefixes with as many host labels and path characters as some rule has can be listed.
     depths, lengths = (F.lit(sizes).cast("array<int>") for sizes in _rule_shapes(listed))
     host, path = F.col("host"), F.col("path")
@@ -107,16 +126,10 @@ def _with_possible_rules(pages: DataFrame, listed: DataFrame, max_filter_bytes:
             possible = list_array(batch["keys"].flatten().filter(passed), counts)
             yield with_columns(batch.drop_columns(["keys", "hashes"]), possible=possible)
 
-    url = F.coalesce(F.col("url").cast("string"), F.lit(""))
-    parsed = pages.select(
-        "page_id",
-        _ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
-        F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
-    )
     return (
-        parsed.withColumn("keys", keys)
+        places.withColumn("keys", keys)
         .withColumn("hashes", F.transform("keys", lambda key: F.xxhash64(key)))
-        .mapInArrow(probe, f"{parsed.schema.toNullable().toDDL()}, possible array<string>")
+        .mapInArrow(probe, f"{places.schema.toNullable().toDDL()}, possible array<string>")
         .withColumn("row", F.monotonically_increasing_id())
     )
 
@@ -125,10 +138,6 @@ def _rule_shapes(listed: DataFrame) -> tuple[list[int], list[int]]:
     return tuple(listed.agg(F.collect_set("labels"), F.collect_set("path_length")).first())
 
 
-def _ascii_lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def _labels(host: Column) -> Column:
     return F.length(host) - F.length(F.replace(host, F.lit("."))) + 1
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+from itertools import product
 from random import Random
 
 import duckdb
@@ -10,7 +12,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.bloom import MAX_FILTER_BYTES, build_filter, might_contain
 from tallyhouse.llm.corpus import small_table
-from tallyhouse.llm.url_filter import STANDARD_RULES, URL_VERDICTS_SQL, judge_urls, rule_table, url_verdicts
+from tallyhouse.llm.url_filter import (
+    STANDARD_RULES,
+    URL_VERDICTS_SQL,
+    judge_urls,
+    rule_table,
+    rules_in_files,
+    url_verdicts,
+)
+from tallyhouse.llm.urls import resolved_places
 from tests.llm.support import with_clashes
 from tests.support import rows_of, sample_folder
 
@@ -83,6 +93,40 @@ def test_repeated_rows_incomplete_rules_and_empty_tables(spark):
     assert judge_urls(pages(spark, []), rules).collect() == []
 
 
+def test_other_spellings_of_a_blocked_place_are_resolved(spark):
+    blocked = ("example.org", "/es/x", "block")
+    cases = {
+        "http://Example.org:8080/es/x": blocked,
+        "http://good.com:a@b@example.org./es/x": blocked,
+        " http://%45xample.org/%65s/\tx ": blocked,
+        "http://example.org\\es\\x": blocked,
+        "http://example.org/../fr/%2e%2E//es/./x?y": blocked,
+        "http://example.org/es/../a+b%/%zz": ("example.org", "/a+b%/%zz", "allow"),
+        "http://example.org@other.net": ("other.net", "/", "allow"),
+        "http://[::1]:80/" + "y/" * 5000: ("[::1]", "/" + "y/" * 5000, "allow"),
+        "http://a.net/café/1": ("a.net", "/café/1", "block"),
+        "example.org/es/": ("", "", "allow"),
+        None: ("", "", "allow"),
+    }
+    rules = rule_table(spark, [*STANDARD_RULES, ("block", "A.net.:80", "/caf%c3%a9")])
+    found = judge_urls(pages(spark, enumerate(cases)), rules, resolve=True)
+    assert rows_of(found.drop("rule")) == [(number, *expected) for number, expected in enumerate(cases.values())]
+
+
+def test_dot_segments_resolve_as_in_a_file_system(spark):
+    paths = ["/top/" + "/".join(segments) for segments in product(["", ".", "..", "a", "..b"], repeat=4)]
+    found = resolved_places(pages(spark, enumerate(f"http://a.net{path}/end" for path in paths)))
+    assert rows_of(found, "page_id", "path") == list(enumerate(posixpath.normpath(f"{path}/end") for path in paths))
+
+
+def test_lists_of_domains_urls_and_hosts_entries(spark, tmp_path):
+    lines = ["# ads", "", "a.net # note", "0.0.0.0 b.net\tc.net", "::1 d.net", "*.e.net", "10.0.0.1 # note"]
+    (tmp_path / "list.txt").write_text("\n".join([*lines, "https://f.net/ads/", "g.net/page?id=1"]))
+    hosts = ["10.0.0.1", "a.net", "b.net", "c.net", "d.net", "e.net"]
+    expected = [*(("block", host, "") for host in hosts), ("block", "f.net", "/ads/")]
+    assert rows_of(rules_in_files(spark, str(tmp_path))) == expected
+
+
 def test_sample_matches_plain_sql(spark):
     connection = duckdb.connect()
     connection.execute(f"CREATE VIEW pages AS FROM '{sample_folder('sf0.01')}/pages.parquet'")
