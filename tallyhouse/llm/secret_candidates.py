@@ -12,9 +12,18 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The patterns are generous, and valid for both Python and RE2. The first group is the candidate.
+# The lines of a private key may be indented, joined by blanks, or parted by escapes as in a JSON string.
+_KEY_BREAK = r"(?:\s|\\[rn])+"
+_KEY_OPENING = rf"-----BEGIN [A-Z ]{{0,24}}PRIVATE KEY(?: BLOCK)?-----{_KEY_BREAK}"
+_KEY_HEADERS = r"(?:[A-Za-z-]+: [^\n\\]{0,200}(?:\n|(?:\\r)?\\n)(?:\s|\\[rn])*){0,4}"
+
+# The patterns are generous, and valid for both Python and RE2. The group that matches is the candidate.
 PATTERNS = {
-    "private_key": r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY(?: BLOCK)?-----\s{1,8}([\w+/=]{16,}(?:\r?\n[\w+/=]+)*)",
+    # A key reaches to its closing line or, if that is cut off, as far as its lines follow directly on one another.
+    "private_key": (
+        rf"{_KEY_OPENING}{_KEY_HEADERS}(?:([\w+/=]{{16,}}(?:{_KEY_BREAK}[\w+/=]+)*){_KEY_BREAK}-----END"
+        r"|([\w+/=]{16,}(?:(?:\r?\n[ \t]*|(?:\\r)?\\n)[\w+/=]+)*))"
+    ),
     "vendor_token": (
         r"\b((?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|sk-|npm_|hf_|eyJ)"
         r"[\w-]{16,}(?:\.[\w-]{16,}){0,2})"
@@ -26,9 +35,10 @@ PATTERNS = {
     ),
 }
 # Besides these, every long run of token characters that holds a digit is a candidate.
+# The letter of an escaped line end or tab before it is no part of it.
 OPAQUE_STRING = "opaque_string"
 _TOKEN_CHARACTER = r"[A-Za-z0-9+/_-]"
-_LONG_RUN = re.compile(rf"{_TOKEN_CHARACTER}{{16,}}={{0,2}}")
+_LONG_RUN = re.compile(rf"(?!(?<=\\)[nrt]){_TOKEN_CHARACTER}{{16,}}={{0,2}}")
 
 # Matches every text that holds a candidate.
 ANY_CANDIDATE = "|".join([*PATTERNS.values(), rf"[0-9]{_TOKEN_CHARACTER}{{8}}|{_TOKEN_CHARACTER}{{8}}[0-9]"])
@@ -74,7 +84,7 @@ def candidates_in(text: str) -> list[Candidate]:
     """All candidates of a whole text by position. They may overlap; one that several patterns find is listed once."""
     kinds = {match.span(): OPAQUE_STRING for match in _LONG_RUN.finditer(text) if _DIGIT.search(match[0])}
     for kind, pattern in reversed(_COMPILED.items()):
-        kinds.update({match.span(1): kind for match in pattern.finditer(text)})
+        kinds.update({match.span(match.lastindex): kind for match in pattern.finditer(text)})
     return [
         Candidate(
             kind,

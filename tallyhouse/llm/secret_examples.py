@@ -46,6 +46,7 @@ _HARMLESS_NAMES = (
     "trace_id", "build", "integrity", "fingerprint", "public_key", "cache_key", "primary_key",
 )
 _ASSIGNMENTS = ('{} = "{}"', "{} = '{}'", "{}={}", '"{}": "{}",', "{}: {}", "export {}={}", "{} = {}")
+_KEY_LINE_BREAKS = ("\n", "\r\n", "\n        ", " ", "\\n")
 _PLACEHOLDERS = ("{}", "<{}>", "${{{}}}", "{{{{{}}}}}", "settings.{}", "{}()", "{}123")
 
 _ANY_PATHS = ("", "", "", "web", "src/main.py", "lib/client.js", "forum/posts", "notes.txt")
@@ -76,7 +77,8 @@ class _Author(Random):
 
     def _secret(self) -> tuple[str, str]:
         key, password, token = self._random_key(), self._password(), self._vendor_token()
-        body = "\n".join(self._drawn(_BASE64, 64) for _ in range(self.randint(1, 25)))
+        gap = self.choice(_KEY_LINE_BREAKS)
+        body = gap.join(self._drawn(_BASE64, 64) for _ in range(self.randint(1, 25)))
         lines = {
             (self._assignment(_KEY_NAMES, key), key): 10,
             (self._assignment(_PASSWORD_NAMES, password), password): 3,
@@ -84,7 +86,7 @@ class _Author(Random):
             (token, token): 3,
             (f"Authorization: Bearer {key}", key): 1,
             (self._database_url(password), password): 1,
-            (f"-----BEGIN PRIVATE KEY-----\n{body}\n-----END PRIVATE KEY-----", body): 1,
+            (f"-----BEGIN PRIVATE KEY-----{gap}{body}{gap}-----END PRIVATE KEY-----", body): 1,
         }
         return self.choices(list(lines), list(lines.values()))[0]
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
+import json
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -74,6 +77,27 @@ def test_secrets_are_redacted_and_look_alikes_stay(spark, model):
     )
 
 
+def test_private_keys_go_whole_however_they_are_embedded(spark, model):
+    def forms(body: str) -> list[str]:
+        def armoured(name: str, headers: str = "") -> str:
+            return f"-----BEGIN {name}-----\n{headers}{body}\n-----END {name}-----\n"
+
+        plain = armoured("PRIVATE KEY")
+        return [
+            json.dumps({"private_key": plain}),
+            "tls:\n  pem: |\n" + textwrap.indent(plain, " " * 12),
+            plain.replace("\n", "\r\n"),
+            plain.replace("\n", " "),
+            armoured("RSA PRIVATE KEY", "Proc-Type: 4,ENCRYPTED\nDEK-Info: DES-CBC,00FF\n\n"),
+            armoured("PGP PRIVATE KEY BLOCK", "Version: Made up 1.0\n\n"),
+        ]
+
+    keys = (base64.b64encode(hashlib.shake_128(bytes(size)).digest(size)).decode() for size in range(100, 1300, 49))
+    texts = [text for key in keys for text in forms("\n".join(textwrap.wrap(key, 64)))]
+    redacted = redact_secrets(documents(spark, enumerate(texts)), model)
+    assert {row.text for row in redacted.collect()} == set(forms("[SECRET]"))
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark, model):
     line = f'token = "{HEX}"\n'
     corpus = documents(spark, [(None, None), (1, line), (1, line), (2, line * 5000 + f"commit {HEX}")])
