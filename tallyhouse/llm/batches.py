@@ -31,6 +31,12 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield held
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would stay at its largest size for good."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
     """Start and stop of each run of equal values."""
     changes = np.flatnonzero(values[1:] != values[:-1]) + 1

@@ -18,9 +18,11 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.batches import release_memory
 from tallyhouse.llm.corpus import long_id, read_table, small_table, unit_draw, whole_text
 
 UNDETERMINED = "und"
@@ -186,7 +188,7 @@ def train_svm(examples: Sequence[tuple[np.ndarray, np.ndarray]], signs: Sequence
     for _ in range(_SVM_MAX_EPOCHS):
         largest_step = 0.0
         for row in random.permutation(len(examples)):
-            (positions, values), sign = examples[row], signs[row]
+            positions, values, sign = examples[row][0].astype(np.intp), examples[row][1], signs[row]
             gradient = sign * (weights[positions] @ values) - 1 + ridge * duals[row]
             if step := max(-gradient / (1 + ridge), -duals[row]):
                 duals[row] += step
@@ -230,12 +232,14 @@ def _trained_machines(
         return pa.array(sparse, pa.struct({"positions": pa.list_(pa.int16()), "values": pa.list_(pa.float32())}))
 
     def train(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("lang", "ascending"), ("draw", "ascending")])
-        languages = rows["lang"].combine_chunks().dictionary_encode().indices.to_numpy()
-        rows = rows.filter(np.arange(len(rows)) - np.searchsorted(languages, languages) < rows["quota"].to_numpy())
-        features = zip(rows["positions"], rows["values"], strict=True)
-        examples = [(at.values.to_numpy().astype(np.intp), values.values.to_numpy()) for at, values in features]
-        weights = train_svm(examples, rows["sign"].to_pylist())
+        # Only the row numbers are sorted and chosen; the profiles stay where they arrived.
+        order = pc.sort_indices(rows, [("lang", "ascending"), ("draw", "ascending")])
+        languages = rows["lang"].take(order).combine_chunks().dictionary_encode().indices.to_numpy()
+        places = np.arange(len(rows)) - np.searchsorted(languages, languages)
+        chosen = order.filter(places < rows["quota"].take(order).to_numpy()).to_pylist()
+        positions, values = rows["positions"], rows["values"]
+        examples = [(positions[row].values.to_numpy(), values[row].values.to_numpy()) for row in chosen]
+        weights = train_svm(examples, rows["sign"].take(chosen).to_pylist())
         return pa.table({"duel": rows["duel"][:1], "weights": [weights.tobytes()]})
 
     trained = (
@@ -262,6 +266,7 @@ def _prediction(model: LanguageModel) -> Column:
         for start in range(0, len(texts), _TEXTS_AT_ONCE):
             profiles = np.stack([ngram_profile(text.as_py(), kinds) for text in texts.slice(start, _TEXTS_AT_ONCE)])
             found += zip(*model.predict(profiles), strict=True)
+        release_memory()
         return pa.array(found, pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
 
     return language(whole_text())

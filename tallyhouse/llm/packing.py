@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import binary_array, flat_bytes, offsets_of, slices, with_columns
+from tallyhouse.llm.batches import binary_array, flat_bytes, offsets_of, release_memory, slices, with_columns
 from tallyhouse.llm.corpus import long_id, read_table, shuffle_partitions, whole_text
 from tallyhouse.llm.tokenization import ID_BYTES, TEXT_BYTES_PER_CALL, Vocabulary, worker_encoder
 
@@ -118,6 +118,7 @@ def pack_documents(
                 places.append((number * lanes + lane, offset))
             sequence_ids, offsets = np.array(places, np.int64).reshape(-1, 2).T
             yield with_columns(batch.drop_columns(["draw", "lane"]), sequence_id=sequence_ids, offset=offsets)
+        release_memory()
 
     pieces = _pieces(documents, vocabulary, capacity).selectExpr(
         "doc_id", "piece", "start", "length", *payload, "xxhash64(row_hash, repeat, piece) AS draw"
@@ -175,6 +176,7 @@ def _pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int) -> Data
                     "ids": binary_array(data, ID_BYTES * offsets_of(lengths)),
                 }
             )
+        release_memory()
 
     texts = documents.select(long_id("doc_id"), whole_text(), F.xxhash64("doc_id", "text").alias("row_hash"))
     columns = "doc_id long, row_hash long, repeat long, piece int, start long, length long, ids binary"
