@@ -9,13 +9,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyarrow import csv
 
 from tallyhouse import schemas
+from tallyhouse.ingest import inventory
 from tallyhouse.ingest.replicate import replicate
 from tallyhouse.storage.sizing import ROWS_PER_TASK, scanned_rows, tasks_sized_for
 from tallyhouse.storage.table import TableSpec
 from tallyhouse.storage.warehouse import RAW
-from tests.support import input_paths, key, settings
+from tests.support import day, input_paths, key, settings
 
 N_ROWS = 3 * ROWS_PER_TASK
 
@@ -67,6 +69,23 @@ def test_file_that_one_task_wrote_is_read_by_several(spark, warehouse):
     assert_bounded(rows_by_file(warehouse.store(numbers, written)))
 
 
+def test_inventory_file_is_loaded_in_bounded_shares(warehouse, counts, tmp_path):
+    delivery = str(tmp_path / f"inventory-{day(0)}.csv")
+    csv.write_csv(counts, delivery, csv.WriteOptions(include_header=False))
+    assert inventory.refresh_inventory(warehouse, day(0), [delivery]).status == inventory.LOADED
+    assert_bounded(rows_by_file(warehouse.read(RAW["inventory"])))
+
+
+def test_archived_lines_are_sorted_in_bounded_shares_and_keep_their_order(warehouse, source, counts):
+    texts = counts["inv_quantity_on_hand"].cast(pa.string())
+    lines = pa.table({"line_id": np.arange(N_ROWS), "file_date": pa.repeat(day(0), N_ROWS), "line_text": texts})
+    pq.write_table(lines, Path(source.path("inventory_files"), "lines.parquet"), row_group_size=50_000)
+    delivery = inventory.archived_files(warehouse, source).deliveries()[day(0)]
+    parts = [part.read_text().splitlines() for part in sorted(Path(delivery).glob("part-*"))]
+    assert_bounded(list(map(len, parts)))
+    assert pa.chunked_array(parts, pa.string()).equals(texts)
+
+
 def test_only_large_inputs_are_counted(source, counts):
     assert scanned_rows(source.calendar()) == 0
     assert scanned_rows(source.table("inventory").groupBy().count()) == N_ROWS
